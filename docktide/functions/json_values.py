@@ -1,83 +1,86 @@
-"""Typed values out of loosely typed JSON.
+"""Typed values out of loosely typed JSON. Each function takes and returns an SQL expression.
 
 Feeds send numbers as text, text as numbers and placeholders such as "n/a". Values stay variants until
-they get here, which keeps an absent key apart from a null one. Whatever does not fit reads as null, so
-no value can fail a job.
+they get here, which keeps an absent key (an SQL null) apart from a null one (a variant). Whatever does not
+fit reads as null, so no value can fail a job.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # Epoch seconds of 0001-01-01 00:00:00 and 9999-12-31 23:59:59 UTC.
 EARLIEST_EPOCH = -62_135_596_800
 LATEST_EPOCH = 253_402_300_799
 
-_DIGITS = r"\A[0-9]+\z"
-_DECIMAL = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
+_DIGITS = "[0-9]+"
+_DECIMAL = "[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)"
 # The variant type of an integer too long for 64 bits.
-_LONG_INTEGER = r"\ADECIMAL\((19|[23][0-9]),0\)"
+_LONG_INTEGER = "DECIMAL[(](19|[23][0-9]),0[)]"
 
 
-def parse_object(text: str) -> Column:
-    """The column ``text`` as a variant if it is exactly one JSON object, else null."""
-    # Spark's parser ignores whatever follows the first value, so the text is parsed as a list with its own
-    # hash behind it. The hash comes out as the second element only if the text was one whole value.
-    framed = f"""try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"""
-    is_whole = f"try_variant_get({framed}, '$[1]', 'bigint') = xxhash64({text})"
-    return F.expr(rf"if({is_whole} and {text} rlike '^\\s*[{{]', try_variant_get({framed}, '$[0]'), null)")
+def parse_framed(text: str) -> str:
+    """Parse ``text`` as the first element of a list whose second is its hash, for ``whole_object``.
+
+    Spark's parser ignores whatever follows the first value. In the frame, anything that follows breaks the
+    list or displaces the hash.
+    """
+    return f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"
 
 
-def member(value: Column | str, key: str) -> Column:
-    """The value of ``key``. SQL null if it is absent or ``value`` is no object; a JSON null stays a variant."""
-    return F.try_variant_get(value, f"$.{key}", "variant")
+def whole_object(framed: str, text: str) -> str:
+    """The parsed ``text`` if it is exactly one JSON object, else null."""
+    is_whole = f"try_variant_get({framed}, '$[1]', 'bigint') = xxhash64({text})"
+    return rf"if({is_whole} and {text} rlike r'^\s*[{{]', try_variant_get({framed}, '$[0]'), null)"
 
 
-def json_type(value: Column | str) -> Column:
+def json_type(value: str) -> str:
     """One of 'null', 'boolean', 'number', 'string', 'array' and 'object'."""
-    family = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))
-    return (
-        F.when(family.isin("boolean", "string", "array", "object"), family)
-        .when(family == "void", "null")
-        .when(family.isNotNull(), "number")
-    )
+    return f"""
+        case substring_index(schema_of_variant({value}), '<', 1)
+            when 'VOID' then 'null' when 'BOOLEAN' then 'boolean' when 'STRING' then 'string'
+            when 'ARRAY' then 'array' when 'OBJECT' then 'object' else 'number' end"""
+
+
+def _matches(text: str, pattern: str) -> str:
+    return rf"{text} rlike r'\A({pattern})\z'"
 
 
-def _is_string(value: Column) -> Column:
-    return F.schema_of_variant(value) == "STRING"
+def _is_integer(value: str) -> str:
+    return f"schema_of_variant({value}) = 'BIGINT'"
 
 
-def _is_number(value: Column) -> Column:
-    return F.substring_index(F.schema_of_variant(value), "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
+def _is_number(value: str) -> str:
+    return f"substring_index(schema_of_variant({value}), '(', 1) in ('BIGINT', 'DECIMAL', 'DOUBLE')"
 
 
-def _is_text_like(value: Column, pattern: str) -> Column:
-    return _is_string(value) & value.try_cast("string").rlike(pattern)
+def _is_string(value: str, pattern: str | None = None) -> str:
+    is_string = f"schema_of_variant({value}) = 'STRING'"
+    return f"({is_string} and {_matches(f'string({value})', pattern)})" if pattern else is_string
 
 
-def first_filled(preferred: Column, fallback: Column) -> Column:
-    """``preferred``, unless it is absent, null, 0 or the empty string."""
-    is_filled = ~F.to_json(preferred).isin("null", '""', "0", "0.0", "-0.0")
-    return F.when(is_filled, preferred).otherwise(fallback)
+def is_filled(value: str) -> str:
+    """True unless the value is absent, null, 0 or the empty string."""
+    return f"""
+        case when {_is_number(value)} then try_cast({value} as double) <> 0
+             when {_is_string(value)} then string({value}) <> ''
+             else {value} is not null and not is_variant_null({value}) end"""
 
 
-def as_text(value: Column) -> Column:
+def as_text(value: str) -> str:
     """A string, or an integer written out."""
-    kind = F.schema_of_variant(value)
-    return F.when(kind.isin("STRING", "BIGINT") | kind.rlike(_LONG_INTEGER), value.try_cast("string"))
+    is_long_integer = _matches(f"schema_of_variant({value})", _LONG_INTEGER)
+    return f"if({_is_integer(value)} or {_is_string(value)} or {is_long_integer}, string({value}), null)"
 
 
-def as_integer(value: Column, sql_type: str = "int") -> Column:
+def as_integer(value: str, sql_type: str = "int") -> str:
     """An integer or a string of digits that fits ``sql_type``."""
-    is_integer = F.schema_of_variant(value) == "BIGINT"
-    return F.when(is_integer | _is_text_like(value, _DIGITS), value.try_cast(sql_type))
+    return f"if({_is_integer(value)} or {_is_string(value, _DIGITS)}, try_cast({value} as {sql_type}), null)"
 
 
-def as_double(value: Column) -> Column:
+def as_double(value: str) -> str:
     """A number or a decimal string."""
-    return F.when(_is_number(value) | _is_text_like(value, _DECIMAL), value.try_cast("double"))
+    return f"if({_is_number(value)} or {_is_string(value, _DECIMAL)}, try_cast({value} as double), null)"
 
 
-def as_epoch_time(value: Column) -> Column:
+def as_epoch_time(value: str) -> str:
     """Epoch seconds, as a number (its fraction cut off) or a string of digits, in the years 1 to 9999."""
-    seconds = F.when(_is_number(value) | _is_text_like(value, _DIGITS), value.try_cast("bigint"))
-    return F.timestamp_seconds(F.when(seconds.between(EARLIEST_EPOCH, LATEST_EPOCH), seconds))
+    seconds = f"try_cast({value} as bigint)"
+    in_range = f"{seconds} >= {EARLIEST_EPOCH} and {seconds} <= {LATEST_EPOCH}"
+    return f"if(({_is_number(value)} or {_is_string(value, _DIGITS)}) and {in_range}, timestamp_seconds({seconds}), null)"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from docktide.functions.rounding import tenths
 from docktide.jobs.collector import collect
 from docktide.operators import assertions, collection, reports
-from docktide.plans.models import ATTRIBUTES, Models
+from docktide.plans.models import Models
 from docktide.session import literal_rows
 from docktide.settings import AS_OF, REPORT_START
 from docktide.sources.store import Store, update
@@ -30,15 +30,12 @@ DEPENDS_ON = {
 _BUILD_LOG = "table_name string, outcome string, n_rows bigint, failed_checks bigint, freshness string"
 
 
-def build_model(models: Models, name: str, store: Store) -> DataFrame:
+def build_model(models: Models, name: str, store: Store) -> None:
     """Expose a staging model as a view, or write a mart and let the later models read it as written."""
-    rows = getattr(models, ATTRIBUTES[name])
     if name in VIEWS:
-        rows.createOrReplaceTempView(name)
+        models[name].createOrReplaceTempView(name)
     elif name in MARTS:
-        rows = store.replace(name, rows)
-        setattr(models, ATTRIBUTES[name], rows)
-    return rows
+        models.use(name, store.replace(name, models[name]))
 
 
 def build_marts(models: Models, store: Store) -> None:
@@ -87,16 +84,16 @@ def daily_build(
     def build(store: Store) -> None:
         models = Models.at(spark, data_dir)
         freshness = {"raw_status": collection.source_freshness(models.raw_status, [as_of]).first().status}
-        built, passed, log = {}, set(), []
+        passed, log = set(), []
         for name, needs in DEPENDS_ON.items():
             if not passed.issuperset(needs):
                 log.append((name, "skipped", None, None, None))
                 continue
-            built[name] = build_model(models, name, store)
-            failed = assertions.count_failures(name, built).filter("failures > 0").count()
+            build_model(models, name, store)
+            failed = assertions.count_failures(name, models).filter("failures > 0").count()
             if not failed:
                 passed.add(name)
-            log.append((name, "fail" if failed else "pass", built[name].count(), failed, freshness.get(name)))
+            log.append((name, "fail" if failed else "pass", models[name].count(), failed, freshness.get(name)))
         store.replace("build_log", literal_rows(spark, log, _BUILD_LOG))
 
     return update(spark, output_dir, build).read("build_log")
@@ -118,7 +115,7 @@ def feeds_to_priority_list(
     def build_and_rank(store: Store) -> None:
         models = Models(store)
         build_marts(models, store)
-        store.replace("quality_report", assertions.quality_report(models.by_name()))
+        store.replace("quality_report", assertions.quality_report(models))
         summary = reports.station_summary(models.hours, models.dim, since)
         store.replace("top_stockout_stations", reports.top_stockout_stations(summary))
 

@@ -67,7 +67,7 @@ def collect(spark: SparkSession, data_dir: str, output_dir: str | None = None) -
 
     def load(store: Store) -> None:
         take_over(store, source, *RAW_KEYS)
-        load_polls(store, source.read("status_docs"), source.read("info_docs"))
+        load_polls(store, archive.spread(source.read("status_docs")), archive.spread(source.read("info_docs")))
 
     return update(spark, output_dir, load)
 
@@ -98,8 +98,8 @@ def feed_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 def feed_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine the unusable documents and entries of both feeds, with their content, and list them."""
     source = Store(spark, data_dir)
-    rejects = feeds.rejected(feeds.status_records(source.read("status_docs"))).unionByName(
-        feeds.rejected(feeds.info_records(source.read("info_docs")))
+    rejects = feeds.rejected(feeds.status_records(archive.spread(source.read("status_docs")))).unionByName(
+        feeds.rejected(feeds.info_records(archive.spread(source.read("info_docs"))))
     )
     store = update(spark, output_dir, lambda store: quarantine(store, "feed_rejects", rejects, REJECT_KEY))
     return store.read("feed_rejects").drop("content")

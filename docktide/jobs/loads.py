@@ -100,15 +100,3 @@ def station_history(spark: SparkSession, data_dir: str, output_dir: str | None =
     source = Store(spark, data_dir)
     versions = deliveries.station_history(source.read("raw_info"), source.read("info_batch"))
     return save(output_dir, "station_history", versions)
-
-
-def compact(spark: SparkSession, output_dir: str, min_folders: int = 2) -> None:
-    """Rewrite each day that many small loads have spread over several folders. No row changes."""
-
-    def rewrite(store: Store) -> None:
-        for name in store.tables:
-            days = {day for day, folders in store.folders(name).items() if len(folders) >= min_folders}
-            if days:
-                store.replace(name, store.read(name, days), days)
-
-    update(spark, output_dir, rewrite)

@@ -44,41 +44,42 @@ def catch_up(store: Store, fact: Fact) -> None:
 
     if reflected:
         before = store.read(scope_table)
-        scope = store.replace(scope_table, _scope(store, activity.unionByName(before.drop("is_active"))))
-        newly_active = stations.active_ids(scope).subtract(stations.active_ids(before))
+        active = _update_scope(store, scope_table, activity.unionByName(before.drop("is_active")))
+        newly_active = active.subtract(stations.active_ids(before))
         if count := newly_active.count():
             history = clean_readings(store.read("raw_status"))
             past = lookup_join(history, newly_active, ["station_id"], "snapshot_ts", max_table_rows=count)
             added = added.unionByName(past)
-        fact.merge(store, added, scope)
+        fact.merge(store, added, active)
     else:
-        store.replace(fact.name, fact.build(added, store.replace(scope_table, _scope(store, activity))))
+        store.replace(fact.name, fact.build(added, _update_scope(store, scope_table, activity)))
     store.notes[fact.note] = store.next_version
 
 
-def _scope(store: Store, activity: DataFrame) -> DataFrame:
-    """The greatest counters of every station, unknown ones too, since their attributes may yet arrive."""
+def _update_scope(store: Store, table: str, activity: DataFrame) -> DataFrame:
+    """Write every station's greatest counters and return the active ids. An unknown station may yet be named."""
     peaks = activity.groupBy("station_id").agg(
         F.expr("max(max_bikes) as max_bikes"), F.expr("max(max_docks) as max_docks")
     )
     known = store.read("raw_info").selectExpr("station_id", "true as is_known")
-    return peaks.join(known, "station_id", "left").selectExpr(
+    scope = peaks.join(known, "station_id", "left").selectExpr(
         *peaks.columns, f"is_known is true and {stations.IS_ACTIVE} as is_active"
     )
+    return stations.active_ids(store.replace(table, scope))
 
 
-def _merge_hours(store: Store, added: DataFrame, scope: DataFrame) -> None:
+def _merge_hours(store: Store, added: DataFrame, active: DataFrame) -> None:
     with cached(changes.touched_hours(added)) as touched:
         days = store.days_of("station_hour", touched)
         readings = changes.readings_of_hours(clean_readings(store.read("raw_status", days)), touched)
-        changed = changes.hour_changes(store.read("station_hour", days), station_hour(readings, scope))
+        changed = changes.hour_changes(store.read("station_hour", days), station_hour(readings, active))
         changed = store.replace("station_hour_changes", changed)
     store.upsert("station_hour", changed, HOUR_KEY)
 
 
-def _merge_episodes(store: Store, added: DataFrame, scope: DataFrame) -> None:
+def _merge_episodes(store: Store, added: DataFrame, active: DataFrame) -> None:
     stored = store.read("episodes")
-    with cached(stations.only_active(changes.resume_points(stored, added), scope)) as resume:
+    with cached(stations.only_active(changes.resume_points(stored, added), active)) as resume:
         first_day = resume.agg(utc_date(F.min("from_ts")).cast("string")).first()[0]
         days = {day for day in store.folders("raw_status") if first_day and day >= first_day}
         changed = changes.episode_changes(stored, clean_readings(store.read("raw_status", days)), resume)

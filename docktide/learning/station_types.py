@@ -17,32 +17,30 @@ _HOURS = range(24)
 _STATIONS_PER_TASK = 100_000
 
 
-def fill_profiles(readings: DataFrame, dim: DataFrame) -> DataFrame:
+def fill_profiles(readings: DataFrame, active: DataFrame) -> DataFrame:
     """Per active station, its ``mean_fill`` and its ``profile``: by how much each UTC hour departs from that."""
-    # Decimal sums are exact, so equal readings give equal profiles in whatever order they are added.
-    fill = "cast(least(greatest(bikes / active_slots, 0), 1) as decimal(18, 17))"
     hours = (
         readings.filter("is_operating")
-        .groupBy("station_id", utc_hour("snapshot_ts").alias("hour"), "bikes", "active_slots")
-        .count()
-        .groupBy("station_id", "hour")
-        .agg(F.expr(f"sum({fill} * cast(count as decimal(15, 0))) as fills"), F.expr("sum(count) as readings"))
+        .groupBy("station_id", utc_hour("snapshot_ts").alias("hour"))
+        .agg(F.expr("sum(least(greatest(bikes / active_slots, 0), 1)) as fills"), F.expr("count(*) as readings"))
     )
     stations = hours.groupBy("station_id").agg(
         F.expr("int(count(*)) as n_hours"),
-        F.expr("double(sum(fills)) / sum(readings) as mean_fill"),
-        F.expr("map_from_entries(collect_list(struct(hour, double(fills) / readings))) as by_hour"),
+        F.expr("sum(fills) / sum(readings) as mean_fill"),
+        F.expr("map_from_entries(collect_list(struct(hour, fills / readings))) as by_hour"),
     )
     profile = ", ".join(f"coalesce(by_hour[{hour}] - mean_fill, 0)" for hour in _HOURS)
-    return only_active(stations, dim).selectExpr("station_id", "n_hours", "mean_fill", f"array({profile}) as profile")
+    return only_active(stations, active).selectExpr("station_id", "n_hours", "mean_fill", f"array({profile}) as profile")
 
 
 def assign_types(profiles: DataFrame, n_types: int = N_TYPES) -> DataFrame:
     """Add ``cluster_id``, by k-means on the profiles."""
-    stations = profiles.count()
-    if not stations:
+    # Six decimals hide the order in which the sums were added, so that equal profiles are equal points.
+    point = F.expr("transform(profile, value -> bigint(rint(value * 1e6)) / 1e6)")
+    stations, any_differ = profiles.agg(F.count("*"), F.min(point) != F.max(point)).first()
+    if not any_differ:
         return profiles.withColumn("cluster_id", F.lit(0))
-    points = profiles.withColumn("features", array_to_vector(F.col("profile")))
+    points = profiles.withColumn("features", array_to_vector(point))
     # The seeded start depends on how rows lie in partitions, so that layout is fixed by the data alone.
     laid_out = points.repartition(4 + stations // _STATIONS_PER_TASK, "station_id").sortWithinPartitions("station_id")
     model = KMeans(k=n_types, seed=1, maxIter=10, tol=1e-2, predictionCol="cluster_id").fit(laid_out)
@@ -58,7 +56,7 @@ def type_centres(typed: DataFrame) -> DataFrame:
 def station_profile_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Sort the stations into four types, write each type's mean profile, and give each station's distance to it."""
     models = Models.at(spark, data_dir)
-    typed = assign_types(materialize(fill_profiles(models.readings, models.dim)))
+    typed = assign_types(materialize(fill_profiles(models.readings, models.active)))
     squares = " + ".join(f"pow(profile[{hour}] - mean_profile[{hour}], 2)" for hour in _HOURS)
 
     def write(store: Store) -> None:

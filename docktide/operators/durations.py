@@ -14,7 +14,7 @@ from docktide.settings import MAX_GAP, POLL_INTERVAL
 
 
 def time_weighted_rates(
-    readings: DataFrame, dim: DataFrame, max_gap: timedelta = MAX_GAP, nominal: timedelta = POLL_INTERVAL
+    readings: DataFrame, active: DataFrame, max_gap: timedelta = MAX_GAP, nominal: timedelta = POLL_INTERVAL
 ) -> DataFrame:
     """Each active station's stock-out rate as a share of its readings and as a share of its observed minutes."""
     gap = F.lit(micros(max_gap))
@@ -31,11 +31,11 @@ def time_weighted_rates(
             F.expr("100D * sum(if(state, length, 0)) / sum(length) as per_minute_pct"),
         )
     )
-    return only_active(per_station, dim)
+    return only_active(per_station, active)
 
 
 def gap_rule_sensitivity(
-    readings: DataFrame, dim: DataFrame, since: datetime, limits_min: Sequence[int] = (10, 15, 30, 60)
+    readings: DataFrame, active: DataFrame, since: datetime, limits_min: Sequence[int] = (10, 15, 30, 60)
 ) -> DataFrame:
     """The duration report under each gap limit, and under none.
 
@@ -48,18 +48,18 @@ def gap_rule_sensitivity(
     )
     by_rule = stockout_runs(F.col("gap"), "gap_rule", "gap")
     runs = by_rule.across_slices(by_rule.rejoin(pieces), where="state")
-    episodes = only_active(describe_runs(runs, F.col("gap")), dim)
+    episodes = only_active(describe_runs(runs, F.col("gap")), active)
     return episode_durations(episodes, since, by=["gap_rule", "stockout_type"])
 
 
-def episode_survival(readings: DataFrame, dim: DataFrame, max_gap: timedelta = MAX_GAP) -> DataFrame:
+def episode_survival(readings: DataFrame, active: DataFrame, max_gap: timedelta = MAX_GAP) -> DataFrame:
     """The Kaplan-Meier curve of episode durations per type, over the episodes whose start was seen.
 
     An episode that a collection gap cut short is censored: it is only known to have lasted that long.
     """
     # The windows below see one row per distinct duration, of which a day has only 14,400.
     endings = (
-        only_active(find_episodes(readings, max_gap).drop("episode_no").filter("start_seen"), dim)
+        only_active(find_episodes(readings, max_gap).drop("episode_no").filter("start_seen"), active)
         .groupBy("stockout_type", F.expr("cast(duration_min as decimal(12, 1)) as duration_min"))
         .agg(F.expr("count_if(recovered) as n_recovered"), F.expr("count_if(not recovered) as n_censored"))
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from docktide.functions.clock import MINUTE, elapsed_micros, micros, shifted, within
 from docktide.functions.rounding import rounded_ratio
 from docktide.operators.sequences import Runs, look_around, number_rows, running_total, time_slices
-from docktide.operators.stations import active_ids, only_active
+from docktide.operators.stations import only_active
 from docktide.settings import MAX_GAP, POLL_INTERVAL
 
 EPISODE_COLUMNS = [
@@ -77,13 +77,13 @@ def find_episodes(
 
 
 def episodes(
-    readings: DataFrame, dim: DataFrame, max_gap: timedelta = MAX_GAP, nominal: timedelta = POLL_INTERVAL
+    readings: DataFrame, active: DataFrame, max_gap: timedelta = MAX_GAP, nominal: timedelta = POLL_INTERVAL
 ) -> DataFrame:
     """One row per episode of an active station, numbered from 1 per station by time."""
-    return only_active(find_episodes(readings, max_gap, nominal), dim).select(*EPISODE_COLUMNS)
+    return only_active(find_episodes(readings, max_gap, nominal), active).select(*EPISODE_COLUMNS)
 
 
-def reading_neighbours(readings: DataFrame, dim: DataFrame) -> DataFrame:
+def reading_neighbours(readings: DataFrame, active: DataFrame) -> DataFrame:
     """The in-scope readings, sliced, with the time and state of the one before and the time of the next."""
     sliced = operating_slices(readings).select("station_id", "slice", "snapshot_ts", "is_empty", "is_stockout")
     return look_around(
@@ -92,7 +92,7 @@ def reading_neighbours(readings: DataFrame, dim: DataFrame) -> DataFrame:
         "snapshot_ts",
         before={"prev_ts": "snapshot_ts", "prev_stockout": "is_stockout"},
         after={"next_ts": "snapshot_ts"},
-        among=active_ids(dim),
+        among=active,
     )
 
 
@@ -121,10 +121,10 @@ def episode_numbers(marked: DataFrame) -> DataFrame:
 
 
 def episode_readings(
-    readings: DataFrame, dim: DataFrame, max_gap: timedelta = MAX_GAP, nominal: timedelta = POLL_INTERVAL
+    readings: DataFrame, active: DataFrame, max_gap: timedelta = MAX_GAP, nominal: timedelta = POLL_INTERVAL
 ) -> DataFrame:
     """Every in-scope reading with its neighbours, start mark, estimated end and episode number."""
-    numbered = episode_numbers(episode_starts(reading_neighbours(readings, dim), max_gap))
+    numbered = episode_numbers(episode_starts(reading_neighbours(readings, active), max_gap))
     return reading_ends(numbered, max_gap, nominal).select(
         "station_id",
         "snapshot_ts",

@@ -5,26 +5,18 @@ A document is a row of ``poll_id``, ``network_id``, ``fetched_at`` and ``body``.
 for each element of its station list. A record that cannot be used has a ``reason`` and its ``content``.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docktide.functions import json_values as json
 from docktide.functions.clock import SECOND, elapsed
-from docktide.functions.json_values import (
-    as_double,
-    as_epoch_time,
-    as_integer,
-    as_text,
-    first_filled,
-    json_type,
-    member,
-    parse_object,
-)
 from docktide.sources.schemas import FLAGS, READING_KEY, READING_VALUES, STATION_ATTRIBUTES
 
 # The order in which the entries of documents count as having arrived.
 ARRIVAL = ["fetched_at", "poll_id", "entry_no"]
 
-# The keys read from a station entry of each feed, as the feeds spell them.
+# The keys as the feeds spell them: a document's time, by preference, and what is read from each entry.
+TIME_KEYS = ["lastUpdatedOther", "last_updated"]
 STATUS_KEYS = [
     "station_id",
     "stationCode",
@@ -42,14 +34,18 @@ INFO_KEYS = ["station_id", "stationCode", "station_code", "name", "lat", "lon",
 def decode(docs: DataFrame) -> DataFrame:
     """Add ``doc``, the parsed body, and ``stations``, its list of entries. Each is null if there is none."""
     # Parsing inside a generator stops the optimizer from repeating the parse in every later filter.
-    parsed = docs.select("*", F.explode(F.array(parse_object("body"))).alias("doc"))
-    return parsed.withColumn("stations", F.try_variant_get("doc", "$.data.stations", "array<variant>"))
+    return (
+        docs.selectExpr("*", f"explode(array({json.parse_framed('body')})) as framed")
+        .selectExpr(*docs.columns, f"{json.whole_object('framed', 'body')} as doc")
+        .selectExpr("*", "try_variant_get(doc, '$.data.stations', 'array<variant>') as stations")
+    )
 
 
 def feed_stamp(decoded: DataFrame) -> DataFrame:
     """Add ``snapshot_ts``, the feed's own time. Unlike the time of arrival, it is the same in every replay."""
-    stamp = first_filled(member("doc", "lastUpdatedOther"), member("doc", "last_updated"))
-    return decoded.withColumn("snapshot_ts", stamp).withColumn("snapshot_ts", as_epoch_time(F.col("snapshot_ts")))
+    preferred, fallback = (f"try_variant_get(doc, '$.{key}')" for key in TIME_KEYS)
+    stamped = decoded.selectExpr("*", f"if({json.is_filled(preferred)}, {preferred}, {fallback}) as stamp")
+    return stamped.selectExpr(*decoded.columns, f"{json.as_epoch_time('stamp')} as snapshot_ts")
 
 
 def feed_scan(status_docs: DataFrame) -> DataFrame:
@@ -64,60 +60,62 @@ def feed_scan(status_docs: DataFrame) -> DataFrame:
 
 
 def bike_type_split(entries: DataFrame) -> DataFrame:
-    """Add the mechanical and electric bikes, summed over the variant list ``num_bikes_available_types``."""
-    listed = F.col("num_bikes_available_types").try_cast("array<variant>")
+    """Add the mechanical and electric bikes, summed over the objects of the variant list ``bike_types``."""
 
-    def total(kind: str) -> Column:
-        counts = F.transform(listed, lambda item: member(item, kind))
-        zero = F.expr("0L")
-        return F.aggregate(counts, zero, lambda so_far, count: so_far + F.coalesce(as_integer(count), zero))
+    def total(kind: str) -> str:
+        items = f"try_cast(bike_types as array<struct<{kind}: variant>>)"
+        count = f"coalesce({json.as_integer(f'item.{kind}')}, 0)"
+        return f"try_cast(aggregate({items}, 0L, (so_far, item) -> so_far + {count}) as int)"
 
-    return entries.withColumns(
-        {"num_bikes_mecha": total("mechanical").try_cast("int"), "num_bikes_ebike": total("ebike").try_cast("int")}
-    )
+    return entries.selectExpr("*", f"{total('mechanical')} as num_bikes_mecha", f"{total('ebike')} as num_bikes_ebike")
 
 
 def status_records(status_docs: DataFrame) -> DataFrame:
     """The records of status documents, with the columns of a stored reading."""
-    entries = _unnest(feed_stamp(decode(status_docs)), F.isnull("snapshot_ts"), STATUS_KEYS)
-    # A JSON null is a variant and not an SQL null, so coalesce turns to the other spelling only for an
-    # absent key.
-    typed = bike_type_split(entries).withColumns(
-        {
-            "station_id": as_text(first_filled(F.col("station_id"), F.col("stationCode"))),
-            "num_bikes_total": as_integer(F.coalesce("numBikesAvailable", "num_bikes_available")),
-            "num_docks_available": as_integer(F.coalesce("numDocksAvailable", "num_docks_available")),
-            **{flag: as_integer(F.col(flag), "smallint") for flag in FLAGS},
-            "last_reported": as_epoch_time(F.col("last_reported")),
-        }
+    # A JSON null is no SQL null, so coalesce turns to the other spelling only when a key is absent.
+    typed = _unnest(feed_stamp(decode(status_docs)), "snapshot_ts is null", STATUS_KEYS).selectExpr(
+        "*",
+        f"{_first_filled_text('field.station_id', 'field.stationCode')} as station_id",
+        f"{json.as_integer('coalesce(field.numBikesAvailable, field.num_bikes_available)')} as num_bikes_total",
+        f"{json.as_integer('coalesce(field.numDocksAvailable, field.num_docks_available)')} as num_docks_available",
+        *(f"{json.as_integer(f'field.{flag}', 'smallint')} as {flag}" for flag in FLAGS),
+        f"{json.as_epoch_time('field.last_reported')} as last_reported",
+        "field.num_bikes_available_types as bike_types",
     )
-    return _with_verdict(typed, "status", [*READING_KEY, *READING_VALUES])
+    return _with_verdict(bike_type_split(typed), "status", [*READING_KEY, *READING_VALUES])
 
 
 def info_records(info_docs: DataFrame) -> DataFrame:
     """The records of information documents, with the station's attributes. These documents need no time."""
-    typed = _unnest(decode(info_docs), F.lit(False), INFO_KEYS).withColumns(
-        {
-            "station_id": as_text(F.col("station_id")),
-            "station_code": as_text(first_filled(F.col("stationCode"), F.col("station_code"))),
-            "name": as_text(F.col("name")),
-            "lat": as_double(F.col("lat")),
-            "lon": as_double(F.col("lon")),
-            "capacity": as_integer(F.col("capacity")),
-        }
+    typed = _unnest(decode(info_docs), "false", INFO_KEYS).selectExpr(
+        "*",
+        f"{json.as_text('field.station_id')} as station_id",
+        f"{_first_filled_text('field.stationCode', 'field.station_code')} as station_code",
+        f"{json.as_text('field.name')} as name",
+        f"{json.as_double('field.lat')} as lat",
+        f"{json.as_double('field.lon')} as lon",
+        f"{json.as_integer('field.capacity')} as capacity",
     )
     return _with_verdict(typed, "info", ["station_id", *STATION_ATTRIBUTES])
 
 
-def _unnest(decoded: DataFrame, lacks_time: Column, keys: list[str]) -> DataFrame:
-    """The document's own record and, if it is usable, one per entry with a variant column for each key."""
-    reason = (
-        F.when(F.isnull("doc"), "bad_json").when(F.isnull("stations"), "no_station_list").when(lacks_time, "no_time")
-    )
-    judged = decoded.withColumn("reason", reason).withColumn("body", F.expr("if(reason is null, null, body)"))
+def _first_filled_text(preferred: str, fallback: str) -> str:
+    return f"if({json.is_filled(preferred)}, {json.as_text(preferred)}, {json.as_text(fallback)})"
+
+
+def _unnest(decoded: DataFrame, lacks_time: str, keys: list[str]) -> DataFrame:
+    """The document's own record and, if it is usable, one per entry, whose ``field`` has a variant per key."""
+    reason = f"""
+        case when doc is null then 'bad_json'
+             when stations is null then 'no_station_list'
+             when {lacks_time} then 'no_time' end"""
     listed = "concat(array(cast(null as variant)), if(reason is null, stations, array()))"
-    entries = judged.selectExpr("*", f"posexplode({listed}) as (entry_no, entry)").drop("doc", "stations")
-    return entries.withColumns({key: member("entry", key) for key in keys})
+    return (
+        decoded.selectExpr("*", f"{reason} as reason")
+        .selectExpr("*", "if(reason is null, null, body) as rejected_body")
+        .selectExpr("*", f"posexplode({listed}) as (entry_no, entry)")
+        .selectExpr("*", f"try_cast(entry as struct<{', '.join(f'{key}: variant' for key in keys)}>) as field")
+    )
 
 
 def _with_verdict(typed: DataFrame, feed: str, columns: list[str]) -> DataFrame:
@@ -126,7 +124,7 @@ def _with_verdict(typed: DataFrame, feed: str, columns: list[str]) -> DataFrame:
         *ARRIVAL,
         *columns,
         "if(entry_no > 0 and station_id is null, 'no_station_id', reason) as reason",
-        "if(entry_no > 0 and station_id is null, to_json(entry), body) as content",
+        "if(entry_no > 0 and station_id is null, to_json(entry), rejected_body) as content",
     )
 
 
@@ -173,7 +171,7 @@ def feed_key_profile(status_docs: DataFrame, info_docs: DataFrame) -> DataFrame:
         decode(docs)
         .selectExpr(*document, "explode_outer(stations) as entry")
         .selectExpr(*document, "explode(try_cast(entry as map<string, variant>)) as (key_name, value)")
-        .groupBy(*document, "key_name", json_type("value").alias("json_type"))
+        .groupBy(*document, "key_name", F.expr(f"{json.json_type('value')} as json_type"))
         .count()
     )
     return per_document.groupBy("feed", "key_name", "json_type").agg(

@@ -61,9 +61,9 @@ def hourly_rates(tallies: DataFrame) -> DataFrame:
     )
 
 
-def station_hour(readings: DataFrame, dim: DataFrame) -> DataFrame:
+def station_hour(readings: DataFrame, active: DataFrame) -> DataFrame:
     """One row per active station and hour in which it has operating readings."""
-    return only_active(hourly_rates(_reading_tallies(readings)), dim)
+    return only_active(hourly_rates(_reading_tallies(readings)), active)
 
 
 def named_station_hours(hours: DataFrame, dim: DataFrame) -> DataFrame:

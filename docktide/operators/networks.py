@@ -40,7 +40,7 @@ def dashboard_totals(hours: DataFrame, episodes: DataFrame, membership: DataFram
 
 
 def local_profiles(
-    readings: DataFrame, dim: DataFrame, membership: DataFrame, networks: DataFrame, since: datetime
+    readings: DataFrame, active: DataFrame, membership: DataFrame, networks: DataFrame, since: datetime
 ) -> DataFrame:
     """Counts of in-scope stations and readings per network and hour of its own day."""
     zones = networks.select("network_id", zone_or_utc("time_zone").alias("zone"))
@@ -56,7 +56,7 @@ def local_profiles(
         )
     )
     return (
-        only_active(per_station, dim)
+        only_active(per_station, active)
         .groupBy("network_id", "local_hour")
         .agg(
             F.expr("count(*) as n_stations"),

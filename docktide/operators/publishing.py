@@ -44,7 +44,7 @@ def oversampling(readings: DataFrame, since: datetime) -> DataFrame:
     )
 
 
-def sampling_bias(readings: DataFrame, dim: DataFrame, since: datetime) -> DataFrame:
+def sampling_bias(readings: DataFrame, active: DataFrame, since: datetime) -> DataFrame:
     """One row: the stock-out rate per reading against the rate per state.
 
     A wide gap would mean that how often a state is read depends on whether it is a stock-out.
@@ -59,7 +59,7 @@ def sampling_bias(readings: DataFrame, dim: DataFrame, since: datetime) -> DataF
             F.expr("count_if(bikes = 0 or docks = 0) as stockout_states"),
         )
     )
-    rates = only_active(per_station, dim).agg(
+    rates = only_active(per_station, active).agg(
         F.expr("coalesce(sum(readings), 0) as n_readings"),
         F.expr("coalesce(sum(states), 0) as n_states"),
         rounded_pct("sum(stockout_readings)", "sum(readings)", 3).alias("per_reading_pct"),

@@ -25,7 +25,7 @@ def _mean_rate(rate: str, decimals: int) -> Column:
 
 
 def station_summary(
-    hours: DataFrame, dim: DataFrame, since: datetime, min_hours: int = MIN_OBSERVED_HOURS
+    hours: DataFrame, stations: DataFrame, since: datetime, min_hours: int = MIN_OBSERVED_HOURS
 ) -> DataFrame:
     """Mean hourly rates per station name with enough observed hours. Stations that share a name merge."""
     per_station = (
@@ -35,7 +35,7 @@ def station_summary(
     )
     means = (rounded_ratio(f"sum({rate})", "100 * sum(hours)", 1).alias(rate) for rate in _RATES)
     return (
-        per_station.join(dim.select("station_id", "station_name"), "station_id")
+        per_station.join(stations.select("station_id", "station_name"), "station_id")
         .groupBy("station_name")
         .agg(F.expr("sum(hours) as n_hours"), *means)
         .filter(F.col("n_hours") >= min_hours)
@@ -55,7 +55,7 @@ def priority_by_type(priorities: DataFrame) -> DataFrame:
 
 
 def hourly_priorities(
-    hours: DataFrame, dim: DataFrame, since: datetime, size: int = PRIORITY_LIST_SIZE
+    hours: DataFrame, stations: DataFrame, since: datetime, size: int = PRIORITY_LIST_SIZE
 ) -> DataFrame:
     """For each hour of the day, the stations most often empty and those most often full."""
     rates = (
@@ -72,7 +72,7 @@ def hourly_priorities(
     return (
         rates.withColumn("priority", F.row_number().over(worst_first))
         .filter(F.col("priority") <= size)
-        .join(dim.select("station_id", "station_name"), "station_id")
+        .join(stations.select("station_id", "station_name"), "station_id")
         .select("hour_of_day", "stockout_type", "priority", "station_id", "station_name", "n_hours", "rate_pct")
     )
 
@@ -115,7 +115,7 @@ def peak_hours(profile: DataFrame) -> DataFrame:
     )
 
 
-def station_stockouts(readings: DataFrame, dim: DataFrame, since: datetime) -> DataFrame:
+def station_stockouts(readings: DataFrame, active: DataFrame, since: datetime) -> DataFrame:
     """Per active station, the number of its operating, empty and full readings from ``since`` on."""
     counts = (
         readings.filter("is_operating")
@@ -127,12 +127,12 @@ def station_stockouts(readings: DataFrame, dim: DataFrame, since: datetime) -> D
             F.expr("count_if(is_full) as n_full"),
         )
     )
-    return only_active(counts, dim)
+    return only_active(counts, active)
 
 
-def network_rates(readings: DataFrame, dim: DataFrame, since: datetime) -> DataFrame:
+def network_rates(readings: DataFrame, active: DataFrame, since: datetime) -> DataFrame:
     """One row: the share of all in-scope readings that are empty, full or either."""
-    return station_stockouts(readings, dim, since).agg(
+    return station_stockouts(readings, active, since).agg(
         F.expr("coalesce(sum(n_readings), 0) as n_readings"),
         rounded_pct("sum(n_empty)", "sum(n_readings)", 2).alias("empty_pct"),
         rounded_pct("sum(n_full)", "sum(n_readings)", 2).alias("full_pct"),

@@ -25,6 +25,11 @@ def _up_to_here(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def _with_slice_facts(sliced: DataFrame, per_slice: DataFrame, key: str) -> DataFrame:
+    """Join one row per slice to the rows, in the shuffle that a window over the slices needs anyway."""
+    return sliced.join(per_slice.hint("shuffle_hash"), [key, "slice"])
+
+
 def time_slices(rows: DataFrame, key: str, time: str) -> DataFrame:
     """Add ``slice``, a number that never decreases along ``time`` within a key.
 
@@ -65,7 +70,7 @@ def look_around(
     outside = edges.selectExpr(key, "slice", *(f"{step}({name}) {across} as {name}" for name, *_, step in looks))
 
     inside = f"ignore nulls over (partition by {key}, slice order by {time})"
-    return sliced.join(outside, [key, "slice"]).selectExpr(
+    return _with_slice_facts(sliced, outside, key).selectExpr(
         *sliced.columns, *(f"coalesce({step}({col}) {inside}, {name}) as {name}" for name, col, _, step in looks)
     )
 
@@ -80,7 +85,7 @@ def running_total(sliced: DataFrame, key: str, time: str, value: str, name: str)
     carried = totals.select(key, "slice", (F.sum("_total").over(across) - F.col("_total")).alias("_carried"))
 
     inside = _up_to_here(Window.partitionBy(key, "slice").orderBy(time))
-    joined = sliced.join(carried, [key, "slice"])
+    joined = _with_slice_facts(sliced, carried, key)
     return joined.select(*sliced.columns, (F.col("_carried") + F.sum(value).over(inside)).alias(name))
 
 

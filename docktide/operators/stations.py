@@ -50,20 +50,28 @@ def dim_station(stations: DataFrame, activity: DataFrame) -> DataFrame:
 
 
 def active_ids(dim: DataFrame) -> DataFrame:
-    """The ids of the active stations."""
+    """The ids of the active stations, from a written dimension."""
     return dim.filter("is_active").select("station_id")
 
 
-def only_active(per_station: DataFrame, dim: DataFrame) -> DataFrame:
+def active_stations(stations: DataFrame, activity: DataFrame) -> DataFrame:
+    """The same ids without building the dimension.
+
+    In this form the optimizer can tell that they are no more than the stations, and sizes joins by that.
+    """
+    return stations.select("station_id").join(activity.filter(IS_ACTIVE), "station_id", "left_semi")
+
+
+def only_active(per_station: DataFrame, active: DataFrame) -> DataFrame:
     """Keep the aggregated rows that belong to active stations."""
     # A semi-join would say the same, but the optimizer pushes those below windows, back onto the readings.
-    return per_station.join(active_ids(dim), "station_id")
+    return per_station.join(active, "station_id")
 
 
-def in_scope_readings(readings: DataFrame, dim: DataFrame) -> DataFrame:
-    """The operating readings of active stations, row by row."""
+def in_scope_readings(readings: DataFrame, active: DataFrame, max_stations: int | None = None) -> DataFrame:
+    """The operating readings of active stations, row by row. ``max_stations`` saves counting the active ones."""
     operating = readings.filter("is_operating")
-    in_scope = lookup_join(operating, active_ids(dim), ["station_id"], "snapshot_ts", max_table_rows=dim.count())
+    in_scope = lookup_join(operating, active, ["station_id"], "snapshot_ts", max_table_rows=max_stations)
     return in_scope.select(
         "snapshot_ts", "station_id", "bikes", "docks", "last_reported", "is_empty", "is_full", "is_stockout"
     )

@@ -9,7 +9,7 @@ from docktide.functions.clock import slot_number, utc_date, utc_hour, within
 from docktide.operators.episodes import operating_slices
 from docktide.operators.sequences import look_around
 from docktide.operators.staging import clean_readings
-from docktide.operators.stations import active_ids, only_active
+from docktide.operators.stations import only_active
 from docktide.settings import MAX_GAP, POLL_INTERVAL
 
 HORIZON = timedelta(hours=2)
@@ -18,7 +18,7 @@ HORIZON = timedelta(hours=2)
 _LEVELS = range(1, 5)
 
 
-def station_flows(readings: DataFrame, dim: DataFrame, max_gap: timedelta = MAX_GAP) -> DataFrame:
+def station_flows(readings: DataFrame, active: DataFrame, max_gap: timedelta = MAX_GAP) -> DataFrame:
     """Bikes gained and lost per station and UTC hour of the day. Changes across a gap are unknown and left out."""
     steps = look_around(
         operating_slices(readings).select("station_id", "slice", "snapshot_ts", "bikes"),
@@ -36,10 +36,10 @@ def station_flows(readings: DataFrame, dim: DataFrame, max_gap: timedelta = MAX_
             F.expr("sum(change) as net_flow"),
         )
     )
-    return only_active(flows, dim)
+    return only_active(flows, active)
 
 
-def bike_type_shortage(raw_status: DataFrame, dim: DataFrame) -> DataFrame:
+def bike_type_shortage(raw_status: DataFrame, active: DataFrame) -> DataFrame:
     """Per station and UTC day, how often it had bikes but none of one type. An unknown split is no shortage."""
     known_split = raw_status.filter("num_bikes_mecha is not null and num_bikes_ebike is not null")
     shortages = (
@@ -54,10 +54,10 @@ def bike_type_shortage(raw_status: DataFrame, dim: DataFrame) -> DataFrame:
             F.expr("avg(mechanical_bikes) as avg_mechanical"),
         )
     )
-    return only_active(shortages, dim)
+    return only_active(shortages, active)
 
 
-def stockout_risk_by_fill(readings: DataFrame, dim: DataFrame, horizon: timedelta = HORIZON) -> DataFrame:
+def stockout_risk_by_fill(readings: DataFrame, active: DataFrame, horizon: timedelta = HORIZON) -> DataFrame:
     """How often a working station runs empty or full within ``horizon``, by hour of day and tenth of fill."""
     sliced = operating_slices(readings).selectExpr(
         "station_id",
@@ -69,7 +69,7 @@ def stockout_risk_by_fill(readings: DataFrame, dim: DataFrame, horizon: timedelt
     )
     ahead = {"next_ts": "snapshot_ts", "next_stockout_ts": "stockout_ts", "runs_empty": "ran_empty"}
     cases = (
-        look_around(sliced, "station_id", "snapshot_ts", after=ahead, among=active_ids(dim))
+        look_around(sliced, "station_id", "snapshot_ts", after=ahead, among=active)
         .filter(F.isnotnull("fill_decile") & within("snapshot_ts", "next_ts", horizon))
         .withColumn("falls_out", within("snapshot_ts", "next_stockout_ts", horizon))
     )
@@ -82,7 +82,7 @@ def stockout_risk_by_fill(readings: DataFrame, dim: DataFrame, horizon: timedelt
 
 
 def stockout_outlook(
-    readings: DataFrame, dim: DataFrame, horizon: timedelta = HORIZON, step: timedelta = POLL_INTERVAL
+    readings: DataFrame, active: DataFrame, horizon: timedelta = HORIZON, step: timedelta = POLL_INTERVAL
 ) -> DataFrame:
     """Per station and fill level, the chance of a stock-out within ``horizon``.
 
@@ -117,7 +117,7 @@ def stockout_outlook(
         f"(risk, step) -> array(1D, {', '.join(map(one_step_earlier, _LEVELS))}))"
     )
     return (
-        only_active(chains, dim)
+        only_active(chains, active)
         .selectExpr("station_id", "moves", f"{risks} as risks")
         .selectExpr("station_id", "risks", "explode(moves) as (fill_level, from_level)")
         .selectExpr("station_id", "fill_level", "from_level.total as n_moves", "risks[fill_level] as risk")

@@ -12,19 +12,19 @@ from docktide.settings import REPORT_START
 def time_weighted_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's stock-out rate by readings and by minutes, to check that counting readings is fair."""
     models = Models.at(spark, data_dir)
-    return durations.time_weighted_rates(models.readings, models.dim)
+    return durations.time_weighted_rates(models.readings, models.active)
 
 
 def gap_rule_sensitivity(spark: SparkSession, data_dir: str, since: datetime = REPORT_START) -> DataFrame:
     """Episode counts and durations under gap limits of 10 to 60 minutes, and under none."""
     models = Models.at(spark, data_dir)
-    return durations.gap_rule_sensitivity(models.readings, models.dim, since)
+    return durations.gap_rule_sensitivity(models.readings, models.active, since)
 
 
 def episode_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long stock-outs really last, allowing for episodes that a collection gap cut short."""
     models = Models.at(spark, data_dir)
-    return durations.episode_survival(models.readings, models.dim)
+    return durations.episode_survival(models.readings, models.active)
 
 
 def approx_episode_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,22 +46,22 @@ def approx_affected_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where and at what hour bikes accumulate or drain away."""
     models = Models.at(spark, data_dir)
-    return usage.station_flows(models.readings, models.dim)
+    return usage.station_flows(models.readings, models.active)
 
 
 def bike_type_shortage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a stocked station has no electric or no mechanical bike."""
     models = Models.at(spark, data_dir)
-    return usage.bike_type_shortage(models.raw_status, models.dim)
+    return usage.bike_type_shortage(models.raw_status, models.active)
 
 
 def stockout_risk_by_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a station falls into a stock-out within two hours, by its fill and the hour of day."""
     models = Models.at(spark, data_dir)
-    return usage.stockout_risk_by_fill(models.readings, models.dim)
+    return usage.stockout_risk_by_fill(models.readings, models.active)
 
 
 def stockout_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's chance of a stock-out within two hours, from its own moves between fill levels."""
     models = Models.at(spark, data_dir)
-    return usage.stockout_outlook(models.readings, models.dim)
+    return usage.stockout_outlook(models.readings, models.active)

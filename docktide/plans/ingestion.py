@@ -3,23 +3,35 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from docktide.operators import deliveries, feeds
+from docktide.sources.archive import spread
 from docktide.sources.store import Store
 
 
+def feed_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each status document's own time, next to the time at which it was fetched."""
+    stamped = feeds.feed_stamp(feeds.decode(spread(Store(spark, data_dir).read("status_docs"))))
+    return stamped.select("poll_id", "network_id", "fetched_at", "snapshot_ts")
+
+
+def bike_type_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mechanical and electric bikes of each usable status entry."""
+    return status_flatten(spark, data_dir).select("poll_id", "entry_no", "station_id", "num_bikes_mecha", "num_bikes_ebike")
+
+
 def status_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status documents as typed readings, with id and counter spellings reconciled."""
-    return feeds.status_flatten(Store(spark, data_dir).read("status_docs"))
+    return feeds.status_flatten(spread(Store(spark, data_dir).read("status_docs")))
 
 
 def info_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The information documents as typed rows of station attributes."""
-    return feeds.info_flatten(Store(spark, data_dir).read("info_docs"))
+    return feeds.info_flatten(spread(Store(spark, data_dir).read("info_docs")))
 
 
 def feed_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys, spellings and JSON types that the feeds use, to notice when they drift."""
     store = Store(spark, data_dir)
-    return feeds.feed_key_profile(store.read("status_docs"), store.read("info_docs"))
+    return feeds.feed_key_profile(spread(store.read("status_docs")), spread(store.read("info_docs")))
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,14 +15,14 @@ from docktide.settings import PLANNING_TIME, REPORT_START, WARN_AFTER
 def nearest_relief_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each episode, the nearest station within walking distance that had a bike or dock when it began."""
     models = Models.at(spark, data_dir)
-    models.dim = materialize(models.dim)
+    models.use("dim_station", materialize(models.dim))
     return relief.nearest_relief_station(models.episodes, models.readings, models.dim)
 
 
 def stockout_zones(spark: SparkSession, data_dir: str, since: datetime = REPORT_START) -> DataFrame:
     """Neighbouring stations that chronically run empty, or full, grouped into zones."""
     models = Models.at(spark, data_dir)
-    chronic = zones.chronic_stations(reports.station_stockouts(models.readings, models.dim, since))
+    chronic = zones.chronic_stations(reports.station_stockouts(models.readings, models.active, since))
     return zones.stockout_zones(chronic, models.dim)
 
 
@@ -38,6 +38,6 @@ def truck_tours(
     """Each network's chronic stations, judged up to ``night``, ordered into tours from full ones to empty ones."""
     models = Models.at(spark, data_dir)
     known = models.readings.filter(F.col("snapshot_ts") <= instant(night))
-    chronic = zones.chronic_stations(reports.station_stockouts(known, models.dim, since))
+    chronic = zones.chronic_stations(reports.station_stockouts(known, models.active, since))
     stock = transfers.stock_at(known, night, max_age=WARN_AFTER)
     return tours.truck_tours(tours.night_needs(chronic, stock, models.dim, models.membership))

@@ -43,7 +43,7 @@ def dim_station(spark: SparkSession, data_dir: str) -> DataFrame:
 def in_scope_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that count in every stock-out measure: operating readings of active stations."""
     models = Models.at(spark, data_dir)
-    return stations.in_scope_readings(models.readings, models.dim)
+    return stations.in_scope_readings(models.readings, models.active, models.stations.count())
 
 
 def station_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,33 @@ def episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return Models.at(spark, data_dir).episodes
 
 
+def reading_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each in-scope reading with the time and state of the one before it, and the time of the next."""
+    return _neighbours(spark, data_dir).select("station_id", "snapshot_ts", "prev_ts", "prev_stockout", "next_ts")
+
+
+def episode_starts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each in-scope reading with its own kind of stock-out, and whether it begins an episode."""
+    marked = episode_steps.episode_starts(_neighbours(spark, data_dir))
+    return marked.select("station_id", "snapshot_ts", "stockout_type", "is_start")
+
+
+def reading_ends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each in-scope reading with the time until which it is taken to hold."""
+    return episode_steps.reading_ends(_neighbours(spark, data_dir)).select("station_id", "snapshot_ts", "row_end_ts")
+
+
+def episode_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each in-scope reading with the number of episodes that its station has begun so far."""
+    return episode_readings(spark, data_dir).select("station_id", "snapshot_ts", "episode_no")
+
+
 def episode_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drill-down behind the episodes: each reading's neighbours, start mark, end and episode number."""
     models = Models.at(spark, data_dir)
-    return episode_steps.episode_readings(models.readings, models.dim)
+    return episode_steps.episode_readings(models.readings, models.active)
+
+
+def _neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    models = Models.at(spark, data_dir)
+    return episode_steps.reading_neighbours(models.readings, models.active)

@@ -1,14 +1,16 @@
 """The star schema over a folder's raw tables, as lazy DataFrames that queries and jobs share."""
 
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from docktide.functions.clock import at_or_after
 from docktide.operators import episodes, hourly, staging, stations
 from docktide.sources.store import Store
 
 # The attribute of ``Models`` behind each table name.
-ATTRIBUTES = {
+_ATTRIBUTES = {
     "raw_status": "raw_status",
     "raw_info": "raw_info",
     "clean_readings": "readings",
@@ -22,8 +24,7 @@ ATTRIBUTES = {
 class Models:
     """Staging models and marts over one state of a store.
 
-    Each is derived from the ones before it on first use. A job that has written one assigns it back, as in
-    ``models.dim = store.replace("dim_station", models.dim)``, and later models then read the written table.
+    Each is derived from the ones before it on first use, as an attribute or by its table name.
     """
 
     def __init__(self, store: Store):
@@ -34,6 +35,15 @@ class Models:
         """The models over the raw tables in ``data_dir``."""
         return cls(Store(spark, data_dir))
 
+    def __getitem__(self, name: str) -> DataFrame:
+        return getattr(self, _ATTRIBUTES[name])
+
+    def use(self, name: str, written: DataFrame) -> None:
+        """Put a written table in the place of a model, for the models that are derived from now on."""
+        setattr(self, _ATTRIBUTES[name], written)
+        if name == "dim_station":
+            self.active = stations.active_ids(written)
+
     @cached_property
     def raw_status(self) -> DataFrame:
         """The stored readings."""
@@ -69,16 +79,25 @@ class Models:
         """The station dimension."""
         return stations.dim_station(self.stations, stations.station_activity(self.readings))
 
+    @cached_property
+    def active(self) -> DataFrame:
+        """The ids of the active stations."""
+        return stations.active_stations(self.stations, stations.station_activity(self.readings))
+
     @cached_property
     def hours(self) -> DataFrame:
         """The hourly fact."""
-        return hourly.station_hour(self.readings, self.dim)
+        return hourly.station_hour(self.readings, self.active)
+
+    def hours_since(self, since: datetime) -> DataFrame:
+        """The hourly fact from ``since`` on. Unless it is already written, earlier readings are not read for it."""
+        if "hours" in vars(self):
+            hours = self.hours
+        else:
+            hours = hourly.station_hour(self.readings.filter(at_or_after("snapshot_ts", since)), self.active)
+        return hours.filter(at_or_after("hour_ts", since))
 
     @cached_property
     def episodes(self) -> DataFrame:
         """The episode fact."""
-        return episodes.episodes(self.readings, self.dim)
-
-    def by_name(self) -> dict[str, DataFrame]:
-        """The sources and models under their table names."""
-        return {name: getattr(self, attribute) for name, attribute in ATTRIBUTES.items()}
+        return episodes.episodes(self.readings, self.active)

@@ -55,7 +55,7 @@ def oversampling(spark: SparkSession, data_dir: str, since: datetime = REPORT_ST
 def sampling_bias(spark: SparkSession, data_dir: str, since: datetime = REPORT_START) -> DataFrame:
     """The stock-out rate per reading against the rate per published state."""
     models = Models.at(spark, data_dir)
-    return publishing.sampling_bias(models.readings, models.dim, since)
+    return publishing.sampling_bias(models.readings, models.active, since)
 
 
 def reporting_diagnostics(spark: SparkSession, data_dir: str, since: datetime = REPORT_START) -> DataFrame:

@@ -14,9 +14,9 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 23 declared assertions over sources, staging models and marts, with their failure counts."""
     models = Models.at(spark, data_dir)
     # Several assertions read each of these two.
-    models.dim = materialize(models.dim)
-    models.hours = materialize(models.hours)
-    return assertions.quality_report(models.by_name())
+    for name in ("dim_station", "station_hour"):
+        models.use(name, materialize(models[name]))
+    return assertions.quality_report(models)
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:

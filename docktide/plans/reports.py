@@ -12,7 +12,7 @@ from docktide.settings import REPORT_START
 def station_summary(spark: SparkSession, data_dir: str, since: datetime = REPORT_START) -> DataFrame:
     """Mean hourly stock-out rates for every station name with enough observed hours."""
     models = Models.at(spark, data_dir)
-    return reports.station_summary(models.hours, models.dim, since)
+    return reports.station_summary(models.hours_since(since), models.stations, since)
 
 
 def top_stockout_stations(spark: SparkSession, data_dir: str, since: datetime = REPORT_START) -> DataFrame:
@@ -28,7 +28,7 @@ def priority_by_type(spark: SparkSession, data_dir: str, since: datetime = REPOR
 def hourly_priorities(spark: SparkSession, data_dir: str, since: datetime = REPORT_START) -> DataFrame:
     """For each hour of the day, the 15 stations most often empty and the 15 most often full."""
     models = Models.at(spark, data_dir)
-    return reports.hourly_priorities(models.hours, models.dim, since)
+    return reports.hourly_priorities(models.hours_since(since), models.stations, since)
 
 
 def episode_durations(spark: SparkSession, data_dir: str, since: datetime = REPORT_START) -> DataFrame:
@@ -38,7 +38,7 @@ def episode_durations(spark: SparkSession, data_dir: str, since: datetime = REPO
 
 def hourly_profile(spark: SparkSession, data_dir: str, since: datetime = REPORT_START) -> DataFrame:
     """How the empty rate and the full rate move over the hours of the UTC day."""
-    return reports.hourly_profile(Models.at(spark, data_dir).hours, since)
+    return reports.hourly_profile(Models.at(spark, data_dir).hours_since(since), since)
 
 
 def peak_hours(spark: SparkSession, data_dir: str, since: datetime = REPORT_START) -> DataFrame:
@@ -49,7 +49,7 @@ def peak_hours(spark: SparkSession, data_dir: str, since: datetime = REPORT_STAR
 def network_rates(spark: SparkSession, data_dir: str, since: datetime = REPORT_START) -> DataFrame:
     """The headline figures: the share of all readings that are empty, full or either."""
     models = Models.at(spark, data_dir)
-    return reports.network_rates(models.readings, models.dim, since)
+    return reports.network_rates(models.readings, models.active, since)
 
 
 def scope_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,4 +76,4 @@ def rebalancing_window(spark: SparkSession, data_dir: str, since: datetime = REP
 
 
 def _local_profiles(models: Models, since: datetime) -> DataFrame:
-    return networks.local_profiles(models.readings, models.dim, models.membership, models.networks, since)
+    return networks.local_profiles(models.readings, models.active, models.membership, models.networks, since)

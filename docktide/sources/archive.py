@@ -7,6 +7,15 @@ from docktide.sources.schemas import DOCUMENT
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
+def spread(docs: DataFrame) -> DataFrame:
+    """Deal freshly read documents over all cores, if their files do not already fill them.
+
+    JSON compresses so well that a few small files can hold minutes of parsing.
+    """
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    return docs.repartition(cores, "poll_id") if docs.rdd.getNumPartitions() < cores else docs
+
+
 def land_documents(docs: DataFrame, folder: str) -> None:
     """Write documents to a new folder as JSON lines, each body escaped inside its own line.
 

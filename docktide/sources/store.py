@@ -58,6 +58,18 @@ class Store:
         """The folders of a written table by day, for tools that read the Parquet files directly."""
         return {day: self._paths(name, folders) for day, folders in self._folders[name].items()}
 
+    def retired_folders(self, name: str) -> list[str]:
+        """The folders written for a table that it does not use. Those of a job that may yet publish are left out."""
+        in_use = {folder for folders in self._folders[name].values() for folder in folders}
+        writes_in_use = {folder.split("/")[0] for folder in in_use}
+        retired = []
+        for write in self._files.names(f"{self.root}/{name}/[0-9]*-*"):
+            if write in writes_in_use:
+                retired += sorted(set(self._day_folders(name, write).values()) - in_use)
+            elif _version_of(write) < self.next_version:
+                retired.append(write)
+        return self._paths(name, retired)
+
     def read(self, name: str, days: Collection[str] | None = None, after_version: int = 0) -> DataFrame:
         """A table with its declared schema.
 
@@ -67,7 +79,7 @@ class Store:
         if name not in self._schemas:
             return self._read_input(name, days)
         chosen = (folders for day, folders in self._folders[name].items() if days is None or day in days)
-        return self._scan(name, (f for folders in chosen for f in folders if int(f.split("-")[0]) > after_version))
+        return self._scan(name, (f for folders in chosen for f in folders if _version_of(f) > after_version))
 
     def days_of(self, name: str, rows: DataFrame) -> set[str]:
         """The UTC days of table ``name`` into which ``rows`` fall."""
@@ -97,7 +109,7 @@ class Store:
         target = f"{self.root}/{name}/{write}"
         if name in DATED_BY:
             rows.withColumn("day", utc_date(DATED_BY[name])).write.partitionBy("day").parquet(target)
-            written = {day.removeprefix("day="): f"{write}/{day}" for day in self._files.names(f"{target}/day=*")}
+            written = self._day_folders(name, write)
         else:
             rows.write.parquet(target)
             written = {_UNDATED: write}
@@ -148,6 +160,10 @@ class Store:
             rows = rows.filter(f"{DATED_BY[name]} between {first} and {last}")
         return rows
 
+    def _day_folders(self, name: str, write: str) -> dict[str, str]:
+        found = self._files.names(f"{self.root}/{name}/{write}/day=*")
+        return {folder.removeprefix("day="): f"{write}/{folder}" for folder in found}
+
     def _paths(self, name: str, folders: Iterable[str]) -> list[str]:
         return [f"{self.root}/{name}/{folder}" for folder in folders]
 
@@ -155,6 +171,10 @@ class Store:
         return self.spark.read.schema(self._schemas[name]).parquet(*self._paths(name, folders))
 
 
+def _version_of(folder: str) -> int:
+    return int(folder.partition("-")[0])
+
+
 def update(spark: SparkSession, root: str | None, change: Callable[[Store], object], attempts: int = 3) -> Store:
     """Apply ``change`` to the tables in ``root`` (a new shared folder if None) and publish the result.
 

@@ -1,5 +1,6 @@
 """A relational warehouse reached over JDBC, from which dashboards read the marts."""
 
+import math
 import os
 import uuid
 from collections.abc import Iterator, Mapping
@@ -56,7 +57,8 @@ class Warehouse:
     def replace(self, tables: Mapping[str, DataFrame]) -> None:
         """Give the tables new contents, creating those that are missing. Readers see all of them change at once.
 
-        Tasks load staging tables, and a single transaction then moves the rows into place.
+        Tasks load staging tables, and a single transaction then moves the rows into place. NaN and the
+        infinities, which most databases refuse, are written as null.
         """
         staged = {name: f"{name}_{uuid.uuid4().hex[:12]}" for name in tables}
         try:
@@ -74,7 +76,9 @@ class Warehouse:
     def _stage(self, rows: DataFrame, staging: str, attempts: int = 3) -> None:
         """Load a staging table. A task that is lost just after its commit runs twice, which the count reveals."""
         expected = rows.count()
-        sharded = rows.withColumn("shard", F.pmod(F.hash(*rows.columns), self.connections))
+        doubles = (name for name, kind in rows.dtypes if kind == "double")
+        finite = rows.withColumns({name: F.when(F.abs(name) < math.inf, F.col(name)) for name in doubles})
+        sharded = finite.withColumn("shard", F.pmod(F.hash(*rows.columns), self.connections))
         for _ in range(attempts):
             sharded.write.jdbc(self.url, staging, "overwrite", self._options())
             with self._transaction() as connection:

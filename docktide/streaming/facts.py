@@ -21,7 +21,7 @@ from docktide.streaming.runner import ONE_PASS, Schedule, read_stream, run_strea
 
 def _fix_scope(data_dir: str, store: Store) -> None:
     if not store.has("stream_scope"):
-        store.replace("stream_scope", Models.at(store.spark, data_dir).dim.select("station_id", "is_active"))
+        store.replace("stream_scope", Models.at(store.spark, data_dir).active)
 
 
 def _run_on_readings(name: str, spark: SparkSession, data_dir: str, output_dir: str | None, schedule: Schedule, step):

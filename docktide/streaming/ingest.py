@@ -11,6 +11,7 @@ from docktide.jobs.collector import REJECT_KEY, load_polls
 from docktide.jobs.loads import RAW_KEYS, append_readings, quarantine, take_over, upsert_stations
 from docktide.operators import feeds
 from docktide.session import cached
+from docktide.sources.archive import spread
 from docktide.sources.store import Store
 from docktide.streaming.runner import ONE_PASS, Schedule, read_stream, run_stream
 
@@ -21,7 +22,7 @@ def stream_status_ingest(
     """Build the reading history from the status feed alone. Replays add nothing; bad documents stop nothing."""
 
     def step(store: Store, docs: DataFrame) -> None:
-        with cached(feeds.status_records(docs)) as records:
+        with cached(feeds.status_records(spread(docs))) as records:
             quarantine(store, "feed_rejects", feeds.rejected(records), REJECT_KEY)
             append_readings(store, feeds.accepted(records), feeds.ARRIVAL)
 
@@ -38,7 +39,7 @@ def stream_info_upsert(
         take_over(store, Store(spark, data_dir), "raw_info")
 
     def step(store: Store, docs: DataFrame) -> None:
-        with cached(feeds.info_records(docs)) as records:
+        with cached(feeds.info_records(spread(docs))) as records:
             quarantine(store, "feed_rejects", feeds.rejected(records), REJECT_KEY)
             upsert_stations(store, feeds.accepted(records), feeds.ARRIVAL, "fetched_at")
 
@@ -62,7 +63,8 @@ def stream_collect_polls(
         # Where poll ids grow with time, their range lets the scan skip the older files of the archive.
         lowest, highest = status_docs.agg(F.min("poll_id"), F.max("poll_id")).first()
         archived = Store(store.spark, data_dir).read("info_docs").filter(F.col("poll_id").between(lowest, highest))
-        load_polls(store, status_docs, archived.join(status_docs.select("poll_id"), "poll_id", "left_semi"))
+        info_docs = spread(archived).join(status_docs.select("poll_id"), "poll_id", "left_semi")
+        load_polls(store, spread(status_docs), info_docs)
 
     docs = read_stream(spark, data_dir, "status_docs", schedule)
     store = run_stream("collect_polls", docs, output_dir, schedule, step, set_up)

@@ -50,6 +50,13 @@ def station(station_id, name=None, **more) -> dict:
     return {"station_id": station_id, "name": name, "loaded_at": at("00:00"), **more}
 
 
+def metres(here: tuple[float, float], there: tuple[float, float]) -> float:
+    """The great-circle distance between two positions."""
+    north, east = (math.sin(math.radians(b - a) / 2) ** 2 for a, b in zip(here, there))
+    haversine = north + math.cos(math.radians(here[0])) * math.cos(math.radians(there[0])) * east
+    return 2 * 6_371_000 * math.asin(math.sqrt(min(haversine, 1)))
+
+
 def add_file(folder, table: str, rows: Iterable[Mapping]) -> None:
     """Add one file to an input table. Streams take the files in the order in which they were added."""
     fields = (field.split() for field in SCHEMAS[table].split(", "))
