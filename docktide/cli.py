@@ -12,7 +12,7 @@ from docktide.jobs import upkeep
 from docktide.jobs.build import build_succeeded
 from docktide.session import build_session, cached
 from docktide.settings import POLL_INTERVAL
-from docktide.sources.store import save
+from docktide.sources.store import MissingTable, save
 from docktide.streaming.runner import Schedule
 
 _TIME_OPTIONS = {
@@ -77,7 +77,8 @@ def _arguments(function: Callable, options: argparse.Namespace) -> dict[str, obj
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     queries = named_queries()
-    options = _parser(queries).parse_args(argv)
+    parser = _parser(queries)
+    options = parser.parse_args(argv)
     name = options.command
     spark = SparkSession.getActiveSession() or build_session(f"docktide {name}")
     if name == "compact":
@@ -89,7 +90,10 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
 
     arguments = _arguments(queries[name], options)
-    result = queries[name](spark, options.data, **arguments)
+    try:
+        result = queries[name](spark, options.data, **arguments)
+    except MissingTable as missing:
+        parser.error(str(missing))
     if options.output and "output_dir" not in arguments:
         result = save(options.output, name, result)
     if name not in _SUCCESS:

@@ -83,4 +83,5 @@ def as_epoch_time(value: str) -> str:
     """Epoch seconds, as a number (its fraction cut off) or a string of digits, in the years 1 to 9999."""
     seconds = f"try_cast({value} as bigint)"
     in_range = f"{seconds} >= {EARLIEST_EPOCH} and {seconds} <= {LATEST_EPOCH}"
-    return f"if(({_is_number(value)} or {_is_string(value, _DIGITS)}) and {in_range}, timestamp_seconds({seconds}), null)"
+    is_epoch = f"{_is_number(value)} or {_is_string(value, _DIGITS)}"
+    return f"if(({is_epoch}) and {in_range}, timestamp_seconds({seconds}), null)"

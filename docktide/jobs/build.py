@@ -1,6 +1,7 @@
 """Building, testing and publishing the star schema."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,12 +10,13 @@ from docktide.functions.rounding import tenths
 from docktide.jobs.collector import collect
 from docktide.operators import assertions, collection, reports
 from docktide.plans.models import Models
-from docktide.session import literal_rows
+from docktide.session import concurrently, literal_rows
 from docktide.settings import AS_OF, REPORT_START
 from docktide.sources.store import Store, update
 
 VIEWS = ("clean_readings", "clean_stations")
-MARTS = ("dim_station", "station_hour", "episodes")
+FACTS = ("station_hour", "episodes")
+MARTS = ("dim_station", *FACTS)
 
 # What each table is built from, listed in the order of building.
 DEPENDS_ON = {
@@ -28,6 +30,7 @@ DEPENDS_ON = {
 }
 
 _BUILD_LOG = "table_name string, outcome string, n_rows bigint, failed_checks bigint, freshness string"
+_BUILD_CHECKS = "table_name string, check_name string, column_name string, failures bigint"
 
 
 def build_model(models: Models, name: str, store: Store) -> None:
@@ -40,8 +43,9 @@ def build_model(models: Models, name: str, store: Store) -> None:
 
 def build_marts(models: Models, store: Store) -> None:
     """Build both views and all three marts over the whole history."""
-    for name in (*VIEWS, *MARTS):
+    for name in (*VIEWS, "dim_station"):
         build_model(models, name, store)
+    concurrently(store.spark, *(partial(build_model, models, name, store) for name in FACTS))
 
 
 def publish_marts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -78,23 +82,26 @@ def daily_build(
     """Build and test each model in dependency order, and check source freshness. One row per table.
 
     What depends on a failed table is skipped and keeps its earlier contents. Failures are reported and
-    never raised; ``build_succeeded`` sums them up.
+    never raised: the table ``build_checks`` names them, and ``build_succeeded`` sums them up.
     """
 
     def build(store: Store) -> None:
         models = Models.at(spark, data_dir)
         freshness = {"raw_status": collection.source_freshness(models.raw_status, [as_of]).first().status}
-        passed, log = set(), []
+        passed, log, checks = set(), [], []
         for name, needs in DEPENDS_ON.items():
             if not passed.issuperset(needs):
                 log.append((name, "skipped", None, None, None))
                 continue
             build_model(models, name, store)
-            failed = assertions.count_failures(name, models).filter("failures > 0").count()
+            outcomes = assertions.count_failures(name, models).collect()
+            checks += [(name, *outcome) for outcome in outcomes]
+            failed = sum(outcome.failures > 0 for outcome in outcomes)
             if not failed:
                 passed.add(name)
             log.append((name, "fail" if failed else "pass", models[name].count(), failed, freshness.get(name)))
         store.replace("build_log", literal_rows(spark, log, _BUILD_LOG))
+        store.replace("build_checks", literal_rows(spark, checks, _BUILD_CHECKS))
 
     return update(spark, output_dir, build).read("build_log")
 
@@ -115,9 +122,8 @@ def feeds_to_priority_list(
     def build_and_rank(store: Store) -> None:
         models = Models(store)
         build_marts(models, store)
-        store.replace("quality_report", assertions.quality_report(models))
-        summary = reports.station_summary(models.hours, models.dim, since)
-        store.replace("top_stockout_stations", reports.top_stockout_stations(summary))
+        ranking = reports.top_stockout_stations(reports.station_summary(models.hours, models.dim, since))
+        store.replace_all({"quality_report": assertions.quality_report(models), "top_stockout_stations": ranking})
 
     loaded = collect(spark, data_dir, output_dir)
     return update(spark, loaded.root, build_and_rank).read("top_stockout_stations")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from docktide.jobs.loads import RAW_KEYS, quarantine, take_over, upsert_stations
 from docktide.operators import feeds
 from docktide.operators.skew import first_per_key
-from docktide.session import cached, new_folder
+from docktide.session import cached, concurrently, new_folder
 from docktide.sources import archive
 from docktide.sources.schemas import READING_KEY, READING_VALUES
 from docktide.sources.store import Store, update
@@ -31,18 +31,26 @@ def load_polls(store: Store, status_docs: DataFrame, info_docs: DataFrame) -> No
         cached(feeds.info_records(info_docs).drop("content")) as info,
         cached(feeds.poll_verdicts(status, info)) as polls,
     ):
-        usable = polls.filter("reason is null").selectExpr("poll_id", "fetched_at as polled_at")
-        stations = feeds.accepted(info).join(usable, "poll_id")
-        upsert_stations(store, stations, ["polled_at", "poll_id", "entry_no"], "fetched_at")
-
-        readings = feeds.accepted(status).join(usable, "poll_id", "left_semi")
-        with (
-            cached(first_per_key(readings, READING_KEY, feeds.ARRIVAL)) as first,
-            cached(store.missing("raw_status", first, READING_KEY)) as added,
-        ):
-            store.append("raw_status", added.select(*READING_KEY, *READING_VALUES))
-            log = _log_entries(polls, readings, added)
-            store.append("poll_log", store.missing("poll_log", log, ["poll_id", "outcome"]))
+        concurrently(
+            store.spark, lambda: _load_stations(store, polls, info), lambda: _load_readings(store, polls, status)
+        )
+
+
+def _load_stations(store: Store, polls: DataFrame, info: DataFrame) -> None:
+    usable = polls.filter("reason is null").selectExpr("poll_id", "fetched_at as polled_at")
+    stations = feeds.accepted(info).join(usable, "poll_id")
+    upsert_stations(store, stations, ["polled_at", "poll_id", "entry_no"], "fetched_at")
+
+
+def _load_readings(store: Store, polls: DataFrame, status: DataFrame) -> None:
+    readings = feeds.accepted(status).join(polls.filter("reason is null"), "poll_id", "left_semi")
+    with (
+        cached(first_per_key(readings, READING_KEY, feeds.ARRIVAL)) as first,
+        cached(store.missing("raw_status", first, READING_KEY)) as added,
+    ):
+        store.append("raw_status", added.select(*READING_KEY, *READING_VALUES))
+        log = _log_entries(polls, readings, added)
+        store.append("poll_log", store.missing("poll_log", log, ["poll_id", "outcome"]))
 
 
 def _log_entries(polls: DataFrame, readings: DataFrame, added: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from docktide.operators import deliveries
 from docktide.operators.checks import by_table
 from docktide.operators.deliveries import DELIVERY_ORDER, HAS_READING_KEY
 from docktide.operators.skew import first_per_key, last_per_key
-from docktide.session import cached
+from docktide.session import cached, concurrently
 from docktide.sources.schemas import READING_KEY, READING_VALUES, SCHEMAS
 from docktide.sources.store import Store, save, update
 
@@ -23,7 +23,9 @@ def take_over(store: Store, source: Store, *names: str) -> None:
         note = f"{name} taken over in version"
         if note not in store.notes and source.has(name):
             history = source.read(name)
-            store.append(name, store.missing(name, history, RAW_KEYS[name]) if name in store.tables else history)
+            if name in store.tables:
+                history = store.missing(name, history, RAW_KEYS[name])
+            store.append(name, history, rebalance=False)
             store.notes[note] = store.next_version
         store.create(name, SCHEMAS[name])
 
@@ -47,8 +49,11 @@ def quarantine(store: Store, name: str, rows: DataFrame, key: Sequence[str]) ->
 
 def load_status_batch(store: Store, batch: DataFrame) -> None:
     """Append a flat delivery of readings, setting aside the rows that lack a key."""
-    quarantine(store, "status_batch_rejects", batch.filter(f"not ({HAS_READING_KEY})"), ["row_id"])
-    append_readings(store, batch.filter(HAS_READING_KEY), DELIVERY_ORDER)
+    concurrently(
+        store.spark,
+        lambda: quarantine(store, "status_batch_rejects", batch.filter(f"not ({HAS_READING_KEY})"), ["row_id"]),
+        lambda: append_readings(store, batch.filter(HAS_READING_KEY), DELIVERY_ORDER),
+    )
 
 
 def raw_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from docktide.functions.clock import utc_date
 from docktide.jobs.loads import RAW_KEYS, load_status_batch, take_over
 from docktide.operators import changes, stations
 from docktide.operators.episodes import episodes
-from docktide.operators.hourly import HOUR_KEY, station_hour
+from docktide.operators.hourly import HOUR_KEY, hour_tallies, hourly_rates, station_hour
 from docktide.operators.skew import lookup_join
 from docktide.operators.staging import clean_readings
 from docktide.session import cached
@@ -23,11 +23,11 @@ from docktide.sources.store import Store, update
 
 @dataclass(frozen=True)
 class Fact:
-    """A fact table, with how to ``build`` it from readings and how to ``merge`` added readings into it."""
+    """A fact table, with how to ``build`` it from readings and how to ``merge`` touched hours into it."""
 
     name: str
     build: Callable[[DataFrame, DataFrame], DataFrame]
-    merge: Callable[[Store, DataFrame, DataFrame], None]
+    merge: Callable[[Store, DataFrame], None]
 
     @property
     def note(self) -> str:
@@ -39,7 +39,7 @@ def catch_up(store: Store, fact: Fact) -> None:
     """Make a fact reflect the store's raw tables: in full the first time, and from then on by its changes."""
     scope_table = f"{fact.name}_scope"
     reflected = store.notes.get(fact.note, 0)
-    added = clean_readings(store.read("raw_status", after_version=reflected))
+    added = clean_readings(store.read_appended("raw_status", reflected))
     activity = stations.station_activity(added).drop("n_readings")
 
     if reflected:
@@ -50,7 +50,8 @@ def catch_up(store: Store, fact: Fact) -> None:
             history = clean_readings(store.read("raw_status"))
             past = lookup_join(history, newly_active, ["station_id"], "snapshot_ts", max_table_rows=count)
             added = added.unionByName(past)
-        fact.merge(store, added, active)
+        with cached(stations.only_active(changes.touched_hours(added), active)) as touched:
+            fact.merge(store, touched)
     else:
         store.replace(fact.name, fact.build(added, _update_scope(store, scope_table, activity)))
     store.notes[fact.note] = store.next_version
@@ -68,18 +69,16 @@ def _update_scope(store: Store, table: str, activity: DataFrame) -> DataFrame:
     return stations.active_ids(store.replace(table, scope))
 
 
-def _merge_hours(store: Store, added: DataFrame, active: DataFrame) -> None:
-    with cached(changes.touched_hours(added)) as touched:
-        days = store.days_of("station_hour", touched)
-        readings = changes.readings_of_hours(clean_readings(store.read("raw_status", days)), touched)
-        changed = changes.hour_changes(store.read("station_hour", days), station_hour(readings, active))
-        changed = store.replace("station_hour_changes", changed)
-    store.upsert("station_hour", changed, HOUR_KEY)
+def _merge_hours(store: Store, touched: DataFrame) -> None:
+    days = store.days_of("station_hour", touched)
+    readings = changes.readings_of_hours(clean_readings(store.read("raw_status", days)), touched)
+    changed = changes.hour_changes(store.read("station_hour", days), hourly_rates(hour_tallies(readings)))
+    store.upsert("station_hour", store.replace("station_hour_changes", changed), HOUR_KEY)
 
 
-def _merge_episodes(store: Store, added: DataFrame, active: DataFrame) -> None:
+def _merge_episodes(store: Store, touched: DataFrame) -> None:
     stored = store.read("episodes")
-    with cached(stations.only_active(changes.resume_points(stored, added), active)) as resume:
+    with cached(changes.resume_points(stored, touched)) as resume:
         first_day = resume.agg(utc_date(F.min("from_ts")).cast("string")).first()[0]
         days = {day for day in store.folders("raw_status") if first_day and day >= first_day}
         changed = changes.episode_changes(stored, clean_readings(store.read("raw_status", days)), resume)

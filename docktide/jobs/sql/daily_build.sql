@@ -5,7 +5,8 @@ with tested as (
     union all select 'raw_info', count(*), [] from raw_info
     union all select 'clean_readings', count(*), ['raw_status'] from raw_status
     union all select 'clean_stations', count(*), ['raw_info'] from raw_info
-    union all select 'dim_station', count(*), ['raw_status', 'raw_info', 'clean_readings', 'clean_stations'] from raw_info
+    union all select 'dim_station', count(*),
+        ['raw_status', 'raw_info', 'clean_readings', 'clean_stations'] from raw_info
     union all select 'station_hour', count(*),
         ['raw_status', 'raw_info', 'clean_readings', 'clean_stations', 'dim_station'] from {{station_hour}}
     union all select 'episodes', count(*),

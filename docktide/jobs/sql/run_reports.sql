@@ -14,7 +14,8 @@ with cells as (
            map {'n_episodes': n_episodes, 'mean_min': mean_min, 'median_min': median_min, 'max_min': max_min}
     from {{episode_durations}}
     union all
-    select 'hourly_profile', hour_of_day::varchar, map {'n_hours': n_hours, 'empty_pct': empty_pct, 'full_pct': full_pct}
+    select 'hourly_profile', hour_of_day::varchar,
+           map {'n_hours': n_hours, 'empty_pct': empty_pct, 'full_pct': full_pct}
     from {{hourly_profile}}
 )
 select report, row_key, unnest(map_keys(figures)) as measure, unnest(map_values(figures)) as amount from cells

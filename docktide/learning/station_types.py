@@ -30,7 +30,8 @@ def fill_profiles(readings: DataFrame, active: DataFrame) -> DataFrame:
         F.expr("map_from_entries(collect_list(struct(hour, fills / readings))) as by_hour"),
     )
     profile = ", ".join(f"coalesce(by_hour[{hour}] - mean_fill, 0)" for hour in _HOURS)
-    return only_active(stations, active).selectExpr("station_id", "n_hours", "mean_fill", f"array({profile}) as profile")
+    profiles = stations.selectExpr("station_id", "n_hours", "mean_fill", f"array({profile}) as profile")
+    return only_active(profiles, active)
 
 
 def assign_types(profiles: DataFrame, n_types: int = N_TYPES) -> DataFrame:

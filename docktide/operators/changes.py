@@ -15,13 +15,18 @@ EPISODE_KEY = ["station_id", "start_ts"]
 
 
 def touched_hours(readings: DataFrame) -> DataFrame:
-    """The station-hours in which ``readings`` count."""
-    return readings.filter("is_operating").select("station_id", floor_time("snapshot_ts", HOUR).alias("hour_ts")).distinct()
+    """The station-hours in which added ``readings`` count, each with ``added_ts``, the earliest of them."""
+    return (
+        readings.filter("is_operating")
+        .groupBy("station_id", floor_time("snapshot_ts", HOUR).alias("hour_ts"))
+        .agg(F.expr("min(snapshot_ts) as added_ts"))
+    )
 
 
 def readings_of_hours(readings: DataFrame, hours: DataFrame) -> DataFrame:
     """The ``readings`` that fall in the given station-hours."""
-    return lookup_join(readings.withColumn("hour_ts", floor_time("snapshot_ts", HOUR)), hours, HOUR_KEY, "snapshot_ts")
+    in_hours = readings.withColumn("hour_ts", floor_time("snapshot_ts", HOUR))
+    return lookup_join(in_hours, hours.select(*HOUR_KEY), HOUR_KEY, "snapshot_ts")
 
 
 def hour_changes(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
@@ -33,13 +38,13 @@ def hour_changes(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     )
 
 
-def resume_points(stored: DataFrame, added: DataFrame, max_gap: timedelta = MAX_GAP) -> DataFrame:
-    """Per station with ``added`` readings: ``from_ts``, from which to find its episodes again, and ``n_kept``.
+def resume_points(stored: DataFrame, touched: DataFrame, max_gap: timedelta = MAX_GAP) -> DataFrame:
+    """Per station with ``touched`` hours: ``from_ts``, from which to find its episodes again, and ``n_kept``.
 
     The ``n_kept`` stored episodes that ended more than the gap limit before the earliest added reading
     cannot change. No episode runs across ``from_ts``.
     """
-    earliest = added.filter("is_operating").groupBy("station_id").agg(F.expr("min(snapshot_ts) as added_ts"))
+    earliest = touched.groupBy("station_id").agg(F.expr("min(added_ts) as added_ts"))
     may_change = within("end_ts", "added_ts", max_gap)
     history = (
         lookup_join(stored, earliest, ["station_id"], "start_ts")

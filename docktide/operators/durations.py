@@ -17,7 +17,7 @@ def time_weighted_rates(
     readings: DataFrame, active: DataFrame, max_gap: timedelta = MAX_GAP, nominal: timedelta = POLL_INTERVAL
 ) -> DataFrame:
     """Each active station's stock-out rate as a share of its readings and as a share of its observed minutes."""
-    gap = F.lit(micros(max_gap))
+    gap = micros(max_gap)
     # Within a run each reading lasts until the next, so their lengths add up to the length of the run.
     runs = stockout_runs(gap).find(stockout_states(readings))
     per_station = (
@@ -41,14 +41,14 @@ def gap_rule_sensitivity(
 
     The readings are sorted only once, for the strictest limit. Looser limits merge the runs that it finds.
     """
-    strictest = stockout_runs(F.lit(micros(min(limits_min) * MINUTE)))
+    strictest = stockout_runs(micros(min(limits_min) * MINUTE))
     rules = ", ".join(f"'{limit}', {micros(limit * MINUTE)}L" for limit in limits_min)
     pieces = strictest.within_slices(stockout_states(readings)).selectExpr(
         "*", f"stack({len(limits_min) + 1}, {rules}, 'none', null) as (gap_rule, gap)"
     )
-    by_rule = stockout_runs(F.col("gap"), "gap_rule", "gap")
+    by_rule = stockout_runs("gap", "gap_rule", "gap")
     runs = by_rule.across_slices(by_rule.rejoin(pieces), where="state")
-    episodes = only_active(describe_runs(runs, F.col("gap")), active)
+    episodes = only_active(describe_runs(runs, "gap"), active)
     return episode_durations(episodes, since, by=["gap_rule", "stockout_type"])
 
 

@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docktide.functions.clock import MINUTE, elapsed_micros, micros, shifted, within
+from docktide.functions.clock import MINUTE, micros, shifted, within
 from docktide.functions.rounding import rounded_ratio
 from docktide.operators.sequences import Runs, look_around, number_rows, running_total, time_slices
 from docktide.operators.stations import only_active
@@ -38,18 +38,18 @@ def stockout_states(readings: DataFrame) -> DataFrame:
     )
 
 
-def stockout_runs(gap_micros: Column, *more_keys: str) -> Runs:
+def stockout_runs(gap_micros: int | str, *more_keys: str) -> Runs:
     """Runs of stock-out readings and of normal ones. A switch from empty to full does not end a run."""
-    return Runs(["station_id", *more_keys], gap_micros, {"ran_full": F.bool_or("ran_full")})
+    return Runs(["station_id", *more_keys], gap_micros, {"ran_full": "bool_or(ran_full)"})
 
 
-def estimated_end(last: str, following: str, gap_micros: Column, nominal: timedelta) -> Column:
+def estimated_end(last: str, following: str, gap_micros: int | str, nominal: timedelta) -> Column:
     """What was seen at ``last`` holds until the following reading, or for ``nominal`` if none comes in time."""
-    too_late = F.isnull(following) | (elapsed_micros(last, following) > gap_micros)
+    too_late = F.expr(f"{following} is null or unix_micros({following}) - unix_micros({last}) > {gap_micros}")
     return F.when(too_late, shifted(last, nominal)).otherwise(F.col(following))
 
 
-def describe_runs(runs: DataFrame, gap_micros: Column, nominal: timedelta = POLL_INTERVAL) -> DataFrame:
+def describe_runs(runs: DataFrame, gap_micros: int | str, nominal: timedelta = POLL_INTERVAL) -> DataFrame:
     """Add the episode columns, except the number, to runs of stock-outs. A mixed run counts as full."""
     bounded = runs.withColumns(
         {
@@ -67,7 +67,7 @@ def find_episodes(
     readings: DataFrame, max_gap: timedelta = MAX_GAP, nominal: timedelta = POLL_INTERVAL
 ) -> DataFrame:
     """The episodes of all stations, with ``start_seen`` and ``recovered``: whether each end was observed."""
-    gap = F.lit(micros(max_gap))
+    gap = micros(max_gap)
     runs = stockout_runs(gap).find(stockout_states(readings), where="state")
     described = describe_runs(runs, gap, nominal).withColumns(
         {"start_seen": within("prev_at", "first_at", max_gap), "recovered": within("last_at", "next_at", max_gap)}
@@ -85,14 +85,20 @@ def episodes(
 
 def reading_neighbours(readings: DataFrame, active: DataFrame) -> DataFrame:
     """The in-scope readings, sliced, with the time and state of the one before and the time of the next."""
-    sliced = operating_slices(readings).select("station_id", "slice", "snapshot_ts", "is_empty", "is_stockout")
-    return look_around(
-        sliced,
+    # With the state in one column, every later step needs the same columns and can share one shuffle.
+    sliced = operating_slices(readings).selectExpr(
+        "station_id", "slice", "snapshot_ts", "int(is_full) - int(is_empty) as edge"
+    )
+    before, after = {"prev_ts": "snapshot_ts", "prev_edge": "edge"}, {"next_ts": "snapshot_ts"}
+    return look_around(sliced, "station_id", "snapshot_ts", before, after, among=active).selectExpr(
         "station_id",
+        "slice",
         "snapshot_ts",
-        before={"prev_ts": "snapshot_ts", "prev_stockout": "is_stockout"},
-        after={"next_ts": "snapshot_ts"},
-        among=active,
+        "edge < 0 as is_empty",
+        "edge <> 0 as is_stockout",
+        "prev_ts",
+        "prev_edge <> 0 as prev_stockout",
+        "next_ts",
     )
 
 
@@ -111,7 +117,7 @@ def reading_ends(
     neighbours: DataFrame, max_gap: timedelta = MAX_GAP, nominal: timedelta = POLL_INTERVAL
 ) -> DataFrame:
     """Add ``row_end_ts``, the time until which each reading is taken to hold."""
-    end = estimated_end("snapshot_ts", "next_ts", F.lit(micros(max_gap)), nominal)
+    end = estimated_end("snapshot_ts", "next_ts", micros(max_gap), nominal)
     return neighbours.withColumn("row_end_ts", end)
 
 

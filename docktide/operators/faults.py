@@ -30,8 +30,8 @@ def service_interruptions(
         .selectExpr("station_id", "slice", "snapshot_ts as at", f"case {tests} end as cause_no")
         .selectExpr("*", "cause_no is not null as state")
     )
-    gap = F.lit(micros(max_gap))
-    runs = Runs(["station_id"], gap, {"cause_no": F.min_by("cause_no", "first_at")}).find(states, where="state")
+    gap = micros(max_gap)
+    runs = Runs(["station_id"], gap, {"cause_no": "min_by(cause_no, first_at)"}).find(states, where="state")
     return runs.select(
         "station_id",
         F.expr("first_at as start_ts"),

@@ -8,8 +8,17 @@ for each element of its station list. A record that cannot be used has a ``reaso
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docktide.functions import json_values as json
 from docktide.functions.clock import SECOND, elapsed
+from docktide.functions.json_values import (
+    as_double,
+    as_epoch_time,
+    as_integer,
+    as_text,
+    is_filled,
+    json_type,
+    parse_framed,
+    whole_object,
+)
 from docktide.sources.schemas import FLAGS, READING_KEY, READING_VALUES, STATION_ATTRIBUTES
 
 # The order in which the entries of documents count as having arrived.
@@ -35,8 +44,8 @@ def decode(docs: DataFrame) -> DataFrame:
     """Add ``doc``, the parsed body, and ``stations``, its list of entries. Each is null if there is none."""
     # Parsing inside a generator stops the optimizer from repeating the parse in every later filter.
     return (
-        docs.selectExpr("*", f"explode(array({json.parse_framed('body')})) as framed")
-        .selectExpr(*docs.columns, f"{json.whole_object('framed', 'body')} as doc")
+        docs.selectExpr("*", f"explode(array({parse_framed('body')})) as framed")
+        .selectExpr(*docs.columns, f"{whole_object('framed', 'body')} as doc")
         .selectExpr("*", "try_variant_get(doc, '$.data.stations', 'array<variant>') as stations")
     )
 
@@ -44,8 +53,8 @@ def decode(docs: DataFrame) -> DataFrame:
 def feed_stamp(decoded: DataFrame) -> DataFrame:
     """Add ``snapshot_ts``, the feed's own time. Unlike the time of arrival, it is the same in every replay."""
     preferred, fallback = (f"try_variant_get(doc, '$.{key}')" for key in TIME_KEYS)
-    stamped = decoded.selectExpr("*", f"if({json.is_filled(preferred)}, {preferred}, {fallback}) as stamp")
-    return stamped.selectExpr(*decoded.columns, f"{json.as_epoch_time('stamp')} as snapshot_ts")
+    stamped = decoded.selectExpr("*", f"if({is_filled(preferred)}, {preferred}, {fallback}) as stamp")
+    return stamped.selectExpr(*decoded.columns, f"{as_epoch_time('stamp')} as snapshot_ts")
 
 
 def feed_scan(status_docs: DataFrame) -> DataFrame:
@@ -64,7 +73,7 @@ def bike_type_split(entries: DataFrame) -> DataFrame:
 
     def total(kind: str) -> str:
         items = f"try_cast(bike_types as array<struct<{kind}: variant>>)"
-        count = f"coalesce({json.as_integer(f'item.{kind}')}, 0)"
+        count = f"coalesce({as_integer(f'item.{kind}')}, 0)"
         return f"try_cast(aggregate({items}, 0L, (so_far, item) -> so_far + {count}) as int)"
 
     return entries.selectExpr("*", f"{total('mechanical')} as num_bikes_mecha", f"{total('ebike')} as num_bikes_ebike")
@@ -76,10 +85,10 @@ def status_records(status_docs: DataFrame) -> DataFrame:
     typed = _unnest(feed_stamp(decode(status_docs)), "snapshot_ts is null", STATUS_KEYS).selectExpr(
         "*",
         f"{_first_filled_text('field.station_id', 'field.stationCode')} as station_id",
-        f"{json.as_integer('coalesce(field.numBikesAvailable, field.num_bikes_available)')} as num_bikes_total",
-        f"{json.as_integer('coalesce(field.numDocksAvailable, field.num_docks_available)')} as num_docks_available",
-        *(f"{json.as_integer(f'field.{flag}', 'smallint')} as {flag}" for flag in FLAGS),
-        f"{json.as_epoch_time('field.last_reported')} as last_reported",
+        f"{as_integer('coalesce(field.numBikesAvailable, field.num_bikes_available)')} as num_bikes_total",
+        f"{as_integer('coalesce(field.numDocksAvailable, field.num_docks_available)')} as num_docks_available",
+        *(f"{as_integer(f'field.{flag}', 'smallint')} as {flag}" for flag in FLAGS),
+        f"{as_epoch_time('field.last_reported')} as last_reported",
         "field.num_bikes_available_types as bike_types",
     )
     return _with_verdict(bike_type_split(typed), "status", [*READING_KEY, *READING_VALUES])
@@ -89,18 +98,18 @@ def info_records(info_docs: DataFrame) -> DataFrame:
     """The records of information documents, with the station's attributes. These documents need no time."""
     typed = _unnest(decode(info_docs), "false", INFO_KEYS).selectExpr(
         "*",
-        f"{json.as_text('field.station_id')} as station_id",
+        f"{as_text('field.station_id')} as station_id",
         f"{_first_filled_text('field.stationCode', 'field.station_code')} as station_code",
-        f"{json.as_text('field.name')} as name",
-        f"{json.as_double('field.lat')} as lat",
-        f"{json.as_double('field.lon')} as lon",
-        f"{json.as_integer('field.capacity')} as capacity",
+        f"{as_text('field.name')} as name",
+        f"{as_double('field.lat')} as lat",
+        f"{as_double('field.lon')} as lon",
+        f"{as_integer('field.capacity')} as capacity",
     )
     return _with_verdict(typed, "info", ["station_id", *STATION_ATTRIBUTES])
 
 
 def _first_filled_text(preferred: str, fallback: str) -> str:
-    return f"if({json.is_filled(preferred)}, {json.as_text(preferred)}, {json.as_text(fallback)})"
+    return f"if({is_filled(preferred)}, {as_text(preferred)}, {as_text(fallback)})"
 
 
 def _unnest(decoded: DataFrame, lacks_time: str, keys: list[str]) -> DataFrame:
@@ -171,7 +180,7 @@ def feed_key_profile(status_docs: DataFrame, info_docs: DataFrame) -> DataFrame:
         decode(docs)
         .selectExpr(*document, "explode_outer(stations) as entry")
         .selectExpr(*document, "explode(try_cast(entry as map<string, variant>)) as (key_name, value)")
-        .groupBy(*document, "key_name", F.expr(f"{json.json_type('value')} as json_type"))
+        .groupBy(*document, "key_name", F.expr(f"{json_type('value')} as json_type"))
         .count()
     )
     return per_document.groupBy("feed", "key_name", "json_type").agg(

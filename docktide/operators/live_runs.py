@@ -26,7 +26,7 @@ def continue_runs(latest: DataFrame, readings: DataFrame, max_gap: timedelta = M
 
     The latest runs are those without a ``next_at``. ``readings`` must follow the ``latest`` in time.
     """
-    finder = stockout_runs(F.lit(micros(max_gap)))
+    finder = stockout_runs(micros(max_gap))
     carried = latest.selectExpr(*RUN_COLUMNS, f"{FIRST_SLICE} as slice")
     pieces = finder.within_slices(stockout_states(readings)).unionByName(carried, allowMissingColumns=True)
     return finder.across_slices(pieces, where="state or next_at is null")
@@ -42,7 +42,7 @@ def continue_numbering(latest: DataFrame, runs: DataFrame) -> DataFrame:
 
 def as_episodes(runs: DataFrame, max_gap: timedelta = MAX_GAP) -> DataFrame:
     """Numbered stock-out runs as rows of the episode fact."""
-    return describe_runs(runs.filter("state"), F.lit(micros(max_gap))).select(*EPISODE_COLUMNS)
+    return describe_runs(runs.filter("state"), micros(max_gap)).select(*EPISODE_COLUMNS)
 
 
 def newly_overdue(latest: DataFrame, runs: DataFrame, patience: timedelta) -> DataFrame:

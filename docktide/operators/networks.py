@@ -14,7 +14,8 @@ from docktide.operators.stations import only_active
 def dashboard_totals(hours: DataFrame, episodes: DataFrame, membership: DataFrame) -> DataFrame:
     """Both facts per network and UTC day, with subtotals and a grand total.
 
-    Stations of no known network form a null network; ``grain`` tells it apart from a subtotal.
+    Stations of no known network form a null network; ``grain`` tells it apart from a subtotal. Episodes count
+    only on days on which their station has hours, so those of inactive stations need not be removed first.
     """
     hourly = hours.groupBy("station_id", utc_date("hour_ts").alias("utc_date")).agg(
         F.expr("sum(n_readings) as readings"), F.expr("sum(n_empty) as empties"), F.expr("sum(n_full) as fulls")

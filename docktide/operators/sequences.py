@@ -8,15 +8,18 @@ meet in a second window that carries results across the cuts. Where the cuts fal
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from docktide.functions.clock import DAY, elapsed_micros, floor_micros
+from docktide.functions.clock import DAY, floor_micros
 from docktide.operators.skew import heavy_groups
 
 # A key's day is cut further when it holds more rows than this. Five-minute polling gives 288.
 DENSE_DAY_ROWS = 2_000
 
+# The most distinct times in a slice, however they bunch: that many microseconds hold no more.
+MAX_SLICE_ROWS = 1_000_000
+
 # A slice that precedes all others, for a row that must come first whatever its time.
 FIRST_SLICE = -(2**62)
 
@@ -39,7 +42,8 @@ def time_slices(rows: DataFrame, key: str, time: str) -> DataFrame:
     dated = rows.withColumns({"_at": F.unix_micros(time), "_day": floor_micros(time, DAY)})
     dated = dated.withColumn("_group", F.xxhash64(key, "_day"))
     sizes = dated.groupBy("_group").agg(F.expr("count(*) as _rows"), F.expr("max(_at) - min(_at) + 1 as _span"))
-    widths = heavy_groups(sizes, DENSE_DAY_ROWS).selectExpr("_group", "ceil(_span / sqrt(_rows)) as _width")
+    width = f"least(ceil(_span / sqrt(_rows)), if(_rows > {MAX_SLICE_ROWS}, {MAX_SLICE_ROWS}, null))"
+    widths = heavy_groups(sizes, DENSE_DAY_ROWS).selectExpr("_group", f"{width} as _width")
     return dated.join(F.broadcast(widths), "_group", "left").selectExpr(
         *rows.columns, "coalesce(_at - (_at - _day) % _width, _day) as slice"
     )
@@ -115,10 +119,10 @@ class Runs:
     """
 
     keys: Sequence[str]
-    # The longest step in microseconds that a run bridges. No limit if None, or where the column is null.
-    max_gap: Column | None = None
-    # Column name to the aggregate that merges it. It is applied to rows and again to partial results.
-    measures: Mapping[str, Column] = field(default_factory=dict)
+    # The longest step that a run bridges: microseconds, or a column of them. None or null means no limit.
+    max_gap: int | str | None = None
+    # Column name to the SQL aggregate that merges it. It is applied to rows and again to partial results.
+    measures: Mapping[str, str] = field(default_factory=dict)
 
     def find(self, sliced: DataFrame, where: str = "true") -> DataFrame:
         """The runs that satisfy the SQL condition ``where``."""
@@ -150,19 +154,17 @@ class Runs:
         return self._merge(laned, "_lane").filter(where)
 
     def _merge(self, pieces: DataFrame, lane: str) -> DataFrame:
+        """Merge each piece into the one before it in its lane, if they are neighbours and the run goes on."""
+        continues = "coalesce(prev_at, _before) = _before and state <=> _state_before"
+        if self.max_gap is not None:
+            continues += f" and (unix_micros(first_at) - unix_micros(_before) > {self.max_gap}) is not true"
         in_order = f"partition by {', '.join(self.keys)}, {lane} order by first_at"
-        linked = pieces.selectExpr(
+        numbered = pieces.selectExpr(
             "*",
             f"lag(last_at) over ({in_order}) as _before",
             f"lag(state) over ({in_order}) as _state_before",
             f"lead(first_at) over ({in_order}) as _after",
-        )
-        continues = F.expr("coalesce(prev_at, _before) = _before and state <=> _state_before")
-        if self.max_gap is not None:
-            continues &= F.coalesce(elapsed_micros("_before", "first_at") <= self.max_gap, F.lit(True))
-        numbered = linked.withColumn("_continues", continues).selectExpr(
-            "*", f"sum(if(_continues, 0, 1)) over ({in_order} rows unbounded preceding) as _run"
-        )
+        ).selectExpr("*", f"sum(if({continues}, 0, 1)) over ({in_order} rows unbounded preceding) as _run")
         merged = numbered.groupBy(*self.keys, lane, "_run", "state").agg(
             F.expr("min(slice) as _first_slice"),
             F.expr("min(first_at) as first_at"),
@@ -170,6 +172,6 @@ class Runs:
             F.expr("min_by(coalesce(prev_at, _before), first_at) as prev_at"),
             F.expr("max_by(coalesce(next_at, _after), first_at) as next_at"),
             F.expr("sum(n_rows) as n_rows"),
-            *(merge.alias(name) for name, merge in self.measures.items()),
+            *(F.expr(f"{merge} as {name}") for name, merge in self.measures.items()),
         )
         return merged.drop(lane, "_run").withColumnRenamed("_first_slice", "slice")

@@ -73,7 +73,8 @@ def truck_tours(needs: DataFrame, capacity: int = TRUCK_CAPACITY, stops_per_type
         route = [visits.get(stop, (None, 0, None, None)) for stop in stops.index]
         return stops.join(pd.DataFrame(route, columns=["stop_no", "bikes_moved", "truck_load", "leg_m"], dtype=object))
 
-    return _sweep(materialize(needs), stops_per_type).groupBy("network_id", "tour_no").applyInPandas(drive, _STOP_SCHEMA)
+    assigned = _sweep(materialize(needs), stops_per_type)
+    return assigned.groupBy("network_id", "tour_no").applyInPandas(drive, _STOP_SCHEMA)
 
 
 def _sweep(needs: DataFrame, stops_per_type: int) -> DataFrame:

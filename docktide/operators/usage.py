@@ -89,23 +89,13 @@ def stockout_outlook(
     Each station is a Markov chain over its own moves between adjacent clock slots. A stock-out is never
     left, and neither is a level from which no move was seen.
     """
-    # One level per station and slot, however densely it is read, is all that the window sees.
-    levels = (
-        readings.filter("is_operating")
-        .groupBy("station_id", slot_number("snapshot_ts", step).alias("slot"))
-        .agg(F.expr("max_by(if(bikes > 0 and docks > 0, 1 + 4L * bikes div active_slots, 0), snapshot_ts) as level"))
-    )
-    in_order = "over (partition by station_id order by slot)"
-    moves = levels.selectExpr(
-        "station_id", "level", f"if(lead(slot) {in_order} = slot + 1, lead(level) {in_order}, null) as next_level"
-    ).filter("level > 0 and next_level is not null")
-
     counts = ", ".join(f"count_if(next_level = {level})" for level in (0, *_LEVELS))
     chains = (
-        moves.groupBy("station_id", "level")
+        _level_moves(readings, step)
+        .groupBy("station_id", "level")
         .agg(F.expr(f"struct(count(*) as total, array({counts}) as to_level) as moves"))
         .groupBy("station_id")
-        .agg(F.expr("map_from_entries(collect_list(struct(int(level), moves))) as moves"))
+        .agg(F.expr("map_from_entries(collect_list(struct(level, moves))) as moves"))
     )
 
     def one_step_earlier(level: int) -> str:
@@ -122,3 +112,27 @@ def stockout_outlook(
         .selectExpr("station_id", "risks", "explode(moves) as (fill_level, from_level)")
         .selectExpr("station_id", "fill_level", "from_level.total as n_moves", "risks[fill_level] as risk")
     )
+
+
+def _level_moves(readings: DataFrame, step: timedelta, block: int = 12) -> DataFrame:
+    """One row per pair of adjacent clock slots of a station, with the fill level of the last reading in each.
+
+    Slots are shuffled in blocks, one row each however densely the station is read.
+    """
+    slotted = readings.filter("is_operating").select(
+        "station_id",
+        "snapshot_ts",
+        F.expr("if(bikes > 0 and docks > 0, int(1 + 4L * bikes div active_slots), 0) as level"),
+        slot_number("snapshot_ts", block * step).alias("block"),
+        F.pmod(slot_number("snapshot_ts", step), block).alias("place"),
+    )
+    last_levels = ", ".join(f"max_by(level, if(place = {place}, snapshot_ts, null))" for place in range(block))
+    in_order = "over (partition by station_id order by block)"
+    return (
+        slotted.groupBy("station_id", "block")
+        .agg(F.expr(f"array({last_levels}) as levels"))
+        .selectExpr("*", f"if(lead(block) {in_order} = block + 1, lead(levels[0]) {in_order}, null) as following")
+        .selectExpr("*", "posexplode(levels) as (place, level)")
+        .selectExpr("station_id", "level", f"if(place = {block - 1}, following, levels[place + 1]) as next_level")
+        .filter("level > 0 and next_level is not null")
+    )

@@ -15,7 +15,8 @@ def feed_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bike_type_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mechanical and electric bikes of each usable status entry."""
-    return status_flatten(spark, data_dir).select("poll_id", "entry_no", "station_id", "num_bikes_mecha", "num_bikes_ebike")
+    entries = status_flatten(spark, data_dir)
+    return entries.select("poll_id", "entry_no", "station_id", "num_bikes_mecha", "num_bikes_ebike")
 
 
 def status_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,11 +37,15 @@ def feed_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each delivered snapshot, the rows read against the rows added and the rows then stored."""
-    store = Store(spark, data_dir)
-    return deliveries.load_audit(store.read("raw_status"), store.read("status_batch"))
+    return deliveries.load_audit(*_history_and_batch(Store(spark, data_dir)))
 
 
 def delivery_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that were delivered again with different values."""
-    store = Store(spark, data_dir)
-    return deliveries.delivery_conflicts(store.read("raw_status"), store.read("status_batch"))
+    return deliveries.delivery_conflicts(*_history_and_batch(Store(spark, data_dir)))
+
+
+def _history_and_batch(store: Store) -> tuple[DataFrame, DataFrame]:
+    """The stored readings of the days that the delivery touches, and the delivery."""
+    batch = store.read("status_batch")
+    return store.read("raw_status", store.days_of("raw_status", batch)), batch

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from docktide.operators import networks, reports, stations
+from docktide.operators.episodes import find_episodes
 from docktide.plans.models import Models
 from docktide.settings import REPORT_START
 
@@ -61,7 +62,7 @@ def scope_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard figures from both facts per network and day, with subtotals and a grand total."""
     models = Models.at(spark, data_dir)
-    return networks.dashboard_totals(models.hours, models.episodes, models.membership)
+    return networks.dashboard_totals(models.hours, find_episodes(models.readings), models.membership)
 
 
 def network_comparison(spark: SparkSession, data_dir: str, since: datetime = REPORT_START) -> DataFrame:

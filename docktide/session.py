@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -16,6 +18,10 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A micro-batch generates more classes than the default cache keeps, and the next one needs the same.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -71,11 +77,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps side by side, so that one's small stages leave no cores idle. Returns their results."""
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]
+
+
 def literal_rows(spark: SparkSession, rows: Sequence[Sequence[object]], schema: str) -> DataFrame:
-    """A handful of rows that a job knows itself, such as its log, without starting Python workers."""
+    """A table of the few rows, if any, that a job knows itself, made without starting Python workers."""
     fields = StructType.fromDDL(schema).fields
     structs = [
         F.struct(*(F.lit(value).cast(field.dataType).alias(field.name) for value, field in zip(row, fields)))
-        for row in rows
+        for row in rows or [[None] * len(fields)]
     ]
-    return spark.range(0, 1, numPartitions=1).select(F.inline(F.array(*structs)))
+    table = spark.range(0, 1, numPartitions=1).select(F.inline(F.array(*structs)))
+    return table if rows else table.filter("false")

@@ -13,18 +13,24 @@ A folder that simply holds ``<table>.parquet`` inputs is read through the same c
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
 from docktide.functions.clock import utc_date
-from docktide.session import new_folder
+from docktide.session import concurrently, literal_rows, new_folder
 from docktide.sources.files import Files
 from docktide.sources.schemas import DATED_BY, SCHEMAS
 
 _UNDATED = "all"
 
 
+class MissingTable(LookupError):
+    """A folder lacks a table that a query needs."""
+
+
 class PublishConflict(RuntimeError):
     """Another job published to the same folder first."""
 
@@ -36,15 +42,21 @@ class Store:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._files = Files(spark, self.root)
-        newest = self._files.last_name(f"{self.root}/_published/*.json")
-        index = json.loads(self._files.read_text(f"{self.root}/_published/{newest}")) if newest else {}
+        newest = self._files.last_name(self.publications)
+        index = self._index(int(newest.removesuffix(".json"))) if newest else {}
         self._schemas: dict[str, str] = index.get("schemas", {})
         self._folders: dict[str, dict[str, list[str]]] = index.get("folders", {})
+        self._appended: dict[str, list[str]] = {}
         # The number under which this job's changes will be published.
         self.next_version: int = index.get("version", 0) + 1
         # Small facts that are published along with the tables, such as a stream's last micro-batch.
         self.notes: dict[str, int] = index.get("notes", {})
 
+    @property
+    def publications(self) -> str:
+        """A pattern that matches one more file with each publication, for streams to watch."""
+        return f"{self.root}/_published/*.json"
+
     @property
     def tables(self) -> list[str]:
         """The names of the written tables."""
@@ -70,23 +82,26 @@ class Store:
                 retired.append(write)
         return self._paths(name, retired)
 
-    def read(self, name: str, days: Collection[str] | None = None, after_version: int = 0) -> DataFrame:
-        """A table with its declared schema.
-
-        With ``days`` (see ``days_of``) other days may be skipped. With ``after_version`` only the rows
-        written since that version are read.
-        """
+    def read(self, name: str, days: Collection[str] | None = None) -> DataFrame:
+        """A table with its declared schema. With ``days`` (see ``days_of``), other days may be skipped."""
         if name not in self._schemas:
             return self._read_input(name, days)
         chosen = (folders for day, folders in self._folders[name].items() if days is None or day in days)
-        return self._scan(name, (f for folders in chosen for f in folders if _version_of(f) > after_version))
+        return self._scan(name, chain.from_iterable(chosen))
+
+    def read_appended(self, name: str, after_version: int) -> DataFrame:
+        """The rows appended to a table since that version, this job's own included. Since version 0, all of them."""
+        if not after_version:
+            return self.read(name)
+        published = [self._index(version)["appended"] for version in range(after_version + 1, self.next_version)]
+        return self._scan(name, chain.from_iterable(log.get(name, []) for log in [*published, self._appended]))
 
     def days_of(self, name: str, rows: DataFrame) -> set[str]:
         """The UTC days of table ``name`` into which ``rows`` fall."""
         if name not in DATED_BY:
             return {_UNDATED}
         days = rows.select(utc_date(DATED_BY[name]).alias("day")).distinct().selectExpr("string(day) as day")
-        return {row.day for row in days.collect()}
+        return {row.day for row in days.collect() if row.day}
 
     def missing(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The ``rows`` whose ``key`` the table lacks."""
@@ -102,20 +117,14 @@ class Store:
         self._schemas.setdefault(name, schema)
         self._folders.setdefault(name, {})
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to a table, creating it if it is missing, and return them as written."""
-        self.create(name, rows.schema.toNullable().toDDL())
-        write = f"{self.next_version:010d}-{uuid.uuid4().hex}"
-        target = f"{self.root}/{name}/{write}"
-        if name in DATED_BY:
-            rows.withColumn("day", utc_date(DATED_BY[name])).write.partitionBy("day").parquet(target)
-            written = self._day_folders(name, write)
-        else:
-            rows.write.parquet(target)
-            written = {_UNDATED: write}
-        for day, folder in written.items():
-            self._folders[name].setdefault(day, []).append(folder)
-        return self._scan(name, written.values())
+    def append(self, name: str, rows: DataFrame, rebalance: bool = True) -> DataFrame:
+        """Add ``rows`` to a table, creating it if it is missing, and return them as written.
+
+        Rows that already come in large files in time order can do without the shuffle to ``rebalance`` them.
+        """
+        written = self._write(name, rows, rebalance)
+        self._appended.setdefault(name, []).extend(written)
+        return self._scan(name, written)
 
     def replace(self, name: str, rows: DataFrame, days: Collection[str] | None = None) -> DataFrame:
         """Put ``rows`` in place of a whole table or of some of its ``days``, and return them as written."""
@@ -124,10 +133,11 @@ class Store:
             self._folders.pop(name, None)
         else:
             self._folders[name] = {day: kept for day, kept in self._folders[name].items() if day not in days}
-        if name in DATED_BY:
-            # Rebalancing gathers the rows of small days and splits those of large ones, for even file sizes.
-            rows = rows.withColumn("day", utc_date(DATED_BY[name])).hint("rebalance", "day").drop("day")
-        return self.append(name, rows)
+        return self._scan(name, self._write(name, rows, rebalance=True))
+
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace several whole tables, writing them side by side."""
+        concurrently(self.spark, *(partial(self.replace, name, rows) for name, rows in tables.items()))
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str], drop: DataFrame | None = None) -> None:
         """Insert or overwrite ``rows`` by ``key``, and leave out the stored rows whose key is in ``drop``."""
@@ -142,18 +152,46 @@ class Store:
 
     def publish(self) -> None:
         """Make all changes since the last call visible at once."""
-        version = self.next_version
-        index = {"version": version, "schemas": self._schemas, "folders": self._folders, "notes": self.notes}
-        if not self._files.create_text(f"{self.root}/_published/{version:010d}.json", json.dumps(index)):
-            raise PublishConflict(f"Version {version} of {self.root} was published by another job.")
+        index = {
+            "version": self.next_version,
+            "schemas": self._schemas,
+            "folders": self._folders,
+            "appended": self._appended,
+            "notes": self.notes,
+        }
+        if not self._files.create_text(self._index_path(self.next_version), json.dumps(index)):
+            raise PublishConflict(f"Version {self.next_version} of {self.root} was published by another job.")
         self.next_version += 1
+        self._appended = {}
+
+    def _write(self, name: str, rows: DataFrame, rebalance: bool) -> list[str]:
+        self.create(name, rows.schema.toNullable().toDDL())
+        write = f"{self.next_version:010d}-{uuid.uuid4().hex}"
+        target = f"{self.root}/{name}/{write}"
+        if name in DATED_BY:
+            dated = rows.withColumn("day", utc_date(DATED_BY[name]))
+            # Rebalancing gathers the rows of small days and splits those of large ones, for even file sizes.
+            (dated.hint("rebalance", "day") if rebalance else dated).write.partitionBy("day").parquet(target)
+            written = self._day_folders(name, write)
+        else:
+            rows.write.parquet(target)
+            written = {_UNDATED: write}
+        for day, folder in written.items():
+            self._folders[name].setdefault(day, []).append(folder)
+        return list(written.values())
+
+    def _index_path(self, version: int) -> str:
+        return f"{self.root}/_published/{version:010d}.json"
+
+    def _index(self, version: int) -> dict:
+        return json.loads(self._files.read_text(self._index_path(version)))
 
     def _input_path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 
     def _read_input(self, name: str, days: Collection[str] | None) -> DataFrame:
-        if name not in SCHEMAS:
-            raise LookupError(f"No table {name} has been published in {self.root}.")
+        if name not in SCHEMAS or not self.has(name):
+            raise MissingTable(f"There is no table {name} in {self.root}.")
         rows = self.spark.read.schema(SCHEMAS[name]).parquet(self._input_path(name))
         if days and name in DATED_BY:
             first, last = f"timestamp '{min(days)} 00:00:00Z'", f"timestamp '{max(days)} 23:59:59.999999Z'"
@@ -168,7 +206,8 @@ class Store:
         return [f"{self.root}/{name}/{folder}" for folder in folders]
 
     def _scan(self, name: str, folders: Iterable[str]) -> DataFrame:
-        return self.spark.read.schema(self._schemas[name]).parquet(*self._paths(name, folders))
+        paths, schema = self._paths(name, folders), self._schemas[name]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else literal_rows(self.spark, [], schema)
 
 
 def _version_of(folder: str) -> int:

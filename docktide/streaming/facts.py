@@ -5,7 +5,6 @@ first starts. ``jobs.refresh`` and the daily build judge activity anew.
 """
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,17 +15,22 @@ from docktide.operators.stations import only_active
 from docktide.plans.models import Models
 from docktide.session import cached
 from docktide.sources.store import Store
-from docktide.streaming.runner import ONE_PASS, Schedule, read_stream, run_stream
+from docktide.streaming.runner import ONE_PASS, Schedule, Step, follow_readings
 
 
-def _fix_scope(data_dir: str, store: Store) -> None:
-    if not store.has("stream_scope"):
-        store.replace("stream_scope", Models.at(store.spark, data_dir).active)
+def _run_on_readings(
+    name: str, spark: SparkSession, data_dir: str, output_dir: str | None, schedule: Schedule, step: Step
+) -> Store:
+    source = Store(spark, data_dir)
 
+    def fix_scope(store: Store) -> None:
+        if not store.has("stream_scope"):
+            store.replace("stream_scope", Models(source).active)
 
-def _run_on_readings(name: str, spark: SparkSession, data_dir: str, output_dir: str | None, schedule: Schedule, step):
-    readings = clean_readings(read_stream(spark, data_dir, "raw_status", schedule)).filter("is_operating")
-    return run_stream(name, readings, output_dir, schedule, step, partial(_fix_scope, data_dir))
+    def on_batch(store: Store, raw_status: DataFrame) -> None:
+        step(store, clean_readings(raw_status).filter("is_operating"))
+
+    return follow_readings(name, source, output_dir, schedule, on_batch, fix_scope)
 
 
 def _in_time_order(store: Store, late_table: str, readings: DataFrame, latest: DataFrame) -> DataFrame:
@@ -71,8 +75,9 @@ def stream_episodes(
         with cached(only_active(live_runs.continue_numbering(latest, runs), store.read("stream_scope"))) as runs:
             newest = runs.filter("next_at is null")
             store.append("closed_episodes", live_runs.as_episodes(runs.filter("next_at is not null")))
-            store.replace("open_episodes", live_runs.as_episodes(newest))
-            store.replace("episode_runs", newest.select(*latest.columns))
+            store.replace_all(
+                {"open_episodes": live_runs.as_episodes(newest), "episode_runs": newest.select(*latest.columns)}
+            )
 
     store = _run_on_readings("episodes", spark, data_dir, output_dir, schedule, step)
     return store.read("closed_episodes").unionByName(store.read("open_episodes"))

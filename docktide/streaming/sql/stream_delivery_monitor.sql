@@ -1,6 +1,7 @@
 with judged as (
     select *, snapshot_ts is null or station_id is null as rejected,
-           not rejected and row_number() over (partition by snapshot_ts, station_id order by received_at) = 1 as is_first
+           not rejected and row_number() over (partition by snapshot_ts, station_id order by received_at) = 1
+               as is_first
     from status_batch
 )
 select time_bucket(interval 5 minute, received_at) as slot_ts, count(*) as n_rows,

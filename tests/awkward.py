@@ -36,7 +36,8 @@ def _history(rng: random.Random, station_id: str, start: datetime, steps, count:
         if rng.random() < 0.5:
             flags = rng.choice(ODD_FLAGS) if rng.random() < 0.08 else (1, 1, 1)
         counters = rng.choice(ODD_COUNTERS) if rng.random() < restless / 5 else (bikes, 10 - bikes)
-        split = {"num_bikes_mecha": rng.choice([bikes, 0, None, -1]), "num_bikes_ebike": rng.choice([0, bikes, INT_MAX])}
+        mechanical, electric = rng.choice([bikes, 0, None, -1]), rng.choice([0, bikes, INT_MAX])
+        split = {"num_bikes_mecha": mechanical, "num_bikes_ebike": electric}
         rows.append(reading(station_id, time, *counters, flags, last_reported=reported, **split))
         time += rng.choice(steps)
     return rows

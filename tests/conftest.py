@@ -9,6 +9,7 @@ from tests import awkward, golden
 from tests.support import write_tables
 
 TEST_SETTINGS = {
+    "spark.driver.memory": "4g",
     "spark.sql.shuffle.partitions": "4",
     "spark.ui.showConsoleProgress": "false",
     # A zone 5 h 45 min from UTC exposes any result that depends on the session's clock.
@@ -18,7 +19,6 @@ TEST_SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark():
-    os.environ.setdefault("PYSPARK_SUBMIT_ARGS", "--conf spark.driver.memory=4g pyspark-shell")
     session = build_session("docktide tests", "local[4]", TEST_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     yield session

@@ -17,18 +17,26 @@ def test_the_help_lists_every_query(capsys):
 
 
 def test_a_query_prints_and_saves_its_result(spark, golden_dir, output_dir, capsys):
-    assert main(["collection_coverage", "--data", golden_dir, "--since", "2026-09-09T09:00", "--output", output_dir]) == 0
+    folders = ["--data", golden_dir, "--output", output_dir]
+    assert main(["collection_coverage", *folders, "--since", "2026-09-09T09:00"]) == 0
     assert "n_snapshots" in capsys.readouterr().out
     assert tuples(Store(spark, output_dir).read("collection_coverage"), "n_snapshots") == [(2,)]
 
 
-@pytest.mark.parametrize(("now", "status"), [("2026-09-09T21:16", 0), ("2026-09-09T21:17", 1), ("2026-09-09T23:00+02:00", 0)])
+@pytest.mark.parametrize(("now", "status"), [("21:16", 0), ("21:17", 1), ("23:00+02:00", 0)])
 def test_a_stale_source_fails_the_command(golden_dir, now, status):
-    assert main(["source_freshness", "--data", golden_dir, "--as-of", now]) == status
+    assert main(["source_freshness", "--data", golden_dir, "--as-of", f"2026-09-09T{now}"]) == status
+
+
+def test_a_missing_table_is_a_usage_error(data_dir, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        main(["episodes", "--data", data_dir])
+    assert "no table raw_status" in capsys.readouterr().err
 
 
 def test_a_stream_takes_its_schedule_and_upkeep_follows(spark, awkward_dir, output_dir):
-    assert main(["stream_delivery_monitor", "--data", awkward_dir, "--output", output_dir, "--files-per-batch", "1"]) == 0
+    folders = ["--data", awkward_dir, "--output", output_dir]
+    assert main(["stream_delivery_monitor", *folders, "--files-per-batch", "1"]) == 0
     assert main(["compact", "--output", output_dir]) == 0
     assert main(["retired_folders", "--output", output_dir]) == 0
     assert not Store(spark, output_dir).read("delivery_monitor").isEmpty()

@@ -36,7 +36,8 @@ def test_ratios_are_rounded_half_away_from_zero(spark, ratios, decimals):
 def test_clock_slots_are_in_utc_even_before_1970(spark):
     times = [datetime(1969, 12, 31, 23, 59, 59, 999_999, UTC), datetime(2026, 9, 9, 20, 30, tzinfo=UTC)]
     rows = spark.createDataFrame([(time,) for time in times], "time timestamp")
-    assert tuples(rows.select(clock.floor_time("time", clock.HOUR), clock.utc_date("time"), clock.utc_hour("time"))) == [
+    slots = rows.select(clock.floor_time("time", clock.HOUR), clock.utc_date("time"), clock.utc_hour("time"))
+    assert tuples(slots) == [
         (datetime(1969, 12, 31, 23, tzinfo=UTC), date(1969, 12, 31), 23),
         (datetime(2026, 9, 9, 20, tzinfo=UTC), date(2026, 9, 9), 20),
     ]

@@ -100,7 +100,9 @@ def test_a_failed_test_holds_back_what_depends_on_it(spark, data_dir, output_dir
         ("clean_stations", "fail"),
         *((name, "skipped") for name in sorted(build.MARTS)),
     ]
-    assert Store(spark, output_dir).read("dim_station").count() == len(golden.STATIONS)
+    store = Store(spark, output_dir)
+    assert store.read("dim_station").count() == len(golden.STATIONS)
+    assert ("clean_stations", "not_null", "station_name", 1) in tuples(store.read("build_checks"))
 
 
 @pytest.mark.parametrize(

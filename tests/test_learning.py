@@ -88,8 +88,8 @@ def test_a_prediction_does_not_depend_on_later_hours(spark, tmp_path, job, colum
 def test_without_a_past_the_forecasts_fall_back_on_their_baselines(spark, data_dir):
     tides(data_dir, start=PLANNING_TIME, hours=12)
     assert set(tuples(stockout_forecast(spark, data_dir), "probability")) == {(0.0,)}
-    unchanged = [now == later for now, later in tuples(bikes_forecast(spark, data_dir), "current_bikes", "predicted_bikes")]
-    assert unchanged == [True] * 60
+    bikes = tuples(bikes_forecast(spark, data_dir), "current_bikes", "predicted_bikes")
+    assert [now == later for now, later in bikes] == [True] * 60
 
 
 @pytest.mark.parametrize("job", [stockout_forecast, bikes_forecast, station_profile_clusters, station_anomalies])

@@ -48,7 +48,9 @@ def match_greedily(places, donors, receivers):
 
 
 def known_places(data_dir):
-    placed = "select station_id, lat, lon from raw_info where abs(lat) <= 90 and abs(lon) <= 180 and (lat, lon) <> (0, 0)"
+    placed = """
+        select station_id, lat, lon from raw_info
+        where abs(lat) <= 90 and abs(lon) <= 180 and (lat, lon) <> (0, 0)"""
     return {station_id: (lat, lon) for station_id, lat, lon in tuples(run_sql(placed, data_dir))}
 
 
@@ -155,9 +157,10 @@ def test_tours_of_the_sample_can_be_driven(spark, sample_dir):
 def test_tours_take_in_every_station_and_beat_a_random_order(spark):
     rng = random.Random(8)
     places = with_random_ids(rng, scatter(rng, 300, 45, 7, 5000) + [(45.0, 7.0)] * 10)
-    needs = [(1, s, *place, 20.0, rng.choice(["collect", "deliver"]), rng.randint(1, 25)) for s, place in places.items()]
+    needs = [(1, s, *places[s], 20.0, rng.choice(["collect", "deliver"]), rng.randint(1, 25)) for s in places]
     needs += [(2, "alone", 1.0, 1.0, 50.0, "deliver", 255)]
-    schema = "network_id long, station_id string, lat double, lon double, stockout_pct double, action string, bikes_wanted long"
+    schema = """network_id long, station_id string, lat double, lon double,
+                stockout_pct double, action string, bikes_wanted long"""
     stops = records(tours.truck_tours(spark.createDataFrame(needs, schema)))
 
     assert_drivable(stops, places)

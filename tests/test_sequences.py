@@ -7,7 +7,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from docktide.operators import skew
+from docktide.operators import sequences, skew
 from docktide.operators.sequences import Runs, look_around, number_rows, running_total, time_slices
 from tests.support import assert_same_rows, at, tuples
 
@@ -51,7 +51,7 @@ def walk_runs(key, history):
 
 @pytest.mark.parametrize("where", ["true", "state = 'b'"])
 def test_runs_do_not_depend_on_the_cuts(sliced, histories, where):
-    runs = Runs(["key"], F.lit(10_000_000), {"value": F.sum("value")}).find(sliced, where)
+    runs = Runs(["key"], 10_000_000, {"value": "sum(value)"}).find(sliced, where)
     expected = [run for key, history in histories.items() for run in walk_runs(key, history)]
     assert tuples(runs, "key", "first_at", "last_at", "prev_at", "next_at", "state", "n_rows", "value") == [
         run for run in expected if where == "true" or run[5] == "b"
@@ -89,6 +89,13 @@ def test_a_dense_day_is_cut_into_about_its_square_root(spark):
     assert sizes.filter("key <> 'hub'").count() == 1000
 
 
+def test_a_burst_cannot_overfill_a_slice(spark, monkeypatch):
+    monkeypatch.setattr(sequences, "MAX_SLICE_ROWS", 500)
+    # One row at midnight, and all others a microsecond apart at noon.
+    rows = spark.range(20_000).selectExpr("'hub' as key", "timestamp_micros(if(id = 0, 0, 43200000000 + id)) as time")
+    assert time_slices(rows, "key", "time").groupBy("slice").count().agg(F.max("count")).first()[0] == 500
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 @pytest.mark.parametrize("heavy_groups", [1, 100])
 def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, monkeypatch, how, heavy_groups):

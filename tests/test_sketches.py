@@ -54,7 +54,7 @@ def test_stations_affected_during_the_past_day(spark, folder):
     hours, expected = records(stated("station_hour", folder)), []
     for end in sorted({hour["hour_ts"] for hour in hours}):
         day = [hour for hour in hours if timedelta(0) <= end - hour["hour_ts"] < timedelta(days=1)]
-        stations = ({hour["station_id"] for hour in day if hour[count]} for count in ("n_readings", "n_empty", "n_full"))
+        stations = ({hour["station_id"] for hour in day if hour[n]} for n in ("n_readings", "n_empty", "n_full"))
         expected.append((end, sum(hour["n_readings"] for hour in day), *(about(len(ids)) for ids in stations)))
     assert tuples(approx_affected_stations(spark, folder)) == expected
 

@@ -55,7 +55,8 @@ def test_an_upsert_rewrites_only_the_days_it_touches(spark, output_dir):
     changed, gone = hours(spark, ("A", 9, 2), ("A", 11, 2)), hours(spark, ("A", 10, 0))
     store.upsert("station_hour", changed, ["station_id", "hour_ts"], drop=gone)
     store.publish()
-    assert tuples(store.read("station_hour")) == tuples(hours(spark, ("A", 8, 1), ("A", 9, 2), ("B", 9, 1), ("A", 11, 2)))
+    expected = hours(spark, ("A", 8, 1), ("A", 9, 2), ("B", 9, 1), ("A", 11, 2))
+    assert tuples(store.read("station_hour")) == tuples(expected)
     assert store.folders("station_hour")["2026-09-08"] == before["2026-09-08"]
     assert retired_folders(spark, output_dir) == before["2026-09-09"] + before["2026-09-10"]
 

@@ -1,12 +1,16 @@
 """Streams give the batch result, however their input is cut into micro-batches and wherever they stop."""
 
-import threading
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from docktide.jobs import loads, upkeep
+from docktide.operators.hourly import station_hour
+from docktide.plans.models import Models
 from docktide.sources.store import Store
 from docktide.streaming import facts, ingest, monitors
 from docktide.streaming.runner import Schedule
@@ -69,6 +73,25 @@ def test_batch_boundaries_and_restarts_change_nothing(
     assert [path.name for path in sorted(Path(output_dir).glob("_checkpoints/*/commits/[0-9]"))] == ["0", "1", "2"]
 
 
+def test_streams_follow_what_a_loader_publishes(spark, awkward_tables, data_dir, output_dir):
+    def follow():
+        jobs = facts.stream_station_hour, monitors.stream_network_freshness
+        return [job(spark, data_dir, output_dir) for job in jobs]
+
+    loads.raw_tables(spark, write_tables(data_dir, **awkward_tables), data_dir)
+    active_at_first = Models.at(spark, data_dir).active
+    follow()
+    # Late readings are added and the table is rewritten, which must not count anything twice.
+    loads.status_append(spark, data_dir, data_dir)
+    upkeep.compact(spark, data_dir)
+    hours, freshness = follow()
+
+    models = Models.at(spark, data_dir)
+    assert_same_rows(hours, station_hour(models.readings, active_at_first))
+    in_networks = models.raw_status.join(models.membership, "station_id").join(models.networks, "network_id")
+    assert sum(row.n_readings for row in freshness.collect()) == in_networks.count()
+
+
 def empty_readings(*minutes):
     return [reading("A", at("08:00") + timedelta(minutes=minute), 0, 9) for minute in minutes]
 
@@ -98,10 +121,23 @@ def test_a_timed_run_takes_files_that_arrive_while_it_runs(spark, data_dir, outp
     def deliver(row_id):
         add_file(data_dir, "status_batch", [reading("A", "08:00", 1, 1, row_id=row_id, received_at=at("08:01"))])
 
+    def run(seconds):
+        schedule = Schedule(run_for=timedelta(seconds=seconds), interval=timedelta(milliseconds=200))
+        return monitors.stream_delivery_monitor(spark, data_dir, output_dir, schedule)
+
     deliver(1)
-    later = threading.Timer(2, deliver, [2])
-    later.start()
-    schedule = Schedule(run_for=timedelta(seconds=8), interval=timedelta(milliseconds=200))
-    monitor = monitors.stream_delivery_monitor(spark, data_dir, output_dir, schedule)
-    assert tuples(monitor, "n_rows", "n_first", "n_replayed") == [(2, 1, 1)]
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(run, 120)
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        query.processAllAvailable()
+        deliver(2)
+        query.processAllAvailable()
+        query.stop()
+    assert tuples(running.result(), "n_rows", "n_first", "n_replayed") == [(2, 1, 1)]
+
+    # A run ends by itself when its time is up, but not before its first batch has.
+    deliver(3)
+    assert tuples(run(0.01), "n_rows") == [(3,)]
     assert spark.streams.active == []
