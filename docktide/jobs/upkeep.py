@@ -20,7 +20,8 @@ def compact(spark: SparkSession, output_dir: str, min_folders: int = 2) -> None:
 def retired_folders(spark: SparkSession, output_dir: str) -> list[str]:
     """List the folders that no table uses any more: replaced contents and the remains of stopped jobs.
 
-    Jobs never delete. These folders can go once the queries that began before their replacement have ended.
+    Jobs never delete. These folders can go once the queries that began before their replacement have ended,
+    and the streams and refreshes that follow the table have caught up.
     """
     store = Store(spark, output_dir)
     return [folder for name in store.tables for folder in store.retired_folders(name)]

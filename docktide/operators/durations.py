@@ -59,7 +59,7 @@ def episode_survival(readings: DataFrame, active: DataFrame, max_gap: timedelta
     """
     # The windows below see one row per distinct duration, of which a day has only 14,400.
     endings = (
-        only_active(find_episodes(readings, max_gap).drop("episode_no").filter("start_seen"), active)
+        only_active(find_episodes(readings, max_gap).filter("start_seen"), active)
         .groupBy("stockout_type", F.expr("cast(duration_min as decimal(12, 1)) as duration_min"))
         .agg(F.expr("count_if(recovered) as n_recovered"), F.expr("count_if(not recovered) as n_censored"))
     )

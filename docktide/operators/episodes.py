@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from docktide.functions.clock import MINUTE, micros, shifted, within
 from docktide.functions.rounding import rounded_ratio
-from docktide.operators.sequences import Runs, look_around, number_rows, running_total, time_slices
+from docktide.operators.runs import Runs
+from docktide.operators.sequences import look_around, running_total, time_slices
 from docktide.operators.stations import only_active
 from docktide.settings import MAX_GAP, POLL_INTERVAL
 
@@ -50,9 +51,10 @@ def estimated_end(last: str, following: str, gap_micros: int | str, nominal: tim
 
 
 def describe_runs(runs: DataFrame, gap_micros: int | str, nominal: timedelta = POLL_INTERVAL) -> DataFrame:
-    """Add the episode columns, except the number, to runs of stock-outs. A mixed run counts as full."""
+    """Add the episode columns to runs of stock-outs. A mixed run counts as full."""
     bounded = runs.withColumns(
         {
+            "episode_no": F.col("run_no"),
             "stockout_type": F.expr("if(ran_full, 'full', 'empty')"),
             "start_ts": F.col("first_at"),
             "end_ts": estimated_end("last_at", "next_at", gap_micros, nominal),
@@ -69,11 +71,11 @@ def find_episodes(
     """The episodes of all stations, with ``start_seen`` and ``recovered``: whether each end was observed."""
     gap = micros(max_gap)
     runs = stockout_runs(gap).find(stockout_states(readings), where="state")
-    described = describe_runs(runs, gap, nominal).withColumns(
-        {"start_seen": within("prev_at", "first_at", max_gap), "recovered": within("last_at", "next_at", max_gap)}
+    return describe_runs(runs, gap, nominal).select(
+        *EPISODE_COLUMNS,
+        within("prev_at", "first_at", max_gap).alias("start_seen"),
+        within("last_at", "next_at", max_gap).alias("recovered"),
     )
-    numbered = number_rows(described, ["station_id"], ["start_ts"], "episode_no")
-    return numbered.select(*EPISODE_COLUMNS, "start_seen", "recovered")
 
 
 def episodes(

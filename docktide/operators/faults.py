@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from docktide.functions.clock import micros, slot_number, within
 from docktide.operators.episodes import estimated_end, operating_slices
-from docktide.operators.sequences import Runs, time_slices
+from docktide.operators.runs import Runs
+from docktide.operators.sequences import time_slices
 from docktide.settings import MAX_GAP, POLL_INTERVAL
 
 # Why a station is down, in order of precedence, with the condition that it fails.

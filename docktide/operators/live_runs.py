@@ -11,37 +11,28 @@ from pyspark.sql import functions as F
 
 from docktide.functions.clock import micros, shifted, slot_number
 from docktide.operators.episodes import EPISODE_COLUMNS, describe_runs, stockout_runs, stockout_states
-from docktide.operators.sequences import FIRST_SLICE, number_rows
 from docktide.operators.skew import lookup_join
 from docktide.settings import MAX_GAP
 
-RUN_COLUMNS = ["station_id", "state", "first_at", "last_at", "n_rows", "ran_full"]
 RUN_SCHEMA = (
-    "station_id string, state boolean, first_at timestamp, last_at timestamp, n_rows bigint, ran_full boolean"
+    "station_id string, state boolean, first_at timestamp, last_at timestamp, n_rows bigint, ran_full boolean, "
+    "run_no bigint"
 )
 
 
 def continue_runs(latest: DataFrame, readings: DataFrame, max_gap: timedelta = MAX_GAP) -> DataFrame:
     """The stock-out runs from the ``latest`` ones on, and each station's new latest run, whatever its state.
 
-    The latest runs are those without a ``next_at``. ``readings`` must follow the ``latest`` in time.
+    The latest runs are those without a ``next_at``. One that is no stock-out holds the next free number.
+    ``readings`` must follow the ``latest`` in time.
     """
     finder = stockout_runs(micros(max_gap))
-    carried = latest.selectExpr(*RUN_COLUMNS, f"{FIRST_SLICE} as slice")
-    pieces = finder.within_slices(stockout_states(readings)).unionByName(carried, allowMissingColumns=True)
-    return finder.across_slices(pieces, where="state or next_at is null")
-
-
-def continue_numbering(latest: DataFrame, runs: DataFrame) -> DataFrame:
-    """Add ``episode_no`` to continued runs. A latest run that is no stock-out holds the next free number."""
-    ranked = number_rows(runs, ["station_id"], ["first_at"], "rank")
-    return ranked.join(latest.select("station_id", "episode_no"), "station_id", "left").selectExpr(
-        *runs.columns, "coalesce(episode_no, 1) + rank - 1 as episode_no"
-    )
+    pieces = finder.within_slices(stockout_states(readings))
+    return finder.across_slices(pieces, where="state or next_at is null", resume=latest)
 
 
 def as_episodes(runs: DataFrame, max_gap: timedelta = MAX_GAP) -> DataFrame:
-    """Numbered stock-out runs as rows of the episode fact."""
+    """The stock-out runs as rows of the episode fact."""
     return describe_runs(runs.filter("state"), micros(max_gap)).select(*EPISODE_COLUMNS)
 
 

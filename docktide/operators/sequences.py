@@ -6,7 +6,6 @@ meet in a second window that carries results across the cuts. Where the cuts fal
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -107,71 +106,3 @@ def number_rows(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], na
         .selectExpr("*", f"if(_is_last, sum(_rank) {across} - _rank, null) as _earlier")
         .selectExpr(*sliced.columns, f"max(_earlier) over (partition by {group}, slice) + _rank as {name}")
     )
-
-
-@dataclass(frozen=True)
-class Runs:
-    """Finds maximal runs of consecutive rows that have the same ``state`` (gaps and islands).
-
-    Input rows have the ``keys``, ``slice``, ``state``, their position ``at`` (unique within the keys) and
-    the ``measures``. A run has the keys, its first ``slice``, ``state``, ``n_rows``, the measures, and four
-    positions: its own ``first_at`` and ``last_at``, and ``prev_at`` and ``next_at`` of the rows around it.
-    """
-
-    keys: Sequence[str]
-    # The longest step that a run bridges: microseconds, or a column of them. None or null means no limit.
-    max_gap: int | str | None = None
-    # Column name to the SQL aggregate that merges it. It is applied to rows and again to partial results.
-    measures: Mapping[str, str] = field(default_factory=dict)
-
-    def find(self, sliced: DataFrame, where: str = "true") -> DataFrame:
-        """The runs that satisfy the SQL condition ``where``."""
-        return self.across_slices(self.within_slices(sliced), where)
-
-    def within_slices(self, sliced: DataFrame) -> DataFrame:
-        """The runs of each slice on its own. Those at a slice's edges lack ``prev_at`` or ``next_at``."""
-        single_rows = sliced.repartition(*self.keys, "slice").selectExpr(
-            *self.keys,
-            "slice",
-            "state",
-            "at as first_at",
-            "at as last_at",
-            "null as prev_at",
-            "null as next_at",
-            "1L as n_rows",
-            *self.measures,
-        )
-        return self.rejoin(single_rows)
-
-    def rejoin(self, pieces: DataFrame) -> DataFrame:
-        """Merge, within each slice, runs that were found under a stricter gap limit."""
-        return self._merge(pieces, "slice")
-
-    def across_slices(self, pieces: DataFrame, where: str = "true") -> DataFrame:
-        """Join up the runs that meet at the edges of slices."""
-        at_edge = "prev_at is null or next_at is null"
-        laned = pieces.filter(f"({where}) or {at_edge}").selectExpr("*", f"if({at_edge}, null, slice) as _lane")
-        return self._merge(laned, "_lane").filter(where)
-
-    def _merge(self, pieces: DataFrame, lane: str) -> DataFrame:
-        """Merge each piece into the one before it in its lane, if they are neighbours and the run goes on."""
-        continues = "coalesce(prev_at, _before) = _before and state <=> _state_before"
-        if self.max_gap is not None:
-            continues += f" and (unix_micros(first_at) - unix_micros(_before) > {self.max_gap}) is not true"
-        in_order = f"partition by {', '.join(self.keys)}, {lane} order by first_at"
-        numbered = pieces.selectExpr(
-            "*",
-            f"lag(last_at) over ({in_order}) as _before",
-            f"lag(state) over ({in_order}) as _state_before",
-            f"lead(first_at) over ({in_order}) as _after",
-        ).selectExpr("*", f"sum(if({continues}, 0, 1)) over ({in_order} rows unbounded preceding) as _run")
-        merged = numbered.groupBy(*self.keys, lane, "_run", "state").agg(
-            F.expr("min(slice) as _first_slice"),
-            F.expr("min(first_at) as first_at"),
-            F.expr("max(last_at) as last_at"),
-            F.expr("min_by(coalesce(prev_at, _before), first_at) as prev_at"),
-            F.expr("max_by(coalesce(next_at, _after), first_at) as next_at"),
-            F.expr("sum(n_rows) as n_rows"),
-            *(F.expr(f"{merge} as {name}") for name, merge in self.measures.items()),
-        )
-        return merged.drop(lane, "_run").withColumnRenamed("_first_slice", "slice")

@@ -1,7 +1,9 @@
 """Night tours that collect bikes from chronically full stations and deliver them to chronically empty ones."""
 
-import numpy as np
-import pandas as pd
+import math
+from functools import partial
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,11 +17,6 @@ TRUCK_CAPACITY = 40
 # The most stations of each type on one tour.
 STOPS_PER_TYPE = 6
 
-_STOP_SCHEMA = (
-    "network_id bigint, tour_no bigint, stop_no int, station_id string, action string, stockout_pct double, "
-    "bikes_wanted bigint, bikes_moved bigint, truck_load bigint, leg_m double"
-)
-
 
 def night_needs(chronic: DataFrame, stock: DataFrame, dim: DataFrame, membership: DataFrame) -> DataFrame:
     """The chronic stations that need a visit, with their ``action`` and ``bikes_wanted``.
@@ -52,29 +49,43 @@ def truck_tours(needs: DataFrame, capacity: int = TRUCK_CAPACITY, stops_per_type
     ends empty. A station for which no bikes, or no takers, are left has no ``stop_no``.
     """
 
-    def drive(stops: pd.DataFrame) -> pd.DataFrame:
-        stops = stops.sort_values(["stockout_pct", "station_id"], ascending=[False, True], ignore_index=True)
-        lat, lon = np.radians(stops.pop("lat").to_numpy()), np.radians(stops.pop("lon").to_numpy())
-        wanted, collects = stops["bikes_wanted"].to_numpy(), (stops["action"] == "collect").to_numpy()
-        waiting, away = np.ones(len(stops), bool), np.zeros(len(stops))
-        load, visits = 0, {}
+    def metres(here: dict, there: dict) -> float:
+        north, east = (math.sin(math.radians(there[axis] - here[axis]) / 2) ** 2 for axis in ("lat", "lon"))
+        haversine = north + east * math.cos(math.radians(here["lat"])) * math.cos(math.radians(there["lat"]))
+        return 2 * EARTH_RADIUS_M * math.asin(math.sqrt(min(haversine, 1)))
+
+    def drive(tour: pa.Table) -> pa.Table:
+        waiting = sorted(tour.to_pylist(), key=lambda stop: (-stop["stockout_pct"], stop["station_id"]))
+        route, load = [], 0
         while True:
-            room = min(capacity, wanted[waiting & ~collects].sum()) - load
-            movable = np.minimum(wanted, np.where(collects, room, load)) * waiting
-            if not movable.any():
-                break
-            here = int(np.where(movable > 0, away, np.inf).argmin())
-            load += movable[here] if collects[here] else -movable[here]
-            waiting[here] = False
-            visits[here] = (len(visits) + 1, movable[here], load, away[here])
-            haversine = np.sin((lat - lat[here]) / 2) ** 2
-            haversine += np.cos(lat) * np.cos(lat[here]) * np.sin((lon - lon[here]) / 2) ** 2
-            away = 2 * EARTH_RADIUS_M * np.arcsin(np.sqrt(np.minimum(haversine, 1)))
-        route = [visits.get(stop, (None, 0, None, None)) for stop in stops.index]
-        return stops.join(pd.DataFrame(route, columns=["stop_no", "bikes_moved", "truck_load", "leg_m"], dtype=object))
-
-    assigned = _sweep(materialize(needs), stops_per_type)
-    return assigned.groupBy("network_id", "tour_no").applyInPandas(drive, _STOP_SCHEMA)
+            still_wanted = sum(stop["bikes_wanted"] for stop in waiting if stop["action"] == "deliver")
+            can = {"collect": min(capacity, still_wanted) - load, "deliver": load}
+            servable = [stop for stop in waiting if can[stop["action"]] > 0]
+            if not servable:
+                return pa.Table.from_pylist(route + waiting, tour.schema)
+            here = route[-1] if route else servable[0]
+            stop = min(servable, key=partial(metres, here))
+            moved = min(stop["bikes_wanted"], can[stop["action"]])
+            load += moved if stop["action"] == "collect" else -moved
+            waiting.remove(stop)
+            stop.update(stop_no=len(route) + 1, bikes_moved=moved, truck_load=load, leg_m=metres(here, stop))
+            route.append(stop)
+
+    unvisited = _sweep(materialize(needs), stops_per_type).selectExpr(
+        "network_id",
+        "tour_no",
+        "int(null) as stop_no",
+        "station_id",
+        "lat",
+        "lon",
+        "action",
+        "stockout_pct",
+        "bikes_wanted",
+        "0L as bikes_moved",
+        "bigint(null) as truck_load",
+        "double(null) as leg_m",
+    )
+    return unvisited.groupBy("network_id", "tour_no").applyInArrow(drive, unvisited.schema)
 
 
 def _sweep(needs: DataFrame, stops_per_type: int) -> DataFrame:

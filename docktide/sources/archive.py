@@ -1,11 +1,15 @@
 """Folders of fetched feed documents. Bodies are kept exactly as received, valid or not."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from docktide.sources.schemas import DOCUMENT
 
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# Spark's JSON reader refuses strings of over 20 million characters, so bodies are stored in pieces this long.
+_PIECE = 4_000_000
+
 
 def spread(docs: DataFrame) -> DataFrame:
     """Deal freshly read documents over all cores, if their files do not already fill them.
@@ -21,12 +25,15 @@ def land_documents(docs: DataFrame, folder: str) -> None:
 
     Unlike one file per document, such files are few, and large ones are read in parallel.
     """
-    docs.write.json(folder, timestampFormat=_TIME_FORMAT)
+    pieces = f"transform(sequence(0, length(body) div {_PIECE}), n -> substr(body, int(n * {_PIECE} + 1), {_PIECE}))"
+    docs.withColumn("body", F.expr(pieces)).write.json(folder, timestampFormat=_TIME_FORMAT)
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that ``land_documents`` wrote."""
-    return spark.read.json(folder, schema=DOCUMENT, timestampFormat=_TIME_FORMAT, mode="FAILFAST")
+    schema = DOCUMENT.replace("body string", "body array<string>")
+    lines = spark.read.json(folder, schema=schema, timestampFormat=_TIME_FORMAT, mode="FAILFAST")
+    return lines.withColumn("body", F.array_join("body", ""))
 
 
 def read_response_files(spark: SparkSession, folder: str) -> DataFrame:

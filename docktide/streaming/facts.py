@@ -69,10 +69,10 @@ def stream_episodes(
     """
 
     def step(store: Store, readings: DataFrame) -> None:
-        store.create("episode_runs", f"{live_runs.RUN_SCHEMA}, episode_no bigint")
+        store.create("episode_runs", live_runs.RUN_SCHEMA)
         latest = store.read("episode_runs")
-        runs = live_runs.continue_runs(latest, _in_time_order(store, "late_episode_readings", readings, latest))
-        with cached(only_active(live_runs.continue_numbering(latest, runs), store.read("stream_scope"))) as runs:
+        readings = _in_time_order(store, "late_episode_readings", readings, latest)
+        with cached(only_active(live_runs.continue_runs(latest, readings), store.read("stream_scope"))) as runs:
             newest = runs.filter("next_at is null")
             store.append("closed_episodes", live_runs.as_episodes(runs.filter("next_at is not null")))
             store.replace_all(

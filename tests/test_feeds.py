@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from docktide.operators import feeds
 from docktide.sources import archive
@@ -98,6 +99,15 @@ def test_landed_documents_read_back_exactly(spark, output_dir):
     assert_same_rows(archive.read_documents(spark, output_dir), docs)
 
 
+def test_monstrous_bodies_stop_nothing(spark, output_dir):
+    monsters = ["repeat('x', 21000000)", "'{\"a\":' || repeat('[', 100000)", "'{\"a\":' || repeat('9', 5000) || '}'"]
+    docs = documents(spark, [None]).withColumn("body", F.explode(F.array(*map(F.expr, monsters))))
+    archive.land_documents(docs, output_dir)
+    landed = archive.read_documents(spark, output_dir)
+    assert tuples(landed.select(F.length("body"))) == [(5_006,), (100_005,), (21_000_000,)]
+    assert tuples(feeds.feed_scan(landed), "n_entries") == [(None,)] * 3
+
+
 def test_saved_responses_are_read_one_to_a_file(spark, tmp_path):
     (tmp_path / "3-41.json").write_text(json.dumps(listing({"station_id": "é"}), indent=2), encoding="utf-8")
     (tmp_path / "notes.txt").write_text("not a response")

@@ -36,8 +36,8 @@ def test_every_window_runs_within_or_over_slices_in_the_jvm(spark, sample_dir, q
 
 
 def test_reports_that_need_no_episode_numbers_do_not_compute_them(spark, sample_dir):
-    assert "_earlier" in plan_of(marts.episodes(spark, sample_dir))
-    assert "_earlier" not in plan_of(reports.episode_durations(spark, sample_dir))
+    assert "_behind" in plan_of(marts.episodes(spark, sample_dir))
+    assert "_behind" not in plan_of(reports.episode_durations(spark, sample_dir))
 
 
 def test_filters_and_columns_reach_the_scan(spark, sample_dir):

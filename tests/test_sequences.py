@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from docktide.operators import sequences, skew
-from docktide.operators.sequences import Runs, look_around, number_rows, running_total, time_slices
+from docktide.operators.runs import Runs
+from docktide.operators.sequences import look_around, number_rows, running_total, time_slices
 from tests.support import assert_same_rows, at, tuples
 
 GAP = timedelta(seconds=10)
@@ -52,9 +53,10 @@ def walk_runs(key, history):
 @pytest.mark.parametrize("where", ["true", "state = 'b'"])
 def test_runs_do_not_depend_on_the_cuts(sliced, histories, where):
     runs = Runs(["key"], 10_000_000, {"value": "sum(value)"}).find(sliced, where)
-    expected = [run for key, history in histories.items() for run in walk_runs(key, history)]
-    assert tuples(runs, "key", "first_at", "last_at", "prev_at", "next_at", "state", "n_rows", "value") == [
-        run for run in expected if where == "true" or run[5] == "b"
+    assert tuples(runs, "key", "first_at", "last_at", "prev_at", "next_at", "state", "n_rows", "value", "run_no") == [
+        (*run, number)
+        for key, history in histories.items()
+        for number, run in enumerate((run for run in walk_runs(key, history) if where == "true" or run[5] == "b"), 1)
     ]
 
 
