@@ -20,13 +20,13 @@ RAW_KEYS = {"raw_status": READING_KEY, "raw_info": ["station_id"]}
 def take_over(store: Store, source: Store, *names: str) -> None:
     """Create raw tables where they are missing and, once, copy in the history that ``source`` holds."""
     for name in names:
-        note = f"{name} taken over in version"
+        note = f"{name} taken over from"
         if note not in store.notes and source.has(name):
             history = source.read(name)
             if name in store.tables:
                 history = store.missing(name, history, RAW_KEYS[name])
             store.append(name, history, rebalance=False)
-            store.notes[note] = store.next_version
+            store.notes[note] = source.root
         store.create(name, SCHEMAS[name])
 
 

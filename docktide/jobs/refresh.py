@@ -2,6 +2,9 @@
 
 Each fact notes the version of ``raw_status`` that it reflects. A refresh takes in every reading appended
 since, by whichever job, together with the whole past of the stations that have become active.
+
+If the data folder holds a ``status_batch``, it is first loaded into the output folder's own raw tables.
+Otherwise the raw tables that a collector publishes in the data folder are read where they are.
 """
 
 from collections.abc import Callable
@@ -27,7 +30,7 @@ class Fact:
 
     name: str
     build: Callable[[DataFrame, DataFrame], DataFrame]
-    merge: Callable[[Store, DataFrame], None]
+    merge: Callable[[Store, Store, DataFrame], None]
 
     @property
     def note(self) -> str:
@@ -35,53 +38,53 @@ class Fact:
         return f"{self.name} reflects version"
 
 
-def catch_up(store: Store, fact: Fact) -> None:
-    """Make a fact reflect the store's raw tables: in full the first time, and from then on by its changes."""
+def catch_up(store: Store, fact: Fact, raw: Store) -> None:
+    """Make a fact reflect the tables of ``raw``: in full the first time, and from then on by its changes."""
     scope_table = f"{fact.name}_scope"
-    reflected = store.notes.get(fact.note, 0)
-    added = clean_readings(store.read_appended("raw_status", reflected))
+    added = clean_readings(raw.read_appended("raw_status", store.notes.get(fact.note, 0)))
     activity = stations.station_activity(added).drop("n_readings")
 
-    if reflected:
+    if fact.note in store.notes:
         before = store.read(scope_table)
-        active = _update_scope(store, scope_table, activity.unionByName(before.drop("is_active")))
+        scope = _scope(raw.read("raw_info"), activity.unionByName(before.drop("is_active")))
+        active = stations.active_ids(store.replace(scope_table, scope))
         newly_active = active.subtract(stations.active_ids(before))
         if count := newly_active.count():
-            history = clean_readings(store.read("raw_status"))
+            history = clean_readings(raw.read("raw_status"))
             past = lookup_join(history, newly_active, ["station_id"], "snapshot_ts", max_table_rows=count)
             added = added.unionByName(past)
         with cached(stations.only_active(changes.touched_hours(added), active)) as touched:
-            fact.merge(store, touched)
+            fact.merge(store, raw, touched)
     else:
-        store.replace(fact.name, fact.build(added, _update_scope(store, scope_table, activity)))
-    store.notes[fact.note] = store.next_version
+        scope = store.replace(scope_table, _scope(raw.read("raw_info"), activity))
+        store.replace(fact.name, fact.build(added, stations.active_ids(scope)))
+    store.notes[fact.note] = raw.version
 
 
-def _update_scope(store: Store, table: str, activity: DataFrame) -> DataFrame:
-    """Write every station's greatest counters and return the active ids. An unknown station may yet be named."""
+def _scope(raw_info: DataFrame, activity: DataFrame) -> DataFrame:
+    """Every station's greatest counters and whether it is active. Unknown ones stay, as they may yet be named."""
     peaks = activity.groupBy("station_id").agg(
         F.expr("max(max_bikes) as max_bikes"), F.expr("max(max_docks) as max_docks")
     )
-    known = store.read("raw_info").selectExpr("station_id", "true as is_known")
-    scope = peaks.join(known, "station_id", "left").selectExpr(
+    known = raw_info.selectExpr("station_id", "true as is_known")
+    return peaks.join(known, "station_id", "left").selectExpr(
         *peaks.columns, f"is_known is true and {stations.IS_ACTIVE} as is_active"
     )
-    return stations.active_ids(store.replace(table, scope))
 
 
-def _merge_hours(store: Store, touched: DataFrame) -> None:
+def _merge_hours(store: Store, raw: Store, touched: DataFrame) -> None:
     days = store.days_of("station_hour", touched)
-    readings = changes.readings_of_hours(clean_readings(store.read("raw_status", days)), touched)
+    readings = changes.readings_of_hours(clean_readings(raw.read("raw_status", days)), touched)
     changed = changes.hour_changes(store.read("station_hour", days), hourly_rates(hour_tallies(readings)))
     store.upsert("station_hour", store.replace("station_hour_changes", changed), HOUR_KEY)
 
 
-def _merge_episodes(store: Store, touched: DataFrame) -> None:
+def _merge_episodes(store: Store, raw: Store, touched: DataFrame) -> None:
     stored = store.read("episodes")
     with cached(changes.resume_points(stored, touched)) as resume:
         first_day = resume.agg(utc_date(F.min("from_ts")).cast("string")).first()[0]
-        days = {day for day in store.folders("raw_status") if first_day and day >= first_day}
-        changed = changes.episode_changes(stored, clean_readings(store.read("raw_status", days)), resume)
+        days = {day for day in raw.folders("raw_status") if first_day and day >= first_day}
+        changed = changes.episode_changes(stored, clean_readings(raw.read("raw_status", days)), resume)
         changed = store.replace("episode_changes", changed)
     gone = F.expr("change_type = 'delete'")
     store.upsert("episodes", changed.filter(~gone), changes.EPISODE_KEY, drop=changed.filter(gone))
@@ -93,16 +96,19 @@ EPISODE_FACT = Fact("episodes", episodes, _merge_episodes)
 
 def _refresh(spark: SparkSession, data_dir: str, output_dir: str | None, fact: Fact) -> Store:
     source = Store(spark, data_dir)
+    has_delivery = source.has("status_batch")
+    follows_source = "raw_status" in source.tables and not has_delivery
 
     def set_up(store: Store) -> None:
-        take_over(store, source, *RAW_KEYS)
+        if not follows_source:
+            take_over(store, source, *RAW_KEYS)
         if fact.note not in store.notes:
-            catch_up(store, fact)
+            catch_up(store, fact, source if follows_source else store)
 
     def load(store: Store) -> None:
-        if source.has("status_batch"):
+        if has_delivery:
             load_status_batch(store, source.read("status_batch"))
-        catch_up(store, fact)
+        catch_up(store, fact, source if follows_source else store)
 
     return update(spark, update(spark, output_dir, set_up).root, load)
 

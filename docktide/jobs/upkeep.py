@@ -1,5 +1,7 @@
 """Housekeeping of an output folder that many small loads have written to."""
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import SparkSession
 
 from docktide.sources.store import Store, update
@@ -17,11 +19,13 @@ def compact(spark: SparkSession, output_dir: str, min_folders: int = 2) -> None:
     update(spark, output_dir, rewrite)
 
 
-def retired_folders(spark: SparkSession, output_dir: str) -> list[str]:
+def retired_folders(spark: SparkSession, output_dir: str, min_age: timedelta = timedelta(days=1)) -> list[str]:
     """List the folders that no table uses any more: replaced contents and the remains of stopped jobs.
 
     Jobs never delete. These folders can go once the queries that began before their replacement have ended,
-    and the streams and refreshes that follow the table have caught up.
+    and the streams and refreshes that follow the table have caught up. Folders younger than ``min_age`` are
+    left out, since a running job may yet publish them.
     """
     store = Store(spark, output_dir)
-    return [folder for name in store.tables for folder in store.retired_folders(name)]
+    written_by = datetime.now(UTC) - min_age
+    return [folder for name in store.tables for folder in store.retired_folders(name, written_by)]

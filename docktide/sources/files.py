@@ -40,6 +40,8 @@ class Files:
     def create_text(self, path: str, text: str) -> bool:
         """Make a small text file appear whole or not at all. False if ``path`` is taken."""
         draft, target = self._path(f"{path}.{uuid.uuid4().hex}.draft"), self._path(path)
+        if self._system.exists(target):
+            return False
         stream = self._system.create(draft, False)
         try:
             stream.write(text.encode())

@@ -4,7 +4,7 @@ Spark's overwrite deletes a table before it writes the new one, and its append c
 therefore always write to new folders, and finish by publishing a small index of the folders that make up
 each table::
 
-    <root>/raw_status/0000000007-<write id>/day=2026-09-08/part-*.parquet
+    <root>/raw_status/20260912T020000-<random>/day=2026-09-08/part-*.parquet
     <root>/_published/0000000007.json
 
 Readers follow the newest index, so they see all of a job's changes or none. Nothing is ever deleted.
@@ -14,6 +14,8 @@ A folder that simply holds ``<table>.parquet`` inputs is read through the same c
 import json
 import uuid
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from copy import deepcopy
+from datetime import UTC, datetime
 from functools import partial
 from itertools import chain
 
@@ -25,6 +27,7 @@ from docktide.sources.files import Files
 from docktide.sources.schemas import DATED_BY, SCHEMAS
 
 _UNDATED = "all"
+_WRITE_TIME = "%Y%m%dT%H%M%S"
 
 
 class MissingTable(LookupError):
@@ -32,7 +35,7 @@ class MissingTable(LookupError):
 
 
 class PublishConflict(RuntimeError):
-    """Another job published to the same folder first."""
+    """Another job changed the same table and published first."""
 
 
 class Store:
@@ -43,14 +46,19 @@ class Store:
         self.root = str(root).rstrip("/")
         self._files = Files(spark, self.root)
         newest = self._files.last_name(self.publications)
-        index = self._index(int(newest.removesuffix(".json"))) if newest else {}
+        self._published = int(newest.removesuffix(".json")) if newest else 0
+        index = self._index(self._published) if newest else {}
         self._schemas: dict[str, str] = index.get("schemas", {})
         self._folders: dict[str, dict[str, list[str]]] = index.get("folders", {})
         self._appended: dict[str, list[str]] = {}
-        # The number under which this job's changes will be published.
-        self.next_version: int = index.get("version", 0) + 1
         # Small facts that are published along with the tables, such as a stream's last micro-batch.
-        self.notes: dict[str, int] = index.get("notes", {})
+        self.notes: dict[str, int | str] = index.get("notes", {})
+        self._unchanged = deepcopy(self._contents())
+
+    @property
+    def version(self) -> int:
+        """The version to give ``read_appended`` later on, to get the rows that this view does not have."""
+        return self._published + bool(self._appended)
 
     @property
     def publications(self) -> str:
@@ -70,17 +78,15 @@ class Store:
         """The folders of a written table by day, for tools that read the Parquet files directly."""
         return {day: self._paths(name, folders) for day, folders in self._folders[name].items()}
 
-    def retired_folders(self, name: str) -> list[str]:
-        """The folders written for a table that it does not use. Those of a job that may yet publish are left out."""
+    def retired_folders(self, name: str, written_by: datetime) -> list[str]:
+        """The folders that were written for a table up to that UTC time, and that it does not use."""
         in_use = {folder for folders in self._folders[name].values() for folder in folders}
         writes_in_use = {folder.split("/")[0] for folder in in_use}
         retired = []
         for write in self._files.names(f"{self.root}/{name}/[0-9]*-*"):
-            if write in writes_in_use:
-                retired += sorted(set(self._day_folders(name, write).values()) - in_use)
-            elif _version_of(write) < self.next_version:
-                retired.append(write)
-        return self._paths(name, retired)
+            if write.partition("-")[0] <= written_by.strftime(_WRITE_TIME):
+                retired += set(self._day_folders(name, write).values()) - in_use if write in writes_in_use else [write]
+        return self._paths(name, sorted(retired))
 
     def read(self, name: str, days: Collection[str] | None = None) -> DataFrame:
         """A table with its declared schema. With ``days`` (see ``days_of``), other days may be skipped."""
@@ -93,7 +99,7 @@ class Store:
         """The rows appended to a table since that version, this job's own included. Since version 0, all of them."""
         if not after_version:
             return self.read(name)
-        published = [self._index(version)["appended"] for version in range(after_version + 1, self.next_version)]
+        published = [self._index(version)["appended"] for version in range(after_version + 1, self._published + 1)]
         return self._scan(name, chain.from_iterable(log.get(name, []) for log in [*published, self._appended]))
 
     def days_of(self, name: str, rows: DataFrame) -> set[str]:
@@ -151,22 +157,33 @@ class Store:
         self.replace(name, merged.select(*stored.columns), days)
 
     def publish(self) -> None:
-        """Make all changes since the last call visible at once."""
-        index = {
-            "version": self.next_version,
-            "schemas": self._schemas,
-            "folders": self._folders,
-            "appended": self._appended,
-            "notes": self.notes,
-        }
-        if not self._files.create_text(self._index_path(self.next_version), json.dumps(index)):
-            raise PublishConflict(f"Version {self.next_version} of {self.root} was published by another job.")
-        self.next_version += 1
-        self._appended = {}
+        """Make all changes since the last call visible at once, beside what other jobs did to other tables."""
+        if self._contents() == self._unchanged:
+            return
+        while True:
+            self._published += 1
+            index = json.dumps({**self._contents(), "appended": self._appended})
+            if self._files.create_text(self._index_path(self._published), index):
+                break
+            self._adopt(self._index(self._published))
+        self._unchanged, self._appended = deepcopy(self._contents()), {}
+
+    def _contents(self) -> dict[str, dict]:
+        return {"schemas": self._schemas, "folders": self._folders, "notes": self.notes}
+
+    def _adopt(self, index: dict) -> None:
+        """Take in what another job has published meanwhile, unless both changed the same thing."""
+        for section, ours in self._contents().items():
+            before = self._unchanged[section]
+            for name, theirs in index[section].items():
+                if theirs != before.get(name):
+                    if ours.get(name) != before.get(name):
+                        raise PublishConflict(f"Another job has changed {name} in {self.root}.")
+                    ours[name], before[name] = theirs, deepcopy(theirs)
 
     def _write(self, name: str, rows: DataFrame, rebalance: bool) -> list[str]:
         self.create(name, rows.schema.toNullable().toDDL())
-        write = f"{self.next_version:010d}-{uuid.uuid4().hex}"
+        write = f"{datetime.now(UTC).strftime(_WRITE_TIME)}-{uuid.uuid4().hex}"
         target = f"{self.root}/{name}/{write}"
         if name in DATED_BY:
             dated = rows.withColumn("day", utc_date(DATED_BY[name]))
@@ -210,14 +227,10 @@ class Store:
         return self.spark.read.schema(schema).parquet(*paths) if paths else literal_rows(self.spark, [], schema)
 
 
-def _version_of(folder: str) -> int:
-    return int(folder.partition("-")[0])
-
-
 def update(spark: SparkSession, root: str | None, change: Callable[[Store], object], attempts: int = 3) -> Store:
     """Apply ``change`` to the tables in ``root`` (a new shared folder if None) and publish the result.
 
-    When an overlapping job publishes first, the change is worked out again on top of that job's tables.
+    When an overlapping job has changed the same table first, the change is worked out again on top of that.
     """
     root = root or new_folder(spark, "output")
     while True:

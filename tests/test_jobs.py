@@ -121,3 +121,12 @@ def test_a_refreshed_fact_equals_a_rebuilt_one(spark, awkward_dir, output_dir, j
     collector.collect(spark, awkward_dir, output_dir)
     assert not job(spark, output_dir, output_dir).filter("station_id = 'unknown'").isEmpty()
     assert_up_to_date()
+
+
+def test_a_refresh_follows_raw_tables_in_another_folder_without_copying_them(spark, awkward_dir, data_dir, output_dir):
+    loads.raw_tables(spark, awkward_dir, data_dir)
+    assert refresh.refresh_station_hour(spark, data_dir, output_dir).isEmpty()
+    loads.status_append(spark, awkward_dir, data_dir)
+    changed = refresh.refresh_station_hour(spark, data_dir, output_dir)
+    assert_same_rows(changed, stated("refresh_station_hour", awkward_dir))
+    assert "raw_status" not in Store(spark, output_dir).tables

@@ -1,5 +1,6 @@
 """Publishing tables: all at once or not at all, safely beside other jobs, and without deleting anything."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -28,7 +29,19 @@ def test_changes_are_invisible_until_they_are_published(spark, output_dir):
     assert tuples(Store(spark, output_dir).read("numbers")) == [(5,)]
 
 
-def test_of_two_overlapping_jobs_the_second_cannot_publish(spark, output_dir):
+def test_overlapping_jobs_on_different_tables_both_publish(spark, output_dir):
+    slow = Store(spark, output_dir)
+    slow.replace("marts", spark.range(1))
+    for number in (1, 2):
+        update(spark, output_dir, lambda store: store.append("numbers", spark.range(number, number + 1)))
+    slow.publish()
+    store = Store(spark, output_dir)
+    assert store.tables == ["marts", "numbers"]
+    assert tuples(store.read("numbers")) == [(1,), (2,)]
+    assert tuples(store.read_appended("numbers", after_version=1)) == [(2,)]
+
+
+def test_of_two_overlapping_jobs_on_one_table_the_second_cannot_publish(spark, output_dir):
     first, second = Store(spark, output_dir), Store(spark, output_dir)
     first.append("numbers", spark.range(1))
     second.append("numbers", spark.range(1))
@@ -58,20 +71,19 @@ def test_an_upsert_rewrites_only_the_days_it_touches(spark, output_dir):
     expected = hours(spark, ("A", 8, 1), ("A", 9, 2), ("B", 9, 1), ("A", 11, 2))
     assert tuples(store.read("station_hour")) == tuples(expected)
     assert store.folders("station_hour")["2026-09-08"] == before["2026-09-08"]
-    assert retired_folders(spark, output_dir) == before["2026-09-09"] + before["2026-09-10"]
+    assert retired_folders(spark, output_dir, timedelta(0)) == before["2026-09-09"] + before["2026-09-10"]
 
 
 def test_compaction_keeps_the_rows_and_the_old_files(spark, output_dir):
     for value in range(3):
         store = update(spark, output_dir, lambda store: store.append("station_hour", hours(spark, ("A", 9, value))))
     compact(spark, output_dir)
-    unpublished = Store(spark, output_dir)
-    unpublished.append("station_hour", hours(spark, ("A", 9, 7)))
 
     compacted, old_folders = Store(spark, output_dir), store.folders("station_hour")["2026-09-09"]
     assert len(compacted.folders("station_hour")["2026-09-09"]) == 1
     assert tuples(compacted.read("station_hour")) == tuples(store.read("station_hour"))
-    assert retired_folders(spark, output_dir) == [str(Path(folder).parent) for folder in old_folders]
+    assert retired_folders(spark, output_dir, timedelta(0)) == sorted(str(Path(path).parent) for path in old_folders)
+    assert retired_folders(spark, output_dir) == []
 
 
 def test_an_unknown_table_is_named_in_the_error(spark, output_dir):

@@ -1,5 +1,6 @@
 """Streams give the batch result, however their input is cut into micro-batches and wherever they stop."""
 
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
@@ -73,6 +74,13 @@ def test_batch_boundaries_and_restarts_change_nothing(
     assert [path.name for path in sorted(Path(output_dir).glob("_checkpoints/*/commits/[0-9]"))] == ["0", "1", "2"]
 
 
+def test_a_lost_checkpoint_stops_the_stream_instead_of_skipping_rows(spark, awkward_dir, output_dir, tmp_path):
+    monitors.stream_delivery_monitor(spark, awkward_dir, output_dir)
+    tables_only = shutil.copytree(output_dir, tmp_path / "restored", ignore=shutil.ignore_patterns("_checkpoints"))
+    with pytest.raises(StreamingQueryException, match="is gone"):
+        monitors.stream_delivery_monitor(spark, awkward_dir, str(tables_only))
+
+
 def test_streams_follow_what_a_loader_publishes(spark, awkward_tables, data_dir, output_dir):
     def follow():
         jobs = facts.stream_station_hour, monitors.stream_network_freshness
