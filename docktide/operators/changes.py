@@ -9,6 +9,7 @@ from docktide.functions.clock import HOUR, floor_time, within
 from docktide.operators.episodes import EPISODE_COLUMNS, find_episodes
 from docktide.operators.hourly import HOUR_KEY
 from docktide.operators.skew import lookup_join
+from docktide.session import materialize
 from docktide.settings import MAX_GAP
 
 EPISODE_KEY = ["station_id", "start_ts"]
@@ -70,7 +71,7 @@ def episode_changes(stored: DataFrame, readings: DataFrame, resume: DataFrame) -
     values = f"struct({', '.join(name for name in EPISODE_COLUMNS if name not in EPISODE_KEY)})"
     before = from_resume_point(stored, "start_ts").selectExpr(*EPISODE_KEY, f"{values} as old")
     after = (
-        from_resume_point(find_episodes(from_resume_point(readings, "snapshot_ts")), "start_ts")
+        from_resume_point(materialize(find_episodes(from_resume_point(readings, "snapshot_ts"))), "start_ts")
         .withColumn("episode_no", F.expr("n_kept + episode_no"))
         .selectExpr(*EPISODE_KEY, f"{values} as new")
     )

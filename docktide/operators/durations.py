@@ -43,13 +43,11 @@ def gap_rule_sensitivity(
     """
     strictest = stockout_runs(micros(min(limits_min) * MINUTE))
     rules = ", ".join(f"'{limit}', {micros(limit * MINUTE)}L" for limit in limits_min)
-    pieces = strictest.within_slices(stockout_states(readings)).selectExpr(
-        "*", f"stack({len(limits_min) + 1}, {rules}, 'none', null) as (gap_rule, gap)"
-    )
+    each_rule = f"stack({len(limits_min) + 1}, {rules}, 'none', null) as (gap_rule, gap)"
+    pieces = strictest.within_slices(stockout_states(readings)).selectExpr("*", each_rule)
     by_rule = stockout_runs("gap", "gap_rule", "gap")
-    runs = by_rule.across_slices(by_rule.rejoin(pieces), where="state")
-    episodes = only_active(describe_runs(runs, "gap"), active)
-    return episode_durations(episodes, since, by=["gap_rule", "stockout_type"])
+    runs = by_rule.across_slices(by_rule.rejoin(pieces), where="state", among=active.selectExpr("*", each_rule))
+    return episode_durations(describe_runs(runs, "gap"), since, by=["gap_rule", "stockout_type"])
 
 
 def episode_survival(readings: DataFrame, active: DataFrame, max_gap: timedelta = MAX_GAP) -> DataFrame:
@@ -59,7 +57,8 @@ def episode_survival(readings: DataFrame, active: DataFrame, max_gap: timedelta
     """
     # The windows below see one row per distinct duration, of which a day has only 14,400.
     endings = (
-        only_active(find_episodes(readings, max_gap).filter("start_seen"), active)
+        find_episodes(readings, active, max_gap)
+        .filter("start_seen")
         .groupBy("stockout_type", F.expr("cast(duration_min as decimal(12, 1)) as duration_min"))
         .agg(F.expr("count_if(recovered) as n_recovered"), F.expr("count_if(not recovered) as n_censored"))
     )

@@ -13,7 +13,6 @@ from docktide.functions.clock import MINUTE, micros, shifted, within
 from docktide.functions.rounding import rounded_ratio
 from docktide.operators.runs import Runs
 from docktide.operators.sequences import look_around, running_total, time_slices
-from docktide.operators.stations import only_active
 from docktide.settings import MAX_GAP, POLL_INTERVAL
 
 EPISODE_COLUMNS = [
@@ -66,11 +65,14 @@ def describe_runs(runs: DataFrame, gap_micros: int | str, nominal: timedelta = P
 
 
 def find_episodes(
-    readings: DataFrame, max_gap: timedelta = MAX_GAP, nominal: timedelta = POLL_INTERVAL
+    readings: DataFrame,
+    active: DataFrame | None = None,
+    max_gap: timedelta = MAX_GAP,
+    nominal: timedelta = POLL_INTERVAL,
 ) -> DataFrame:
-    """The episodes of all stations, with ``start_seen`` and ``recovered``: whether each end was observed."""
+    """The episodes of the ``active`` stations, or of all, with whether each end was observed."""
     gap = micros(max_gap)
-    runs = stockout_runs(gap).find(stockout_states(readings), where="state")
+    runs = stockout_runs(gap).find(stockout_states(readings), where="state", among=active)
     return describe_runs(runs, gap, nominal).select(
         *EPISODE_COLUMNS,
         within("prev_at", "first_at", max_gap).alias("start_seen"),
@@ -82,7 +84,7 @@ def episodes(
     readings: DataFrame, active: DataFrame, max_gap: timedelta = MAX_GAP, nominal: timedelta = POLL_INTERVAL
 ) -> DataFrame:
     """One row per episode of an active station, numbered from 1 per station by time."""
-    return only_active(find_episodes(readings, max_gap, nominal), active).select(*EPISODE_COLUMNS)
+    return find_episodes(readings, active, max_gap, nominal).select(*EPISODE_COLUMNS)
 
 
 def reading_neighbours(readings: DataFrame, active: DataFrame) -> DataFrame:

@@ -20,15 +20,15 @@ RUN_SCHEMA = (
 )
 
 
-def continue_runs(latest: DataFrame, readings: DataFrame, max_gap: timedelta = MAX_GAP) -> DataFrame:
-    """The stock-out runs from the ``latest`` ones on, and each station's new latest run, whatever its state.
+def continue_runs(latest: DataFrame, readings: DataFrame, active: DataFrame, max_gap: timedelta = MAX_GAP) -> DataFrame:
+    """The stock-out runs from the ``latest`` ones on, and each active station's new latest run, of any state.
 
     The latest runs are those without a ``next_at``. One that is no stock-out holds the next free number.
     ``readings`` must follow the ``latest`` in time.
     """
     finder = stockout_runs(micros(max_gap))
     pieces = finder.within_slices(stockout_states(readings))
-    return finder.across_slices(pieces, where="state or next_at is null", resume=latest)
+    return finder.across_slices(pieces, where="state or next_at is null", among=active, resume=latest)
 
 
 def as_episodes(runs: DataFrame, max_gap: timedelta = MAX_GAP) -> DataFrame:

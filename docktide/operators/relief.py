@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from docktide.functions.clock import within
 from docktide.operators.proximity import SITE, TO_SITE, as_targets, close_pairs, positions, search_radii
 from docktide.operators.sequences import look_around, time_slices
+from docktide.operators.skew import lookup_join
 from docktide.session import materialize
 from docktide.settings import MAX_GAP, WALKING_DISTANCE_M
 
@@ -33,7 +34,7 @@ def nearest_relief_station(
     starts = materialize(episodes.select("station_id", "start_ts", "stockout_type"))
     stations = materialize(positions(dim.filter("is_active")))
 
-    unanswered, found = starts.join(stations, "station_id"), []
+    unanswered, found = lookup_join(starts, stations, ["station_id"], "start_ts"), []
     for radius in search_radii(stations, radius_m):
         probes = materialize(_probes(unanswered.select(*_QUESTION).distinct(), stations, radius))
         reliefs = _nearest_other(unanswered, _offers(probes, readings, max_age))
@@ -47,10 +48,12 @@ def nearest_relief_station(
 def _probes(questions: DataFrame, stations: DataFrame, radius_m: float) -> DataFrame:
     """Each question with each station in reach. The stations of a crowded site are dealt into lanes."""
     sites = stations.groupBy(*SITE).agg(F.expr(f"ceil(count(*) / {_STATIONS_PER_LANE}) as lanes"))
-    members = stations.join(sites, SITE).selectExpr(*SITE, "station_id", "pmod(xxhash64(station_id), lanes) as lane")
-    nearby = close_pairs(questions.select(*SITE).distinct(), as_targets(sites), radius_m)
+    members = lookup_join(stations, sites, SITE, "station_id", max_table_rows=stations.count()).selectExpr(
+        *SITE, "station_id", "pmod(xxhash64(station_id), lanes) as lane"
+    )
+    nearby = materialize(close_pairs(questions.select(*SITE).distinct(), as_targets(sites), radius_m))
     return (
-        questions.join(nearby, SITE)
+        lookup_join(questions, nearby, SITE, "start_ts")
         .withColumn("to_lane", F.expr("explode(sequence(0L, to_lanes - 1))"))
         .join(as_targets(members), [*TO_SITE, "to_lane"])
         .select(*_QUESTION, "to_station_id", "distance_m")

@@ -18,6 +18,7 @@ from docktide.settings import MIN_OBSERVED_HOURS, PRIORITY_LIST_SIZE
 
 _RATES = ["stockout_pct", "empty_pct", "full_pct"]
 _RATE_BY_TYPE = "stack(2, 'empty', empty_pct, 'full', full_pct) as (stockout_type, rate_pct)"
+_DOMINANT_TYPE = "if(empty_pct > full_pct, 'empty', 'full') as dominant_type"
 
 
 def _mean_rate(rate: str, decimals: int) -> Column:
@@ -51,7 +52,7 @@ def top_stockout_stations(summary: DataFrame, size: int = PRIORITY_LIST_SIZE) ->
 
 def priority_by_type(priorities: DataFrame) -> DataFrame:
     """Add whether a priority station mostly needs bikes brought ('empty') or taken away ('full')."""
-    return priorities.selectExpr("*", "if(empty_pct > full_pct, 'empty', 'full') as dominant_type")
+    return priorities.selectExpr("*", _DOMINANT_TYPE)
 
 
 def hourly_priorities(
@@ -115,6 +116,18 @@ def peak_hours(profile: DataFrame) -> DataFrame:
     )
 
 
+def profile_crossovers(profile: DataFrame) -> DataFrame:
+    """The hours of the day at which empty stations overtake full ones, or the reverse. The day wraps at midnight."""
+    # The profile has at most 24 rows.
+    before = "coalesce(lag(dominant_type) over (order by hour_of_day), max_by(dominant_type, hour_of_day) over ())"
+    return (
+        profile.selectExpr("hour_of_day", _DOMINANT_TYPE, "empty_pct", "full_pct")
+        .selectExpr("*", f"{before} as type_before")
+        .filter("dominant_type <> type_before")
+        .drop("type_before")
+    )
+
+
 def station_stockouts(readings: DataFrame, active: DataFrame, since: datetime) -> DataFrame:
     """Per active station, the number of its operating, empty and full readings from ``since`` on."""
     counts = (

@@ -18,6 +18,9 @@ from docktide.operators.sequences import FIRST_SLICE
 
 _AT_EDGE = "(prev_at is null or next_at is null)"
 
+# The lane in which a key's edge pieces meet. Every other lane is a slice.
+_EDGES = f"{FIRST_SLICE - 1}L"
+
 
 @dataclass(frozen=True)
 class Runs:
@@ -34,12 +37,13 @@ class Runs:
     # Column name to the SQL aggregate that merges it. It is applied to rows and again to partial results.
     measures: Mapping[str, str] = field(default_factory=dict)
 
-    def find(self, sliced: DataFrame, where: str = "true") -> DataFrame:
+    def find(self, sliced: DataFrame, where: str = "true", among: DataFrame | None = None) -> DataFrame:
         """The runs that satisfy the SQL condition ``where``, numbered from 1 per key in ``run_no``.
 
-        Numbering takes one more shuffle of the runs, which the optimizer drops if the number goes unused.
+        ``among`` keeps only the keys that it lists. Its rows travel with the edges, where a join with the result
+        would gather all runs of a key. Without it, the optimizer saves a shuffle if the number goes unused.
         """
-        return self.across_slices(self.within_slices(sliced), where)
+        return self.across_slices(self.within_slices(sliced), where, among)
 
     def within_slices(self, sliced: DataFrame) -> DataFrame:
         """The pieces of each slice. Those at its edges lack ``prev_at`` or ``next_at``."""
@@ -60,32 +64,38 @@ class Runs:
         """Merge, within each slice, pieces that were found under a stricter gap limit."""
         return self._merge(pieces, "slice", self.measures)
 
-    def across_slices(self, pieces: DataFrame, where: str = "true", resume: DataFrame | None = None) -> DataFrame:
+    def across_slices(
+        self, pieces: DataFrame, where: str = "true", among: DataFrame | None = None, resume: DataFrame | None = None
+    ) -> DataFrame:
         """Join up the edge pieces into runs, and number those that satisfy ``where``.
 
         ``resume`` holds each key's last run of an earlier search, which the pieces may continue.
         """
-        keys, wanted = ", ".join(self.keys), f"({where}) is true"
-        in_slice = f"partition by {keys}, slice"
         # A slice's last piece tells the other edges how many runs stay behind, so that they can count on.
-        laned = pieces.filter(f"{wanted} or {_AT_EDGE}").selectExpr(
-            "*",
-            f"if({_AT_EDGE}, null, slice) as _lane",
-            f"if(next_at is null, count_if(not {_AT_EDGE}) over ({in_slice}), 0) as _behind",
+        behind = f"count_if(not {_AT_EDGE}) over (partition by {', '.join(self.keys)}, slice)"
+        laned = pieces.filter(f"({where}) or {_AT_EDGE}").selectExpr(
+            "*", f"if({_AT_EDGE}, null, slice) as _lane", f"if(next_at is null, {behind}, 0) as _behind"
         )
         if resume is not None:
             earlier = resume.selectExpr("* except (run_no)", f"{FIRST_SLICE} as slice", "run_no - 1 as _behind")
             laned = laned.unionByName(earlier, allowMissingColumns=True)
+        if among is not None:
+            # A listed key gets a marker among its edges: a piece without rows, which sorts first.
+            laned = laned.unionByName(among.select(*self.keys), allowMissingColumns=True)
         runs = self._merge(laned, "_lane", {**self.measures, "slice": "min(slice)", "_behind": "sum(_behind)"})
-
-        # Back in its slice, the last edge knows the count up to the slice's end, and the others count back.
-        among_edges = f"sum(_behind + int({wanted})) over (partition by {keys}, _lane order by first_at)"
-        backwards = f"over ({in_slice} order by first_at desc)"
-        number = f"max(_count) {backwards} - count_if({wanted}) {backwards} + 1"
+        return self._number(runs, where, only_marked=among is not None)
+
+    def _number(self, runs: DataFrame, where: str, only_marked: bool) -> DataFrame:
+        """A key's edges count forwards. The runs of each slice then count back from its last edge."""
+        wanted = f"(n_rows > 0 and ({where})) is true"
+        forwards = f"over (partition by {', '.join(self.keys)}, _lane order by first_at)"
+        backwards = f"over (partition by {', '.join(self.keys)}, slice order by first_at desc)"
+        counts = f"bool_or(n_rows is null) {forwards}" if only_marked else "_lane is null"
+        count = f"if({counts}, sum(_behind + int({wanted})) {forwards}, null)"
         return (
-            runs.selectExpr("* except (_lane, _behind)", f"if(_lane is null, {among_edges}, null) as _count")
-            .selectExpr("* except (_count)", f"{number} as run_no")
-            .filter(where)
+            runs.selectExpr("* except (_lane, _behind)", f"{count} as _count")
+            .selectExpr("* except (_count)", f"max(_count) {backwards} - count_if({wanted}) {backwards} + 1 as run_no")
+            .filter(f"{wanted} and run_no is not null" if only_marked else wanted)
         )
 
     def _merge(self, pieces: DataFrame, lane: str, measures: Mapping[str, str]) -> DataFrame:

@@ -62,6 +62,15 @@ def lookup_join(
     return salted_join(rows, table, keys, spread_by, how)
 
 
+def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: str, max_groups: int, *totals: str) -> DataFrame:
+    """Add SQL aggregates over each row's group, which a window would gather in one task.
+
+    Adaptive execution cannot split a join with an aggregate on the same keys, so this is a ``lookup_join``.
+    """
+    per_group = rows.groupBy(*keys).agg(*map(F.expr, totals))
+    return lookup_join(rows, per_group, keys, spread_by, max_table_rows=max_groups)
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's whole row with the least ``order``. Every task picks its own candidates before the shuffle."""
     return _one_per_key(rows, keys, order, F.min_by)

@@ -93,3 +93,24 @@ def scope_summary(readings: DataFrame, dim: DataFrame) -> DataFrame:
         "count_if(n_readings = 0) as n_unobserved",
         "count_if(is_active is null) as n_unknown",
     )
+
+
+def set_aside_stations(readings: DataFrame, dim: DataFrame) -> DataFrame:
+    """The stations that have no reading in scope and so appear in no measure, with the first reason why."""
+    seen = readings.groupBy("station_id").agg(
+        F.expr("count(*) as n_stored"),
+        F.expr("max(snapshot_ts) as latest_ts"),
+        F.expr("bool_or(is_operating) as ever_operating"),
+    )
+    reason = """
+        case when is_active is null then 'unknown'
+             when n_stored is null then 'unobserved'
+             when n_readings = 0 then 'never_installed'
+             when max_bikes <= 0 then 'never_supplied'
+             when max_docks <= 0 then 'never_a_free_dock'
+             when ever_operating is not true then 'never_operating' end as reason"""
+    return (
+        dim.join(seen, "station_id", "full")
+        .selectExpr("station_id", "station_name", reason, "coalesce(n_stored, 0) as n_readings", "latest_ts")
+        .filter("reason is not null")
+    )

@@ -5,11 +5,11 @@ from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from docktide.functions.geo import EARTH_RADIUS_M
 from docktide.operators.proximity import positions
 from docktide.operators.sequences import number_rows
+from docktide.operators.skew import with_group_totals
 from docktide.session import materialize
 
 TRUCK_CAPACITY = 40
@@ -90,15 +90,15 @@ def truck_tours(needs: DataFrame, capacity: int = TRUCK_CAPACITY, stops_per_type
 
 def _sweep(needs: DataFrame, stops_per_type: int) -> DataFrame:
     """Add ``tour_no``, such that no tour has more than ``stops_per_type`` stations of either type."""
-    networks = needs.groupBy("network_id").agg(
-        F.expr("count_if(action = 'collect') as n_collect"),
-        F.expr("count_if(action = 'deliver') as n_deliver"),
+    totals = [
+        "count_if(action = 'collect') as n_collect",
+        "count_if(action = 'deliver') as n_deliver",
         # Decimal means do not depend on the order of the rows, so neither do the tours.
-        F.expr("double(avg(cast(lat as decimal(12, 8)))) as centre_lat"),
-        F.expr("double(avg(cast(lon as decimal(12, 8)))) as centre_lon"),
-    )
+        "double(avg(cast(lat as decimal(12, 8)))) as centre_lat",
+        "double(avg(cast(lon as decimal(12, 8)))) as centre_lon",
+    ]
     around = (
-        needs.join(networks, "network_id")
+        with_group_totals(needs, ["network_id"], "station_id", needs.count(), *totals)
         .selectExpr("*", "atan2(lat - centre_lat, (lon - centre_lon) * cos(radians(centre_lat))) as bearing")
         .selectExpr("*", "floor(degrees(bearing)) as slice")
     )

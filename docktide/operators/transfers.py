@@ -17,7 +17,7 @@ from docktide.functions.clock import instant
 from docktide.functions.geo import grid_cell
 from docktide.operators.proximity import SITE, as_targets, close_pairs, positions, search_radii
 from docktide.operators.sequences import number_rows
-from docktide.operators.skew import last_per_key
+from docktide.operators.skew import last_per_key, with_group_totals
 from docktide.session import materialize
 from docktide.settings import MAX_GAP, TRANSFER_DISTANCE_M
 
@@ -57,7 +57,7 @@ def bike_transfer_plan(
 
 def greedy_matching(stations: DataFrame, radius_m: float) -> DataFrame:
     """The greedy pairs among ``stations`` (``station_id``, ``lat``, ``lon``, and ``gives`` for a donor)."""
-    free, plan = stations, []
+    free, plan, count = stations, [], stations.count()
 
     def take(pairs: DataFrame) -> DataFrame:
         plan.append(materialize(pairs))
@@ -66,7 +66,7 @@ def greedy_matching(stations: DataFrame, radius_m: float) -> DataFrame:
 
     free = take(_pairs_within_sites(free))
     for radius in search_radii(free, radius_m):
-        while not (candidates := materialize(_candidates(free, radius))).isEmpty():
+        while not (candidates := materialize(_candidates(free, radius, count))).isEmpty():
             free = take(_certain_pairs(candidates))
     return reduce(DataFrame.unionByName, plan)
 
@@ -87,7 +87,7 @@ def _pairs_within_sites(stations: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(free: DataFrame, radius_m: float) -> DataFrame:
+def _candidates(free: DataFrame, radius_m: float, max_stations: int) -> DataFrame:
     """The pairs in reach, with the tile of each end. A station without a tile stands for the rest of its site."""
     by_id = Window.partitionBy(*SITE, "gives").orderBy("station_id")
     paged = (
@@ -95,8 +95,8 @@ def _candidates(free: DataFrame, radius_m: float) -> DataFrame:
         .filter(f"rank <= {PAGE + 1}")
         .withColumn("area", grid_cell(*SITE, 32 * radius_m))
     )
-    areas = paged.groupBy("area").agg(F.expr(f"ceil(count(*) / {STATIONS_PER_TILE}) as tiles"))
-    tiled = paged.join(areas, "area").selectExpr(
+    tiles = f"ceil(count(*) / {STATIONS_PER_TILE}) as tiles"
+    tiled = with_group_totals(paged, ["area"], "station_id", max_stations, tiles).selectExpr(
         *free.columns, f"if(rank <= {PAGE}, xxhash64(area, pmod(xxhash64(station_id), tiles)), null) as tile"
     )
     return close_pairs(tiled.filter("gives"), as_targets(tiled.filter("not gives")), radius_m).selectExpr(

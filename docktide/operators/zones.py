@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from docktide.functions.geo import distance_m, grid_cell
 from docktide.operators.proximity import SITE, TO_SITE, as_targets, close_pairs, positions
+from docktide.operators.skew import lookup_join, with_group_totals
 from docktide.session import materialize
 from docktide.settings import WALKING_DISTANCE_M
 
@@ -33,19 +34,18 @@ def stockout_zones(chronic: DataFrame, dim: DataFrame, radius_m: float = WALKING
     """
     side = radius_m / 2
     stations = materialize(chronic.select("station_id", "stockout_type").join(positions(dim), "station_id", "left"))
+    count = stations.count()
     placed = stations.filter("lat is not null").withColumn("cell", grid_cell(*SITE, side))
-    nodes = placed.groupBy("stockout_type", "cell").agg(F.expr("min(station_id) as node"))
-    placed = materialize(placed.join(nodes, ["stockout_type", "cell"]).drop("cell"))
+    placed = with_group_totals(placed, ["stockout_type", "cell"], "station_id", count, "min(station_id) as node")
+    placed = materialize(placed.drop("cell"))
 
     links = _links(placed.drop("station_id").distinct(), side, radius_m)
-    zones = placed.join(connected_components(links), "node", "left").selectExpr(
-        "station_id", "coalesce(component, node) as zone_id"
+    linked = lookup_join(placed, connected_components(links), ["node"], "station_id", "left", max_table_rows=count)
+    zoned = stations.join(linked.select("station_id", "node", "component"), "station_id", "left").selectExpr(
+        "station_id", "stockout_type", "coalesce(component, node, station_id) as zone_id"
     )
-    zoned = stations.join(zones, "station_id", "left").selectExpr(
-        "station_id", "stockout_type", "coalesce(zone_id, station_id) as zone_id"
-    )
-    sizes = zoned.groupBy("zone_id").agg(F.expr("count(*) as zone_size"))
-    return zoned.join(sizes, "zone_id").select(*zoned.columns, "zone_size")
+    sized = with_group_totals(zoned, ["zone_id"], "station_id", count, "count(*) as zone_size")
+    return sized.select(*zoned.columns, "zone_size")
 
 
 def _blocks(sites: DataFrame, side_m: float, *more_keys: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The star schema over a folder's raw tables, as lazy DataFrames that queries and jobs share."""
 
+from collections.abc import Iterator, Mapping
 from datetime import datetime
 from functools import cached_property
 
@@ -21,7 +22,7 @@ _ATTRIBUTES = {
 }
 
 
-class Models:
+class Models(Mapping[str, DataFrame]):
     """Staging models and marts over one state of a store.
 
     Each is derived from the ones before it on first use, as an attribute or by its table name.
@@ -38,6 +39,12 @@ class Models:
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, _ATTRIBUTES[name])
 
+    def __iter__(self) -> Iterator[str]:
+        return iter(_ATTRIBUTES)
+
+    def __len__(self) -> int:
+        return len(_ATTRIBUTES)
+
     def use(self, name: str, written: DataFrame) -> None:
         """Put a written table in the place of a model, for the models that are derived from now on."""
         setattr(self, _ATTRIBUTES[name], written)

@@ -47,6 +47,11 @@ def peak_hours(spark: SparkSession, data_dir: str, since: datetime = REPORT_STAR
     return reports.peak_hours(hourly_profile(spark, data_dir, since))
 
 
+def profile_crossovers(spark: SparkSession, data_dir: str, since: datetime = REPORT_START) -> DataFrame:
+    """The hours of the day at which the crews' main task turns from bringing bikes to taking them away, or back."""
+    return reports.profile_crossovers(hourly_profile(spark, data_dir, since))
+
+
 def network_rates(spark: SparkSession, data_dir: str, since: datetime = REPORT_START) -> DataFrame:
     """The headline figures: the share of all readings that are empty, full or either."""
     models = Models.at(spark, data_dir)
@@ -59,6 +64,12 @@ def scope_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.scope_summary(models.readings, models.dim)
 
 
+def set_aside_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stations that appear in no stock-out measure, each with the reason."""
+    models = Models.at(spark, data_dir)
+    return stations.set_aside_stations(models.readings, models.dim)
+
+
 def dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard figures from both facts per network and day, with subtotals and a grand total."""
     models = Models.at(spark, data_dir)

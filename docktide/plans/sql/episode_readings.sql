@@ -9,5 +9,5 @@ select station_id, snapshot_ts, prev_ts, next_ts, prev_stockout,
        if(is_empty, 'empty', if(is_full, 'full', null)) as stockout_type,
        opens::int as is_start,
        if(next_ts <= snapshot_ts + interval 15 minute, next_ts, snapshot_ts + interval 5 minute) as row_end_ts,
-       count(*) filter (opens) over (partition by station_id order by snapshot_ts) as episode_no
+       (sum(is_start) over (partition by station_id order by snapshot_ts))::bigint as episode_no
 from around

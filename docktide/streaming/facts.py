@@ -52,7 +52,7 @@ def stream_station_hour(
     def step(store: Store, readings: DataFrame) -> None:
         added = store.append("hour_tallies", hourly.hour_tallies(readings))
         tallies = store.read("hour_tallies", store.days_of("hour_tallies", added))
-        touched = tallies.join(added.select(*hourly.HOUR_KEY).distinct(), hourly.HOUR_KEY, "left_semi")
+        touched = lookup_join(tallies, added.select(*hourly.HOUR_KEY).distinct(), hourly.HOUR_KEY, "last_reported")
         with cached(only_active(hourly.hourly_rates(touched), store.read("stream_scope"))) as hours:
             store.upsert("station_hour", hours, hourly.HOUR_KEY)
 
@@ -72,7 +72,7 @@ def stream_episodes(
         store.create("episode_runs", live_runs.RUN_SCHEMA)
         latest = store.read("episode_runs")
         readings = _in_time_order(store, "late_episode_readings", readings, latest)
-        with cached(only_active(live_runs.continue_runs(latest, readings), store.read("stream_scope"))) as runs:
+        with cached(live_runs.continue_runs(latest, readings, store.read("stream_scope"))) as runs:
             newest = runs.filter("next_at is null")
             store.append("closed_episodes", live_runs.as_episodes(runs.filter("next_at is not null")))
             store.replace_all(
@@ -100,7 +100,7 @@ def stream_stockout_alerts(
         store.create("alert_runs", live_runs.RUN_SCHEMA)
         latest = store.read("alert_runs")
         readings = _in_time_order(store, "late_alert_readings", readings, latest)
-        with cached(only_active(live_runs.continue_runs(latest, readings), store.read("stream_scope"))) as runs:
+        with cached(live_runs.continue_runs(latest, readings, store.read("stream_scope"))) as runs:
             overdue = live_runs.newly_overdue(latest, runs, patience)
             store.append("stockout_alerts", live_runs.alerts(overdue, readings, patience))
             store.replace("alert_runs", runs.filter("next_at is null").select(*latest.columns))

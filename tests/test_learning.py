@@ -14,18 +14,10 @@ from docktide.learning.forecasts import bikes_forecast, stockout_forecast
 from docktide.learning.station_types import station_profile_clusters
 from docktide.settings import PLANNING_TIME
 from docktide.sources.store import Store
-from docktide.statements import statement_sql
-from tests.support import assert_same_rows, at, reading, records, run_sql, stated, station, tuples, write_tables
+from tests.support import assert_same_rows, at, reading, records, stated, station, tuples, write_tables
 
 HOUR = timedelta(hours=1)
 
-LATER_HOURS = f"""
-    with hours as ({statement_sql("station_hour")})
-    select {{columns}} from hours h
-    left join hours one on one.station_id = h.station_id and one.hour_ts = h.hour_ts + interval 1 hour
-    left join hours two on two.station_id = h.station_id and two.hour_ts = h.hour_ts + interval 2 hour
-    where h.hour_ts >= '2026-09-11 00:00:00+00' and {{condition}}"""
-
 
 def tides(folder, stations=6, start=at("00:00", 5), hours=168, change=lambda station_id, time, counters: counters):
     """Stations whose 20 docks fill and drain once a day, read hourly."""
@@ -40,11 +32,7 @@ def tides(folder, stations=6, start=at("00:00", 5), hours=168, change=lambda sta
 
 def test_the_stockout_forecast_beats_a_constant(spark, sample_dir, output_dir):
     forecast = stockout_forecast(spark, sample_dir, output_dir)
-    examples = LATER_HOURS.format(
-        columns="h.station_id, h.hour_ts, greatest(one.n_stockout, two.n_stockout) > 0 as fell_out",
-        condition="h.n_stockout = 0 and fell_out is not null",
-    )
-    assert_same_rows(forecast.drop("probability"), run_sql(examples, sample_dir))
+    assert_same_rows(forecast.drop("probability"), stated("stockout_examples", sample_dir))
 
     scored = pd.DataFrame(records(forecast))
     hits, misses = (scored.probability[scored.fell_out == outcome].to_numpy() for outcome in (True, False))
@@ -59,11 +47,7 @@ def test_the_stockout_forecast_beats_a_constant(spark, sample_dir, output_dir):
 
 def test_the_bikes_forecast_beats_expecting_no_change(spark, sample_dir, output_dir):
     forecast = bikes_forecast(spark, sample_dir, output_dir)
-    examples = LATER_HOURS.format(
-        columns="h.station_id, h.hour_ts, h.avg_bikes as current_bikes, two.avg_bikes as actual_bikes",
-        condition="two.station_id is not null",
-    )
-    assert_same_rows(forecast.drop("predicted_bikes"), run_sql(examples, sample_dir))
+    assert_same_rows(forecast.drop("predicted_bikes"), stated("bikes_examples", sample_dir))
 
     scored = pd.DataFrame(records(forecast))
     (evaluation,) = records(Store(spark, output_dir).read("bikes_forecast_evaluation"))

@@ -10,8 +10,7 @@ import pytest
 from docktide.operators import proximity, tours, transfers, zones
 from docktide.plans import logistics
 from docktide.session import materialize
-from docktide.statements import statement_sql
-from tests.support import assert_same_rows, at, metres, reading, records, run_sql, stated, station, tuples, write_tables
+from tests.support import assert_same_rows, at, metres, reading, records, stated, station, tuples, write_tables
 
 DEGREE_M = 111_195
 
@@ -48,18 +47,11 @@ def match_greedily(places, donors, receivers):
 
 
 def known_places(data_dir):
-    placed = """
-        select station_id, lat, lon from raw_info
-        where abs(lat) <= 90 and abs(lon) <= 180 and (lat, lon) <> (0, 0)"""
-    return {station_id: (lat, lon) for station_id, lat, lon in tuples(run_sql(placed, data_dir))}
+    return {station_id: (lat, lon) for station_id, lat, lon in tuples(stated("station_positions", data_dir))}
 
 
 def test_zones_of_the_sample(spark, sample_dir):
-    chronic = f"""
-        select station_id, if(count(*) filter (is_empty) > count(*) filter (is_full), 'empty', 'full')
-        from ({statement_sql("in_scope_readings")}) where snapshot_ts >= '2026-09-08 12:00:00+00'
-        group by station_id having 10 * count(*) filter (is_stockout) >= count(*)"""
-    kinds = dict(tuples(run_sql(chronic, sample_dir)))
+    kinds = dict(tuples(stated("chronic_stations", sample_dir)))
     assert tuples(logistics.stockout_zones(spark, sample_dir)) == flood_zones(known_places(sample_dir), kinds)
 
 
@@ -80,12 +72,8 @@ def test_zones_follow_long_chains_and_tell_crowds_apart(spark, monkeypatch):
 
 
 def test_transfers_of_the_sample(spark, sample_dir):
-    latest = f"""
-        select station_id, arg_max(bikes, snapshot_ts), arg_max(docks, snapshot_ts)
-        from ({statement_sql("in_scope_readings")})
-        where snapshot_ts between '2026-09-10 23:45:00+00' and '2026-09-11 00:00:00+00' group by station_id"""
     places = known_places(sample_dir)
-    stock = {s: (bikes, docks) for s, bikes, docks in tuples(run_sql(latest, sample_dir)) if s in places}
+    stock = {s: (bikes, docks) for s, bikes, docks in tuples(stated("planning_stock", sample_dir)) if s in places}
     surplus = {s: bikes - docks for s, (bikes, docks) in stock.items() if bikes >= 4 * docks}
     shortfall = {s: docks - bikes for s, (bikes, docks) in stock.items() if docks >= 4 * bikes}
     assert tuples(logistics.bike_transfer_plan(spark, sample_dir)) == [

@@ -5,8 +5,11 @@ import re
 from contextlib import redirect_stdout
 
 import pytest
+from pyspark.sql import functions as F
 
+from docktide.operators import episodes, skew, staging, stations
 from docktide.plans import analysis, ingestion, marts, monitoring, quality, reports
+from docktide.session import materialize
 
 
 def plan_of(rows) -> str:
@@ -37,7 +40,7 @@ def test_every_window_runs_within_or_over_slices_in_the_jvm(spark, sample_dir, q
 
 def test_reports_that_need_no_episode_numbers_do_not_compute_them(spark, sample_dir):
     assert "_behind" in plan_of(marts.episodes(spark, sample_dir))
-    assert "_behind" not in plan_of(reports.episode_durations(spark, sample_dir))
+    assert "_behind" not in plan_of(reports.dashboard_totals(spark, sample_dir))
 
 
 def test_filters_and_columns_reach_the_scan(spark, sample_dir):
@@ -62,3 +65,25 @@ def test_hourly_priorities_are_cut_before_the_shuffle(spark, sample_dir):
 @pytest.mark.parametrize("query", [ingestion.status_flatten, ingestion.info_flatten])
 def test_a_document_is_parsed_once(spark, sample_dir, query):
     assert plan_of(query(spark, sample_dir)).count("parseJson") == 1
+
+
+@pytest.mark.parametrize("operator", [episodes.episodes, episodes.episode_readings, stations.in_scope_readings])
+def test_a_flapping_hub_stays_spread_when_no_table_is_small(spark, monkeypatch, operator):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 500)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "8")
+    readings = session.range(30_000).selectExpr(
+        "'hub' as station_id",
+        "timestamp_seconds(id) as snapshot_ts",
+        "timestamp(null) as last_reported",
+        "int(id % 2) as bikes",
+        "5 as docks",
+        "true as is_operating",
+    )
+    hub = materialize(staging.stockout_flags(readings))
+    result = operator(hub, hub.select("station_id").distinct())
+    per_task = [row["count"] for row in result.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < 0.3 * sum(per_task)

@@ -60,6 +60,11 @@ def test_runs_do_not_depend_on_the_cuts(sliced, histories, where):
     ]
 
 
+def test_runs_can_be_kept_to_listed_keys(spark, sliced):
+    finder, listed = Runs(["key"], 10_000_000), spark.range(0, 60, 5).selectExpr("int(id) as key")
+    assert_same_rows(finder.find(sliced, among=listed), finder.find(sliced).filter("key % 5 = 0"))
+
+
 def test_looking_around_crosses_slices_that_hold_only_nulls(sliced, histories):
     def nearest(rows):
         return next((state for _, _, state, _ in rows if state is not None), None)

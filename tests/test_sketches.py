@@ -11,7 +11,7 @@ from docktide.operators.sketches import approx_oversampling_between
 from docktide.plans.analysis import approx_affected_stations, approx_episode_quantiles
 from docktide.plans.monitoring import approx_reporting_delay
 from docktide.sources.store import Store
-from tests.support import records, run_sql, stated, tuples
+from tests.support import records, stated, tuples
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
@@ -67,8 +67,5 @@ def test_quantiles_of_episode_durations(spark, folder):
 
 
 def test_quantiles_of_reporting_delays(spark, folder):
-    exact = """
-        select network_id, list((epoch_us(snapshot_ts) - epoch_us(last_reported)) / 1e6)
-        from raw_status join network_stations using (station_id) where last_reported is not null group by all"""
-    delays = {(network,): values for network, values in tuples(run_sql(exact, folder))}
+    delays = {(network,): values for network, values in tuples(stated("reporting_delays", folder))}
     assert_quantiles(tuples(approx_reporting_delay(spark, folder)), delays, (0.5, 0.9, 0.99))
