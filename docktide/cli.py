@@ -12,7 +12,8 @@ from docktide.jobs import upkeep
 from docktide.jobs.build import build_succeeded
 from docktide.session import build_session, cached
 from docktide.settings import POLL_INTERVAL
-from docktide.sources.store import MissingTable, save
+from docktide.sources.inputs import MissingTable
+from docktide.sources.store import save
 from docktide.streaming.runner import Schedule
 
 _TIME_OPTIONS = {

@@ -96,6 +96,11 @@ ASSERTIONS: Assertions = {
 }
 
 
+def checked_columns(name: str, assertions: Assertions = ASSERTIONS) -> list[str]:
+    """The columns of table ``name`` that its assertions read."""
+    return sorted({column for assertion in assertions[name] for column in assertion.column_name.split(",")})
+
+
 def count_failures(name: str, tables: Tables, assertions: Assertions = ASSERTIONS) -> DataFrame:
     """One row per assertion on table ``name``: ``check_name``, ``column_name`` and ``failures``."""
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docktide.functions.clock import within
-from docktide.operators.proximity import SITE, TO_SITE, as_targets, close_pairs, positions, search_radii
+from docktide.operators.proximity import SITE, as_targets, close_pairs, positions, search_radii
 from docktide.operators.sequences import look_around, time_slices
 from docktide.operators.skew import lookup_join
 from docktide.session import materialize
@@ -15,9 +15,10 @@ from docktide.settings import MAX_GAP, WALKING_DISTANCE_M
 
 # Episodes of one type that begin at the same site and time ask the same question, which is answered once.
 _QUESTION = [*SITE, "start_ts", "stockout_type"]
+_EPISODE = ["station_id", "start_ts"]
 
-# How many stations of one site are looked up in the same task.
-_STATIONS_PER_LANE = 64
+# How many stations of a site are asked at first. Where none of them can help, eight times as many are.
+FIRST_DEPTH = 16
 
 
 def nearest_relief_station(
@@ -36,32 +37,33 @@ def nearest_relief_station(
 
     unanswered, found = lookup_join(starts, stations, ["station_id"], "start_ts"), []
     for radius in search_radii(stations, radius_m):
-        probes = materialize(_probes(unanswered.select(*_QUESTION).distinct(), stations, radius))
-        reliefs = _nearest_other(unanswered, _offers(probes, readings, max_age))
-        if radius < radius_m:
-            reliefs = materialize(reliefs)
-            unanswered = materialize(unanswered.join(reliefs, ["station_id", "start_ts"], "left_anti"))
-        found.append(reliefs)
-    return starts.join(reduce(DataFrame.unionByName, found), ["station_id", "start_ts"], "left")
-
-
-def _probes(questions: DataFrame, stations: DataFrame, radius_m: float) -> DataFrame:
-    """Each question with each station in reach. The stations of a crowded site are dealt into lanes."""
-    sites = stations.groupBy(*SITE).agg(F.expr(f"ceil(count(*) / {_STATIONS_PER_LANE}) as lanes"))
-    members = lookup_join(stations, sites, SITE, "station_id", max_table_rows=stations.count()).selectExpr(
-        *SITE, "station_id", "pmod(xxhash64(station_id), lanes) as lane"
-    )
-    nearby = materialize(close_pairs(questions.select(*SITE).distinct(), as_targets(sites), radius_m))
-    return (
-        lookup_join(questions, nearby, SITE, "start_ts")
-        .withColumn("to_lane", F.expr("explode(sequence(0L, to_lanes - 1))"))
-        .join(as_targets(members), [*TO_SITE, "to_lane"])
-        .select(*_QUESTION, "to_station_id", "distance_m")
-    )
+        asking, depth = unanswered, FIRST_DEPTH
+        while True:
+            probes = _probes(asking.select(*_QUESTION).distinct(), stations, radius, depth)
+            best = materialize(_nearest_other(asking, _offers(probes, readings, max_age)))
+            found.append(best.filter("available is not null"))
+            unanswered = unanswered.join(found[-1], _EPISODE, "left_anti")
+            asking, depth = best.filter("available is null").select(*asking.columns), 8 * depth
+            if asking.isEmpty():
+                break
+    reliefs = reduce(DataFrame.unionByName, found).select(*_EPISODE, "relief_station_id", "distance_m", "available")
+    return starts.join(reliefs, _EPISODE, "left")
+
+
+def _probes(questions: DataFrame, stations: DataFrame, radius_m: float, depth: int) -> DataFrame:
+    """Each question with the first ``depth`` stations of each site in reach, and one that stands for the rest."""
+    by_id = Window.partitionBy(*SITE).orderBy("station_id")
+    first = stations.withColumn("rank", F.row_number().over(by_id)).filter(f"rank <= {depth + 1}")
+    nearby = materialize(close_pairs(questions.select(*SITE).distinct(), as_targets(first), radius_m))
+    probes = lookup_join(questions, nearby, SITE, "start_ts")
+    return materialize(probes.selectExpr(*_QUESTION, "to_station_id", "distance_m", f"to_rank > {depth} as is_rest"))
 
 
 def _offers(probes: DataFrame, readings: DataFrame, max_age: timedelta) -> DataFrame:
-    """The probes whose station had something ``available``: an as-of join, by sorting them among the readings."""
+    """The probes whose station had something ``available``: an as-of join, by sorting them among the readings.
+
+    Those that stand for the rest of a site are kept with an unknown amount.
+    """
     seen = readings.filter("is_operating").selectExpr(
         "station_id as to_station_id", "snapshot_ts as time", "snapshot_ts", "bikes", "docks"
     )
@@ -71,12 +73,13 @@ def _offers(probes: DataFrame, readings: DataFrame, max_age: timedelta) -> DataF
         "*", "2 * unix_micros(time) + int(start_ts is not null) as position"
     )
     latest = {"read_ts": "snapshot_ts", "read_bikes": "bikes", "read_docks": "docks"}
-    return (
+    answered = (
         look_around(sliced, "to_station_id", "position", before=latest)
         .filter(within("read_ts", "start_ts", max_age))
         .selectExpr(*probes.columns, "if(stockout_type = 'empty', read_bikes, read_docks) as available")
-        .filter("available > 0")
+        .filter("available > 0 and not is_rest")
     )
+    return answered.unionByName(probes.filter("is_rest"), allowMissingColumns=True)
 
 
 def _nearest_other(episodes: DataFrame, offers: DataFrame) -> DataFrame:
@@ -85,8 +88,8 @@ def _nearest_other(episodes: DataFrame, offers: DataFrame) -> DataFrame:
     best_two = offers.withColumn("rank", F.row_number().over(nearest_first)).filter("rank <= 2")
     return (
         episodes.join(best_two, _QUESTION)
-        .filter("to_station_id <> station_id")
-        .groupBy("station_id", "start_ts")
+        .filter("to_station_id <> station_id or is_rest")
+        .groupBy(*episodes.columns)
         .agg(F.expr("min_by(struct(to_station_id as relief_station_id, distance_m, available), rank) as relief"))
-        .select("station_id", "start_ts", "relief.*")
+        .select(*episodes.columns, "relief.*")
     )

@@ -18,9 +18,6 @@ from docktide.operators.sequences import FIRST_SLICE
 
 _AT_EDGE = "(prev_at is null or next_at is null)"
 
-# The lane in which a key's edge pieces meet. Every other lane is a slice.
-_EDGES = f"{FIRST_SLICE - 1}L"
-
 
 @dataclass(frozen=True)
 class Runs:

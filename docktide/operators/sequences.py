@@ -95,8 +95,8 @@ def running_total(sliced: DataFrame, key: str, time: str, value: str, name: str)
 def number_rows(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Add ``name``, each row's position from 1 within its keys, by slice and then by ``order``.
 
-    The input is read once, which suits results that are small but costly to compute. The last row of each
-    slice takes the slice's size to a window of such rows, and brings back the count of all earlier rows.
+    The last row of each slice takes the slice's size to a window of such rows, and brings back the count of
+    all earlier rows.
     """
     group, ordered = ", ".join(keys), ", ".join(order)
     inside = f"over (partition by {group}, slice order by {ordered})"

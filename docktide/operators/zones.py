@@ -40,7 +40,8 @@ def stockout_zones(chronic: DataFrame, dim: DataFrame, radius_m: float = WALKING
     placed = materialize(placed.drop("cell"))
 
     links = _links(placed.drop("station_id").distinct(), side, radius_m)
-    linked = lookup_join(placed, connected_components(links), ["node"], "station_id", "left", max_table_rows=count)
+    components = connected_components(links, count)
+    linked = lookup_join(placed, components, ["node"], "station_id", "left", max_table_rows=count)
     zoned = stations.join(linked.select("station_id", "node", "component"), "station_id", "left").selectExpr(
         "station_id", "stockout_type", "coalesce(component, node, station_id) as zone_id"
     )
@@ -90,20 +91,21 @@ def _links(sites: DataFrame, side_m: float, radius_m: float) -> DataFrame:
         pairs = pairs.filter(distance_m(*SITE, *TO_SITE) <= reach(side_m))
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, max_nodes: int) -> DataFrame:
     """Each linked ``node`` but the smallest of its component, with that smallest as ``component``.
 
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce
-    and Beyond" (2014), which shorten a chain by half or more in every pass.
+    and Beyond" (2014), so the number of passes grows far more slowly than the length of a chain.
     """
     edges = links.selectExpr("greatest(node, to_node) as high", "least(node, to_node) as low")
     while not _is_stars(edges):
         # Large star: point each node's higher neighbours at its lowest neighbour.
         lowest = edges.groupBy(F.expr("high as low")).agg(F.expr("min(low) as lowest"))
-        edges = edges.join(lowest, "low", "left").selectExpr("high", "coalesce(lowest, low) as low")
+        edges = lookup_join(edges, lowest, ["low"], "high", "left", max_table_rows=max_nodes)
+        edges = edges.selectExpr("high", "coalesce(lowest, low) as low")
         # Small star: point each node and its lower neighbours at the lowest of them.
-        lowest = edges.groupBy("high").agg(F.expr("min(low) as lowest"))
-        edges = edges.join(lowest, "high").selectExpr("if(low = lowest, high, low) as high", "lowest as low")
+        edges = with_group_totals(edges, ["high"], "low", max_nodes, "min(low) as lowest")
+        edges = edges.selectExpr("if(low = lowest, high, low) as high", "lowest as low")
         edges = materialize(edges.distinct())
     return edges.selectExpr("high as node", "low as component")
 

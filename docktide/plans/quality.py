@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from docktide.operators import assertions, checks, faults
 from docktide.plans.models import Models
-from docktide.session import materialize
+from docktide.session import concurrently, materialize
 from docktide.sources.schemas import COUNTERS, FLAGS, READING_KEY
 from docktide.sources.store import Store
 
@@ -13,9 +13,12 @@ from docktide.sources.store import Store
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 23 declared assertions over sources, staging models and marts, with their failure counts."""
     models = Models.at(spark, data_dir)
-    # Several assertions read each of these two.
-    for name in ("dim_station", "station_hour"):
-        models.use(name, materialize(models[name]))
+
+    def compute_once(name: str) -> None:
+        models.use(name, materialize(models[name].select(*assertions.checked_columns(name))))
+
+    models.use("dim_station", materialize(models.dim))
+    concurrently(spark, lambda: compute_once("station_hour"), lambda: compute_once("episodes"))
     return assertions.quality_report(models)
 
 

@@ -34,18 +34,3 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     schema = DOCUMENT.replace("body string", "body array<string>")
     lines = spark.read.json(folder, schema=schema, timestampFormat=_TIME_FORMAT, mode="FAILFAST")
     return lines.withColumn("body", F.array_join("body", ""))
-
-
-def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents that a plain downloader saved one to a file, as ``<network id>-<poll id>.json``.
-
-    A file's modification time is taken as its time of arrival.
-    """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "[0-9]*-[0-9]*.json").load(folder)
-    number = r"bigint(regexp_extract(path, '/([0-9]+)-([0-9]+)[.]json$', {}))"
-    return files.selectExpr(
-        f"{number.format(2)} as poll_id",
-        f"{number.format(1)} as network_id",
-        "modificationTime as fetched_at",
-        "string(content) as body",
-    )

@@ -8,7 +8,7 @@ each table::
     <root>/_published/0000000007.json
 
 Readers follow the newest index, so they see all of a job's changes or none. Nothing is ever deleted.
-A folder that simply holds ``<table>.parquet`` inputs is read through the same class.
+A table that no job has written is looked for among the folder's ``Inputs``.
 """
 
 import json
@@ -24,16 +24,13 @@ from pyspark.sql import DataFrame, SparkSession
 from docktide.functions.clock import utc_date
 from docktide.session import concurrently, literal_rows, new_folder
 from docktide.sources.files import Files
-from docktide.sources.schemas import DATED_BY, SCHEMAS
+from docktide.sources.inputs import Inputs
+from docktide.sources.schemas import DATED_BY
 
 _UNDATED = "all"
 _WRITE_TIME = "%Y%m%dT%H%M%S"
 
 
-class MissingTable(LookupError):
-    """A folder lacks a table that a query needs."""
-
-
 class PublishConflict(RuntimeError):
     """Another job changed the same table and published first."""
 
@@ -45,6 +42,7 @@ class Store:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._files = Files(spark, self.root)
+        self._inputs = Inputs(spark, self.root)
         newest = self._files.last_name(self.publications)
         self._published = int(newest.removesuffix(".json")) if newest else 0
         index = self._index(self._published) if newest else {}
@@ -72,7 +70,7 @@ class Store:
 
     def has(self, name: str) -> bool:
         """Whether the folder holds this table, written by a job or as a plain input."""
-        return name in self._schemas or self._files.exists(self._input_path(name))
+        return name in self._schemas or self._inputs.has(name)
 
     def folders(self, name: str) -> dict[str, list[str]]:
         """The folders of a written table by day, for tools that read the Parquet files directly."""
@@ -203,13 +201,8 @@ class Store:
     def _index(self, version: int) -> dict:
         return json.loads(self._files.read_text(self._index_path(version)))
 
-    def _input_path(self, name: str) -> str:
-        return f"{self.root}/{name}.parquet"
-
     def _read_input(self, name: str, days: Collection[str] | None) -> DataFrame:
-        if name not in SCHEMAS or not self.has(name):
-            raise MissingTable(f"There is no table {name} in {self.root}.")
-        rows = self.spark.read.schema(SCHEMAS[name]).parquet(self._input_path(name))
+        rows = self._inputs.read(name)
         if days and name in DATED_BY:
             first, last = f"timestamp '{min(days)} 00:00:00Z'", f"timestamp '{max(days)} 23:59:59.999999Z'"
             rows = rows.filter(f"{DATED_BY[name]} between {first} and {last}")

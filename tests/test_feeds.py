@@ -106,11 +106,3 @@ def test_monstrous_bodies_stop_nothing(spark, output_dir):
     landed = archive.read_documents(spark, output_dir)
     assert tuples(landed.select(F.length("body"))) == [(5_006,), (100_005,), (21_000_000,)]
     assert tuples(feeds.feed_scan(landed), "n_entries") == [(None,)] * 3
-
-
-def test_saved_responses_are_read_one_to_a_file(spark, tmp_path):
-    (tmp_path / "3-41.json").write_text(json.dumps(listing({"station_id": "é"}), indent=2), encoding="utf-8")
-    (tmp_path / "notes.txt").write_text("not a response")
-    docs = archive.read_response_files(spark, str(tmp_path))
-    assert tuples(docs, "network_id", "poll_id") == [(3, 41)]
-    assert tuples(feeds.status_flatten(docs), "snapshot_ts", "station_id") == [(TIME, "é")]

@@ -1,12 +1,14 @@
 """What the batch jobs write, and that running them again, also after a stop, does no harm."""
 
 import json
+from pathlib import Path
 
 import pytest
 
 from docktide.jobs import build, collector, exports, loads, refresh
 from docktide.plans.models import Models
 from docktide.sources.store import Store
+from docktide.streaming import ingest
 from tests import golden
 from tests.support import add_file, assert_same_rows, at, reading, stated, station, tuples, write_tables
 
@@ -62,6 +64,19 @@ def test_a_failed_poll_is_logged_and_loads_once_its_other_half_arrives(spark, da
     assert tuples(store.read("raw_info"), "name") == [("New",)]
 
 
+@pytest.mark.parametrize("job", [collector.collect_polls, ingest.stream_collect_polls], ids=lambda job: job.__name__)
+def test_responses_saved_one_to_a_file_are_collected(spark, data_dir, output_dir, job):
+    entries = {"status_docs": {"station_id": "é", "numBikesAvailable": 3}, "info_docs": {"station_id": "é"}}
+    for table, entry in entries.items():
+        Path(data_dir, table).mkdir(parents=True)
+        Path(data_dir, table, "7-1.json").write_text(document(1, entry)["body"].replace(",", ",\n"))
+        Path(data_dir, table, "7-2.json.part").write_text("{")
+    job(spark, data_dir, output_dir)
+    store = Store(spark, output_dir)
+    assert tuples(store.read("poll_log")) == [(1, "loaded", at("10:05"), 1, 1)]
+    assert tuples(store.read("raw_status"), "station_id", "num_bikes_total") == [("é", 3)]
+
+
 def test_the_chain_gives_the_same_list_again_on_its_own_output(spark, awkward_dir, output_dir):
     first = build.feeds_to_priority_list(spark, awkward_dir, output_dir)
     assert_same_rows(build.feeds_to_priority_list(spark, awkward_dir, output_dir), first)

@@ -7,7 +7,7 @@ from itertools import pairwise
 
 import pytest
 
-from docktide.operators import proximity, tours, transfers, zones
+from docktide.operators import proximity, relief, tours, transfers, zones
 from docktide.plans import logistics
 from docktide.session import materialize
 from tests.support import assert_same_rows, at, metres, reading, records, stated, station, tuples, write_tables
@@ -106,6 +106,7 @@ def test_matching_is_the_sequential_one_whatever_the_limits(spark, monkeypatch,
 
 def test_relief_is_found_in_crowds_and_at_shared_positions(spark, data_dir, monkeypatch):
     monkeypatch.setattr(proximity, "CROWDED_SITES", 20)
+    monkeypatch.setattr(relief, "FIRST_DEPTH", 3)
     rng = random.Random(6)
     places = with_random_ids(rng, scatter(rng, 80, 45, 7, 500) + scatter(rng, 20, 45, 7, 2000) + [(45.0, 7.0)] * 70)
     times = [at("08:00") + timedelta(minutes=minute) for minute in range(0, 240, 5)]
