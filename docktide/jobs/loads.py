@@ -44,16 +44,10 @@ def upsert_stations(store: Store, rows: DataFrame, arrival: Sequence[str], loade
 
 def quarantine(store: Store, name: str, rows: DataFrame, key: Sequence[str]) -> None:
     """Keep unusable rows in a table of their own, each once however often it is delivered."""
-    store.append(name, store.missing(name, rows.dropDuplicates(list(key)), key))
-
-
-def load_status_batch(store: Store, batch: DataFrame) -> None:
-    """Append a flat delivery of readings, setting aside the rows that lack a key."""
-    concurrently(
-        store.spark,
-        lambda: quarantine(store, "status_batch_rejects", batch.filter(f"not ({HAS_READING_KEY})"), ["row_id"]),
-        lambda: append_readings(store, batch.filter(HAS_READING_KEY), DELIVERY_ORDER),
-    )
+    distinct = rows.dropDuplicates(list(key))
+    if store.has(name):
+        distinct = distinct.join(store.read(name), list(key), "left_anti")
+    store.append(name, distinct)
 
 
 def raw_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -79,10 +73,15 @@ def raw_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None
 def status_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load ``status_batch`` into the history, the first write of each key winning, and return the whole table."""
     source = Store(spark, data_dir)
+    batch = source.read("status_batch")
 
     def load(store: Store) -> None:
-        take_over(store, source, "raw_status")
-        load_status_batch(store, source.read("status_batch"))
+        concurrently(
+            spark,
+            lambda: take_over(store, source, "raw_status"),
+            lambda: quarantine(store, "status_batch_rejects", batch.filter(f"not ({HAS_READING_KEY})"), ["row_id"]),
+        )
+        append_readings(store, batch.filter(HAS_READING_KEY), DELIVERY_ORDER)
 
     return update(spark, output_dir, load).read("raw_status")
 

@@ -1,10 +1,7 @@
 """Bringing stored facts up to date without rebuilding them.
 
-Each fact notes the version of ``raw_status`` that it reflects. A refresh takes in every reading appended
-since, by whichever job, together with the whole past of the stations that have become active.
-
-If the data folder holds a ``status_batch``, it is first loaded into the output folder's own raw tables.
-Otherwise the raw tables that a collector publishes in the data folder are read where they are.
+Each fact notes the version of the ``History`` that it reflects. A refresh takes in every reading added since,
+by a collector or from ``status_batch``, together with the whole past of the stations that have become active.
 """
 
 from collections.abc import Callable
@@ -14,12 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docktide.functions.clock import utc_date
-from docktide.jobs.loads import RAW_KEYS, load_status_batch, take_over
+from docktide.jobs.history import History
 from docktide.operators import changes, stations
 from docktide.operators.episodes import episodes
 from docktide.operators.hourly import HOUR_KEY, hour_tallies, hourly_rates, station_hour
 from docktide.operators.skew import lookup_join
-from docktide.operators.staging import clean_readings
 from docktide.session import cached
 from docktide.sources.store import Store, update
 
@@ -30,62 +26,62 @@ class Fact:
 
     name: str
     build: Callable[[DataFrame, DataFrame], DataFrame]
-    merge: Callable[[Store, Store, DataFrame], None]
-
-    @property
-    def note(self) -> str:
-        """The store's note of the version that the fact reflects."""
-        return f"{self.name} reflects version"
-
-
-def catch_up(store: Store, fact: Fact, raw: Store) -> None:
-    """Make a fact reflect the tables of ``raw``: in full the first time, and from then on by its changes."""
-    scope_table = f"{fact.name}_scope"
-    added = clean_readings(raw.read_appended("raw_status", store.notes.get(fact.note, 0)))
-    activity = stations.station_activity(added).drop("n_readings")
-
-    if fact.note in store.notes:
-        before = store.read(scope_table)
-        scope = _scope(raw.read("raw_info"), activity.unionByName(before.drop("is_active")))
-        active = stations.active_ids(store.replace(scope_table, scope))
+    merge: Callable[[Store, History, DataFrame], None]
+
+    def set_up(self, store: Store, history: History) -> None:
+        """Write the fact in full, unless it is already being kept."""
+        if self._note not in store.notes:
+            readings = history.read()
+            active = self._write_scope(store, history, stations.station_activity(readings))
+            store.replace(self.name, self.build(readings, active))
+            store.notes[self._note] = history.version
+
+    def catch_up(self, store: Store, history: History) -> None:
+        """Apply what the history has gained since the fact last reflected it."""
+        added, before = history.added_since(store.notes[self._note]), store.read(self._scope)
+        activity = stations.station_activity(added).unionByName(before, allowMissingColumns=True)
+        active = self._write_scope(store, history, activity)
         newly_active = active.subtract(stations.active_ids(before))
         if count := newly_active.count():
-            history = clean_readings(raw.read("raw_status"))
-            past = lookup_join(history, newly_active, ["station_id"], "snapshot_ts", max_table_rows=count)
+            past = lookup_join(history.read(), newly_active, ["station_id"], "snapshot_ts", max_table_rows=count)
             added = added.unionByName(past)
         with cached(stations.only_active(changes.touched_hours(added), active)) as touched:
-            fact.merge(store, raw, touched)
-    else:
-        scope = store.replace(scope_table, _scope(raw.read("raw_info"), activity))
-        store.replace(fact.name, fact.build(added, stations.active_ids(scope)))
-    store.notes[fact.note] = raw.version
-
-
-def _scope(raw_info: DataFrame, activity: DataFrame) -> DataFrame:
-    """Every station's greatest counters and whether it is active. Unknown ones stay, as they may yet be named."""
-    peaks = activity.groupBy("station_id").agg(
-        F.expr("max(max_bikes) as max_bikes"), F.expr("max(max_docks) as max_docks")
-    )
-    known = raw_info.selectExpr("station_id", "true as is_known")
-    return peaks.join(known, "station_id", "left").selectExpr(
-        *peaks.columns, f"is_known is true and {stations.IS_ACTIVE} as is_active"
-    )
+            self.merge(store, history, touched)
+        store.notes[self._note] = history.version
 
+    @property
+    def _note(self) -> str:
+        return f"{self.name} reflects version"
 
-def _merge_hours(store: Store, raw: Store, touched: DataFrame) -> None:
+    @property
+    def _scope(self) -> str:
+        return f"{self.name}_scope"
+
+    def _write_scope(self, store: Store, history: History, activity: DataFrame) -> DataFrame:
+        """Write each station's greatest counters and return the active ids. Unknown ones may yet be named."""
+        peaks = activity.groupBy("station_id").agg(
+            F.expr("max(max_bikes) as max_bikes"), F.expr("max(max_docks) as max_docks")
+        )
+        known = history.source.read("raw_info").selectExpr("station_id", "true as is_known")
+        scope = peaks.join(known, "station_id", "left").selectExpr(
+            *peaks.columns, f"is_known is true and {stations.IS_ACTIVE} as is_active"
+        )
+        return stations.active_ids(store.replace(self._scope, scope))
+
+
+def _merge_hours(store: Store, history: History, touched: DataFrame) -> None:
     days = store.days_of("station_hour", touched)
-    readings = changes.readings_of_hours(clean_readings(raw.read("raw_status", days)), touched)
+    readings = changes.readings_of_hours(history.read(days), touched)
     changed = changes.hour_changes(store.read("station_hour", days), hourly_rates(hour_tallies(readings)))
     store.upsert("station_hour", store.replace("station_hour_changes", changed), HOUR_KEY)
 
 
-def _merge_episodes(store: Store, raw: Store, touched: DataFrame) -> None:
+def _merge_episodes(store: Store, history: History, touched: DataFrame) -> None:
     stored = store.read("episodes")
     with cached(changes.resume_points(stored, touched)) as resume:
         first_day = resume.agg(utc_date(F.min("from_ts")).cast("string")).first()[0]
-        days = {day for day in raw.folders("raw_status") if first_day and day >= first_day}
-        changed = changes.episode_changes(stored, clean_readings(raw.read("raw_status", days)), resume)
-        changed = store.replace("episode_changes", changed)
+        readings = history.read_from(first_day) if first_day else history.read(days=())
+        changed = store.replace("episode_changes", changes.episode_changes(stored, readings, resume))
     gone = F.expr("change_type = 'delete'")
     store.upsert("episodes", changed.filter(~gone), changes.EPISODE_KEY, drop=changed.filter(gone))
 
@@ -96,30 +92,24 @@ EPISODE_FACT = Fact("episodes", episodes, _merge_episodes)
 
 def _refresh(spark: SparkSession, data_dir: str, output_dir: str | None, fact: Fact) -> Store:
     source = Store(spark, data_dir)
-    has_delivery = source.has("status_batch")
-    follows_source = "raw_status" in source.tables and not has_delivery
-
-    def set_up(store: Store) -> None:
-        if not follows_source:
-            take_over(store, source, *RAW_KEYS)
-        if fact.note not in store.notes:
-            catch_up(store, fact, source if follows_source else store)
 
-    def load(store: Store) -> None:
-        if has_delivery:
-            load_status_batch(store, source.read("status_batch"))
-        catch_up(store, fact, source if follows_source else store)
+    def catch_up(store: Store) -> None:
+        history = History(source, store)
+        if source.has("status_batch"):
+            history.deliver(source.read("status_batch"))
+        fact.catch_up(store, history)
 
-    return update(spark, update(spark, output_dir, set_up).root, load)
+    root = update(spark, output_dir, lambda store: fact.set_up(store, History(source, store))).root
+    return update(spark, root, catch_up)
 
 
 def refresh_station_hour(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load ``status_batch``, merge its effect into the stored hourly fact, and return the changed hours."""
+    """Merge new, late and replayed readings into the stored hourly fact, and return the changed hours."""
     return _refresh(spark, data_dir, output_dir, HOURLY_FACT).read("station_hour_changes")
 
 
 def refresh_episodes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load ``status_batch``, repair the episodes that it extends, splits or merges, and return those.
+    """Repair the stored episodes that new and late readings extend, split or merge, and return those.
 
     Episodes that are merely renumbered are rewritten but not returned.
     """

@@ -1,11 +1,12 @@
 """Two-hour forecasts: the chance that a station runs out, and its number of bikes.
 
-Both learn from the examples whose outcome was settled before the cutoff, save the model, score the later
-examples with the saved model, and write how it compares with a naive baseline.
+Every model is saved, and predictions are made with what was saved. The two back-tests learn from the
+examples whose outcome was settled before a cutoff, score the later ones, and write how they compare with a
+naive baseline. ``current_forecast`` learns from all examples and looks past the end of the history.
 """
 
 import uuid
-from dataclasses import dataclass
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.ml import Estimator
@@ -17,10 +18,11 @@ from pyspark.sql import functions as F
 
 from docktide.functions.clock import HOUR, at_or_after
 from docktide.learning.features import HOURS_AHEAD, hourly_features
+from docktide.operators.skew import last_per_key
 from docktide.plans.models import Models
 from docktide.session import materialize, new_folder
 from docktide.settings import PLANNING_TIME
-from docktide.sources.store import Store, update
+from docktide.sources.store import Store, save, update
 
 # Nearness to either edge now and as the day usually goes, how restless the station is, and its drift outwards.
 _EXPECTED_FILL = "least(greatest(fill + 2 * (usual_ahead - usual_now), 0), 1)"
@@ -42,110 +44,141 @@ BIKES_FEATURES = [
     "slots * trend",
 ]
 
+_IS_STOCKOUT_EXAMPLE = "n_stockout = 0 and fell_out is not null"
+_IS_BIKES_EXAMPLE = "actual_bikes is not null"
 
-@dataclass(frozen=True)
-class Split:
-    """Examples with ``features`` and ``label``, divided by time."""
 
-    training: DataFrame
-    held_out: DataFrame
+def split_by_time(examples: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
+    """Training and held-out examples. The last two hours before ``cutoff`` go to neither: they end beyond it."""
+    settled = ~at_or_after("hour_ts", cutoff - HOURS_AHEAD * HOUR)
+    return examples.filter(settled), examples.filter(at_or_after("hour_ts", cutoff))
 
-    @classmethod
-    def at(cls, cutoff: datetime, examples: DataFrame, features: list[str], label: str) -> "Split":
-        """Examples of the last two hours before ``cutoff`` go to neither side, as their outcome lies beyond it."""
-        stored = materialize(examples.selectExpr("*", f"array({', '.join(features)}) as features", f"{label} as label"))
-        stored = stored.withColumn("features", array_to_vector(F.col("features")))
-        return cls(
-            training=stored.filter(~at_or_after("hour_ts", cutoff - HOURS_AHEAD * HOUR)),
-            held_out=stored.filter(at_or_after("hour_ts", cutoff)),
-        )
 
-    def score(self, estimator: Estimator, model_dir: str) -> DataFrame:
-        """Fit a model, save it, and score the held-out examples with what was saved."""
-        model = estimator.fit(self.training)
-        model.save(model_dir)
-        return type(model).load(model_dir).transform(self.held_out)
+def predict_stockouts(training: DataFrame, rows: DataFrame, model_dir: str) -> DataFrame:
+    """Add the ``probability`` of a stock-out, and as ``baseline`` its share in training.
 
+    Without both outcomes to learn from there is no model, and the probability is the baseline.
+    """
+    training = training.selectExpr("*", "double(fell_out) as label")
+    share = training.agg(F.avg("label")).first()[0] or 0.0
+    rows = rows.withColumn("baseline", F.lit(share))
+    if share in (0, 1):
+        return rows.withColumn("probability", F.col("baseline"))
+    scored = _fit_and_score(LogisticRegression(regParam=1e-3, tol=1e-4), STOCKOUT_FEATURES, training, rows, model_dir)
+    return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("probability"))
 
-def stockout_forecast(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime = PLANNING_TIME
-) -> DataFrame:
-    """The probability that a working station runs empty or full within two hours, for hours from ``cutoff`` on."""
-    root = output_dir or new_folder(spark, "output")
-    examples = hourly_features(Models.at(spark, data_dir).hours).filter("n_stockout = 0 and fell_out is not null")
-    split = Split.at(cutoff, examples, STOCKOUT_FEATURES, "double(fell_out)")
 
-    share = split.training.agg(F.avg("label")).first()[0] or 0.0
-    model_dir = _model_dir(root, "stockout_forecast") if 0 < share < 1 else None
-    if model_dir:
-        scored = split.score(LogisticRegression(regParam=1e-3, tol=1e-4), model_dir)
-        scored = scored.withColumn("probability", vector_to_array(F.col("probability"))[1])
-    else:
-        scored = split.held_out.withColumn("probability", F.lit(share))
+def predict_bikes(training: DataFrame, rows: DataFrame, model_dir: str) -> DataFrame:
+    """Add ``predicted_bikes``. Without any change to learn from there is no model, and none is expected."""
+    training = training.selectExpr("*", "actual_bikes - bikes as label")
+    if training.filter("label <> 0").isEmpty():
+        return rows.withColumn("predicted_bikes", F.col("bikes"))
+    estimator = LinearRegression(regParam=1e-3, solver="normal")
+    scored = _fit_and_score(estimator, BIKES_FEATURES, training, rows, model_dir)
+    return scored.selectExpr(*rows.columns, "least(greatest(bikes + prediction, 0), slots) as predicted_bikes")
 
-    forecast = scored.select("station_id", "hour_ts", "fell_out", "probability")
-    return _publish(root, "stockout_forecast", forecast, model_dir, lambda rows: evaluate_probabilities(rows, share))
 
-
-def bikes_forecast(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime = PLANNING_TIME
+def _fit_and_score(
+    estimator: Estimator, features: list[str], training: DataFrame, rows: DataFrame, model_dir: str
 ) -> DataFrame:
-    """Each station's mean number of bikes two hours ahead, for hours from ``cutoff`` on."""
-    root = output_dir or new_folder(spark, "output")
-    examples = hourly_features(Models.at(spark, data_dir).hours).filter("actual_bikes is not null")
-    split = Split.at(cutoff, examples, BIKES_FEATURES, "actual_bikes - bikes")
+    vector = array_to_vector(F.array(*map(F.expr, features)))
+    model = estimator.fit(training.withColumn("features", vector))
+    model.save(model_dir)
+    return type(model).load(model_dir).transform(rows.withColumn("features", vector))
 
-    model_dir = None if split.training.filter("label <> 0").isEmpty() else _model_dir(root, "bikes_forecast")
-    if model_dir:
-        scored = split.score(LinearRegression(regParam=1e-3, solver="normal"), model_dir)
-    else:
-        scored = split.held_out.withColumn("prediction", F.lit(0.0))
 
-    forecast = scored.selectExpr(
-        "station_id",
-        "hour_ts",
-        "avg_bikes as current_bikes",
-        "actual_bikes",
-        "least(greatest(bikes + prediction, 0), slots) as predicted_bikes",
-    )
-    return _publish(root, "bikes_forecast", forecast, model_dir, evaluate_bikes)
-
-
-def evaluate_probabilities(forecast: DataFrame, baseline: float) -> DataFrame:
-    """One row: the area under the ROC curve, and the mean squared error of the model and of a constant."""
+def evaluate_stockouts(scored: DataFrame) -> DataFrame:
+    """One row: the area under the ROC curve, and the mean squared error of the model and of the baseline."""
     # Probabilities are ranked in 10,001 steps, which is all that the unpartitioned window sees.
-    steps = forecast.groupBy(F.expr("floor(probability * 10000) as step")).agg(
+    steps = scored.groupBy(F.expr("floor(probability * 10000) as step")).agg(
         F.expr("count_if(fell_out) as hits"),
         F.expr("count_if(not fell_out) as misses"),
-        F.expr("sum(pow(probability - int(fell_out), 2)) as squared_error"),
+        F.expr("sum(pow(probability - int(fell_out), 2)) as error"),
+        F.expr("sum(pow(baseline - int(fell_out), 2)) as baseline_error"),
     )
     ranked = steps.withColumn("outranked", F.sum("misses").over(Window.orderBy("step")) - F.col("misses") / 2)
     return ranked.selectExpr(
         "coalesce(sum(hits + misses), 0) as n_examples",
         "try_divide(sum(hits * outranked), double(sum(hits)) * sum(misses)) as auc",
-        "sum(squared_error) / sum(hits + misses) as mse",
-        f"sum(hits * {(1 - baseline) ** 2}D + misses * {baseline**2}D) / sum(hits + misses) as baseline_mse",
+        "sum(error) / sum(hits + misses) as mse",
+        "sum(baseline_error) / sum(hits + misses) as baseline_mse",
     )
 
 
-def evaluate_bikes(forecast: DataFrame) -> DataFrame:
+def evaluate_bikes(scored: DataFrame) -> DataFrame:
     """One row: the root mean squared error of the model and of expecting no change."""
-    return forecast.selectExpr(
+    return scored.selectExpr(
         "count(*) as n_examples",
         "sqrt(avg(pow(predicted_bikes - actual_bikes, 2))) as rmse",
         "sqrt(avg(pow(current_bikes - actual_bikes, 2))) as baseline_rmse",
     )
 
 
+def stockout_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime = PLANNING_TIME
+) -> DataFrame:
+    """The probability that a working station runs empty or full within two hours, for hours from ``cutoff`` on."""
+
+    def score(model_dir: str) -> DataFrame:
+        examples = materialize(hourly_features(Models.at(spark, data_dir).hours).filter(_IS_STOCKOUT_EXAMPLE))
+        scored = predict_stockouts(*split_by_time(examples, cutoff), model_dir)
+        return scored.select("station_id", "hour_ts", "fell_out", "probability", "baseline")
+
+    return _back_test(spark, output_dir, "stockout_forecast", score, evaluate_stockouts).drop("baseline")
+
+
+def bikes_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime = PLANNING_TIME
+) -> DataFrame:
+    """Each station's mean number of bikes two hours ahead, for hours from ``cutoff`` on."""
+
+    def score(model_dir: str) -> DataFrame:
+        examples = materialize(hourly_features(Models.at(spark, data_dir).hours).filter(_IS_BIKES_EXAMPLE))
+        return predict_bikes(*split_by_time(examples, cutoff), model_dir).selectExpr(
+            "station_id", "hour_ts", "avg_bikes as current_bikes", "actual_bikes", "predicted_bikes"
+        )
+
+    return _back_test(spark, output_dir, "bikes_forecast", score, evaluate_bikes)
+
+
+def current_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """What to expect of each station in the two hours after its latest one: its bikes and its risk of running out.
+
+    The probability is null for a station that had a stock-out in that hour already.
+    """
+    root = output_dir or new_folder(spark, "output")
+    hours = materialize(hourly_features(Models.at(spark, data_dir).hours))
+    latest = last_per_key(hours, ["station_id"], ["hour_ts"])
+    latest = predict_stockouts(hours.filter(_IS_STOCKOUT_EXAMPLE), latest, _model_dir(root, "current_stockouts"))
+    latest = predict_bikes(hours.filter(_IS_BIKES_EXAMPLE), latest, _model_dir(root, "current_bikes"))
+    forecast = latest.selectExpr(
+        "station_id",
+        "hour_ts",
+        "avg_bikes as current_bikes",
+        "predicted_bikes",
+        "if(n_stockout = 0, probability, null) as probability",
+    )
+    return save(root, "current_forecast", forecast)
+
+
 def _model_dir(root: str, name: str) -> str:
     return f"{root}/models/{name}/{uuid.uuid4().hex}"
 
 
-def _publish(root: str, name: str, forecast: DataFrame, model_dir: str | None, evaluate) -> DataFrame:
-    """Publish a forecast together with its evaluation, which names the model that made it."""
+def _back_test(
+    spark: SparkSession,
+    output_dir: str | None,
+    name: str,
+    score: Callable[[str], DataFrame],
+    evaluate: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Publish scored examples together with their evaluation, which names the folder of the model."""
+    root = output_dir or new_folder(spark, "output")
+    model_dir = _model_dir(root, name)
+    scored = score(model_dir)
 
     def write(store: Store) -> None:
-        evaluation = evaluate(store.replace(name, forecast))
-        store.replace(f"{name}_evaluation", evaluation.withColumn("model_dir", F.lit(model_dir).cast("string")))
+        evaluation = evaluate(store.replace(name, scored))
+        store.replace(f"{name}_evaluation", evaluation.withColumn("model_dir", F.lit(model_dir)))
 
-    return update(forecast.sparkSession, root, write).read(name)
+    return update(spark, root, write).read(name)

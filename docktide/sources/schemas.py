@@ -30,6 +30,7 @@ SCHEMAS = {
 # and rewrites only the days it touches.
 DATED_BY = {
     "raw_status": "snapshot_ts",
+    "delivered_readings": "snapshot_ts",
     "counted_readings": "snapshot_ts",
     "seen_keys": "snapshot_ts",
     "station_hour": "hour_ts",

@@ -109,7 +109,7 @@ class Store:
 
     def missing(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The ``rows`` whose ``key`` the table lacks."""
-        if not self.has(name):
+        if not self.has(name) or self._folders.get(name) == {}:
             return rows
         stored = self.read(name, self.days_of(name, rows)).select(*key)
         # Narrowing the stored keys first lets a small load filter the table instead of shuffling it.
@@ -203,10 +203,12 @@ class Store:
 
     def _read_input(self, name: str, days: Collection[str] | None) -> DataFrame:
         rows = self._inputs.read(name)
-        if days and name in DATED_BY:
-            first, last = f"timestamp '{min(days)} 00:00:00Z'", f"timestamp '{max(days)} 23:59:59.999999Z'"
-            rows = rows.filter(f"{DATED_BY[name]} between {first} and {last}")
-        return rows
+        if days is None or name not in DATED_BY:
+            return rows
+        if not days:
+            return rows.filter("false")
+        first, last = f"timestamp '{min(days)} 00:00:00Z'", f"timestamp '{max(days)} 23:59:59.999999Z'"
+        return rows.filter(f"{DATED_BY[name]} between {first} and {last}")
 
     def _day_folders(self, name: str, write: str) -> dict[str, str]:
         found = self._files.names(f"{self.root}/{name}/{write}/day=*")

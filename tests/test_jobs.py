@@ -120,28 +120,26 @@ def test_a_failed_test_holds_back_what_depends_on_it(spark, data_dir, output_dir
     assert ("clean_stations", "not_null", "station_name", 1) in tuples(store.read("build_checks"))
 
 
-@pytest.mark.parametrize(
-    ("job", "fact"), [(refresh.refresh_station_hour, "station_hour"), (refresh.refresh_episodes, "episodes")]
-)
-def test_a_refreshed_fact_equals_a_rebuilt_one(spark, awkward_dir, output_dir, job, fact):
-    def assert_up_to_date():
-        store = Store(spark, output_dir)
-        assert_same_rows(store.read(fact), Models(store)[fact])
-
-    assert not job(spark, awkward_dir, output_dir).isEmpty()
-    assert job(spark, awkward_dir, output_dir).isEmpty()
-    assert_up_to_date()
-
-    # The collector adds readings, and names a station whose whole past now comes into scope.
-    collector.collect(spark, awkward_dir, output_dir)
-    assert not job(spark, output_dir, output_dir).filter("station_id = 'unknown'").isEmpty()
-    assert_up_to_date()
+REFRESHES = [(refresh.refresh_station_hour, "station_hour"), (refresh.refresh_episodes, "episodes")]
 
 
-def test_a_refresh_follows_raw_tables_in_another_folder_without_copying_them(spark, awkward_dir, data_dir, output_dir):
+def test_a_delivery_leaves_both_facts_equal_to_rebuilt_ones(spark, awkward_dir, data_dir, output_dir):
     loads.raw_tables(spark, awkward_dir, data_dir)
-    assert refresh.refresh_station_hour(spark, data_dir, output_dir).isEmpty()
     loads.status_append(spark, awkward_dir, data_dir)
-    changed = refresh.refresh_station_hour(spark, data_dir, output_dir)
-    assert_same_rows(changed, stated("refresh_station_hour", awkward_dir))
-    assert "raw_status" not in Store(spark, output_dir).tables
+    for job, fact in REFRESHES:
+        folder = f"{output_dir}/{fact}"
+        assert not job(spark, awkward_dir, folder).isEmpty()
+        assert job(spark, awkward_dir, folder).isEmpty()
+        assert_same_rows(Store(spark, folder).read(fact), Models.at(spark, data_dir)[fact])
+        assert "raw_status" not in Store(spark, folder).tables
+
+
+def test_refreshes_follow_the_collector(spark, awkward_dir, output_dir):
+    loads.raw_tables(spark, awkward_dir, output_dir)
+    for job, _ in REFRESHES:
+        assert job(spark, output_dir, output_dir).isEmpty()
+    # The collector adds readings, and names a station whose whole past now comes into scope.
+    collector.collect(spark, awkward_dir, output_dir)
+    for job, fact in REFRESHES:
+        assert not job(spark, output_dir, output_dir).filter("station_id = 'unknown'").isEmpty()
+        assert_same_rows(Store(spark, output_dir).read(fact), Models.at(spark, output_dir)[fact])

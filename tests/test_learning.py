@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 
 from docktide.learning.anomalies import station_anomalies
-from docktide.learning.forecasts import bikes_forecast, stockout_forecast
+from docktide.learning.forecasts import bikes_forecast, current_forecast, stockout_forecast
 from docktide.learning.station_types import station_profile_clusters
 from docktide.settings import PLANNING_TIME
 from docktide.sources.store import Store
@@ -69,6 +69,23 @@ def test_a_prediction_does_not_depend_on_later_hours(spark, tmp_path, job, colum
     assert_same_rows(changed, usual)
 
 
+def test_the_current_forecast_foresees_the_hours_after_the_history(spark, tmp_path):
+    # The history ends at 02:00, when half of the stations are about to fill up and the others to run empty.
+    known, longer = (tides(tmp_path / str(hours), hours=hours) for hours in (147, 149))
+    came = {(row["station_id"], row["hour_ts"]): row["avg_bikes"] for row in records(stated("station_hour", longer))}
+    forecast = records(current_forecast(spark, known))
+    assert [row["hour_ts"] for row in forecast] == [at("02:00", 11)] * 6
+    for row in forecast:
+        actual = came[row["station_id"], at("04:00", 11)]
+        assert abs(row["predicted_bikes"] - actual) < abs(row["current_bikes"] - actual)
+        assert row["probability"] > 0.2
+
+
+def test_a_single_example_is_enough_to_learn_from(spark, data_dir):
+    tides(data_dir, stations=1, start=at("21:00", 10), hours=8)
+    assert all(0 <= row["predicted_bikes"] <= 20 for row in records(bikes_forecast(spark, data_dir)))
+
+
 def test_without_a_past_the_forecasts_fall_back_on_their_baselines(spark, data_dir):
     tides(data_dir, start=PLANNING_TIME, hours=12)
     assert set(tuples(stockout_forecast(spark, data_dir), "probability")) == {(0.0,)}
