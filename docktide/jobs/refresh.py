@@ -10,7 +10,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docktide.functions.clock import utc_date
 from docktide.jobs.history import History
 from docktide.operators import changes, stations
 from docktide.operators.episodes import episodes
@@ -79,8 +78,8 @@ def _merge_hours(store: Store, history: History, touched: DataFrame) -> None:
 def _merge_episodes(store: Store, history: History, touched: DataFrame) -> None:
     stored = store.read("episodes")
     with cached(changes.resume_points(stored, touched)) as resume:
-        first_day = resume.agg(utc_date(F.min("from_ts")).cast("string")).first()[0]
-        readings = history.read_from(first_day) if first_day else history.read(days=())
+        days = store.days_of("episodes", resume.selectExpr("from_ts as start_ts"))
+        readings = history.read_from(min(days)) if days else history.read(days)
         changed = store.replace("episode_changes", changes.episode_changes(stored, readings, resume))
     gone = F.expr("change_type = 'delete'")
     store.upsert("episodes", changed.filter(~gone), changes.EPISODE_KEY, drop=changed.filter(gone))

@@ -1,6 +1,6 @@
 """Data-quality checks that list their violations. Each works on any table, and no rows means that it passes."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +21,9 @@ def _any(conditions: Iterable[Column]) -> Column:
     return reduce(lambda either, other: either | other, conditions)
 
 
-def _bad_cells(rows: DataFrame, columns: Sequence[str], is_bad, keep: Sequence[str]) -> DataFrame:
+def _bad_cells(
+    rows: DataFrame, columns: Sequence[str], is_bad: Callable[[Column], Column], keep: Sequence[str]
+) -> DataFrame:
     """One row per offending cell. Filtering whole rows first lets the scan skip the clean row groups."""
     suspects = rows.filter(_any(is_bad(F.col(name)) for name in columns))
     cells = suspects.unpivot(list(keep), list(columns), "column_name", "bad_value")

@@ -8,6 +8,7 @@ remaining stations go into another pass, so the result is exactly the sequential
 
 from datetime import datetime, timedelta
 from functools import reduce
+from itertools import cycle
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -26,6 +27,10 @@ from docktide.settings import MAX_GAP, TRANSFER_DISTANCE_M
 PAGE = 64
 STATIONS_PER_TILE = 2_000
 
+# The side of the areas that tiles are made of, in search radii. It changes from pass to pass, so that a
+# chain of pairs that wait for each other is not held up at every border in turn.
+_AREA_RADII = (32, 256, 2_048, 16_384)
+
 _PAIR = ["distance_m", "donor_id", "receiver_id"]
 
 
@@ -66,7 +71,10 @@ def greedy_matching(stations: DataFrame, radius_m: float) -> DataFrame:
 
     free = take(_pairs_within_sites(free))
     for radius in search_radii(free, radius_m):
-        while not (candidates := materialize(_candidates(free, radius, count))).isEmpty():
+        for area in cycle(_AREA_RADII):
+            candidates = materialize(_candidates(free, radius, area * radius, count))
+            if candidates.isEmpty():
+                break
             free = take(_certain_pairs(candidates))
     return reduce(DataFrame.unionByName, plan)
 
@@ -87,13 +95,13 @@ def _pairs_within_sites(stations: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(free: DataFrame, radius_m: float, max_stations: int) -> DataFrame:
+def _candidates(free: DataFrame, radius_m: float, area_m: float, max_stations: int) -> DataFrame:
     """The pairs in reach, with the tile of each end. A station without a tile stands for the rest of its site."""
     by_id = Window.partitionBy(*SITE, "gives").orderBy("station_id")
     paged = (
         free.withColumn("rank", F.row_number().over(by_id))
         .filter(f"rank <= {PAGE + 1}")
-        .withColumn("area", grid_cell(*SITE, 32 * radius_m))
+        .withColumn("area", grid_cell(*SITE, area_m))
     )
     tiles = f"ceil(count(*) / {STATIONS_PER_TILE}) as tiles"
     tiled = with_group_totals(paged, ["area"], "station_id", max_stations, tiles).selectExpr(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docktide.functions.clock import at_or_after
 from docktide.operators import episodes, hourly, staging, stations
+from docktide.settings import MAX_GAP
 from docktide.sources.store import Store
 
 # The attribute of ``Models`` behind each table name.
@@ -30,6 +31,7 @@ class Models(Mapping[str, DataFrame]):
 
     def __init__(self, store: Store):
         self.store = store
+        self._written: set[str] = set()
 
     @classmethod
     def at(cls, spark: SparkSession, data_dir: str) -> "Models":
@@ -48,6 +50,7 @@ class Models(Mapping[str, DataFrame]):
     def use(self, name: str, written: DataFrame) -> None:
         """Put a written table in the place of a model, for the models that are derived from now on."""
         setattr(self, _ATTRIBUTES[name], written)
+        self._written.add(name)
         if name == "dim_station":
             self.active = stations.active_ids(written)
 
@@ -98,7 +101,7 @@ class Models(Mapping[str, DataFrame]):
 
     def hours_since(self, since: datetime) -> DataFrame:
         """The hourly fact from ``since`` on. Unless it is already written, earlier readings are not read for it."""
-        if "hours" in vars(self):
+        if "station_hour" in self._written:
             hours = self.hours
         else:
             hours = hourly.station_hour(self.readings.filter(at_or_after("snapshot_ts", since)), self.active)
@@ -108,3 +111,15 @@ class Models(Mapping[str, DataFrame]):
     def episodes(self) -> DataFrame:
         """The episode fact."""
         return episodes.episodes(self.readings, self.active)
+
+    def episodes_since(self, since: datetime) -> DataFrame:
+        """The episodes that begin from ``since`` on, without their numbers.
+
+        Unless the fact is already written, only one gap limit of earlier readings is read, which is enough to
+        tell an episode that begins from one that goes on.
+        """
+        if "episodes" in self._written:
+            found = self.episodes
+        else:
+            found = episodes.episodes(self.readings.filter(at_or_after("snapshot_ts", since - MAX_GAP)), self.active)
+        return found.filter(at_or_after("start_ts", since)).drop("episode_no")

@@ -34,7 +34,7 @@ def hourly_priorities(spark: SparkSession, data_dir: str, since: datetime = REPO
 
 def episode_durations(spark: SparkSession, data_dir: str, since: datetime = REPORT_START) -> DataFrame:
     """The mean, median and longest duration of empty and of full episodes."""
-    return reports.episode_durations(Models.at(spark, data_dir).episodes, since)
+    return reports.episode_durations(Models.at(spark, data_dir).episodes_since(since), since)
 
 
 def hourly_profile(spark: SparkSession, data_dir: str, since: datetime = REPORT_START) -> DataFrame:

@@ -19,7 +19,8 @@ from datetime import UTC, datetime
 from functools import partial
 from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from docktide.functions.clock import utc_date
 from docktide.session import concurrently, literal_rows, new_folder
@@ -27,6 +28,9 @@ from docktide.sources.files import Files
 from docktide.sources.inputs import Inputs
 from docktide.sources.schemas import DATED_BY
 
+# Times beyond these days are filed under them, so that days always sort as text.
+FIRST_DAY, LAST_DAY = "0001-01-01", "9999-12-31"
+
 _UNDATED = "all"
 _WRITE_TIME = "%Y%m%dT%H%M%S"
 
@@ -104,8 +108,8 @@ class Store:
         """The UTC days of table ``name`` into which ``rows`` fall."""
         if name not in DATED_BY:
             return {_UNDATED}
-        days = rows.select(utc_date(DATED_BY[name]).alias("day")).distinct().selectExpr("string(day) as day")
-        return {row.day for row in days.collect() if row.day}
+        days = rows.dropna(subset=DATED_BY[name]).select(_day(name).alias("day")).distinct()
+        return {row.day.isoformat() for row in days.collect()}
 
     def missing(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The ``rows`` whose ``key`` the table lacks."""
@@ -184,7 +188,7 @@ class Store:
         write = f"{datetime.now(UTC).strftime(_WRITE_TIME)}-{uuid.uuid4().hex}"
         target = f"{self.root}/{name}/{write}"
         if name in DATED_BY:
-            dated = rows.withColumn("day", utc_date(DATED_BY[name]))
+            dated = rows.withColumn("day", _day(name))
             # Rebalancing gathers the rows of small days and splits those of large ones, for even file sizes.
             (dated.hint("rebalance", "day") if rebalance else dated).write.partitionBy("day").parquet(target)
             written = self._day_folders(name, write)
@@ -207,8 +211,11 @@ class Store:
             return rows
         if not days:
             return rows.filter("false")
-        first, last = f"timestamp '{min(days)} 00:00:00Z'", f"timestamp '{max(days)} 23:59:59.999999Z'"
-        return rows.filter(f"{DATED_BY[name]} between {first} and {last}")
+        if min(days) > FIRST_DAY:
+            rows = rows.filter(f"{DATED_BY[name]} >= timestamp '{min(days)} 00:00:00Z'")
+        if max(days) < LAST_DAY:
+            rows = rows.filter(f"{DATED_BY[name]} <= timestamp '{max(days)} 23:59:59.999999Z'")
+        return rows
 
     def _day_folders(self, name: str, write: str) -> dict[str, str]:
         found = self._files.names(f"{self.root}/{name}/{write}/day=*")
@@ -222,6 +229,10 @@ class Store:
         return self.spark.read.schema(schema).parquet(*paths) if paths else literal_rows(self.spark, [], schema)
 
 
+def _day(name: str) -> Column:
+    return F.least(F.greatest(utc_date(DATED_BY[name]), F.expr(f"date '{FIRST_DAY}'")), F.expr(f"date '{LAST_DAY}'"))
+
+
 def update(spark: SparkSession, root: str | None, change: Callable[[Store], object], attempts: int = 3) -> Store:
     """Apply ``change`` to the tables in ``root`` (a new shared folder if None) and publish the result.
 

@@ -50,10 +50,13 @@ def stream_station_hour(
     """Maintain the hourly fact, the unfinished hour included. Readings may come in any order, however late."""
 
     def step(store: Store, readings: DataFrame) -> None:
-        added = store.append("hour_tallies", hourly.hour_tallies(readings))
-        tallies = store.read("hour_tallies", store.days_of("hour_tallies", added))
-        touched = lookup_join(tallies, added.select(*hourly.HOUR_KEY).distinct(), hourly.HOUR_KEY, "last_reported")
-        with cached(only_active(hourly.hourly_rates(touched), store.read("stream_scope"))) as hours:
+        has_earlier = store.has("hour_tallies")
+        tallies = store.append("hour_tallies", hourly.hour_tallies(readings))
+        if has_earlier:
+            touched = tallies.select(*hourly.HOUR_KEY).distinct()
+            of_those_days = store.read("hour_tallies", store.days_of("hour_tallies", tallies))
+            tallies = lookup_join(of_those_days, touched, hourly.HOUR_KEY, "last_reported")
+        with cached(only_active(hourly.hourly_rates(tallies), store.read("stream_scope"))) as hours:
             store.upsert("station_hour", hours, hourly.HOUR_KEY)
 
     return _run_on_readings("station_hour", spark, data_dir, output_dir, schedule, step).read("station_hour")

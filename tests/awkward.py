@@ -121,6 +121,8 @@ def tables(seed: int = 1) -> dict[str, list[dict]]:
     replays = [{**row, "num_bikes_total": rng.choice([row["num_bikes_total"], 0, None])} for row in everything[400:700]]
     keyless = [{**late[0], "station_id": None}, {**late[1], "snapshot_ts": None}, {"station_id": None}] * 2
     fresh = [reading("unsupplied", at("00:00", 12) + n * STEPS[0], n, 10 - n) for n in range(-3, 3)]
+    # Epoch milliseconds taken for seconds give a time some 58,000 years from now.
+    fresh.append({**reading("s0", "00:00", 0, 5), "snapshot_ts": 1_789_000_000_000 * 10**6})
 
     known = [*IDS, "unsupplied", "unobserved"]
     edits = [_attributes(rng, rng.choice([*known[:6], "new", None]), rng.choice([4, 10])) for _ in range(60)]

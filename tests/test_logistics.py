@@ -93,7 +93,7 @@ def test_matching_is_the_sequential_one_whatever_the_limits(spark, monkeypatch,
     roles = [(spot, rng.random() < 0.5) for spot in spots]
     # Crowded sites at equal distances on both sides of another, and a chain in which each pair blocks the next.
     roles += [((1.0, 0.0), True)] * 20 + [((1.0, side * 2**-7), False) for side in (-1, 1)] * 8
-    roles += [((20 + (n * 300 + n * n) / DEGREE_M, 20.0), n % 2 == 0) for n in range(60)]
+    roles += [((20 + (n * 300 + n * n) / DEGREE_M, 20.0), n % 2 == 0) for n in range(60 if tight else 800)]
     stations = with_random_ids(rng, roles)
 
     rows = [(s, *spot, gives) for s, (spot, gives) in stations.items()]

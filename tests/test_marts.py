@@ -4,9 +4,10 @@ from datetime import timedelta
 
 import pytest
 
+from docktide.functions.clock import at_or_after
 from docktide.operators import collection, episodes, publishing, reports
 from docktide.plans.models import Models
-from tests.support import at, tuples
+from tests.support import assert_same_rows, at, tuples
 
 MIDNIGHT = at("00:00")
 
@@ -77,6 +78,14 @@ def test_an_episode_that_began_before_the_period_is_dropped_whole(models):
     assert tuples(reports.episode_durations(models.episodes, at("08:06")))[0] == ("empty", 1, 5.0, 5.0, 5.0)
 
 
+@pytest.mark.parametrize("clock", ["08:05", "08:25", "08:30", "09:11"])
+def test_reading_only_the_period_gives_the_facts_of_that_period(models, clock):
+    since = at(clock)
+    assert_same_rows(models.hours_since(since), models.hours.filter(at_or_after("hour_ts", since)))
+    whole_history = models.episodes.filter(at_or_after("start_ts", since))
+    assert_same_rows(models.episodes_since(since), whole_history.drop("episode_no"))
+
+
 def test_the_median_between_two_tenths_goes_up(spark):
     rows = [("empty", MIDNIGHT, minutes) for minutes in (5.1, 5.2)]
     pair = spark.createDataFrame(rows, "stockout_type string, start_ts timestamp, duration_min double")

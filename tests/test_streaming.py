@@ -97,7 +97,7 @@ def test_streams_follow_what_a_loader_publishes(spark, awkward_tables, data_dir,
     models = Models.at(spark, data_dir)
     assert_same_rows(hours, station_hour(models.readings, active_at_first))
     in_networks = models.raw_status.join(models.membership, "station_id").join(models.networks, "network_id")
-    assert sum(row.n_readings for row in freshness.collect()) == in_networks.count()
+    assert freshness.selectExpr("sum(n_readings)").first()[0] == in_networks.count()
 
 
 def empty_readings(*minutes):
