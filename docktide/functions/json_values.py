@@ -25,9 +25,14 @@ def parse_framed(text: str) -> str:
 
 
 def whole_object(framed: str, text: str) -> str:
-    """The parsed ``text`` if it is exactly one JSON object, else null."""
+    """The ``framed`` text if that is exactly one JSON object, else null. Read it with ``member``."""
     is_whole = f"try_variant_get({framed}, '$[1]', 'bigint') = xxhash64({text})"
-    return rf"if({is_whole} and {text} rlike r'^\s*[{{]', try_variant_get({framed}, '$[0]'), null)"
+    return rf"if({is_whole} and {text} rlike r'^\s*[{{]', {framed}, null)"
+
+
+def member(framed: str, path: str, sql_type: str = "variant") -> str:
+    """What a framed object has at a dotted ``path``. Taking the object out of its frame would copy all of it."""
+    return f"try_variant_get({framed}, '$[0].{path}', '{sql_type}')"
 
 
 def json_type(value: str) -> str:

@@ -16,6 +16,7 @@ from docktide.functions.json_values import (
     as_text,
     is_filled,
     json_type,
+    member,
     parse_framed,
     whole_object,
 )
@@ -46,13 +47,13 @@ def decode(docs: DataFrame) -> DataFrame:
     return (
         docs.selectExpr("*", f"explode(array({parse_framed('body')})) as framed")
         .selectExpr(*docs.columns, f"{whole_object('framed', 'body')} as doc")
-        .selectExpr("*", "try_variant_get(doc, '$.data.stations', 'array<variant>') as stations")
+        .selectExpr("*", f"{member('doc', 'data.stations', 'array<variant>')} as stations")
     )
 
 
 def feed_stamp(decoded: DataFrame) -> DataFrame:
     """Add ``snapshot_ts``, the feed's own time. Unlike the time of arrival, it is the same in every replay."""
-    preferred, fallback = (f"try_variant_get(doc, '$.{key}')" for key in TIME_KEYS)
+    preferred, fallback = (member("doc", key) for key in TIME_KEYS)
     stamped = decoded.selectExpr("*", f"if({is_filled(preferred)}, {preferred}, {fallback}) as stamp")
     return stamped.selectExpr(*decoded.columns, f"{as_epoch_time('stamp')} as snapshot_ts")
 

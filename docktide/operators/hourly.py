@@ -66,9 +66,9 @@ def station_hour(readings: DataFrame, active: DataFrame) -> DataFrame:
     return only_active(hourly_rates(_reading_tallies(readings)), active)
 
 
-def named_station_hours(hours: DataFrame, dim: DataFrame) -> DataFrame:
+def named_station_hours(hours: DataFrame, stations: DataFrame) -> DataFrame:
     """The hourly rates with each station's name, position and capacity, ready for a dashboard."""
     attributes = ["station_name", "latitude", "longitude", "capacity"]
-    return hours.join(dim.select("station_id", *attributes), "station_id").select(
+    return hours.join(stations.select("station_id", *attributes), "station_id").select(
         *HOUR_KEY, *attributes, "n_readings", "empty_pct", "full_pct", "stockout_pct"
     )

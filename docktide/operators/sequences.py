@@ -48,6 +48,19 @@ def time_slices(rows: DataFrame, key: str, time: str) -> DataFrame:
     )
 
 
+def split_ties(sliced: DataFrame, key: str, time: str, tiebreak: str) -> DataFrame:
+    """Add ``part``, which cuts a large slice of a single instant along the number ``tiebreak``, and is else 0."""
+    grouped = sliced.withColumn("_group", F.xxhash64(key, "slice"))
+    sizes = grouped.groupBy("_group").agg(
+        F.expr(f"if(min({time}) = max({time}), count(*), 0) as _rows"),
+        F.expr(f"double(max({tiebreak})) - min({tiebreak}) + 1 as _span"),
+    )
+    widths = heavy_groups(sizes, DENSE_DAY_ROWS).selectExpr("_group", "ceil(_span / sqrt(_rows)) as _width")
+    return grouped.join(F.broadcast(widths), "_group", "left").selectExpr(
+        *sliced.columns, f"coalesce({tiebreak} div _width, 0) as part"
+    )
+
+
 def look_around(
     sliced: DataFrame,
     key: str,

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from docktide.session import is_single_process
 
 URL_SETTING = "spark.docktide.warehouse.url"
+CONNECTIONS_SETTING = "spark.docktide.warehouse.connections"
 URL_VARIABLE = "DOCKTIDE_WAREHOUSE_URL"
 CREDENTIAL_VARIABLES = {"user": "DOCKTIDE_WAREHOUSE_USER", "password": "DOCKTIDE_WAREHOUSE_PASSWORD"}
 
@@ -40,7 +41,7 @@ class Warehouse:
         url = url or spark.conf.get(URL_SETTING, None) or os.environ.get(URL_VARIABLE)
         if url:
             given = {key: os.environ[name] for key, name in CREDENTIAL_VARIABLES.items() if name in os.environ}
-            return cls(spark, url, given)
+            return cls(spark, url, given, int(spark.conf.get(CONNECTIONS_SETTING, str(cls.connections))))
         if not is_single_process(spark):
             raise RuntimeError(f"Give the warehouse's JDBC address in {URL_SETTING} or {URL_VARIABLE}.")
         # Derby would otherwise leave its log in the working directory.

@@ -46,6 +46,12 @@ def test_rows_without_a_key_are_quarantined_once(spark, data_dir, output_dir):
     assert tuples(Store(spark, output_dir).read("status_batch_rejects"), "row_id", "num_bikes_total") == [(1, 1)]
 
 
+def test_versions_follow_the_row_ids_of_a_flood_of_simultaneous_writes(spark, data_dir):
+    flood = [station("A", f"name {n // 700}{n % 97 == 0}", row_id=n, received_at=at("09:00")) for n in range(-9, 2_500)]
+    write_tables(data_dir, raw_info=[station("A", "name -1False")], info_batch=flood[::-1] + flood[:50])
+    assert_same_rows(loads.station_history(spark, data_dir), stated("station_history", data_dir))
+
+
 def test_the_collector_writes_both_raw_tables(spark, awkward_dir):
     store = collector.collect(spark, awkward_dir)
     for table, statement in {"raw_status": "collected_status", "raw_info": "collected_info"}.items():

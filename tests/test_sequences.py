@@ -1,6 +1,7 @@
 """Sliced windows and salted joins give what the unsliced ones would, and really do split a heavy key."""
 
 import random
+from collections import Counter
 from datetime import timedelta
 from itertools import accumulate
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from docktide.operators import sequences, skew
 from docktide.operators.runs import Runs
-from docktide.operators.sequences import look_around, number_rows, running_total, time_slices
+from docktide.operators.sequences import look_around, number_rows, running_total, split_ties, time_slices
 from tests.support import assert_same_rows, at, tuples
 
 GAP = timedelta(seconds=10)
@@ -103,6 +104,14 @@ def test_a_burst_cannot_overfill_a_slice(spark, monkeypatch):
     assert time_slices(rows, "key", "time").groupBy("slice").count().agg(F.max("count")).first()[0] == 500
 
 
+def test_rows_of_a_single_instant_are_cut_along_their_ids(spark):
+    rows = spark.range(-5_000, 5_000).selectExpr("'hub' as key", "timestamp_seconds(0) as time", "id << 50 as id")
+    parts = split_ties(time_slices(rows, "key", "time"), "key", "time", "id")
+    in_order = [part for _, part in tuples(parts, "id", "part")]
+    assert in_order == sorted(in_order)
+    assert max(Counter(in_order).values()) <= 200
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 @pytest.mark.parametrize("heavy_groups", [1, 100])
 def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, monkeypatch, how, heavy_groups):

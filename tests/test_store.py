@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -94,3 +95,9 @@ def test_an_unknown_table_is_named_in_the_error(spark, output_dir):
 def test_intermediate_results_go_to_the_shared_folder(spark):
     (file,) = session.materialize(spark.range(1, numPartitions=1)).inputFiles()
     assert session.shared_folder(spark).removeprefix("file:") in file
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        session.shared_folder(cluster)
