@@ -6,7 +6,8 @@ those of its siblings that score well or read like prose, and the page's furnitu
 """
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -14,16 +15,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docktide.llm.batches import map_texts
-from docktide.llm.markup import attribute_values, plain_text, tags_and_text
+from docktide.llm.markup import Token, attribute_values, plain_text, tags_and_text
 
 # HTML elements by the part they play here. All others are inline and do not end a block of text.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PARAGRAPHS = HEADINGS | frozenset("p pre li dt dd caption figcaption address summary".split())
 PROSE_GROUPS = frozenset("ul ol dl blockquote figure table thead tbody tfoot tr".split())
 CONTAINERS = frozenset("article main section div td th center details hgroup fieldset".split())
-FURNITURE = frozenset("nav header footer aside form menu dialog button select svg template object video audio".split())
+FURNITURE = frozenset("nav header footer aside form menu dialog".split())
 BLOCKS = PARAGRAPHS | PROSE_GROUPS | CONTAINERS | FURNITURE
 BREAKS = frozenset(("br", "hr"))
+WIDGETS = frozenset("button select label svg template object video audio canvas".split())
 
 # The open elements that a start tag ends without an end tag of their own. Any block also ends an open ``p``.
 _ENDED_BY = {
@@ -34,14 +36,14 @@ _ENDED_BY = {
     **dict.fromkeys(HEADINGS, HEADINGS),
 }
 
-# Words of a class, id or role that mark furniture, and words that mark the article.
-FURNITURE_WORDS = frozenset(
-    """ad ads adv advert adverts advertisement advertising adsbygoogle sponsor sponsored promo promotion banner
-    nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar topbar search skip
-    header masthead footer foot contentinfo copyright legal disclaimer
+# Words of a class, id or role that mark adverts, which may also be inline, other furniture, and the article.
+ADVERT_WORDS = frozenset("ad ads advert adverts advertisement advertising sponsor sponsored promo share".split())
+FURNITURE_WORDS = ADVERT_WORDS | frozenset(
+    """nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar topbar search skip
+    header banner masthead footer foot contentinfo copyright legal disclaimer
     sidebar side aside rail complementary widget widgets related recommended trending popular
     cookie cookies consent gdpr notice alert alertdialog dialog modal popup overlay paywall
-    newsletter subscribe signup login share sharing social
+    newsletter subscribe signup login sharing social
     comment comments commentlist reply replies respond responses discussion disqus""".split()
 )
 CONTENT_WORDS = frozenset("article main content post entry story body text prose".split())
@@ -81,7 +83,7 @@ def main_text(html: str) -> str:
     _spare_wrappers(elements, blocks)
     for element in elements[1:]:
         element.furniture |= element.parent.furniture
-    blocks = [block for block in blocks if not block.owner.furniture and not _is_byline(block.owner)]
+    blocks = [block for block in blocks if not block.owner.furniture and not block.owner.in_title_area]
     if not blocks:
         return ""
     _add_up(elements, blocks)
@@ -136,7 +138,7 @@ def _parse(html: str) -> tuple[list[_Element], list[_Block]]:
         n_open[closed] -= 1
         return closed
 
-    for raw, tag, closes, attributes in tags_and_text(html):
+    for raw, tag, closes, attributes in _without_inline_furniture(list(tags_and_text(html))):
         if raw:
             parts.append(plain_text(raw))
             link_chars += len(parts[-1].strip()) if in_link else 0
@@ -151,9 +153,8 @@ def _parse(html: str) -> tuple[list[_Element], list[_Block]]:
         if closes:
             while n_open[tag] and close() != tag:
                 pass
-        elif tag in BLOCKS and not (tag == "svg" and attributes.endswith("/")):
-            # A button or an icon may sit inside a paragraph.
-            while (current.tag == "p" and tag not in ("button", "svg")) or current.tag in _ENDED_BY.get(tag, ()):
+        elif tag in BLOCKS:
+            while current.tag == "p" or current.tag in _ENDED_BY.get(tag, ()):
                 close()
             current = _open(tag, current, attribute_values(attributes) if attributes else {})
             elements.append(current)
@@ -163,23 +164,47 @@ def _parse(html: str) -> tuple[list[_Element], list[_Block]]:
     return elements, blocks
 
 
+def _without_inline_furniture(tokens: list[Token]) -> Iterator[Token]:
+    """Cut out widgets and hidden or advertising inline elements, so that the paragraph around them stays whole."""
+    opened, end_of = defaultdict(list), {}
+    for number, (_, tag, closes, _) in enumerate(tokens):
+        if not closes:
+            opened[tag].append(number)
+        elif opened[tag]:
+            end_of[opened[tag].pop()] = number
+
+    number = 0
+    while number < len(tokens):
+        raw, tag, _, attributes = token = tokens[number]
+        if tag and tag not in BLOCKS and tag not in ("html", "body") and number in end_of:
+            values = attribute_values(attributes)
+            if tag in WIDGETS or _is_hidden(values) or _name_words(values) & ADVERT_WORDS:
+                token, number = (raw, "", False, ""), end_of[number]
+        yield token
+        number += 1
+
+
 def _open(tag: str, parent: _Element, attributes: dict[str, str]) -> _Element:
-    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop")).strip()
-    words = {word.lower() for word in _NAME_WORD.findall(_STATE_NAME.sub("", names))}
+    words = _name_words(attributes)
     marks = words & FURNITURE_WORDS | {tag} & FURNITURE
-    hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
     element = _Element(tag, parent, attributes.get("class", ""))
     element.content = not marks and (tag in ("article", "main") or bool(words & CONTENT_WORDS))
     element.article = element if tag == "article" else parent.article
     # An article's own header holds its title, unlike the header of the page.
     is_title_area = marks == {"header"} and bool(parent.article or parent.content or words & CONTENT_WORDS - {"main"})
     element.in_title_area = is_title_area or (parent.in_title_area and tag not in HEADINGS)
-    element.furniture = hidden or bool(_HIDING_STYLE.search(attributes.get("style", "")) or marks and not is_title_area)
+    element.furniture = _is_hidden(attributes) or (bool(marks) and not is_title_area)
     return element
 
 
-def _is_byline(owner: _Element) -> bool:
-    return owner.in_title_area and owner.tag not in HEADINGS
+def _name_words(attributes: dict[str, str]) -> set[str]:
+    names = " ".join(attributes[name] for name in ("class", "id", "role", "itemprop") if name in attributes)
+    return {word.lower() for word in _NAME_WORD.findall(_STATE_NAME.sub("", names))} if names else set()
+
+
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    by_style = "style" in attributes and _HIDING_STYLE.search(attributes["style"])
+    return "hidden" in attributes or attributes.get("aria-hidden") == "true" or bool(by_style)
 
 
 def _spare_wrappers(elements: list[_Element], blocks: list[_Block]) -> None:

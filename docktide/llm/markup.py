@@ -4,6 +4,9 @@ import re
 from collections.abc import Iterator
 from html import unescape
 
+# The raw text before a tag, the tag's name in lower case, whether it is an end tag, and its raw attributes.
+Token = tuple[str, str, bool, str]
+
 # A comment, a declaration, or a tag with its attributes. Each may be cut off by the end of the page.
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?|(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?)""",
@@ -20,11 +23,8 @@ _RAW_TEXT_ENDS = {
 }
 
 
-def tags_and_text(html: str) -> Iterator[tuple[str, str, bool, str]]:
-    """For each tag: the raw text before it, its name in lower case, whether it is an end tag, and its raw attributes.
-
-    Comments, scripts, styles and the end of the page come as tags without a name.
-    """
+def tags_and_text(html: str) -> Iterator[Token]:
+    """One token for each tag. Comments, scripts, styles and the end of the page come as tags without a name."""
     position = 0
     while found := _MARKUP.search(html, position):
         text, position = html[position : found.start()], found.end()
@@ -48,4 +48,4 @@ def attribute_values(attributes: str) -> dict[str, str]:
 
 def plain_text(raw: str) -> str:
     """Text with its character references decoded. A number too long to convert is no character."""
-    return unescape(_OVERLONG_NUMBER.sub("�", raw)) if "&" in raw else raw
+    return unescape(_OVERLONG_NUMBER.sub("\ufffd", raw)) if "&" in raw else raw
