@@ -15,6 +15,9 @@ from docktide.llm.patience_diff import common_blocks
 from docktide.operators.skew import lookup_join, salted_join
 from docktide.session import materialize
 
+# How far a section reaches into its neighbours, so that a block across a seam is still seen to be long enough.
+SEAM_LINES = 64
+
 _PADDING = " \t\r\v\f"
 
 
@@ -26,8 +29,8 @@ def remove_aligned_blocks(
     Lines end at ``\\n``, are numbered from zero, and are compared without the white space around them. A block is
     deleted from the document with the larger ``doc_id`` if its lines hold ``min_block_chars`` characters. All pairs
     are aligned on the input, and lines that repeat only within a document stay. A line is rare if it occurs at most
-    ``rare_count`` times. A text of more than ``section_lines`` lines is aligned in equal sections, which bounds the
-    cost of a pair; the parts of a block on either side of a seam are then measured apart.
+    ``rare_count`` times. A text of more than ``section_lines`` lines is aligned in overlapping sections, which
+    bounds the cost of a pair.
 
     A null text stays null and an empty one empty. Rows of one id, repeated rows among them, take nothing from each
     other. A row with a null id neither loses lines nor causes a loss. Other columns travel inside ``doc`` whatever
@@ -66,9 +69,10 @@ def _sections(rows: DataFrame, section_lines: int) -> DataFrame:
         length = F.ceil(F.size(lines) / n_sections).cast("int")
 
         def section(number: Column) -> Column:
-            own = F.slice(lines, number * length + 1, length)
+            first_line = F.greatest(number * length - SEAM_LINES, F.lit(0))
+            own = F.slice(lines, first_line + 1, length + 2 * SEAM_LINES)
             return F.struct(
-                (number * length).alias("first_line"),
+                first_line.alias("first_line"),
                 F.transform(own, lambda line: F.xxhash64(line)).alias("hashes"),
                 F.transform(own, lambda line: F.length(line)).alias("widths"),
             )
