@@ -75,10 +75,11 @@ def inferred_alphabet(token: Column) -> Column:
 
 
 def _symbol_uniformity(values: Column, size: Column) -> Column:
-    """Pearson's chi-squared test with one cell for each symbol."""
+    """Pearson's chi-squared test with one cell for each symbol. Counts that are too even are not random either."""
     counts = F.transform(F.array_distinct(values), lambda seen: F.size(F.filter(values, lambda value: value == seen)))
     squares = total(F.transform(counts, lambda count: F.pow(count, 2)), 0.0)
-    return _chi_squared_tail(squares * size / F.size(values) - F.size(values), size - 1)
+    upper = _chi_squared_tail(squares * size / F.size(values) - F.size(values), size - 1)
+    return let(upper, lambda tail: 2 * F.least(tail, 1 - tail))
 
 
 def _class_uniformity(token: Column, alphabet: Column) -> Column:
