@@ -30,7 +30,7 @@ _REFRESH_TARGET = re.compile(r"""\s*[\d.]+\s*[;,]\s*(?:url\s*=\s*)?['"]?([^'"]+)
 def judge_urls(
     pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None, carry: tuple[str, ...] = ("page_id",)
 ) -> DataFrame:
-    """One row for each page: the struct ``page`` of its ``carry`` columns, ``host``, ``path``, ``rule`` and ``verdict``.
+    """For each page: the struct ``page`` of its ``carry`` columns, its ``host``, ``path``, ``rule`` and ``verdict``.
 
     ``rules`` has the columns of ``RULE_SCHEMA``; see ``with_rules``. Links come from each page's ``html``, and from
     ``redirects``, a two-column table of the URLs that a crawler was sent from and to. A link's target need not be among
