@@ -27,8 +27,9 @@ EPISODE_COLUMNS = [
 
 
 def operating_slices(readings: DataFrame) -> DataFrame:
-    """The operating readings, cut into time slices. Other readings are invisible to what follows."""
-    return time_slices(readings, "station_id", "snapshot_ts").filter("is_operating")
+    """The operating readings, cut into time slices unless they come so. Others are invisible to what follows."""
+    sliced = readings if "slice" in readings.columns else time_slices(readings, "station_id", "snapshot_ts")
+    return sliced.filter("is_operating")
 
 
 def stockout_states(readings: DataFrame) -> DataFrame:
@@ -94,7 +95,7 @@ def reading_neighbours(readings: DataFrame, active: DataFrame) -> DataFrame:
         "station_id", "slice", "snapshot_ts", "int(is_full) - int(is_empty) as edge"
     )
     before, after = {"prev_ts": "snapshot_ts", "prev_edge": "edge"}, {"next_ts": "snapshot_ts"}
-    return look_around(sliced, "station_id", "snapshot_ts", before, after, among=active).selectExpr(
+    return look_around(sliced, "station_id", "snapshot_ts", before, after, among=active, reused=True).selectExpr(
         "station_id",
         "slice",
         "snapshot_ts",

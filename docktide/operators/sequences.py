@@ -7,11 +7,12 @@ meet in a second window that carries results across the cuts. Where the cuts fal
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from docktide.functions.clock import DAY, floor_micros
 from docktide.operators.skew import heavy_groups
+from docktide.session import materialize
 
 # A key's day is cut further when it holds more rows than this. Five-minute polling gives 288.
 DENSE_DAY_ROWS = 2_000
@@ -29,18 +30,26 @@ def _up_to_here(window: WindowSpec) -> WindowSpec:
 
 def _with_slice_facts(sliced: DataFrame, per_slice: DataFrame, key: str) -> DataFrame:
     """Join one row per slice to the rows, in the shuffle that a window over the slices needs anyway."""
-    return sliced.join(per_slice.hint("shuffle_hash"), [key, "slice"])
+    return sliced.repartition(key, "slice").join(per_slice, [key, "slice"])
 
 
-def time_slices(rows: DataFrame, key: str, time: str) -> DataFrame:
+def day_sizes(rows: DataFrame, key: str, time: str, *more: Column) -> DataFrame:
+    """One row per key and UTC day, with what ``time_slices`` needs to know of it and any ``more`` aggregates."""
+    span = F.unix_micros(F.max(time)) - F.unix_micros(F.min(time)) + 1
+    days = rows.groupBy(key, floor_micros(time, DAY).alias("_day"))
+    return days.agg(F.count("*").alias("_rows"), span.alias("_span"), *more)
+
+
+def time_slices(rows: DataFrame, key: str, time: str, sizes: DataFrame | None = None) -> DataFrame:
     """Add ``slice``, a number that never decreases along ``time`` within a key.
 
-    A slice is one UTC day of a key. A dense day of n rows is cut into about sqrt(n) equal spans, so that
-    neither a slice nor a key's list of slices grows in proportion to its rows.
+    A slice is one UTC day of a key. A dense day of n rows is cut into about sqrt(n) equal spans of time. These hold
+    about sqrt(n) rows each if the rows are spread evenly, and never more than ``MAX_SLICE_ROWS`` distinct times.
+    A caller that has the ``day_sizes`` already saves a scan by giving them as ``sizes``.
     """
-    dated = rows.withColumns({"_at": F.unix_micros(time), "_day": floor_micros(time, DAY)})
-    dated = dated.withColumn("_group", F.xxhash64(key, "_day"))
-    sizes = dated.groupBy("_group").agg(F.expr("count(*) as _rows"), F.expr("max(_at) - min(_at) + 1 as _span"))
+    group = F.xxhash64(key, "_day")
+    dated = rows.withColumns({"_at": F.unix_micros(time), "_day": floor_micros(time, DAY)}).withColumn("_group", group)
+    sizes = (day_sizes(rows, key, time) if sizes is None else sizes).withColumn("_group", group)
     width = f"least(ceil(_span / sqrt(_rows)), if(_rows > {MAX_SLICE_ROWS}, {MAX_SLICE_ROWS}, null))"
     widths = heavy_groups(sizes, DENSE_DAY_ROWS).selectExpr("_group", f"{width} as _width")
     return dated.join(F.broadcast(widths), "_group", "left").selectExpr(
@@ -68,11 +77,13 @@ def look_around(
     before: Mapping[str, str] | None = None,
     after: Mapping[str, str] | None = None,
     among: DataFrame | None = None,
+    reused: bool = False,
 ) -> DataFrame:
     """Give each row the nearest non-null value of some columns among its key's earlier or later rows.
 
     ``before`` and ``after`` map new column names to the columns to look at. Times must be unique within a
-    key. ``among`` keeps only the keys it lists, at the cost of filtering slices instead of rows.
+    key. ``among`` keeps only the keys it lists, at the cost of filtering slices instead of rows. If the
+    result is to be ``reused``, the slices' edges are written out, so that they are found only once.
     """
     looks = [(name, column, "max_by", "lag") for name, column in (before or {}).items()]
     looks += [(name, column, "min_by", "lead") for name, column in (after or {}).items()]
@@ -86,7 +97,7 @@ def look_around(
     outside = edges.selectExpr(key, "slice", *(f"{step}({name}) {across} as {name}" for name, *_, step in looks))
 
     inside = f"ignore nulls over (partition by {key}, slice order by {time})"
-    return _with_slice_facts(sliced, outside, key).selectExpr(
+    return _with_slice_facts(sliced, materialize(outside) if reused else outside, key).selectExpr(
         *sliced.columns, *(f"coalesce({step}({col}) {inside}, {name}) as {name}" for name, col, _, step in looks)
     )
 

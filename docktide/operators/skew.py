@@ -15,6 +15,15 @@ HEAVY_GROUPS = 100_000
 # How many rows of one key a salted join sends to the same task.
 ROWS_PER_SALT = 200_000
 
+# The most keys that are spelled out in a filter for the scan.
+LISTED_KEYS = 1_000
+
+
+def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """At least the ``rows`` with a ``key`` of ``wanted``. If those are few, the scan can skip the other keys."""
+    listed = [row[0] for row in wanted.select(key).distinct().limit(LISTED_KEYS + 1).collect()]
+    return rows.filter(F.col(key).isin(listed)) if len(listed) <= LISTED_KEYS else rows
+
 
 def heavy_groups(sizes: DataFrame, min_rows: int) -> DataFrame:
     """The largest groups above ``min_rows``, few enough to broadcast.

@@ -8,7 +8,9 @@ the join sees one row per group instead of every reading of a hub.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docktide.operators.sequences import day_sizes, time_slices
 from docktide.operators.skew import lookup_join
+from docktide.session import materialize
 
 ACTIVITY = ["n_readings", "max_bikes", "max_docks"]
 IS_ACTIVE = "max_bikes > 0 and max_docks > 0"
@@ -62,6 +64,14 @@ def active_stations(stations: DataFrame, activity: DataFrame) -> DataFrame:
     return stations.select("station_id").join(activity.filter(IS_ACTIVE), "station_id", "left_semi")
 
 
+def sliced_with_scope(readings: DataFrame, stations: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The readings cut into time slices, and the active stations. One written summary of station-days serves both."""
+    peaks = (F.expr(f"max(if(installed, {name}, null)) as max_{name}") for name in ("bikes", "docks"))
+    days = materialize(day_sizes(readings, "station_id", "snapshot_ts", *peaks))
+    activity = days.groupBy("station_id").agg(*(F.max(name).alias(name) for name in ("max_bikes", "max_docks")))
+    return time_slices(readings, "station_id", "snapshot_ts", days), active_stations(stations, activity)
+
+
 def only_active(per_station: DataFrame, active: DataFrame) -> DataFrame:
     """Keep the aggregated rows that belong to active stations."""
     # A semi-join would say the same, but the optimizer pushes those below windows, back onto the readings.

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docktide.functions.clock import slot_number, utc_date, utc_hour, within
+from docktide.functions.clock import MINUTE, elapsed_micros, micros, slot_number, utc_date, utc_hour, within
 from docktide.operators.episodes import operating_slices
 from docktide.operators.sequences import look_around
 from docktide.operators.staging import clean_readings
@@ -39,6 +39,33 @@ def station_flows(readings: DataFrame, active: DataFrame, max_gap: timedelta = M
     return only_active(flows, active)
 
 
+def lost_rides(readings: DataFrame, active: DataFrame, max_gap: timedelta = MAX_GAP) -> DataFrame:
+    """Per station, its minutes empty and full, and the rentals and returns that it would have seen in them.
+
+    Demand is the pace at which bikes leave, or arrive, at the same hour of the day while they can. For an hour in
+    which they never could, it is the station's pace over all hours. Time across a gap is left out.
+    """
+    sliced = operating_slices(readings).select("station_id", "slice", "snapshot_ts", "bikes", "is_empty", "is_full")
+    steps = look_around(sliced, "station_id", "snapshot_ts", after={"next_ts": "snapshot_ts", "next_bikes": "bikes"})
+    steps = steps.filter(within("snapshot_ts", "next_ts", max_gap)).withColumns(
+        {"length": elapsed_micros("snapshot_ts", "next_ts"), "rise": F.expr("bigint(next_bikes) - bikes")}
+    )
+    rides = {"empty": ("rentals", "-rise"), "full": ("returns", "rise")}
+    sums, losses = [], []
+    for state, (kind, change) in rides.items():
+        sums += [
+            f"sum(if(is_{state}, length, 0)) as {state}_time",
+            f"sum(if(is_{state}, null, length)) as {kind}_time",
+            f"sum(if(is_{state}, null, greatest({change}, 0))) as {kind}",
+        ]
+        overall = " / ".join(f"sum({name}) over (partition by station_id)" for name in (kind, f"{kind}_time"))
+        losses.append(f"{state}_time * coalesce({kind} / {kind}_time, {overall}, 0) as lost_{kind}")
+    hours = steps.groupBy("station_id", utc_hour("snapshot_ts").alias("hour_of_day")).agg(*map(F.expr, sums))
+    totals = [(F.sum(f"{state}_time") / micros(MINUTE)).alias(f"{state}_min") for state in rides]
+    totals += [F.sum(f"lost_{kind}").alias(f"lost_{kind}") for kind, _ in rides.values()]
+    return only_active(hours.selectExpr("*", *losses).groupBy("station_id").agg(*totals), active)
+
+
 def bike_type_shortage(raw_status: DataFrame, active: DataFrame) -> DataFrame:
     """Per station and UTC day, how often it had bikes but none of one type. An unknown split is no shortage."""
     known_split = raw_status.filter("num_bikes_mecha is not null and num_bikes_ebike is not null")

@@ -23,8 +23,7 @@ def gap_rule_sensitivity(spark: SparkSession, data_dir: str, since: datetime = R
 
 def episode_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long stock-outs really last, allowing for episodes that a collection gap cut short."""
-    models = Models.at(spark, data_dir)
-    return durations.episode_survival(models.readings, models.active)
+    return durations.episode_survival(*Models.at(spark, data_dir).sliced_with_scope)
 
 
 def approx_episode_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,8 +44,12 @@ def approx_affected_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where and at what hour bikes accumulate or drain away."""
-    models = Models.at(spark, data_dir)
-    return usage.station_flows(models.readings, models.active)
+    return usage.station_flows(*Models.at(spark, data_dir).sliced_with_scope)
+
+
+def lost_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An estimate of the rentals and returns that each station loses while it is empty or full."""
+    return usage.lost_rides(*Models.at(spark, data_dir).sliced_with_scope)
 
 
 def bike_type_shortage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +60,7 @@ def bike_type_shortage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stockout_risk_by_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a station falls into a stock-out within two hours, by its fill and the hour of day."""
-    models = Models.at(spark, data_dir)
-    return usage.stockout_risk_by_fill(models.readings, models.active)
+    return usage.stockout_risk_by_fill(*Models.at(spark, data_dir).sliced_with_scope)
 
 
 def stockout_outlook(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,10 +79,8 @@ def episode_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def episode_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drill-down behind the episodes: each reading's neighbours, start mark, end and episode number."""
-    models = Models.at(spark, data_dir)
-    return episode_steps.episode_readings(models.readings, models.active)
+    return episode_steps.episode_readings(*Models.at(spark, data_dir).sliced_with_scope)
 
 
 def _neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    models = Models.at(spark, data_dir)
-    return episode_steps.reading_neighbours(models.readings, models.active)
+    return episode_steps.reading_neighbours(*Models.at(spark, data_dir).sliced_with_scope)

@@ -94,6 +94,13 @@ class Models(Mapping[str, DataFrame]):
         """The ids of the active stations."""
         return stations.active_stations(self.stations, stations.station_activity(self.readings))
 
+    @cached_property
+    def sliced_with_scope(self) -> tuple[DataFrame, DataFrame]:
+        """The readings and the active stations, for operators that work along each station's time."""
+        if "dim_station" in self._written:
+            return self.readings, self.active
+        return stations.sliced_with_scope(self.readings, self.stations)
+
     @cached_property
     def hours(self) -> DataFrame:
         """The hourly fact."""
@@ -110,7 +117,7 @@ class Models(Mapping[str, DataFrame]):
     @cached_property
     def episodes(self) -> DataFrame:
         """The episode fact."""
-        return episodes.episodes(self.readings, self.active)
+        return episodes.episodes(*self.sliced_with_scope)
 
     def episodes_since(self, since: datetime) -> DataFrame:
         """The episodes that begin from ``since`` on, without their numbers.

@@ -7,7 +7,7 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import functions as F
 
-from docktide.operators import episodes, skew, staging, stations
+from docktide.operators import episodes, sequences, skew, staging, stations
 from docktide.plans import analysis, ingestion, marts, monitoring, quality, reports
 from docktide.session import materialize
 
@@ -43,6 +43,20 @@ def test_reports_that_need_no_episode_numbers_do_not_compute_them(spark, sample_
     assert "_behind" not in plan_of(reports.dashboard_totals(spark, sample_dir))
 
 
+@pytest.mark.parametrize(("query", "scans"), [(marts.episodes, 2), (marts.episode_readings, 3)])
+def test_the_readings_are_scanned_few_times(spark, sample_dir, monkeypatch, query, scans):
+    steps = []
+    for module in (stations, sequences):
+        monkeypatch.setattr(module, "materialize", lambda rows: steps.append(rows) or materialize(rows))
+    steps.append(query(spark, sample_dir))
+    final_plan = ""
+    for rows in steps:
+        rows.toArrow()
+        final_plan += rows._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert final_plan.count("FileScan parquet [snapshot_ts") == scans
+    assert "ShuffledHashJoin" not in final_plan
+
+
 def test_filters_and_columns_reach_the_scan(spark, sample_dir):
     coverage = plan_of(monitoring.collection_coverage(spark, sample_dir))
     assert "GreaterThanOrEqual(snapshot_ts" in coverage
