@@ -34,9 +34,20 @@ def _axes(lat: str, lon: str, side_m: float) -> list[str]:
     ]
 
 
-def grid_cell(lat: str, lon: str, side_m: float) -> Column:
-    """The cube of side ``side_m`` that holds a position."""
-    x, y, z = _axes(lat, lon, side_m)
+def in_space(lat: str, lon: str) -> list[Column]:
+    """The three coordinates of a position, in metres from the centre of the earth."""
+    return [F.expr(axis) for axis in _axes(lat, lon, 1.0)]
+
+
+def cell_margin_m(lat: str, lon: str, side_m: float, shift: float) -> Column:
+    """How far a position lies from the nearest face of its ``grid_cell``."""
+    from_middle = (F.expr(f"abs(pmod({axis} + {shift}D, 1) - 0.5D)") for axis in _axes(lat, lon, side_m))
+    return (0.5 - F.greatest(*from_middle)) * side_m
+
+
+def grid_cell(lat: str, lon: str, side_m: float, shift: float = 0.0) -> Column:
+    """The cube of side ``side_m`` that holds a position, in a grid that is moved by ``shift`` sides on each axis."""
+    x, y, z = (f"{axis} + {shift}D" for axis in _axes(lat, lon, side_m))
     return F.expr(f"named_struct('x', floor({x}), 'y', floor({y}), 'z', floor({z}))")
 
 

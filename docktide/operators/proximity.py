@@ -5,17 +5,21 @@ multiplying the pairs.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from docktide.functions.geo import distance_m, grid_cell, is_position, nearest_cells
+from docktide.functions.geo import distance_m, grid_cell, in_space, is_position, nearest_cells
+from docktide.operators.skew import lookup_join
+from docktide.session import materialize
 
 SITE = ["lat", "lon"]
 TO_SITE = ["to_lat", "to_lon"]
 
-# A grid cell with more sites than this is searched at a finer scale first.
-CROWDED_SITES = 256
+# A grid cell with more targets than this is divided before any origin meets them. Its parts are divided in
+# turn until they hold a quarter as many.
+CROWDED_SITES = 96
 
 # Positions are not told apart below this distance, in metres.
 FINEST_RADIUS_M = 0.001
@@ -46,17 +50,49 @@ def close_pairs(origins: DataFrame, targets: DataFrame, radius_m: float, on: Seq
     )
 
 
-def search_radii(places: DataFrame, radius_m: float) -> list[float]:
-    """Growing radii, ending with ``radius_m``, for a search that wants the nearest partner.
+def nearest_targets(
+    origins: DataFrame, targets: DataFrame, radius_m: float, on: Sequence[str] = (), keep: int = 1
+) -> DataFrame:
+    """Each distinct origin with its ``keep`` nearest targets in reach, their ``distance_m`` and their ``rank``.
 
-    Where sites crowd together, most find their partner at a small radius and take no part in the wider
-    searches. Without a crowd there is only the one radius.
+    Ties go to the smallest ``to_station_id``. An origin never meets all targets of a crowded cell. The cell is divided
+    again and again, and the origin follows only the parts that could hold a target nearer than one it already knows.
     """
-    sites = places.select(*SITE).distinct()
-    radii = [radius_m]
-    while radii[0] > FINEST_RADIUS_M:
-        cells = sites.groupBy(grid_cell(*SITE, 2 * radii[0])).count()
-        if cells.filter(F.col("count") > CROWDED_SITES).isEmpty():
+    at_site = Window.partitionBy(*on, *TO_SITE).orderBy("to_station_id")
+    targets = targets.withColumn("rank", F.row_number().over(at_site)).filter(f"rank <= {keep}").drop("rank")
+    targets, side, found, cell = materialize(targets), 2 * radius_m, [], [*on, "_cell"]
+    searching = origins.withColumn("_cell", F.explode(nearest_cells(*SITE, side)))
+    while True:
+        placed = targets.withColumn("_cell", grid_cell(*TO_SITE, side))
+        limit = max(CROWDED_SITES // 4 if found else CROWDED_SITES, keep)
+        crowded = materialize(placed.groupBy(*cell).count().filter(F.col("count") > limit))
+        if side < FINEST_RADIUS_M or crowded.isEmpty():
+            found.append(lookup_join(searching, placed, cell, "lat"))
             break
-        radii.insert(0, radii[0] / 4)
-    return radii
+        marked = lookup_join(placed, crowded, cell, "to_station_id", "left")
+        found.append(lookup_join(searching, marked.filter("count is null").drop("count"), cell, "lat"))
+        in_crowds, side = materialize(marked.filter("count is not null").drop("count")), side / 4
+        searching = materialize(_promising_parts(searching, in_crowds, cell, side, radius_m, keep))
+        targets = in_crowds.drop("_cell")
+
+    pairs = reduce(DataFrame.unionByName, found).drop("_cell").withColumn("distance_m", distance_m(*SITE, *TO_SITE))
+    rank = F.row_number().over(Window.partitionBy(*origins.columns).orderBy("distance_m", "to_station_id"))
+    return pairs.filter(F.col("distance_m") <= radius_m).withColumn("rank", rank).filter(f"rank <= {keep}")
+
+
+def _promising_parts(
+    searching: DataFrame, targets: DataFrame, cell: list[str], side_m: float, radius_m: float, keep: int
+) -> DataFrame:
+    """Move each origin on from its cells to those of their parts whose box of targets is near enough."""
+    boxes = (F.struct(F.min(axis).alias("low"), F.max(axis).alias("high")) for axis in in_space(*TO_SITE))
+    parts = targets.groupBy(*cell, grid_cell(*TO_SITE, side_m).alias("_part")).agg(
+        F.array(*boxes).alias("box"), F.min(F.struct(*TO_SITE)).alias("sample")
+    )
+    box = F.col("box")
+    gaps = (F.greatest(box[n]["low"] - at, at - box[n]["high"], F.lit(0)) for n, at in enumerate(in_space(*SITE)))
+    steps = lookup_join(searching, materialize(parts), cell, "lat")
+    at_least, known = F.sqrt(sum(gap * gap for gap in gaps)), distance_m(*SITE, "sample.to_lat", "sample.to_lon")
+    origin = [name for name in searching.columns if name != "_cell"]
+    whole = Window.partitionBy(*origin).orderBy(known).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    bounded = steps.withColumn("bound", F.least(F.nth_value(known, keep).over(whole), F.lit(radius_m)))
+    return bounded.filter(at_least <= F.col("bound") + FINEST_RADIUS_M).select(*origin, F.col("_part").alias("_cell"))

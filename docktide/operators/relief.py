@@ -1,25 +1,27 @@
-"""How much a stock-out hurts: the nearest station that could serve the rider when it began."""
+"""How much a stock-out hurts: the nearest station that could serve the rider when it began.
+
+The readings are shuffled once, into the spans of time for which each holds. Only the stations that could help at an
+episode's start then enter the search for the nearest, so a district that runs empty together costs nothing extra.
+"""
 
 from datetime import timedelta
-from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docktide.functions.clock import within
-from docktide.operators.proximity import SITE, as_targets, close_pairs, positions, search_radii
-from docktide.operators.sequences import look_around, time_slices
+from docktide.functions.clock import micros
+from docktide.functions.geo import grid_cell, nearest_cells
+from docktide.operators.episodes import operating_slices
+from docktide.operators.proximity import SITE, TO_SITE, as_targets, nearest_targets, positions
+from docktide.operators.sequences import look_around
 from docktide.operators.skew import lookup_join
-from docktide.session import materialize
+from docktide.session import concurrently, materialize
 from docktide.settings import MAX_GAP, WALKING_DISTANCE_M
 
-# Episodes of one type that begin at the same site and time ask the same question, which is answered once.
-_QUESTION = [*SITE, "start_ts", "stockout_type"]
+# Episodes of one type that begin at the same time look among the same stations.
+_MOMENT = ["start_ts", "stockout_type"]
 _EPISODE = ["station_id", "start_ts"]
 
-# How many stations of a site are asked at first. Where none of them can help, eight times as many are.
-FIRST_DEPTH = 16
-
 
 def nearest_relief_station(
     episodes: DataFrame,
@@ -32,64 +34,58 @@ def nearest_relief_station(
 
     Ties go to the smallest id. The three relief columns are null if no station in reach qualifies.
     """
-    starts = materialize(episodes.select("station_id", "start_ts", "stockout_type"))
     stations = materialize(positions(dim.filter("is_active")))
-
-    unanswered, found = lookup_join(starts, stations, ["station_id"], "start_ts"), []
-    for radius in search_radii(stations, radius_m):
-        asking, depth = unanswered, FIRST_DEPTH
-        while True:
-            probes = _probes(asking.select(*_QUESTION).distinct(), stations, radius, depth)
-            best = materialize(_nearest_other(asking, _offers(probes, readings, max_age)))
-            found.append(best.filter("available is not null"))
-            unanswered = unanswered.join(found[-1], _EPISODE, "left_anti")
-            asking, depth = best.filter("available is null").select(*asking.columns), 8 * depth
-            if asking.isEmpty():
-                break
-    reliefs = reduce(DataFrame.unionByName, found).select(*_EPISODE, "relief_station_id", "distance_m", "available")
-    return starts.join(reliefs, _EPISODE, "left")
-
-
-def _probes(questions: DataFrame, stations: DataFrame, radius_m: float, depth: int) -> DataFrame:
-    """Each question with the first ``depth`` stations of each site in reach, and one that stands for the rest."""
-    by_id = Window.partitionBy(*SITE).orderBy("station_id")
-    first = stations.withColumn("rank", F.row_number().over(by_id)).filter(f"rank <= {depth + 1}")
-    nearby = materialize(close_pairs(questions.select(*SITE).distinct(), as_targets(first), radius_m))
-    probes = lookup_join(questions, nearby, SITE, "start_ts")
-    return materialize(probes.selectExpr(*_QUESTION, "to_station_id", "distance_m", f"to_rank > {depth} as is_rest"))
+    starts, spans = concurrently(
+        dim.sparkSession,
+        lambda: materialize(episodes.select("station_id", *_MOMENT)),
+        lambda: materialize(_stock_spans(readings, stations, radius_m, max_age)),
+    )
+    placed = lookup_join(starts, stations, ["station_id"], "start_ts")
+    questions = materialize(placed.select(*SITE, *_MOMENT).distinct())
+
+    # Two answers for each question are enough, since only one of them can be the episode's own station.
+    answers = nearest_targets(questions, _offers(questions, spans, radius_m), radius_m, on=_MOMENT, keep=2)
+    relief = "min_by(struct(to_station_id as relief_station_id, distance_m, available), rank) as relief"
+    reliefs = (
+        lookup_join(placed, materialize(answers), [*SITE, *_MOMENT], "station_id")
+        .filter("to_station_id <> station_id")
+        .groupBy(*_EPISODE)
+        .agg(F.expr(relief))
+    )
+    return starts.join(reliefs.select(*_EPISODE, "relief.*"), _EPISODE, "left")
 
 
-def _offers(probes: DataFrame, readings: DataFrame, max_age: timedelta) -> DataFrame:
-    """The probes whose station had something ``available``: an as-of join, by sorting them among the readings.
+def _stock_spans(readings: DataFrame, stations: DataFrame, radius_m: float, max_age: timedelta) -> DataFrame:
+    """Each operating reading with the microseconds from ``first`` to ``last`` in which it is the latest and recent.
 
-    Those that stand for the rest of a site are kept with an unknown amount.
+    Its ``level`` is the power of eight that just exceeds that length.
     """
-    seen = readings.filter("is_operating").selectExpr(
-        "station_id as to_station_id", "snapshot_ts as time", "snapshot_ts", "bikes", "docks"
-    )
-    merged = seen.unionByName(probes.withColumn("time", F.col("start_ts")), allowMissingColumns=True)
-    # A reading sorts before a probe of the same instant.
-    sliced = time_slices(merged, "to_station_id", "time").selectExpr(
-        "*", "2 * unix_micros(time) + int(start_ts is not null) as position"
-    )
-    latest = {"read_ts": "snapshot_ts", "read_bikes": "bikes", "read_docks": "docks"}
-    answered = (
-        look_around(sliced, "to_station_id", "position", before=latest)
-        .filter(within("read_ts", "start_ts", max_age))
-        .selectExpr(*probes.columns, "if(stockout_type = 'empty', read_bikes, read_docks) as available")
-        .filter("available > 0 and not is_rest")
+    sliced = operating_slices(readings).select("station_id", "slice", "snapshot_ts", "bikes", "docks")
+    spans = look_around(sliced, "station_id", "snapshot_ts", after={"next_ts": "snapshot_ts"}).selectExpr(
+        "station_id as to_station_id",
+        "bikes",
+        "docks",
+        "unix_micros(snapshot_ts) as first",
+        f"least(unix_micros(next_ts) - 1, unix_micros(snapshot_ts) + {micros(max_age)}) as last",
     )
-    return answered.unionByName(probes.filter("is_rest"), allowMissingColumns=True)
+    placed = lookup_join(spans, as_targets(stations), ["to_station_id"], "first")
+    level = F.expr("int(ceil(log(8, last - first + 1)))")
+    return placed.withColumns({"cell": grid_cell(*TO_SITE, 2 * radius_m), "level": level})
 
 
-def _nearest_other(episodes: DataFrame, offers: DataFrame) -> DataFrame:
-    # Two offers per question are enough, since only one of them can be the episode's own station.
-    nearest_first = Window.partitionBy(*_QUESTION).orderBy("distance_m", "to_station_id")
-    best_two = offers.withColumn("rank", F.row_number().over(nearest_first)).filter("rank <= 2")
+def _offers(questions: DataFrame, spans: DataFrame, radius_m: float) -> DataFrame:
+    """For each moment that is asked about nearby, the stations that had something ``available``.
+
+    A span meets the moments in the buckets of its own level, so a hub's brief spans meet few moments each.
+    """
+    cells = questions.select(*_MOMENT, F.explode(nearest_cells(*SITE, 2 * radius_m)).alias("cell"))
+    levels = materialize(spans.select("cell", "level").distinct())
+    asked = lookup_join(cells, levels, ["cell"], "start_ts").distinct()
+    asked = materialize(asked.selectExpr("*", "shiftright(unix_micros(start_ts), 3 * level) as bucket"))
+    buckets = "explode(sequence(shiftright(first, 3 * level), shiftright(last, 3 * level))) as bucket"
     return (
-        episodes.join(best_two, _QUESTION)
-        .filter("to_station_id <> station_id or is_rest")
-        .groupBy(*episodes.columns)
-        .agg(F.expr("min_by(struct(to_station_id as relief_station_id, distance_m, available), rank) as relief"))
-        .select(*episodes.columns, "relief.*")
+        lookup_join(spans.selectExpr("*", buckets), asked, ["cell", "level", "bucket"], "to_station_id")
+        .filter("unix_micros(start_ts) between first and last")
+        .selectExpr(*_MOMENT, "to_station_id", *TO_SITE, "if(stockout_type = 'empty', bikes, docks) as available")
+        .filter("available > 0")
     )

@@ -5,6 +5,7 @@ from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from docktide.functions.geo import EARTH_RADIUS_M
 from docktide.operators.proximity import positions
@@ -17,17 +18,24 @@ TRUCK_CAPACITY = 40
 # The most stations of each type on one tour.
 STOPS_PER_TYPE = 6
 
+_SECTORS_PER_SLICE = 10_000
+
 
 def night_needs(chronic: DataFrame, stock: DataFrame, dim: DataFrame, membership: DataFrame) -> DataFrame:
-    """The chronic stations that need a visit, with their ``action`` and ``bikes_wanted``.
+    """Every chronic station with its ``action`` and ``bikes_wanted``, and a ``skip_reason`` if no tour can take it.
 
     One that tends to fill up is emptied to a quarter, and one that tends to run out is filled to three.
     """
-    quarter = "(bigint(bikes) + docks) div 4"
+    beyond_quarter = "if(stockout_type = 'full', bikes, docks) - (bigint(bikes) + docks) div 4"
+    skip_reason = """
+        case when network_id is null then 'no_network'
+             when lat is null then 'no_position'
+             when bikes_wanted is null then 'no_recent_reading'
+             when bikes_wanted = 0 then 'already_balanced' end"""
     return (
-        chronic.join(stock, "station_id")
-        .join(positions(dim), "station_id")
-        .join(membership, "station_id")
+        chronic.join(stock, "station_id", "left")
+        .join(positions(dim), "station_id", "left")
+        .join(membership, "station_id", "left")
         .selectExpr(
             "network_id",
             "station_id",
@@ -35,18 +43,19 @@ def night_needs(chronic: DataFrame, stock: DataFrame, dim: DataFrame, membership
             "lon",
             "stockout_pct",
             "if(stockout_type = 'full', 'collect', 'deliver') as action",
-            f"if(stockout_type = 'full', bikes, docks) - {quarter} as bikes_wanted",
+            f"if(bikes is null, null, greatest({beyond_quarter}, 0)) as bikes_wanted",
         )
-        .filter("bikes_wanted > 0")
+        .withColumn("skip_reason", F.expr(skip_reason))
     )
 
 
 def truck_tours(needs: DataFrame, capacity: int = TRUCK_CAPACITY, stops_per_type: int = STOPS_PER_TYPE) -> DataFrame:
-    """One row per station in need, with its tour, its place on it and the bikes moved there.
+    """One row per station of ``needs``: its tour, its place on it and the bikes moved there, or its ``skip_reason``.
 
     A network is swept around its centre, and each tour gets the next share of either type of station. A
     truck sets out empty from its worst full station, always drives to the nearest stop that it can serve, and
-    ends empty. A station for which no bikes, or no takers, are left has no ``stop_no``.
+    ends empty. A station is skipped with 'no_bikes_left' or 'no_takers_left' if its share has too few of the
+    other type. The tours that drive are numbered from 1 in each network.
     """
 
     def metres(here: dict, there: dict) -> float:
@@ -62,6 +71,8 @@ def truck_tours(needs: DataFrame, capacity: int = TRUCK_CAPACITY, stops_per_type
             can = {"collect": min(capacity, still_wanted) - load, "deliver": load}
             servable = [stop for stop in waiting if can[stop["action"]] > 0]
             if not servable:
+                for stop in waiting:
+                    stop["skip_reason"] = "no_bikes_left" if stop["action"] == "deliver" else "no_takers_left"
                 return pa.Table.from_pylist(route + waiting, tour.schema)
             here = route[-1] if route else servable[0]
             stop = min(servable, key=partial(metres, here))
@@ -71,25 +82,33 @@ def truck_tours(needs: DataFrame, capacity: int = TRUCK_CAPACITY, stops_per_type
             stop.update(stop_no=len(route) + 1, bikes_moved=moved, truck_load=load, leg_m=metres(here, stop))
             route.append(stop)
 
-    unvisited = _sweep(materialize(needs), stops_per_type).selectExpr(
+    needs = materialize(needs)
+    unvisited = _sweep(needs.filter("skip_reason is null"), stops_per_type).selectExpr(
+        "*", "int(null) as stop_no", "0L as bikes_moved", "bigint(null) as truck_load", "double(null) as leg_m"
+    )
+    stops = materialize(unvisited.groupBy("network_id", "sector").applyInArrow(drive, unvisited.schema))
+    driven = stops.filter("stop_no = 1").selectExpr("network_id", "sector", f"sector div {_SECTORS_PER_SLICE} as slice")
+    numbers = number_rows(driven, ["network_id"], ["sector"], "tour_no")
+    planned = stops.join(numbers, ["network_id", "sector"], "left")
+    return planned.unionByName(needs.filter("skip_reason is not null"), allowMissingColumns=True).selectExpr(
         "network_id",
-        "tour_no",
-        "int(null) as stop_no",
+        "if(stop_no is null, null, tour_no) as tour_no",
+        "stop_no",
         "station_id",
         "lat",
         "lon",
         "action",
         "stockout_pct",
         "bikes_wanted",
-        "0L as bikes_moved",
-        "bigint(null) as truck_load",
-        "double(null) as leg_m",
+        "coalesce(bikes_moved, 0) as bikes_moved",
+        "truck_load",
+        "leg_m",
+        "skip_reason",
     )
-    return unvisited.groupBy("network_id", "tour_no").applyInArrow(drive, unvisited.schema)
 
 
 def _sweep(needs: DataFrame, stops_per_type: int) -> DataFrame:
-    """Add ``tour_no``, such that no tour has more than ``stops_per_type`` stations of either type."""
+    """Add ``sector``, such that none has more than ``stops_per_type`` stations of either type."""
     totals = [
         "count_if(action = 'collect') as n_collect",
         "count_if(action = 'deliver') as n_deliver",
@@ -105,5 +124,5 @@ def _sweep(needs: DataFrame, stops_per_type: int) -> DataFrame:
     ranked = number_rows(around, ["network_id", "action"], ["bearing", "station_id"], "rank")
     tours = f"ceil(greatest(n_collect, n_deliver) / {stops_per_type})"
     return ranked.selectExpr(
-        *needs.columns, f"(rank - 1) * {tours} div if(action = 'collect', n_collect, n_deliver) + 1 as tour_no"
+        *needs.columns, f"(rank - 1) * {tours} div if(action = 'collect', n_collect, n_deliver) + 1 as sector"
     )

@@ -1,37 +1,38 @@
 """Pairing nearly full stations with nearly empty ones close by.
 
 The plan is the greedy matching: pairs are taken by distance, then donor id, then receiver id, unless one of
-their stations is taken already. That rule is sequential, but its effects are local. Each tile of the map
-applies it to its own stations and keeps the pairs that no decision outside the tile could overturn. The
-remaining stations go into another pass, so the result is exactly the sequential one.
+their stations is taken already. The same plan comes from taking, in any order, two free stations that are each
+other's nearest. So no list of pairs is ever made. Each pass finds every free station's one nearest partner, and
+each tile of the map then follows chains of nearest partners among its own stations, for as long as no station
+outside it could be nearer. The rest go into another pass, with other tiles.
 """
 
 from datetime import datetime, timedelta
 from functools import reduce
-from itertools import cycle
+from itertools import count
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docktide.functions.clock import instant
-from docktide.functions.geo import grid_cell
-from docktide.operators.proximity import SITE, as_targets, close_pairs, positions, search_radii
+from docktide.functions.geo import EARTH_RADIUS_M, cell_margin_m, grid_cell, in_space
+from docktide.operators.proximity import FINEST_RADIUS_M, SITE, as_targets, nearest_targets, positions
 from docktide.operators.sequences import number_rows
-from docktide.operators.skew import last_per_key, with_group_totals
+from docktide.operators.skew import last_per_key, lookup_join
 from docktide.session import materialize
 from docktide.settings import MAX_GAP, TRANSFER_DISTANCE_M
 
-# One pass looks at this many stations of a site, and at this many partners of a station. The next pass
-# takes up what lies beyond, so these numbers bound a task's work and never change the plan.
-PAGE = 64
-STATIONS_PER_TILE = 2_000
+# A tile takes this many donors, and as many receivers, with the nearest partners. The next pass takes up the
+# others, so this number bounds a task's work and never changes the plan.
+STATIONS_PER_TILE = 10_000
 
-# The side of the areas that tiles are made of, in search radii. It changes from pass to pass, so that a
-# chain of pairs that wait for each other is not held up at every border in turn.
-_AREA_RADII = (32, 256, 2_048, 16_384)
-
-_PAIR = ["distance_m", "donor_id", "receiver_id"]
+# The side of a tile, in typical distances between partners. It changes from pass to pass, and the grid moves, so
+# that a chain of pairs that wait for each other is not held up at every border in turn.
+_TILE_SIDES = (256, 2_048, 16_384, 32)
+_GRID_STEP = 0.382
+_PRESELECTIONS = 256
 
 
 def stock_at(readings: DataFrame, time: datetime, max_age: timedelta = MAX_GAP) -> DataFrame:
@@ -62,7 +63,7 @@ def bike_transfer_plan(
 
 def greedy_matching(stations: DataFrame, radius_m: float) -> DataFrame:
     """The greedy pairs among ``stations`` (``station_id``, ``lat``, ``lon``, and ``gives`` for a donor)."""
-    free, plan, count = stations, [], stations.count()
+    free, plan = stations, []
 
     def take(pairs: DataFrame) -> DataFrame:
         plan.append(materialize(pairs))
@@ -70,19 +71,22 @@ def greedy_matching(stations: DataFrame, radius_m: float) -> DataFrame:
         return materialize(free.join(taken, "station_id", "left_anti"))
 
     free = take(_pairs_within_sites(free))
-    for radius in search_radii(free, radius_m):
-        for area in cycle(_AREA_RADII):
-            candidates = materialize(_candidates(free, radius, area * radius, count))
-            if candidates.isEmpty():
-                break
-            free = take(_certain_pairs(candidates))
-    return reduce(DataFrame.unionByName, plan)
+    for number in count():
+        choices = materialize(_with_nearest_partner(free, radius_m))
+        typical_m = choices.agg(F.approx_percentile("distance_m", 0.5)).first()[0]
+        if typical_m is None:
+            return reduce(DataFrame.unionByName, plan)
+        side_m = max(typical_m, FINEST_RADIUS_M) * _TILE_SIDES[number % len(_TILE_SIDES)]
+        in_tiles = _pairs_within_tiles(choices, radius_m, side_m, _GRID_STEP * (number + 1) % 1)
+        free = choices.select(*stations.columns)
+        free = take(in_tiles.unionByName(_mutual_choices(choices)).dropDuplicates(["donor_id"]))
 
 
 def _pairs_within_sites(stations: DataFrame) -> DataFrame:
     """At distance 0, the rule pairs a site's n-th donor with its n-th receiver."""
-    # Ids that begin alike are consecutive, so their beginnings serve to slice a crowded site.
-    sliced = stations.withColumn("slice", F.substring("station_id", 1, 4))
+    # Ranges of ids slice a crowded site. They are drawn at random, and so are written out before they are used.
+    in_ranges = stations.repartitionByRange(*SITE, "gives", "station_id")
+    sliced = materialize(in_ranges.withColumn("slice", F.spark_partition_id()))
     ranked = number_rows(sliced, [*SITE, "gives"], ["station_id"], "rank")
     return (
         ranked.groupBy(*SITE, "rank")
@@ -95,49 +99,73 @@ def _pairs_within_sites(stations: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(free: DataFrame, radius_m: float, area_m: float, max_stations: int) -> DataFrame:
-    """The pairs in reach, with the tile of each end. A station without a tile stands for the rest of its site."""
-    by_id = Window.partitionBy(*SITE, "gives").orderBy("station_id")
-    paged = (
-        free.withColumn("rank", F.row_number().over(by_id))
-        .filter(f"rank <= {PAGE + 1}")
-        .withColumn("area", grid_cell(*SITE, area_m))
-    )
-    tiles = f"ceil(count(*) / {STATIONS_PER_TILE}) as tiles"
-    tiled = with_group_totals(paged, ["area"], "station_id", max_stations, tiles).selectExpr(
-        *free.columns, f"if(rank <= {PAGE}, xxhash64(area, pmod(xxhash64(station_id), tiles)), null) as tile"
-    )
-    return close_pairs(tiled.filter("gives"), as_targets(tiled.filter("not gives")), radius_m).selectExpr(
-        "distance_m", "station_id as donor_id", "to_station_id as receiver_id", "tile", "to_tile"
-    )
-
-
-def _certain_pairs(candidates: DataFrame) -> DataFrame:
-    """The pairs that are the first choice left to both of their stations."""
-
-    def first_choices(tile: pd.DataFrame) -> pd.DataFrame:
-        ends_of = {}
-        for *pair, station in tile[[*_PAIR, "station_id"]].itertuples(index=False):
-            ends_of.setdefault(tuple(pair), []).append(station)
-        # A station is unsure once its fate may depend on a pair that this tile cannot decide.
-        taken, unsure, choices = set(), set(), []
-        for pair, ends in sorted(ends_of.items()):
-            if taken.isdisjoint(pair[1:]):
-                willing = [station for station in ends if station not in unsure]
-                choices += [pair] * len(willing)
-                (taken if len(willing) == 2 else unsure).update(ends)
-        return pd.DataFrame(choices, columns=_PAIR)
-
-    nearest_first = Window.partitionBy("station_id").orderBy(*_PAIR)
-    return (
-        candidates.selectExpr(*_PAIR, "stack(2, donor_id, tile, receiver_id, to_tile) as (station_id, tile)")
-        .filter("tile is not null")
-        .withColumn("rank", F.row_number().over(nearest_first))
-        .filter(f"rank <= {PAGE}")
-        .groupBy("tile")
-        .applyInPandas(first_choices, "distance_m double, donor_id string, receiver_id string")
-        .groupBy(*_PAIR)
-        .count()
-        .filter("count = 2")
-        .drop("count")
-    )
+def _with_nearest_partner(free: DataFrame, radius_m: float) -> DataFrame:
+    """The stations that have a partner in reach, each with the nearest."""
+    partners = as_targets(free.withColumn("gives", ~F.col("gives")), keep=["gives"])
+    nearest = nearest_targets(free.select(*SITE, "gives").distinct(), partners, radius_m, on=["gives"])
+    return lookup_join(free, materialize(nearest.drop("rank")), [*SITE, "gives"], "station_id")
+
+
+def _mutual_choices(choices: DataFrame) -> DataFrame:
+    """The stations that choose each other, wherever the borders run. The closest pair does, so every pass gets on."""
+    ends = "if(gives, station_id, to_station_id) as donor_id", "if(gives, to_station_id, station_id) as receiver_id"
+    pairs = choices.groupBy(*map(F.expr, ends)).agg(F.min("distance_m").alias("distance_m"), F.count("*").alias("n"))
+    return pairs.filter("n = 2").drop("n")
+
+
+def _pairs_within_tiles(choices: DataFrame, radius_m: float, side_m: float, shift: float) -> DataFrame:
+    """The pairs that no station outside their tile, or left out of it, could overturn."""
+
+    def metres(lat: float, lon: float, to_lat: np.ndarray, to_lon: np.ndarray) -> np.ndarray:
+        north, east = (np.sin(np.radians(degrees) / 2) ** 2 for degrees in (to_lat - lat, to_lon - lon))
+        haversine = north + np.cos(np.radians(lat)) * np.cos(np.radians(to_lat)) * east
+        return 2 * EARTH_RADIUS_M * np.arcsin(np.sqrt(np.minimum(haversine, 1)))
+
+    def follow_chains(tile: pd.DataFrame) -> pd.DataFrame:
+        # No station that is left out has a pair that comes before the best pair of the first of them.
+        horizon = {
+            row.gives: (metres(row.lat, row.lon, np.array([row.to_lat]), np.array([row.to_lon]))[0], row.station_id)
+            for row in tile[tile.place > STATIONS_PER_TILE].itertuples()
+        }
+        tile = tile[tile.place <= STATIONS_PER_TILE].sort_values("station_id")
+        ids, gives, lat, lon, margin = (tile[name].to_numpy() for name in ("station_id", "gives", *SITE, "margin_m"))
+        sides = {side: np.flatnonzero(gives == side) for side in (True, False)}
+        points = {side: tile[["x", "y", "z"]].to_numpy()[members].T.copy() for side, members in sides.items()}
+        settled, pairs = set(), []
+
+        def point(station: int) -> np.ndarray:
+            return points[gives[station]][:, np.searchsorted(sides[gives[station]], station), None]
+
+        def sure_choice(station: int) -> tuple[int, float] | None:
+            side = not gives[station]
+            straight = np.sqrt(np.square(points[side] - point(station)).sum(axis=0))
+            near = sides[side][straight <= straight.min(initial=radius_m) + FINEST_RADIUS_M]
+            if not len(near):
+                return None
+            distances = metres(lat[station], lon[station], lat[near], lon[near])
+            partner, distance = near[distances.argmin()], distances.min()
+            if distance > min(radius_m, margin[station] - FINEST_RADIUS_M) or partner in settled:
+                return None
+            return (partner, distance) if (distance, ids[partner]) < horizon.get(side, (np.inf, "")) else None
+
+        for start in range(len(ids)):
+            chain = [] if start in settled else [start]
+            while chain and (choice := sure_choice(chain[-1])):
+                if len(chain) == 1 or choice[0] != chain[-2]:
+                    chain.append(choice[0])
+                    continue
+                receiver, donor = sorted((chain.pop(), chain.pop()), key=gives.__getitem__)
+                pairs.append((choice[1], ids[donor], ids[receiver]))
+                point(donor)[:] = point(receiver)[:] = np.inf
+                settled.update((donor, receiver))
+            # What is left of the chain waits for a decision that this tile cannot make.
+            settled.update(chain)
+        return pd.DataFrame(pairs, columns=["distance_m", "donor_id", "receiver_id"])
+
+    tiled = choices.withColumn("tile", grid_cell(*SITE, side_m, shift))
+    # A preselection in many parts keeps a crowded tile from being sorted in one task.
+    for part in (F.pmod(F.xxhash64("station_id"), _PRESELECTIONS), F.lit(0)):
+        place = F.row_number().over(Window.partitionBy("tile", "gives", part).orderBy("distance_m", "station_id"))
+        tiled = tiled.withColumn("place", place).filter(F.col("place") <= STATIONS_PER_TILE + 1)
+    tiled = tiled.withColumns({"margin_m": cell_margin_m(*SITE, side_m, shift), **dict(zip("xyz", in_space(*SITE)))})
+    return tiled.groupBy("tile").applyInPandas(follow_chains, "distance_m double, donor_id string, receiver_id string")

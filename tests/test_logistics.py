@@ -7,7 +7,7 @@ from itertools import pairwise
 
 import pytest
 
-from docktide.operators import proximity, relief, tours, transfers, zones
+from docktide.operators import proximity, tours, transfers, zones
 from docktide.plans import logistics
 from docktide.session import materialize
 from tests.support import assert_same_rows, at, metres, reading, records, stated, station, tuples, write_tables
@@ -85,7 +85,6 @@ def test_transfers_of_the_sample(spark, sample_dir):
 @pytest.mark.parametrize("tight", [False, True], ids=["default limits", "tight limits"])
 def test_matching_is_the_sequential_one_whatever_the_limits(spark, monkeypatch, tight):
     if tight:
-        monkeypatch.setattr(transfers, "PAGE", 6)
         monkeypatch.setattr(transfers, "STATIONS_PER_TILE", 70)
         monkeypatch.setattr(proximity, "CROWDED_SITES", 70)
     rng = random.Random(4)
@@ -105,8 +104,7 @@ def test_matching_is_the_sequential_one_whatever_the_limits(spark, monkeypatch,
 
 
 def test_relief_is_found_in_crowds_and_at_shared_positions(spark, data_dir, monkeypatch):
-    monkeypatch.setattr(proximity, "CROWDED_SITES", 20)
-    monkeypatch.setattr(relief, "FIRST_DEPTH", 3)
+    monkeypatch.setattr(proximity, "CROWDED_SITES", 3)
     rng = random.Random(6)
     places = with_random_ids(rng, scatter(rng, 80, 45, 7, 500) + scatter(rng, 20, 45, 7, 2000) + [(45.0, 7.0)] * 70)
     times = [at("08:00") + timedelta(minutes=minute) for minute in range(0, 240, 5)]
@@ -119,14 +117,46 @@ def test_relief_is_found_in_crowds_and_at_shared_positions(spark, data_dir, monk
     assert_same_rows(logistics.nearest_relief_station(spark, data_dir), stated("nearest_relief_station", data_dir))
 
 
+def two_crowds(size):
+    rng = random.Random(7)
+    spots = scatter(rng, size, 45, 7, 100) + scatter(rng, size, 45 + 300 / DEGREE_M, 7, 100)
+    return {f"station-{number:05d}": spot for number, spot in enumerate(spots)}
+
+
+def test_four_times_the_crowd_is_far_from_sixteen_times_the_work(spark, monkeypatch):
+    join, joined = proximity.lookup_join, []
+    monkeypatch.setattr(proximity, "lookup_join", lambda *given: joined.append(join(*given)) or joined[-1])
+
+    def rows_joined(size):
+        rows = [(s, *spot) for s, spot in two_crowds(size).items()]
+        south = spark.createDataFrame(rows[:size], ["station_id", "lat", "lon"])
+        north = spark.createDataFrame(rows[size:], ["to_station_id", "to_lat", "to_lon"])
+        joined.clear()
+        nearest = tuples(proximity.nearest_targets(south, north, 500), "station_id", "to_station_id")
+        assert nearest[:50] == [(a[0], min(rows[size:], key=lambda b: metres(a[1:], b[1:]))[0]) for a in rows[:50]]
+        return sum(rows.count() for rows in joined)
+
+    assert rows_joined(4_000) < 8 * rows_joined(1_000)
+
+
+def test_a_crowd_of_donors_beside_one_of_receivers(spark):
+    places = two_crowds(400)
+    donors = set(list(places)[:400])
+    rows = [(s, *spot, s in donors) for s, spot in places.items()]
+    plan = transfers.greedy_matching(spark.createDataFrame(rows, ["station_id", "lat", "lon", "gives"]), 2000)
+    assert tuples(plan, "donor_id", "receiver_id") == match_greedily(places, donors, places.keys() - donors)
+
+
 def assert_drivable(stops, places):
     by_tour = defaultdict(list)
     for stop in stops:
-        by_tour[stop["network_id"], stop["tour_no"]].append(stop)
+        assert (stop["tour_no"] is None) == (stop["bikes_moved"] == 0) == (stop["skip_reason"] is not None)
+        if stop["tour_no"]:
+            by_tour[stop["network_id"], stop["tour_no"]].append(stop)
+    assert all(number == 1 or (network, number - 1) in by_tour for network, number in by_tour)
     for tour in by_tour.values():
         assert max(Counter(stop["action"] for stop in tour).values()) <= tours.STOPS_PER_TYPE
-        assert all(stop["bikes_moved"] == 0 for stop in tour if stop["stop_no"] is None)
-        route, load = sorted((stop for stop in tour if stop["stop_no"]), key=lambda stop: stop["stop_no"]), 0
+        route, load = sorted(tour, key=lambda stop: stop["stop_no"]), 0
         for number, stop in enumerate(route, 1):
             load += stop["bikes_moved"] if stop["action"] == "collect" else -stop["bikes_moved"]
             assert stop["stop_no"] == number
@@ -143,6 +173,29 @@ def test_tours_of_the_sample_can_be_driven(spark, sample_dir):
     assert sum(stop["bikes_moved"] for stop in stops) > 0
 
 
+def test_every_priority_station_gets_a_stop_or_a_reason(spark, data_dir):
+    # The bikes of twelve slots at noon and at night, and the network.
+    cases = {
+        "full": (12, 11, 1),
+        "empty": (0, 1, 1),
+        "already_balanced": (0, 9, 1),
+        "no_recent_reading": (0, None, 1),
+        "no_position": (0, 1, 1),
+        "no_network": (0, 1, None),
+        "no_bikes_left": (0, 1, 2),
+        "no_takers_left": (12, 11, 3),
+    }
+    seen = ((s, clock, n) for s, case in cases.items() for clock, n in zip(("11:00", "12:00", "23:00"), (6, *case)))
+    write_tables(
+        data_dir,
+        raw_status=[reading(s, clock, bikes, 12 - bikes) for s, clock, bikes in seen if bikes is not None],
+        raw_info=[station(s, lat=None if s == "no_position" else 45.0, lon=7.0) for s in cases],
+        network_stations=[{"station_id": s, "network_id": network} for s, (*_, network) in cases.items() if network],
+    )
+    plan = tuples(logistics.truck_tours(spark, data_dir, night=at("23:30")), "station_id", "stop_no", "skip_reason")
+    assert plan == sorted([("full", 1, None), ("empty", 2, None), *((s, None, s) for s in list(cases)[2:])])
+
+
 def test_tours_take_in_every_station_and_beat_a_random_order(spark):
     rng = random.Random(8)
     places = with_random_ids(rng, scatter(rng, 300, 45, 7, 5000) + [(45.0, 7.0)] * 10)
@@ -150,7 +203,8 @@ def test_tours_take_in_every_station_and_beat_a_random_order(spark):
     needs += [(2, "alone", 1.0, 1.0, 50.0, "deliver", 255)]
     schema = """network_id long, station_id string, lat double, lon double,
                 stockout_pct double, action string, bikes_wanted long"""
-    stops = records(tours.truck_tours(spark.createDataFrame(needs, schema)))
+    no_reason = "string(null) as skip_reason"
+    stops = records(tours.truck_tours(spark.createDataFrame(needs, schema).selectExpr("*", no_reason)))
 
     assert_drivable(stops, places)
     assert sorted(stop["station_id"] for stop in stops) == sorted([*places, "alone"])
