@@ -1,11 +1,13 @@
 """Hours in which a station departs from its own daily routine, as leads for a maintenance visit."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from docktide.functions.clock import HOUR, slot_number
+from docktide.functions.clock import HOUR, shifted, slot_number
 from docktide.learning.features import with_fill
+from docktide.operators.hourly import HOUR_KEY
 from docktide.plans.models import Models
+from docktide.session import materialize
 
 # The modified z-score above which a value is an outlier (Iglewicz and Hoaglin, 1993), and the factor that
 # makes a median absolute deviation comparable with a standard deviation.
@@ -16,8 +18,12 @@ MAD_TO_SIGMA = 1.4826
 # a bike or two.
 MIN_SPREAD = 0.08
 
+# The observed hours that make a routine, and those on end that make a departure from it worth a visit.
+MIN_HISTORY = 5
+LASTING_HOURS = 4
 
-def unusual_hours(hours: DataFrame, min_history: int = 5, threshold: float = OUTLIER_SCORE) -> DataFrame:
+
+def unusual_hours(hours: DataFrame, min_history: int = MIN_HISTORY, threshold: float = OUTLIER_SCORE) -> DataFrame:
     """One row per station-hour and ``anomaly``, with the ``observed`` and ``expected`` count and a ``score``.
 
     'too_full' and 'too_empty' compare the bikes with the station's median fill at that hour of the day and
@@ -55,6 +61,31 @@ def unusual_hours(hours: DataFrame, min_history: int = 5, threshold: float = OUT
     return findings.filter((F.col("score") > threshold) & (F.col("n_history") >= min_history))
 
 
+def unusual_spells(hours: DataFrame, min_history: int = MIN_HISTORY, lasting_hours: int = LASTING_HOURS) -> DataFrame:
+    """One row per run of a station's observed hours that have the same ``anomaly``, with its worst hour's figures.
+
+    The ``verdict`` is 'lasting' from ``lasting_hours`` on and else 'brief'. ``priority`` is 1 for the longest spells, 2
+    for the next longest, and so on. A station with too few hours to have a routine gets one row, 'not_judged'.
+    """
+    in_order = Window.partitionBy("station_id").orderBy("hour_ts")
+    hours = materialize(hours.withColumn("hour_rank", F.row_number().over(in_order)))
+    flagged = unusual_hours(hours, min_history).join(hours.select("station_id", "hour_ts", "hour_rank"), HOUR_KEY)
+    spell = F.col("hour_rank") - F.row_number().over(Window.partitionBy("station_id", "anomaly").orderBy("hour_ts"))
+    end = shifted(F.max("hour_ts"), HOUR)
+    extent = F.min("hour_ts").alias("start_ts"), end.alias("end_ts"), F.count("*").alias("n_hours")
+    worst = F.max(F.struct("score", "observed", "expected")).alias("worst")
+    spells = flagged.withColumn("spell", spell).groupBy("station_id", "anomaly", "spell").agg(*extent, worst)
+    spells = materialize(spells.select("station_id", "anomaly", "start_ts", "end_ts", "n_hours", "worst.*"))
+
+    # There are no more distinct lengths than hours in the history.
+    lengths = spells.select("n_hours").distinct()
+    priorities = lengths.withColumn("priority", F.row_number().over(Window.orderBy(F.desc("n_hours"))))
+    verdict = F.when(F.col("n_hours") >= lasting_hours, "lasting").otherwise("brief").alias("verdict")
+    judged = spells.join(F.broadcast(priorities), "n_hours").select(*spells.columns, verdict, "priority")
+    unjudged = hours.groupBy("station_id").agg(*extent).filter(F.col("n_hours") < min_history)
+    return judged.unionByName(unjudged.withColumn("verdict", F.lit("not_judged")), allowMissingColumns=True)
+
+
 def station_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The station-hours whose stock or number of working docks departs from the station's routine."""
-    return unusual_hours(Models.at(spark, data_dir).hours)
+    """The spells in which a station's stock or working docks departed from its routine, ranked by their length."""
+    return unusual_spells(Models.at(spark, data_dir).hours)

@@ -16,7 +16,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from docktide.functions.clock import HOUR, at_or_after
+from docktide.functions.clock import HOUR, at_or_after, slot_number
 from docktide.learning.features import HOURS_AHEAD, hourly_features
 from docktide.operators.skew import last_per_key
 from docktide.plans.models import Models
@@ -144,19 +144,23 @@ def bikes_forecast(
 def current_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """What to expect of each station in the two hours after its latest one: its bikes and its risk of running out.
 
-    The probability is null for a station that had a stock-out in that hour already.
+    The probability is null for a station that had a stock-out in that hour already. ``hours_behind`` says how
+    far that hour lies behind the newest of any station, and ``is_stale`` that the forecast is about the past.
     """
     root = output_dir or new_folder(spark, "output")
     hours = materialize(hourly_features(Models.at(spark, data_dir).hours))
     latest = last_per_key(hours, ["station_id"], ["hour_ts"])
     latest = predict_stockouts(hours.filter(_IS_STOCKOUT_EXAMPLE), latest, _model_dir(root, "current_stockouts"))
     latest = predict_bikes(hours.filter(_IS_BIKES_EXAMPLE), latest, _model_dir(root, "current_bikes"))
-    forecast = latest.selectExpr(
+    newest = hours.agg(F.max(slot_number("hour_ts", HOUR))).first()[0]
+    forecast = latest.withColumn("hours_behind", F.lit(newest) - slot_number("hour_ts", HOUR)).selectExpr(
         "station_id",
         "hour_ts",
         "avg_bikes as current_bikes",
         "predicted_bikes",
         "if(n_stockout = 0, probability, null) as probability",
+        "hours_behind",
+        f"hours_behind >= {HOURS_AHEAD} as is_stale",
     )
     return save(root, "current_forecast", forecast)
 

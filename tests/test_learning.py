@@ -14,7 +14,7 @@ from docktide.learning.forecasts import bikes_forecast, current_forecast, stocko
 from docktide.learning.station_types import station_profile_clusters
 from docktide.settings import PLANNING_TIME
 from docktide.sources.store import Store
-from tests.support import assert_same_rows, at, reading, records, stated, station, tuples, write_tables
+from tests.support import add_file, assert_same_rows, at, reading, records, stated, station, tuples, write_tables
 
 HOUR = timedelta(hours=1)
 
@@ -134,8 +134,30 @@ def test_planted_faults_are_the_only_anomalies(spark, data_dir):
         return planted.get((station_id, time), counters)
 
     found = station_anomalies(spark, tides(data_dir, change=faulty))
-    assert tuples(found, "station_id", "hour_ts", "anomaly") == [
+    assert tuples(found, "station_id", "start_ts", "anomaly") == [
         ("0", at("06:00"), "too_empty"),
         ("1", at("06:00"), "too_full"),
         ("2", at("12:00"), "docks_lost"),
     ]
+
+
+def test_a_lasting_fault_is_one_spell_and_ranks_first(spark, data_dir):
+    def faulty(station_id, time, counters):
+        broken = {"0": at("09:00") <= time < at("15:00"), "1": time == at("12:00")}.get(station_id)
+        return (counters[0] // 2, 10 - counters[0] // 2) if broken else counters
+
+    add_file(tides(data_dir, change=faulty), "raw_status", [reading("new", "08:00", 1, 1)])
+    add_file(data_dir, "raw_info", [station("new")])
+    assert tuples(station_anomalies(spark, data_dir), "priority", "station_id", "end_ts", "n_hours", "verdict") == [
+        (1, "0", at("15:00"), 6, "lasting"),
+        (2, "1", at("13:00"), 1, "brief"),
+        (None, "new", at("09:00"), 1, "not_judged"),
+    ]
+
+
+def test_a_forecast_from_an_old_hour_is_marked_stale(spark, data_dir):
+    tides(data_dir, hours=147)
+    add_file(data_dir, "raw_status", [reading(s, at(f"0{n}:30", 11), 1, 1) for n, s in enumerate("ab")])
+    add_file(data_dir, "raw_info", map(station, "ab"))
+    behind = current_forecast(spark, data_dir).filter("hours_behind > 0 or is_stale")
+    assert tuples(behind, "station_id", "hours_behind", "is_stale") == [("a", 2, True), ("b", 1, False)]
