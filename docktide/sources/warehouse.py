@@ -7,7 +7,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docktide.session import is_single_process
@@ -20,6 +20,14 @@ CREDENTIAL_VARIABLES = {"user": "DOCKTIDE_WAREHOUSE_USER", "password": "DOCKTIDE
 # An Apache Derby database in the memory of the session's own process. It opens no port.
 EMBEDDED_URL = "jdbc:derby:memory:docktide;create=true"
 
+_EPOCH_SUFFIX = "_epoch_micros"
+
+
+def n_not_finite(rows: DataFrame) -> Column:
+    """An aggregate that counts the values of ``rows`` which a warehouse gets as null: NaN and the infinities."""
+    counts = (F.count_if(~(F.abs(name) < math.inf)) for name, kind in rows.dtypes if kind == "double")
+    return sum(counts, F.count_if(F.lit(False)))
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -53,13 +61,16 @@ class Warehouse:
         rows = self.spark.read.jdbc(
             self.url, name, "shard", 0, self.connections, self.connections, properties=self._options()
         )
-        return rows.drop("shard")
+        instants = [column for column in rows.columns if column.endswith(_EPOCH_SUFFIX)]
+        exact = {column.removesuffix(_EPOCH_SUFFIX): F.timestamp_micros(column) for column in instants}
+        return rows.withColumns(exact).drop("shard", *instants)
 
     def replace(self, tables: Mapping[str, DataFrame]) -> None:
         """Give the tables new contents, creating those that are missing. Readers see all of them change at once.
 
         Tasks load staging tables, and a single transaction then moves the rows into place. NaN and the
-        infinities, which most databases refuse, are written as null.
+        infinities, which most databases refuse, are written as null; ``n_not_finite`` counts them. JDBC passes
+        timestamps through a local clock, on which an hour may occur twice, so each also goes as epoch microseconds.
         """
         staged = {name: f"{name}_{uuid.uuid4().hex[:12]}" for name in tables}
         try:
@@ -77,9 +88,9 @@ class Warehouse:
     def _stage(self, rows: DataFrame, staging: str, attempts: int = 3) -> None:
         """Load a staging table. A task that is lost just after its commit runs twice, which the count reveals."""
         expected = rows.count()
-        doubles = (name for name, kind in rows.dtypes if kind == "double")
-        finite = rows.withColumns({name: F.when(F.abs(name) < math.inf, F.col(name)) for name in doubles})
-        sharded = finite.withColumn("shard", F.pmod(F.hash(*rows.columns), self.connections))
+        finite = {name: F.when(F.abs(name) < math.inf, F.col(name)) for name, kind in rows.dtypes if kind == "double"}
+        instants = {name + _EPOCH_SUFFIX: F.unix_micros(name) for name, kind in rows.dtypes if kind == "timestamp"}
+        sharded = rows.withColumns(finite | instants | {"shard": F.pmod(F.hash(*rows.columns), self.connections)})
         for _ in range(attempts):
             sharded.write.jdbc(self.url, staging, "overwrite", self._options())
             with self._transaction() as connection:

@@ -1,5 +1,7 @@
 """Delivery over JDBC, against a database in the test's own process."""
 
+from datetime import UTC, datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -23,6 +25,21 @@ def test_values_survive_and_a_second_delivery_replaces_the_first(spark, embedded
     assert_same_rows(embedded.read("awkward_values"), marts)
 
 
+def test_both_passes_of_a_repeated_hour_survive_and_changed_values_are_counted(spark, embedded):
+    zones = spark._jvm.java.util.TimeZone
+    usual = zones.getDefault()
+    rates = map(float, ["nan", "-inf", "1"])
+    rows = [(datetime(2026, 10, 25, hour, 30, tzinfo=UTC), rate) for hour, rate in enumerate(rates)]
+    marts = spark.createDataFrame(rows, "seen_ts timestamp, rate double")
+    zones.setDefault(zones.getTimeZone("Europe/Paris"))
+    try:
+        embedded.replace({"clock_change": marts})
+        assert tuples(embedded.read("clock_change")) == [(rows[0][0], None), (rows[1][0], None), rows[2]]
+    finally:
+        zones.setDefault(usual)
+    assert marts.agg(warehouse.n_not_finite(marts)).first()[0] == 2
+
+
 def test_a_failed_delivery_changes_no_table(spark, embedded):
     embedded.replace({"first_table": spark.range(1), "second_table": spark.range(1)})
     broken = spark.range(1).select(F.raise_error("source failed").cast("bigint").alias("id"))
