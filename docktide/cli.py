@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from docktide.catalog import named_queries
 from docktide.jobs import upkeep
 from docktide.jobs.build import build_succeeded
+from docktide.jobs.catalogue import open_tables
 from docktide.session import build_session, cached
 from docktide.settings import POLL_INTERVAL
 from docktide.sources.inputs import MissingTable
@@ -19,7 +20,7 @@ from docktide.streaming.runner import Schedule
 _TIME_OPTIONS = {
     "since": "start of the reporting period",
     "as_of": "the current time (default: now)",
-    "night": "the time to plan for",
+    "night": "the time to plan for (default: now)",
     "cutoff": "learn from what precedes this time, and predict what follows",
 }
 
@@ -58,6 +59,9 @@ def _parser(queries: dict[str, Callable]) -> argparse.ArgumentParser:
             command.add_argument("--files-per-batch", type=int)
     for function in (upkeep.compact, upkeep.retired_folders):
         add_command(function.__name__, function).add_argument("--output", required=True, help="published folder")
+    sql = commands.add_parser("sql", help="Run a SQL statement over the tables of a published folder.")
+    sql.add_argument("statement")
+    sql.add_argument("--data", required=True, help="published folder")
     return parser
 
 
@@ -72,6 +76,8 @@ def _arguments(function: Callable, options: argparse.Namespace) -> dict[str, obj
     if "as_of" in takes:
         # A stream reads the clock anew for each batch.
         arguments.setdefault("as_of", None if "schedule" in takes else datetime.now(UTC))
+    if "night" in takes:
+        arguments.setdefault("night", datetime.now(UTC))
     return arguments
 
 
@@ -82,6 +88,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = parser.parse_args(argv)
     name = options.command
     spark = SparkSession.getActiveSession() or build_session(f"docktide {name}")
+    if name == "sql":
+        open_tables(spark, options.data)
+        spark.sql(options.statement).show(truncate=60)
+        return 0
     if name == "compact":
         upkeep.compact(spark, options.output)
         return 0

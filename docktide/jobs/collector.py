@@ -1,14 +1,18 @@
 """The collector: from fetched feed documents to the raw tables."""
 
 import uuid
+from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docktide.jobs.loads import RAW_KEYS, quarantine, take_over, upsert_stations
+from docktide.functions.clock import at_or_after
+from docktide.jobs.loads import RAW_KEYS, quarantine, take_over
 from docktide.operators import feeds
-from docktide.operators.skew import first_per_key
-from docktide.session import cached, concurrently, new_folder
+from docktide.operators.skew import first_per_key, last_per_key
+from docktide.session import cached, concurrently, materialize, new_folder
+from docktide.settings import EARLY_RUN_UNTIL, LATE_RUN_FROM
 from docktide.sources import archive
 from docktide.sources.schemas import READING_KEY, READING_VALUES
 from docktide.sources.store import Store, update
@@ -23,7 +27,7 @@ def load_polls(store: Store, status_docs: DataFrame, info_docs: DataFrame) -> No
     replay cannot set attributes back. One that failed is tried again, as its missing half may have come.
     """
     if store.has("poll_log"):
-        done = store.read("poll_log").filter("outcome = 'loaded'").select("poll_id")
+        done = store.read_around("poll_log", status_docs).filter("outcome = 'loaded'").select("poll_id")
         status_docs, info_docs = (docs.join(done, "poll_id", "left_anti") for docs in (status_docs, info_docs))
 
     with (
@@ -37,9 +41,15 @@ def load_polls(store: Store, status_docs: DataFrame, info_docs: DataFrame) -> No
 
 
 def _load_stations(store: Store, polls: DataFrame, info: DataFrame) -> None:
+    """``info_origins`` names the poll that set each station, so that one which loads late cannot set it back."""
+    order = ["polled_at", "poll_id", "entry_no"]
     usable = polls.filter("reason is null").selectExpr("poll_id", "fetched_at as polled_at")
-    stations = feeds.accepted(info).join(usable, "poll_id")
-    upsert_stations(store, stations, ["polled_at", "poll_id", "entry_no"], "fetched_at")
+    entries = feeds.accepted(info).join(usable, "poll_id")
+    if store.has("info_origins"):
+        entries = entries.unionByName(store.read("info_origins"), allowMissingColumns=True)
+    with cached(last_per_key(entries, ["station_id"], order).withColumnRenamed("fetched_at", "loaded_at")) as last:
+        store.upsert("raw_info", last.filter("loaded_at is not null"), ["station_id"])
+        store.replace("info_origins", last.select("station_id", *order))
 
 
 def _load_readings(store: Store, polls: DataFrame, status: DataFrame) -> None:
@@ -62,6 +72,7 @@ def _log_entries(polls: DataFrame, readings: DataFrame, added: DataFrame) -> Dat
     )
     return polls.join(counts, "poll_id", "left").selectExpr(
         "poll_id",
+        "fetched_at",
         "coalesce(reason, 'loaded') as outcome",
         "if(reason is null, snapshot_ts, null) as snapshot_ts",
         "coalesce(rows_read, 0) as rows_read",
@@ -96,6 +107,69 @@ def collect_polls(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return polls.join(stored, "snapshot_ts", "left").selectExpr(*polls.columns, "coalesce(count, 0) as rows_stored")
 
 
+def collect_span(
+    spark: SparkSession, data_dir: str, output_dir: str, since: datetime | None = None, until: datetime | None = None
+) -> int:
+    """One collector run: load the polls whose status document was fetched from ``since`` and before ``until``.
+
+    Returns the number of readings that it added, and only once they are published. Runs may overlap.
+    """
+    source, added = Store(spark, data_dir), []
+
+    def load(store: Store) -> None:
+        before = store.version
+        take_over(store, source, *RAW_KEYS)
+        load_polls(store, *_documents_of_span(source, since, until))
+        added.append(store.read_appended("poll_log", before).agg(F.sum("rows_added")).first()[0] or 0)
+
+    update(spark, output_dir, load)
+    return sum(added)
+
+
+def overlapping_collectors(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    early_until: datetime = EARLY_RUN_UNTIL,
+    late_from: datetime = LATE_RUN_FROM,
+) -> DataFrame:
+    """Start two collector runs with overlapping spans at once, and check that each finds all its readings stored."""
+    source, spans = Store(spark, data_dir), {"early": (None, early_until), "late": (late_from, None)}
+    root = update(spark, output_dir, lambda store: take_over(store, source, *RAW_KEYS)).root
+    added = concurrently(spark, *(partial(collect_span, spark, data_dir, root, *span) for span in spans.values()))
+    store = Store(spark, root)
+    stored = store.read("raw_status")
+    totals = f"{stored.count()}L as status_rows", f"{store.read('raw_info').count()}L as info_rows"
+
+    def account(name: str, rows_added: int) -> DataFrame:
+        status_docs, info_docs = _documents_of_span(source, *spans[name])
+        status = materialize(feeds.status_records(status_docs).select(*feeds.ARRIVAL, *READING_KEY, "reason"))
+        polls = materialize(feeds.poll_verdicts(status, feeds.info_records(info_docs)))
+        loaded = polls.filter("reason is null")
+        keys = feeds.accepted(status).join(loaded, "poll_id", "left_semi").select(*READING_KEY).distinct()
+        return polls.selectExpr(
+            f"'{name}' as run_name",
+            "count(*) as n_polls",
+            "count_if(reason is null) as n_loaded",
+            f"{keys.count()}L as n_keys",
+            f"{rows_added}L as rows_added",
+            f"{store.read_around('raw_status', keys).join(keys, READING_KEY, 'left_semi').count()}L as rows_found",
+            *totals,
+        )
+
+    return reduce(DataFrame.union, concurrently(spark, *(partial(account, *run) for run in zip(spans, added))))
+
+
+def _documents_of_span(source: Store, since: datetime | None, until: datetime | None) -> tuple[DataFrame, DataFrame]:
+    status_docs = source.read("status_docs")
+    if since:
+        status_docs = status_docs.filter(at_or_after("fetched_at", since))
+    if until:
+        status_docs = status_docs.filter(~at_or_after("fetched_at", until))
+    info_docs = archive.spread(source.read("info_docs")).join(status_docs.select("poll_id"), "poll_id", "left_semi")
+    return archive.spread(status_docs), info_docs
+
+
 def feed_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the status documents in an archive folder, then read them back and describe each one."""
     folder = f"{output_dir or new_folder(spark, 'output')}/status_archive/{uuid.uuid4().hex}"

@@ -1,8 +1,9 @@
 """The two raw tables: setting them up, and loading rows into them so that a repeat changes nothing."""
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docktide.functions.clock import utc_date
@@ -50,6 +51,30 @@ def quarantine(store: Store, name: str, rows: DataFrame, key: Sequence[str]) ->
     store.append(name, distinct)
 
 
+def load_status_batch(store: Store, source: Store, where: Column | str = "true") -> None:
+    """Load the chosen rows of the source's ``status_batch`` on top of its history."""
+    batch = source.read("status_batch").filter(where)
+    concurrently(
+        store.spark,
+        lambda: take_over(store, source, "raw_status"),
+        lambda: quarantine(store, "status_batch_rejects", batch.filter(f"not ({HAS_READING_KEY})"), ["row_id"]),
+    )
+    append_readings(store, batch.filter(HAS_READING_KEY), DELIVERY_ORDER)
+
+
+def load_info_batch(store: Store, source: Store, where: Column | str = "true") -> None:
+    """Load the chosen rows of the source's ``info_batch`` on top of its station attributes."""
+    batch = source.read("info_batch").filter(where)
+    take_over(store, source, "raw_info")
+    quarantine(store, "info_batch_rejects", batch.filter("station_id is null"), ["row_id"])
+    upsert_stations(store, batch.filter("station_id is not null"), DELIVERY_ORDER, "received_at")
+
+
+def load_batches(store: Store, source: Store, where: Column | str = "true") -> None:
+    """Load the chosen deliveries of both kinds."""
+    concurrently(store.spark, *(partial(load, store, source, where) for load in (load_status_batch, load_info_batch)))
+
+
 def raw_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Set up both raw tables with the existing history, and account for what they hold per UTC day."""
     source = Store(spark, data_dir)
@@ -72,31 +97,12 @@ def raw_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 def status_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load ``status_batch`` into the history, the first write of each key winning, and return the whole table."""
-    source = Store(spark, data_dir)
-    batch = source.read("status_batch")
-
-    def load(store: Store) -> None:
-        concurrently(
-            spark,
-            lambda: take_over(store, source, "raw_status"),
-            lambda: quarantine(store, "status_batch_rejects", batch.filter(f"not ({HAS_READING_KEY})"), ["row_id"]),
-        )
-        append_readings(store, batch.filter(HAS_READING_KEY), DELIVERY_ORDER)
-
-    return update(spark, output_dir, load).read("raw_status")
+    return update(spark, output_dir, partial(load_status_batch, source=Store(spark, data_dir))).read("raw_status")
 
 
 def info_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load ``info_batch`` into the station attributes, the last write winning, and return the whole table."""
-    source = Store(spark, data_dir)
-    batch = source.read("info_batch")
-
-    def load(store: Store) -> None:
-        take_over(store, source, "raw_info")
-        quarantine(store, "info_batch_rejects", batch.filter("station_id is null"), ["row_id"])
-        upsert_stations(store, batch.filter("station_id is not null"), DELIVERY_ORDER, "received_at")
-
-    return update(spark, output_dir, load).read("raw_info")
+    return update(spark, output_dir, partial(load_info_batch, source=Store(spark, data_dir))).read("raw_info")
 
 
 def station_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

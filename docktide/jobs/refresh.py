@@ -1,7 +1,8 @@
 """Bringing stored facts up to date without rebuilding them.
 
-Each fact notes the version of the ``History`` that it reflects. A refresh takes in every reading added since,
-by a collector or from ``status_batch``, together with the whole past of the stations that have become active.
+A refresh takes in every reading that the ``History`` has gained since the last one, from a collector, in new files
+or from ``status_batch``, together with the whole past of the stations that have become active. Where few stations
+are touched, their ids go into the scans, which then skip all others.
 """
 
 from collections.abc import Callable
@@ -11,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docktide.jobs.history import History
+from docktide.jobs.scope import Scope, widen_scope
 from docktide.operators import changes, stations
 from docktide.operators.episodes import episodes
 from docktide.operators.hourly import HOUR_KEY, hour_tallies, hourly_rates, station_hour
-from docktide.operators.skew import lookup_join
+from docktide.operators.skew import narrowed_to
 from docktide.session import cached
 from docktide.sources.store import Store, update
 
@@ -29,57 +31,37 @@ class Fact:
 
     def set_up(self, store: Store, history: History) -> None:
         """Write the fact in full, unless it is already being kept."""
-        if self._note not in store.notes:
-            readings = history.read()
-            active = self._write_scope(store, history, stations.station_activity(readings))
-            store.replace(self.name, self.build(readings, active))
-            store.notes[self._note] = history.version
+        if not history.has_been_read:
+            scope = self._widen_scope(store, history, history.unread())
+            store.replace(self.name, self.build(history.read(), scope.active))
+            history.mark_as_read()
 
     def catch_up(self, store: Store, history: History) -> None:
         """Apply what the history has gained since the fact last reflected it."""
-        added, before = history.added_since(store.notes[self._note]), store.read(self._scope)
-        activity = stations.station_activity(added).unionByName(before, allowMissingColumns=True)
-        active = self._write_scope(store, history, activity)
-        newly_active = active.subtract(stations.active_ids(before))
-        if count := newly_active.count():
-            past = lookup_join(history.read(), newly_active, ["station_id"], "snapshot_ts", max_table_rows=count)
-            added = added.unionByName(past)
-        with cached(stations.only_active(changes.touched_hours(added), active)) as touched:
+        added = history.unread()
+        scope = self._widen_scope(store, history, added)
+        if scope.gained is not None:
+            added = added.unionByName(scope.of_gained(history.read(), "snapshot_ts"))
+        with cached(stations.only_active(changes.touched_hours(added), scope.active)) as touched:
             self.merge(store, history, touched)
-        store.notes[self._note] = history.version
+        history.mark_as_read()
 
-    @property
-    def _note(self) -> str:
-        return f"{self.name} reflects version"
-
-    @property
-    def _scope(self) -> str:
-        return f"{self.name}_scope"
-
-    def _write_scope(self, store: Store, history: History, activity: DataFrame) -> DataFrame:
-        """Write each station's greatest counters and return the active ids. Unknown ones may yet be named."""
-        peaks = activity.groupBy("station_id").agg(
-            F.expr("max(max_bikes) as max_bikes"), F.expr("max(max_docks) as max_docks")
-        )
-        known = history.source.read("raw_info").selectExpr("station_id", "true as is_known")
-        scope = peaks.join(known, "station_id", "left").selectExpr(
-            *peaks.columns, f"is_known is true and {stations.IS_ACTIVE} as is_active"
-        )
-        return stations.active_ids(store.replace(self._scope, scope))
+    def _widen_scope(self, store: Store, history: History, readings: DataFrame) -> Scope:
+        return widen_scope(store, f"{self.name}_scope", readings, history.source.read("raw_info"))
 
 
 def _merge_hours(store: Store, history: History, touched: DataFrame) -> None:
     days = store.days_of("station_hour", touched)
-    readings = changes.readings_of_hours(history.read(days), touched)
+    readings = changes.readings_of_hours(narrowed_to(history.read(days), touched, "station_id"), touched)
     changed = changes.hour_changes(store.read("station_hour", days), hourly_rates(hour_tallies(readings)))
     store.upsert("station_hour", store.replace("station_hour_changes", changed), HOUR_KEY)
 
 
 def _merge_episodes(store: Store, history: History, touched: DataFrame) -> None:
-    stored = store.read("episodes")
+    stored = narrowed_to(store.read("episodes"), touched, "station_id")
     with cached(changes.resume_points(stored, touched)) as resume:
         days = store.days_of("episodes", resume.selectExpr("from_ts as start_ts"))
-        readings = history.read_from(min(days)) if days else history.read(days)
+        readings = narrowed_to(history.read_from(min(days)) if days else history.read(days), resume, "station_id")
         changed = store.replace("episode_changes", changes.episode_changes(stored, readings, resume))
     gone = F.expr("change_type = 'delete'")
     store.upsert("episodes", changed.filter(~gone), changes.EPISODE_KEY, drop=changed.filter(gone))
@@ -90,15 +72,16 @@ EPISODE_FACT = Fact("episodes", episodes, _merge_episodes)
 
 
 def _refresh(spark: SparkSession, data_dir: str, output_dir: str | None, fact: Fact) -> Store:
-    source = Store(spark, data_dir)
+    def history(store: Store) -> History:
+        return History(Store(spark, data_dir), store, fact.name)
 
     def catch_up(store: Store) -> None:
-        history = History(source, store)
-        if source.has("status_batch"):
-            history.deliver(source.read("status_batch"))
-        fact.catch_up(store, history)
+        readings = history(store)
+        if readings.source.has("status_batch"):
+            readings.deliver(readings.source.read("status_batch"))
+        fact.catch_up(store, readings)
 
-    root = update(spark, output_dir, lambda store: fact.set_up(store, History(source, store))).root
+    root = update(spark, output_dir, lambda store: fact.set_up(store, history(store))).root
     return update(spark, root, catch_up)
 
 

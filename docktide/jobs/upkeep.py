@@ -1,31 +1,92 @@
-"""Housekeeping of an output folder that many small loads have written to."""
+"""Housekeeping of an output folder that many loads and rebuilds have written to."""
 
+import math
+from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from docktide.functions.clock import at_or_after
+from docktide.jobs.build import MARTS, build_marts
+from docktide.jobs.loads import RAW_KEYS, load_batches, take_over
+from docktide.operators.checks import by_table
+from docktide.plans.models import Models
+from docktide.session import concurrently
+from docktide.settings import SECOND_LOAD_FROM
+from docktide.sources.files import FileInfo
 from docktide.sources.store import Store, update
 
+FILE_BYTES = 128 << 20
 
-def compact(spark: SparkSession, output_dir: str, min_folders: int = 2) -> None:
-    """Rewrite each day of a table that is spread over several folders as one. No row changes."""
+
+def merge_small_files(store: Store, name: str, days: Iterable[str]) -> None:
+    """Rewrite those ``days`` of a table that lie in at least twice as many files as their size calls for."""
+    folders = store.folders(name)
+    for day in days:
+        files = [file for folder in folders[day] for file in store.files.details(f"{folder}/*.parquet")]
+        needed = math.ceil(sum(file.size for file in files) / FILE_BYTES)
+        if files and len(files) >= 2 * needed:
+            store.replace(name, store.read(name, {day}).coalesce(needed), {day}, rebalance=False)
+
+
+def compact(spark: SparkSession, output_dir: str) -> Store:
+    """Merge the small files of every table. No row changes, and a second call rewrites nothing."""
 
     def rewrite(store: Store) -> None:
-        for name in store.tables:
-            days = {day for day, folders in store.folders(name).items() if len(folders) >= min_folders}
-            if days:
-                store.replace(name, store.read(name, days), days)
+        concurrently(spark, *(partial(merge_small_files, store, name, store.folders(name)) for name in store.tables))
 
-    update(spark, output_dir, rewrite)
+    return update(spark, output_dir, rewrite)
 
 
 def retired_folders(spark: SparkSession, output_dir: str, min_age: timedelta = timedelta(days=1)) -> list[str]:
     """List the folders that no table uses any more: replaced contents and the remains of stopped jobs.
 
-    Jobs never delete. These folders can go once the queries that began before their replacement have ended,
-    and the streams and refreshes that follow the table have caught up. Folders younger than ``min_age`` are
-    left out, since a running job may yet publish them.
+    No job deletes what another run has written. These folders can go once the queries that began before their
+    replacement have ended, and the streams and refreshes that follow the table have caught up. Folders younger
+    than ``min_age`` are left out, since a running job may yet publish them.
     """
     store = Store(spark, output_dir)
     written_by = datetime.now(UTC) - min_age
     return [folder for name in store.tables for folder in store.retired_folders(name, written_by)]
+
+
+def reclaim(*steps: Store) -> None:
+    """Delete what these steps of the present run wrote to their folder and what has been replaced since."""
+    own = tuple(write for step in steps for write in step.own_writes)
+    for folder in retired_folders(steps[0].spark, steps[0].root, timedelta(0)):
+        if folder.startswith(own):
+            steps[0].files.remove_own(folder)
+
+
+def table_upkeep(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, second_load_from: datetime = SECOND_LOAD_FROM
+) -> DataFrame:
+    """Build, load the deliveries in two parts, rebuild, and leave only merged, current files. One row per table."""
+    source, is_late = Store(spark, data_dir), at_or_after("received_at", second_load_from)
+
+    def build(store: Store) -> None:
+        take_over(store, source, *RAW_KEYS)
+        build_marts(Models(store), store)
+
+    steps = [update(spark, output_dir, build)]
+    for change in (*(partial(load_batches, source=source, where=part) for part in (~is_late, is_late)), build):
+        steps.append(update(spark, steps[0].root, change))
+    files_before = {name: len(_data_files(steps[-1], name)) for name in (*RAW_KEYS, *MARTS)}
+    store = compact(spark, steps[0].root)
+    reclaim(*steps, store)
+
+    def account(name: str) -> DataFrame:
+        paths = [file.path for file in _data_files(store, name)]
+        in_files = spark.read.schema("station_id string").parquet(*paths).count() if paths else 0
+        figures = {"rows_in_files": in_files, "files_before": files_before[name], "files_after": len(paths)}
+        counts = F.count("*").alias("n_rows"), F.count_distinct("station_id").alias("n_stations")
+        return store.read(name).agg(*counts).withColumns({key: F.lit(n).cast("long") for key, n in figures.items()})
+
+    return by_table({name: account(name) for name in files_before})
+
+
+def _data_files(store: Store, name: str) -> list[FileInfo]:
+    """All data files that are kept for a table, those of earlier versions included."""
+    return [file for depth in ("*", "*/*") for file in store.files.details(f"{store.root}/{name}/{depth}/*.parquet")]

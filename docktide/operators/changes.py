@@ -1,8 +1,9 @@
 """What new and late readings change in stored facts, worked out from only the readings that matter."""
 
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docktide.functions.clock import HOUR, floor_time, within
@@ -57,21 +58,27 @@ def resume_points(stored: DataFrame, touched: DataFrame, max_gap: timedelta = MA
     )
 
 
+def after_first_resume(resume: DataFrame) -> Column:
+    """A condition on readings, which a scan can use, that holds from the earliest of the ``resume_points`` on."""
+    return F.col("snapshot_ts") >= F.timestamp_micros(F.lit(resume.agg(F.unix_micros(F.min("from_ts"))).first()[0]))
+
+
+def from_resume_points(rows: DataFrame, resume: DataFrame, time: str, n_stations: int | None = None) -> DataFrame:
+    """The ``rows`` whose ``time`` is not before their station's resume point, joined to that point."""
+    return lookup_join(rows, resume, ["station_id"], time, max_table_rows=n_stations).filter(f"{time} >= from_ts")
+
+
 def episode_changes(stored: DataFrame, readings: DataFrame, resume: DataFrame) -> DataFrame:
     """The episodes from the ``resume_points`` on that differ from the stored ones, matched by their start.
 
     ``change_type`` is 'insert', 'update', 'delete' (with the old values), or 'renumber' if only the number
     has changed.
     """
-    stations = resume.count()
-
-    def from_resume_point(rows: DataFrame, time: str) -> DataFrame:
-        return lookup_join(rows, resume, ["station_id"], time, max_table_rows=stations).filter(f"{time} >= from_ts")
-
+    from_resume_point = partial(from_resume_points, resume=resume, n_stations=resume.count())
     values = f"struct({', '.join(name for name in EPISODE_COLUMNS if name not in EPISODE_KEY)})"
-    before = from_resume_point(stored, "start_ts").selectExpr(*EPISODE_KEY, f"{values} as old")
+    before = from_resume_point(stored, time="start_ts").selectExpr(*EPISODE_KEY, f"{values} as old")
     after = (
-        from_resume_point(materialize(find_episodes(from_resume_point(readings, "snapshot_ts"))), "start_ts")
+        from_resume_point(materialize(find_episodes(from_resume_point(readings, time="snapshot_ts"))), time="start_ts")
         .withColumn("episode_no", F.expr("n_kept + episode_no"))
         .selectExpr(*EPISODE_KEY, f"{values} as new")
     )

@@ -163,11 +163,13 @@ def poll_verdicts(status: DataFrame, info: DataFrame) -> DataFrame:
     of_status = status.filter("entry_no = 0").selectExpr(
         "poll_id", "fetched_at", "snapshot_ts", "coalesce(reason, 'ok') as status"
     )
-    of_info = info.filter("entry_no = 0").selectExpr("poll_id", "coalesce(reason, 'ok') as info")
+    of_info = info.filter("entry_no = 0").selectExpr(
+        "poll_id", "fetched_at as info_fetched_at", "coalesce(reason, 'ok') as info"
+    )
     both = of_status.join(of_info, "poll_id", "full").fillna("missing", ["status", "info"])
     return both.selectExpr(
         "poll_id",
-        "fetched_at",
+        "coalesce(fetched_at, info_fetched_at) as fetched_at",
         "snapshot_ts",
         "case when status <> 'ok' then 'status_' || status when info <> 'ok' then 'info_' || info end as reason",
     )

@@ -19,6 +19,16 @@ RUN_SCHEMA = (
     "run_no bigint"
 )
 
+# All that episodes and alerts need to know of a reading.
+READING_STATE = ["station_id", "snapshot_ts", "is_operating", "is_empty", "is_full", "is_stockout"]
+
+
+def rewound(latest: DataFrame, resume: DataFrame) -> DataFrame:
+    """The ``latest`` runs, with each station that has a resume point set back to a normal moment just before it."""
+    just_before = "timestamp_micros(unix_micros(from_ts) - 1)"
+    normal = resume.selectExpr("station_id", "false", just_before, just_before, "1L", "false", "n_kept + 1")
+    return latest.join(resume, "station_id", "left_anti").union(normal)
+
 
 def continue_runs(latest: DataFrame, readings: DataFrame, active: DataFrame, max_gap: timedelta = MAX_GAP) -> DataFrame:
     """The stock-out runs from the ``latest`` ones on, and each active station's new latest run, of any state.

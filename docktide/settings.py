@@ -25,6 +25,13 @@ AS_OF = datetime(2026, 9, 12, 2, tzinfo=UTC)
 # The night that moves are planned for. Forecasts learn from what precedes it and are judged on what follows.
 PLANNING_TIME = datetime(2026, 9, 11, tzinfo=UTC)
 
+# Two collector runs that overlap: the early one takes the polls fetched before its end, the late one from its start.
+EARLY_RUN_UNTIL = datetime(2026, 9, 12, 1, 50, tzinfo=UTC)
+LATE_RUN_FROM = datetime(2026, 9, 12, tzinfo=UTC)
+
+# Where the waiting deliveries are divided into two loads.
+SECOND_LOAD_FROM = datetime(2026, 9, 12, 1, tzinfo=UTC)
+
 # How far a rider walks to another station, and how far a crew carries bikes, in metres.
 WALKING_DISTANCE_M = 500.0
 TRANSFER_DISTANCE_M = 2000.0

@@ -1,10 +1,21 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import os
+import time
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class FileInfo(NamedTuple):
+    """A file's path, its size in bytes and the epoch milliseconds of its last change."""
+
+    path: str
+    size: int
+    modified_ms: int
+
+
 class Files:
     """The file system that holds ``root``."""
 
@@ -22,12 +33,12 @@ class Files:
 
     def names(self, pattern: str) -> list[str]:
         """The names of the files and folders that match a glob pattern."""
-        return [status.getPath().getName() for status in self._system.globStatus(self._path(pattern)) or []]
+        return [status.getPath().getName() for status in self._matches(pattern)]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest name that matches a glob pattern, if any does."""
-        matches = self._system.globStatus(self._path(pattern))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def details(self, pattern: str) -> list[FileInfo]:
+        """The files that match a glob pattern."""
+        files = (status for status in self._matches(pattern) if status.isFile())
+        return [FileInfo(file.getPath().toString(), file.getLen(), file.getModificationTime()) for file in files]
 
     def read_text(self, path: str) -> str:
         """The content of a small text file."""
@@ -38,13 +49,32 @@ class Files:
             stream.close()
 
     def create_text(self, path: str, text: str) -> bool:
-        """Make a small text file appear whole or not at all. False if ``path`` is taken."""
+        """Make a small text file appear whole or not at all. Of simultaneous callers, all but one get False."""
         draft, target = self._path(f"{path}.{uuid.uuid4().hex}.draft"), self._path(path)
-        if self._system.exists(target):
-            return False
         stream = self._system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        return not self._system.exists(target) and self._system.rename(draft, target)
+        try:
+            location = self._system.resolvePath(draft).toUri()
+            if location.getScheme() != "file":
+                return not self._system.exists(target) and self._system.rename(draft, target)
+            # A POSIX rename replaces its target without a word, whereas a link refuses to.
+            os.link(location.getPath(), os.path.join(os.path.dirname(location.getPath()), target.getName()))
+            return True
+        except FileExistsError:
+            return False
+        finally:
+            self._system.delete(draft, False)
+
+    def touch(self, path: str) -> None:
+        """Set a file's time of change to now."""
+        self._system.setTimes(self._path(path), int(time.time() * 1000), -1)
+
+    def remove_own(self, path: str) -> None:
+        """Remove a file or a folder that the caller has itself made during this run."""
+        self._system.delete(self._path(path), True)
+
+    def _matches(self, pattern: str):
+        return self._system.globStatus(self._path(pattern)) or []

@@ -7,7 +7,8 @@ A table is the Parquet file or folder ``<name>.parquet``. Feed documents may ins
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from docktide.sources.files import Files
+from docktide.session import literal_rows
+from docktide.sources.files import FileInfo, Files
 from docktide.sources.schemas import DOCUMENT, SCHEMAS
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
@@ -32,6 +33,19 @@ class Inputs:
         """The rows that are there now."""
         return self._load(self._spark.read, name)
 
+    def files(self, name: str) -> list[FileInfo]:
+        """The files of a Parquet table, however deep in its folder they lie."""
+        found, pattern = [], f"{self._root}/{name}.parquet"
+        while self._files.names(pattern):
+            found += self._files.details(pattern)
+            pattern += "/[^_.]*"
+        return found
+
+    def read_files(self, name: str, paths: list[str]) -> DataFrame:
+        """The rows in some of a table's ``files``."""
+        schema = SCHEMAS[name]
+        return self._spark.read.schema(schema).parquet(*paths) if paths else literal_rows(self._spark, [], schema)
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The rows that are there or arrive, oldest files first."""
         # By default a stream ignores files a week older than its newest. No delivery is too old here.

@@ -38,4 +38,15 @@ DATED_BY = {
     "named_station_hours": "hour_ts",
     "episodes": "start_ts",
     "closed_episodes": "start_ts",
+    "closed_alert_episodes": "start_ts",
+    "stockout_alerts": "start_ts",
+    "episodes_past": "snapshot_ts",
+    "alert_episodes_past": "snapshot_ts",
+    "live_station_hour": "hour_ts",
+    "delivery_monitor": "slot_ts",
+    "poll_log": "fetched_at",
+    "pending_docs": "fetched_at",
 }
+
+# Those of them in which every micro-batch rereads or rewrites its period get a folder per hour instead.
+FILED_BY_HOUR = {"hour_tallies", "live_station_hour", "pending_docs"}

@@ -1,4 +1,4 @@
-"""A folder of Parquet tables whose changes are published together.
+"""A folder of Parquet tables whose changes are published together, by one writer at a time.
 
 Spark's overwrite deletes a table before it writes the new one, and its append can stop halfway. Jobs
 therefore always write to new folders, and finish by publishing a small index of the folders that make up
@@ -7,36 +7,32 @@ each table::
     <root>/raw_status/20260912T020000-<random>/day=2026-09-08/part-*.parquet
     <root>/_published/0000000007.json
 
-Readers follow the newest index, so they see all of a job's changes or none. Nothing is ever deleted.
+Readers follow the newest index, so they see all of a job's changes or none.
 A table that no job has written is looked for among the folder's ``Inputs``.
 """
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
-from copy import deepcopy
 from datetime import UTC, datetime
 from functools import partial
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from docktide.functions.clock import utc_date
 from docktide.session import concurrently, literal_rows, new_folder
 from docktide.sources.files import Files
 from docktide.sources.inputs import Inputs
+from docktide.sources.layout import FIRST_DAY, LAST_DAY, UNDATED, Footprint, period_of
+from docktide.sources.lease import turn
 from docktide.sources.schemas import DATED_BY
 
-# Times beyond these days are filed under them, so that days always sort as text.
-FIRST_DAY, LAST_DAY = "0001-01-01", "9999-12-31"
-
-_UNDATED = "all"
 _WRITE_TIME = "%Y%m%dT%H%M%S"
 
 
 class PublishConflict(RuntimeError):
-    """Another job changed the same table and published first."""
+    """Another job has published since this one opened the folder."""
 
 
 class Store:
@@ -45,17 +41,18 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self._files = Files(spark, self.root)
-        self._inputs = Inputs(spark, self.root)
-        newest = self._files.last_name(self.publications)
-        self._published = int(newest.removesuffix(".json")) if newest else 0
-        index = self._index(self._published) if newest else {}
+        self.files = Files(spark, self.root)
+        self.inputs = Inputs(spark, self.root)
+        self._published = self._newest_version()
+        index = self._index(self._published) if self._published else {}
         self._schemas: dict[str, str] = index.get("schemas", {})
         self._folders: dict[str, dict[str, list[str]]] = index.get("folders", {})
         self._appended: dict[str, list[str]] = {}
         # Small facts that are published along with the tables, such as a stream's last micro-batch.
         self.notes: dict[str, int | str] = index.get("notes", {})
-        self._unchanged = deepcopy(self._contents())
+        # The folders that were made through this object.
+        self.own_writes: list[str] = []
+        self._unchanged = self._contents()
 
     @property
     def version(self) -> int:
@@ -74,7 +71,7 @@ class Store:
 
     def has(self, name: str) -> bool:
         """Whether the folder holds this table, written by a job or as a plain input."""
-        return name in self._schemas or self._inputs.has(name)
+        return name in self._schemas or self.inputs.has(name)
 
     def folders(self, name: str) -> dict[str, list[str]]:
         """The folders of a written table by day, for tools that read the Parquet files directly."""
@@ -85,7 +82,7 @@ class Store:
         in_use = {folder for folders in self._folders[name].values() for folder in folders}
         writes_in_use = {folder.split("/")[0] for folder in in_use}
         retired = []
-        for write in self._files.names(f"{self.root}/{name}/[0-9]*-*"):
+        for write in self.files.names(f"{self.root}/{name}/[0-9]*-*"):
             if write.partition("-")[0] <= written_by.strftime(_WRITE_TIME):
                 retired += set(self._day_folders(name, write).values()) - in_use if write in writes_in_use else [write]
         return self._paths(name, sorted(retired))
@@ -97,6 +94,11 @@ class Store:
         chosen = (folders for day, folders in self._folders[name].items() if days is None or day in days)
         return self._scan(name, chain.from_iterable(chosen))
 
+    def read_around(self, name: str, rows: DataFrame) -> DataFrame:
+        """At least the rows of a table that have the time of one of ``rows``."""
+        footprint = Footprint.of(name, rows)
+        return self.read(name, footprint.periods).filter(footprint.covers)
+
     def read_appended(self, name: str, after_version: int) -> DataFrame:
         """The rows appended to a table since that version, this job's own included. Since version 0, all of them."""
         if not after_version:
@@ -105,19 +107,15 @@ class Store:
         return self._scan(name, chain.from_iterable(log.get(name, []) for log in [*published, self._appended]))
 
     def days_of(self, name: str, rows: DataFrame) -> set[str]:
-        """The UTC days of table ``name`` into which ``rows`` fall."""
-        if name not in DATED_BY:
-            return {_UNDATED}
-        days = rows.dropna(subset=DATED_BY[name]).select(_day(name).alias("day")).distinct()
-        return {row.day.isoformat() for row in days.collect()}
+        """The UTC days of table ``name`` into which ``rows`` fall, or the hours if it is filed by those."""
+        return Footprint.of(name, rows).periods
 
     def missing(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The ``rows`` whose ``key`` the table lacks."""
         if not self.has(name) or self._folders.get(name) == {}:
             return rows
-        stored = self.read(name, self.days_of(name, rows)).select(*key)
         # Narrowing the stored keys first lets a small load filter the table instead of shuffling it.
-        taken = stored.join(rows.select(*key), list(key), "left_semi")
+        taken = self.read_around(name, rows).select(*key).join(rows.select(*key), list(key), "left_semi")
         return rows.join(taken, list(key), "left_anti").select(*rows.columns)
 
     def create(self, name: str, schema: str) -> None:
@@ -134,14 +132,16 @@ class Store:
         self._appended.setdefault(name, []).extend(written)
         return self._scan(name, written)
 
-    def replace(self, name: str, rows: DataFrame, days: Collection[str] | None = None) -> DataFrame:
+    def replace(
+        self, name: str, rows: DataFrame, days: Collection[str] | None = None, rebalance: bool = True
+    ) -> DataFrame:
         """Put ``rows`` in place of a whole table or of some of its ``days``, and return them as written."""
         if days is None:
             self._schemas.pop(name, None)
             self._folders.pop(name, None)
         else:
             self._folders[name] = {day: kept for day, kept in self._folders[name].items() if day not in days}
-        return self._scan(name, self._write(name, rows, rebalance=True))
+        return self._scan(name, self._write(name, rows, rebalance))
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several whole tables, writing them side by side."""
@@ -153,60 +153,62 @@ class Store:
             self.replace(name, rows)
             return
         outdated = rows.select(*key) if drop is None else rows.select(*key).union(drop.select(*key))
-        days = self.days_of(name, outdated)
-        stored = self.read(name, days)
-        merged = stored.join(outdated, list(key), "left_anti").unionByName(rows.select(*stored.columns))
-        self.replace(name, merged.select(*stored.columns), days)
+        if days := self.days_of(name, outdated):
+            stored = self.read(name, days)
+            merged = stored.join(outdated, list(key), "left_anti").unionByName(rows.select(*stored.columns))
+            self.replace(name, merged.select(*stored.columns), days)
 
     def publish(self) -> None:
-        """Make all changes since the last call visible at once, beside what other jobs did to other tables."""
-        if self._contents() == self._unchanged:
-            return
-        while True:
-            self._published += 1
-            index = json.dumps({**self._contents(), "appended": self._appended})
-            if self._files.create_text(self._index_path(self._published), index):
-                break
-            self._adopt(self._index(self._published))
-        self._unchanged, self._appended = deepcopy(self._contents()), {}
-
-    def _contents(self) -> dict[str, dict]:
-        return {"schemas": self._schemas, "folders": self._folders, "notes": self.notes}
-
-    def _adopt(self, index: dict) -> None:
-        """Take in what another job has published meanwhile, unless both changed the same thing."""
-        for section, ours in self._contents().items():
-            before = self._unchanged[section]
-            for name, theirs in index[section].items():
-                if theirs != before.get(name):
-                    if ours.get(name) != before.get(name):
-                        raise PublishConflict(f"Another job has changed {name} in {self.root}.")
-                    ours[name], before[name] = theirs, deepcopy(theirs)
+        """Make all changes since the last call visible at once."""
+        if self._contents() != self._unchanged:
+            if not self.files.create_text(self._index_path(self._published + 1), self._contents()):
+                raise PublishConflict(f"Another job has published to {self.root} meanwhile.")
+            self._published, self._appended = self._published + 1, {}
+            self._unchanged = self._contents()
+
+    def _contents(self) -> str:
+        index = {"schemas": self._schemas, "folders": self._folders, "notes": self.notes, "appended": self._appended}
+        return json.dumps(index)
 
     def _write(self, name: str, rows: DataFrame, rebalance: bool) -> list[str]:
         self.create(name, rows.schema.toNullable().toDDL())
         write = f"{datetime.now(UTC).strftime(_WRITE_TIME)}-{uuid.uuid4().hex}"
         target = f"{self.root}/{name}/{write}"
+        self.own_writes.append(target)
         if name in DATED_BY:
-            dated = rows.withColumn("day", _day(name))
+            dated = rows.withColumn("day", period_of(name))
             # Rebalancing gathers the rows of small days and splits those of large ones, for even file sizes.
-            (dated.hint("rebalance", "day") if rebalance else dated).write.partitionBy("day").parquet(target)
+            dated = dated.hint("rebalance", "day") if rebalance else dated
+            # In files ordered by station, a scan for a few stations skips the pages of all others.
+            order = ["day", "station_id"] if "station_id" in rows.columns else ["day"]
+            dated.sortWithinPartitions(*order).write.partitionBy("day").parquet(target)
             written = self._day_folders(name, write)
         else:
             rows.write.parquet(target)
-            written = {_UNDATED: write}
+            written = {UNDATED: write}
         for day, folder in written.items():
             self._folders[name].setdefault(day, []).append(folder)
         return list(written.values())
 
+    def _newest_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last without listing them all."""
+
+        def is_free(version: int) -> bool:
+            return not self.files.exists(self._index_path(version))
+
+        free = 1
+        while not is_free(free):
+            free *= 2
+        return bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
+
     def _index_path(self, version: int) -> str:
         return f"{self.root}/_published/{version:010d}.json"
 
     def _index(self, version: int) -> dict:
-        return json.loads(self._files.read_text(self._index_path(version)))
+        return json.loads(self.files.read_text(self._index_path(version)))
 
     def _read_input(self, name: str, days: Collection[str] | None) -> DataFrame:
-        rows = self._inputs.read(name)
+        rows = self.inputs.read(name)
         if days is None or name not in DATED_BY:
             return rows
         if not days:
@@ -218,7 +220,7 @@ class Store:
         return rows
 
     def _day_folders(self, name: str, write: str) -> dict[str, str]:
-        found = self._files.names(f"{self.root}/{name}/{write}/day=*")
+        found = self.files.names(f"{self.root}/{name}/{write}/day=*")
         return {folder.removeprefix("day="): f"{write}/{folder}" for folder in found}
 
     def _paths(self, name: str, folders: Iterable[str]) -> list[str]:
@@ -229,26 +231,17 @@ class Store:
         return self.spark.read.schema(schema).parquet(*paths) if paths else literal_rows(self.spark, [], schema)
 
 
-def _day(name: str) -> Column:
-    return F.least(F.greatest(utc_date(DATED_BY[name]), F.expr(f"date '{FIRST_DAY}'")), F.expr(f"date '{LAST_DAY}'"))
-
-
-def update(spark: SparkSession, root: str | None, change: Callable[[Store], object], attempts: int = 3) -> Store:
+def update(spark: SparkSession, root: str | None, change: Callable[[Store], object]) -> Store:
     """Apply ``change`` to the tables in ``root`` (a new shared folder if None) and publish the result.
 
-    When an overlapping job has changed the same table first, the change is worked out again on top of that.
+    A job that finds another one writing there waits for its turn, and then starts from what that one published.
     """
     root = root or new_folder(spark, "output")
-    while True:
+    with turn(Files(spark, root), f"{root}/_writer"):
         store = Store(spark, root)
         change(store)
-        try:
-            store.publish()
-            return store
-        except PublishConflict:
-            attempts -= 1
-            if attempts <= 0:
-                raise
+        store.publish()
+    return store
 
 
 def save(root: str | None, name: str, rows: DataFrame) -> DataFrame:

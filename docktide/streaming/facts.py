@@ -1,89 +1,60 @@
 """The hourly fact, the episodes and stock-out alerts, kept current from a stream of stored readings.
 
-A stream cannot take back its past when a station becomes active, so the active stations are fixed when it
-first starts. ``jobs.refresh`` and the daily build judge activity anew.
+Readings may come in any order and however late, and a station that becomes active brings in its whole past. After
+every batch the tables are those that a full build over the readings so far would give.
 """
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from docktide.operators import hourly, live_runs
-from docktide.operators.skew import lookup_join
+from docktide.jobs.scope import Scope, widen_scope
+from docktide.operators import changes, hourly, live_runs
+from docktide.operators.skew import lookup_join, narrowed_to
 from docktide.operators.staging import clean_readings
-from docktide.operators.stations import only_active
-from docktide.plans.models import Models
-from docktide.session import cached
+from docktide.session import cached, materialize
 from docktide.sources.store import Store
-from docktide.streaming.runner import ONE_PASS, Schedule, Step, follow_readings
-
-
-def _run_on_readings(
-    name: str, spark: SparkSession, data_dir: str, output_dir: str | None, schedule: Schedule, step: Step
-) -> Store:
-    source = Store(spark, data_dir)
-
-    def fix_scope(store: Store) -> None:
-        if not store.has("stream_scope"):
-            store.replace("stream_scope", Models(source).active)
-
-    def on_batch(store: Store, raw_status: DataFrame) -> None:
-        step(store, clean_readings(raw_status).filter("is_operating"))
-
-    return follow_readings(name, source, output_dir, schedule, on_batch, fix_scope)
-
-
-def _in_time_order(store: Store, late_table: str, readings: DataFrame, latest: DataFrame) -> DataFrame:
-    """The readings that follow their station's latest run. The others are kept in ``late_table``."""
-    stations = latest.count()
-    if not stations:
-        return readings
-    seen = latest.select("station_id", "last_at")
-    placed = lookup_join(readings, seen, ["station_id"], "snapshot_ts", "left", max_table_rows=stations)
-    store.append(late_table, placed.filter("snapshot_ts <= last_at").drop("last_at"))
-    return placed.filter("last_at is null or snapshot_ts > last_at").drop("last_at")
+from docktide.streaming.runner import ONE_PASS, Schedule, follow_readings
 
 
 def stream_station_hour(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, schedule: Schedule = ONE_PASS
 ) -> DataFrame:
-    """Maintain the hourly fact, the unfinished hour included. Readings may come in any order, however late."""
+    """Maintain the hourly fact in ``live_station_hour``, the unfinished hour included."""
 
-    def step(store: Store, readings: DataFrame) -> None:
+    def step(store: Store, readings: DataFrame, scope: Scope) -> None:
         has_earlier = store.has("hour_tallies")
         tallies = store.append("hour_tallies", hourly.hour_tallies(readings))
         if has_earlier:
-            touched = tallies.select(*hourly.HOUR_KEY).distinct()
-            of_those_days = store.read("hour_tallies", store.days_of("hour_tallies", tallies))
-            tallies = lookup_join(of_those_days, touched, hourly.HOUR_KEY, "last_reported")
-        with cached(only_active(hourly.hourly_rates(tallies), store.read("stream_scope"))) as hours:
-            store.upsert("station_hour", hours, hourly.HOUR_KEY)
+            if scope.gained is not None:
+                tallies = tallies.unionByName(scope.of_gained(store.read("hour_tallies"), "hour_ts"))
+            touched = materialize(tallies.select(*hourly.HOUR_KEY).distinct())
+            tallies = lookup_join(store.read_around("hour_tallies", touched), touched, hourly.HOUR_KEY, "last_reported")
+        with cached(hourly.hourly_rates(tallies).join(scope.active, "station_id")) as hours:
+            store.upsert("live_station_hour", hours, hourly.HOUR_KEY)
 
-    return _run_on_readings("station_hour", spark, data_dir, output_dir, schedule, step).read("station_hour")
+    return _run_on_readings("station_hour", spark, data_dir, output_dir, schedule, step).read("live_station_hour")
 
 
 def stream_episodes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, schedule: Schedule = ONE_PASS
 ) -> DataFrame:
-    """Detect episodes as batches arrive in time order, and return the closed ones with those still open.
+    """Detect episodes as readings arrive, and return the closed ones with those still open.
 
-    A closed episode is appended to ``closed_episodes`` once and never changes; ``open_episodes`` holds the
-    others. A reading older than its station's last one is kept in ``late_episode_readings``.
+    A closed episode is appended to ``closed_episodes`` and changes only if a late reading extends, splits or
+    renumbers it. ``open_episodes`` holds the others.
     """
+    tracker = _EpisodeTracker("episodes")
 
-    def step(store: Store, readings: DataFrame) -> None:
-        store.create("episode_runs", live_runs.RUN_SCHEMA)
-        latest = store.read("episode_runs")
-        readings = _in_time_order(store, "late_episode_readings", readings, latest)
-        with cached(live_runs.continue_runs(latest, readings, store.read("stream_scope"))) as runs:
-            newest = runs.filter("next_at is null")
-            store.append("closed_episodes", live_runs.as_episodes(runs.filter("next_at is not null")))
-            store.replace_all(
-                {"open_episodes": live_runs.as_episodes(newest), "episode_runs": newest.select(*latest.columns)}
-            )
+    def step(store: Store, readings: DataFrame, scope: Scope) -> None:
+        with tracker.advance(store, readings, scope):
+            pass
 
-    store = _run_on_readings("episodes", spark, data_dir, output_dir, schedule, step)
-    return store.read("closed_episodes").unionByName(store.read("open_episodes"))
+    return tracker.episodes(_run_on_readings("episodes", spark, data_dir, output_dir, schedule, step))
 
 
 def stream_stockout_alerts(
@@ -95,17 +66,93 @@ def stream_stockout_alerts(
 ) -> DataFrame:
     """Append one alert as soon as a station has been seen empty or full for ``patience`` on end.
 
-    Batches must arrive in time order. A reading older than its station's last one is kept in
-    ``late_alert_readings``.
+    A late reading raises any alert that it makes due, and corrects or withdraws those that it proves wrong.
     """
+    tracker = _EpisodeTracker("alert_episodes")
 
-    def step(store: Store, readings: DataFrame) -> None:
-        store.create("alert_runs", live_runs.RUN_SCHEMA)
-        latest = store.read("alert_runs")
-        readings = _in_time_order(store, "late_alert_readings", readings, latest)
-        with cached(live_runs.continue_runs(latest, readings, store.read("stream_scope"))) as runs:
-            overdue = live_runs.newly_overdue(latest, runs, patience)
-            store.append("stockout_alerts", live_runs.alerts(overdue, readings, patience))
-            store.replace("alert_runs", runs.filter("next_at is null").select(*latest.columns))
+    def step(store: Store, readings: DataFrame, scope: Scope) -> None:
+        with tracker.advance(store, readings, scope) as progress:
+            overdue = live_runs.newly_overdue(progress.latest, progress.runs, patience)
+            progress.record(store, "stockout_alerts", live_runs.alerts(overdue, progress.readings, patience))
 
     return _run_on_readings("stockout_alerts", spark, data_dir, output_dir, schedule, step).read("stockout_alerts")
+
+
+def _run_on_readings(
+    name: str,
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    schedule: Schedule,
+    step: Callable[[Store, DataFrame, Scope], None],
+) -> Store:
+    def on_batch(store: Store, raw_status: DataFrame) -> None:
+        readings = clean_readings(raw_status)
+        scope = widen_scope(store, f"stream_{name}_scope", readings, Store(store.spark, data_dir).read("raw_info"))
+        step(store, readings.filter("is_operating"), scope)
+
+    # A station may become known, and so active, while no reading comes.
+    return follow_readings(name, Store(spark, data_dir), output_dir, schedule, on_batch, step_when_idle=True)
+
+
+@dataclass(frozen=True)
+class _Progress:
+    """The ``runs`` that ``readings`` make from the ``latest`` ones on, and where stations had to ``resume``, if any."""
+
+    latest: DataFrame
+    readings: DataFrame
+    runs: DataFrame
+    resume: DataFrame | None
+
+    def record(self, store: Store, table: str, rows: DataFrame) -> None:
+        """Append the ``rows`` of new episodes. Those written before from a resume point on are corrected in place."""
+        if self.resume is not None:
+            rows = materialize(rows)
+            written = narrowed_to(store.read(table), self.resume, "station_id")
+            before = materialize(changes.from_resume_points(written, self.resume, "start_ts").select(*rows.columns))
+            corrected = rows.exceptAll(before).join(before, changes.EPISODE_KEY, "left_semi")
+            store.upsert(table, corrected, changes.EPISODE_KEY, drop=before.exceptAll(rows))
+            rows = rows.join(before, changes.EPISODE_KEY, "left_anti").select(*rows.columns)
+        store.append(table, rows)
+
+
+class _EpisodeTracker:
+    """A stream's episodes. Readings in time order need only each station's latest run; late ones replay its past."""
+
+    def __init__(self, name: str):
+        self._closed, self._open = f"closed_{name}", f"open_{name}"
+        self._latest, self._past = f"{name}_latest_runs", f"{name}_past"
+
+    def episodes(self, store: Store) -> DataFrame:
+        return store.read(self._closed).unionByName(store.read(self._open))
+
+    @contextmanager
+    def advance(self, store: Store, readings: DataFrame, scope: Scope) -> Iterator[_Progress]:
+        has_earlier = store.has(self._latest)
+        store.create(self._latest, live_runs.RUN_SCHEMA)
+        latest, readings = store.read(self._latest), store.append(self._past, readings.select(*live_runs.READING_STATE))
+        resume = self._resume_points(store, readings, latest, scope) if has_earlier else None
+        if resume is not None:
+            past = narrowed_to(store.read(self._past), resume, "station_id").filter(changes.after_first_resume(resume))
+            replayed = changes.from_resume_points(past, resume, "snapshot_ts")
+            in_order = lookup_join(readings, resume, ["station_id"], "snapshot_ts", "left").filter("from_ts is null")
+            readings = materialize(in_order.unionByName(replayed).select(*live_runs.READING_STATE))
+            latest = live_runs.rewound(latest, resume)
+
+        with cached(live_runs.continue_runs(latest, readings, scope.active)) as runs:
+            progress, newest = _Progress(latest, readings, runs, resume), runs.filter("next_at is null")
+            progress.record(store, self._closed, live_runs.as_episodes(runs.filter("next_at is not null")))
+            store.replace_all({self._open: live_runs.as_episodes(newest), self._latest: newest.select(*latest.columns)})
+            yield progress
+
+    def _resume_points(self, store: Store, readings: DataFrame, latest: DataFrame, scope: Scope) -> DataFrame | None:
+        """Where to go back to for the stations that have late readings or have just become active, if there are any."""
+        earliest = F.min("snapshot_ts").alias("added_ts")
+        touched = readings.groupBy("station_id").agg(earliest)
+        touched = touched.join(latest, "station_id").filter("added_ts <= last_at").select(*touched.columns)
+        if scope.gained is not None:
+            whole_past = scope.of_gained(store.read(self._past), "snapshot_ts")
+            touched = touched.union(whole_past.groupBy("station_id").agg(earliest))
+        if (touched := materialize(touched)).isEmpty():
+            return None
+        return materialize(changes.resume_points(narrowed_to(self.episodes(store), touched, "station_id"), touched))

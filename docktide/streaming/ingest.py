@@ -1,7 +1,7 @@
 """Continuous loading of feed documents into the raw tables.
 
 These streams set no watermark: a snapshot is kept however late it comes, so repeats are found in the stored
-days that a batch touches and not in streaming state. Files are expected in their order of arrival.
+times that a batch touches and not in streaming state. Files are expected in their order of arrival.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from docktide.jobs.loads import RAW_KEYS, append_readings, quarantine, take_over
 from docktide.operators import feeds
 from docktide.session import cached
 from docktide.sources.archive import spread
+from docktide.sources.schemas import DOCUMENT
 from docktide.sources.store import Store
 from docktide.streaming.runner import ONE_PASS, Schedule, read_stream, run_stream
 
@@ -52,22 +53,30 @@ def stream_collect_polls(
 ) -> DataFrame:
     """The collector's loop: load whole polls into both raw tables, and return what each station then has.
 
-    A status document sets its poll off, so the information document should be landed first. If it comes
-    later, the poll is logged as failed and the next ``collect_polls`` on the same folders takes it up.
+    Only new files are read. A poll's two documents may come in either order and however far apart: the first
+    waits in ``pending_docs`` for the second.
     """
 
     def set_up(store: Store) -> None:
         take_over(store, Store(spark, data_dir), *RAW_KEYS)
 
-    def step(store: Store, status_docs: DataFrame) -> None:
-        # Where poll ids grow with time, their range lets the scan skip the older files of the archive.
-        lowest, highest = status_docs.agg(F.min("poll_id"), F.max("poll_id")).first()
-        archived = Store(store.spark, data_dir).read("info_docs").filter(F.col("poll_id").between(lowest, highest))
-        info_docs = spread(archived).join(status_docs.select("poll_id"), "poll_id", "left_semi")
-        load_polls(store, spread(status_docs), info_docs)
-
-    docs = read_stream(spark, data_dir, "status_docs", schedule)
-    store = run_stream("collect_polls", docs, output_dir, schedule, step, set_up)
+    def step(store: Store, arrived: DataFrame) -> None:
+        store.create("pending_docs", f"{DOCUMENT}, feed string")
+        docs = spread(arrived)
+        if store.folders("pending_docs"):
+            # Only the ids of all waiting documents are read, and the bodies of those whose poll is now complete.
+            awaited = store.read("pending_docs").join(arrived, "poll_id", "left_semi")
+            docs = docs.unionByName(store.read_around("pending_docs", awaited).join(arrived, "poll_id", "left_semi"))
+        with cached(docs.dropDuplicates(["feed", "poll_id"])) as docs:
+            load_polls(store, *(spread(docs.filter(F.col("feed") == feed).drop("feed")) for feed in ("status", "info")))
+            whole = docs.groupBy("poll_id").count().filter("count = 2")
+            halves = docs.join(whole, "poll_id", "left_anti")
+            store.upsert("pending_docs", halves, ["feed", "poll_id", "fetched_at"], drop=docs)
+
+    status_docs = read_stream(spark, data_dir, "status_docs", schedule).withColumn("feed", F.lit("status"))
+    # No information document is held back for a later batch, so the polls load in the order of their status documents.
+    info_docs = read_stream(spark, data_dir, "info_docs", ONE_PASS).withColumn("feed", F.lit("info"))
+    store = run_stream("collect_polls", status_docs.union(info_docs), output_dir, schedule, step, set_up)
     readings = (
         store.read("raw_status")
         .groupBy("station_id")

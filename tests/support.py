@@ -3,7 +3,9 @@
 import math
 import os
 import uuid
-from collections.abc import Iterable, Mapping
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -93,6 +95,19 @@ def stated(name: str, data_dir) -> pa.Table:
     return run_sql(statement_sql(name), data_dir)
 
 
+@contextmanager
+def file_traffic(spark) -> Iterator[Counter]:
+    """The bytes that the local session has ``read`` from files and ``written`` to them when the block ends."""
+
+    def totals() -> Counter:
+        counts = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file")
+        return Counter(read=counts.getLong("bytesRead"), written=counts.getLong("bytesWritten"))
+
+    before, traffic = totals(), Counter()
+    yield traffic
+    traffic.update(totals() - before)
+
+
 def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
     return result.toArrow() if isinstance(result, DataFrame) else result
 

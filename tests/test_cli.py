@@ -21,6 +21,8 @@ def test_a_query_prints_and_saves_its_result(spark, golden_dir, output_dir, caps
     assert main(["collection_coverage", *folders, "--since", "2026-09-09T09:00"]) == 0
     assert "n_snapshots" in capsys.readouterr().out
     assert tuples(Store(spark, output_dir).read("collection_coverage"), "n_snapshots") == [(2,)]
+    assert main(["sql", "select 40 + n_snapshots from collection_coverage", "--data", output_dir]) == 0
+    assert "42" in capsys.readouterr().out
 
 
 @pytest.mark.parametrize(("now", "status"), [("21:16", 0), ("21:17", 1), ("23:00+02:00", 0)])

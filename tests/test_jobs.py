@@ -5,8 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from docktide.jobs import build, collector, exports, loads, refresh
+from docktide.jobs import build, catalogue, collector, exports, loads, refresh, upkeep
 from docktide.plans.models import Models
+from docktide.session import concurrently
 from docktide.sources.store import Store
 from docktide.streaming import ingest
 from tests import golden
@@ -58,6 +59,62 @@ def test_the_collector_writes_both_raw_tables(spark, awkward_dir):
         assert_same_rows(store.read(table), stated(statement, awkward_dir).select(store.read(table).columns))
 
 
+def test_the_stream_alone_loads_a_poll_whose_halves_come_apart(spark, data_dir, output_dir):
+    def land(table, poll_id):
+        add_file(data_dir, table, [document(poll_id, {"station_id": "A", "name": f"Name {poll_id}"})])
+
+    def run():
+        return tuples(ingest.stream_collect_polls(spark, data_dir, output_dir), "n_readings", "name")
+
+    for table, poll_id in [("status_docs", 1), ("status_docs", 2), ("info_docs", 2), ("info_docs", 3)]:
+        land(table, poll_id)
+    assert run() == [(1, "Name 2")]
+    # The late poll adds its reading but does not set the name back.
+    land("info_docs", 1)
+    assert run() == [(2, "Name 2")]
+    land("status_docs", 3)
+    assert run() == [(3, "Name 3")]
+    assert Store(spark, output_dir).read("pending_docs").isEmpty()
+
+
+def test_two_overlapping_streams_end_equal_to_one_collector(spark, awkward_dir, output_dir):
+    concurrently(spark, *[lambda: ingest.stream_collect_polls(spark, awkward_dir, output_dir)] * 2)
+    for table, statement in {"raw_status": "collected_status", "raw_info": "collected_info"}.items():
+        written = Store(spark, output_dir).read(table)
+        assert_same_rows(written, stated(statement, awkward_dir).select(written.columns))
+
+
+def test_overlapping_collectors_lose_and_double_nothing(spark, sample_dir, output_dir):
+    early, late = sorted(collector.overlapping_collectors(spark, sample_dir, output_dir).collect())
+    key, expected = ("snapshot_ts", "station_id"), stated("collected_status", sample_dir)
+    assert_same_rows(Store(spark, output_dir).read("raw_status").select(*key), expected.select(key))
+    assert early.rows_added + late.rows_added == len(expected["poll_id"].drop_null()) < early.n_keys + late.n_keys
+    for run in (early, late):
+        assert run.rows_found == run.n_keys and 0 < run.n_loaded < run.n_polls
+        assert (run.status_rows, run.info_rows) == (len(expected), len(stated("collected_info", sample_dir)))
+
+
+def test_a_new_session_sees_only_the_second_build_by_name(spark, data_dir, output_dir):
+    write_tables(data_dir, raw_status=golden.READINGS, raw_info=golden.STATIONS)
+    build.publish_marts(spark, data_dir, output_dir)
+    add_file(data_dir, "raw_status", [reading("A", "09:00", 0, 10)])
+    build.publish_marts(spark, data_dir, output_dir)
+    analyst = spark.newSession()
+    assert catalogue.open_tables(analyst, output_dir) == sorted(build.MARTS)
+    assert tuples(analyst.sql("select duration_min from episodes where station_id = 'A'")) == [(26.0,), (27.0,)]
+
+
+def test_upkeep_leaves_only_merged_current_files(spark, awkward_dir, output_dir):
+    accounts = upkeep.table_upkeep(spark, awkward_dir, output_dir, second_load_from=at("12:00")).collect()
+    store = Store(spark, output_dir)
+    assert_same_rows(store.read("raw_status"), stated("status_append", awkward_dir))
+    for account in accounts:
+        assert_same_rows(store.read(account.table_name), Models(store)[account.table_name])
+        assert account.rows_in_files == account.n_rows > 0
+        assert account.files_before > account.files_after == len(store.folders(account.table_name))
+    assert upkeep.compact(spark, output_dir).own_writes == []
+
+
 def test_a_failed_poll_is_logged_and_loads_once_its_other_half_arrives(spark, data_dir, output_dir):
     add_file(data_dir, "status_docs", [document(n, {"station_id": "A", "numBikesAvailable": n}) for n in (1, 2)])
     add_file(data_dir, "info_docs", [document(1, {"station_id": "A", "name": "Old"})])
@@ -79,7 +136,7 @@ def test_responses_saved_one_to_a_file_are_collected(spark, data_dir, output_dir
         Path(data_dir, table, "7-2.json.part").write_text("{")
     job(spark, data_dir, output_dir)
     store = Store(spark, output_dir)
-    assert tuples(store.read("poll_log")) == [(1, "loaded", at("10:05"), 1, 1)]
+    assert tuples(store.read("poll_log").drop("fetched_at")) == [(1, "loaded", at("10:05"), 1, 1)]
     assert tuples(store.read("raw_status"), "station_id", "num_bikes_total") == [("é", 3)]
 
 
@@ -149,3 +206,24 @@ def test_refreshes_follow_the_collector(spark, awkward_dir, output_dir):
     for job, fact in REFRESHES:
         assert not job(spark, output_dir, output_dir).filter("station_id = 'unknown'").isEmpty()
         assert_same_rows(Store(spark, output_dir).read(fact), Models.at(spark, output_dir)[fact])
+
+
+@pytest.mark.parametrize(("job", "fact"), REFRESHES, ids=[fact for _, fact in REFRESHES])
+def test_a_published_history_takes_the_batch_too_and_counts_it_once(
+    spark, awkward_tables, data_dir, output_dir, job, fact
+):
+    loads.raw_tables(spark, write_tables(data_dir, **awkward_tables), data_dir)
+    assert_same_rows(job(spark, data_dir, output_dir), stated(job.__name__, data_dir))
+    loads.status_append(spark, data_dir, data_dir)
+    assert job(spark, data_dir, output_dir).isEmpty()
+    assert_same_rows(Store(spark, output_dir).read(fact), Models.at(spark, data_dir)[fact])
+
+
+@pytest.mark.parametrize(("job", "fact"), REFRESHES, ids=[fact for _, fact in REFRESHES])
+def test_a_refresh_notices_a_file_added_to_a_plain_history(spark, data_dir, output_dir, job, fact):
+    delivered = reading("A", "08:40", 0, 10, row_id=1, received_at=at("10:00"))
+    write_tables(data_dir, raw_status=golden.READINGS, raw_info=golden.STATIONS, status_batch=[delivered])
+    job(spark, data_dir, output_dir)
+    add_file(data_dir, "raw_status", [delivered, reading("A", "08:45", 0, 10), reading("C", "08:05", 1, 19)])
+    assert set(tuples(job(spark, data_dir, output_dir), "station_id")) == {("A",), ("C",)}
+    assert_same_rows(Store(spark, output_dir).read(fact), stated(fact, data_dir))

@@ -8,6 +8,7 @@ from tests.support import assert_same_rows, stated
 
 QUERIES = named_queries()
 STATED = sorted(QUERIES.keys() & statement_names())
+ALWAYS_ROWS = {"overlapping_collectors": 2, "table_upkeep": 5}
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
@@ -17,6 +18,11 @@ def test_query_matches_its_statement(spark, request, name, folder):
     assert_same_rows(QUERIES[name](spark, data_dir), stated(name, data_dir))
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() - set(STATED)))
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - set(STATED) - ALWAYS_ROWS.keys()))
 def test_other_queries_give_no_rows_on_empty_tables(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []
+
+
+@pytest.mark.parametrize("name", ALWAYS_ROWS)
+def test_accounts_of_empty_tables_count_nothing(spark, empty_dir, name):
+    assert [row[1:4] for row in QUERIES[name](spark, empty_dir).collect()] == [(0, 0, 0)] * ALWAYS_ROWS[name]

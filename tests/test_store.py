@@ -1,5 +1,9 @@
-"""Publishing tables: all at once or not at all, safely beside other jobs, and without deleting anything."""
+"""Publishing tables: all at once or not at all, one writer at a time, and without deleting the work of others."""
 
+import os
+import threading
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
@@ -7,8 +11,10 @@ from types import SimpleNamespace
 import pytest
 
 from docktide import session
-from docktide.jobs.upkeep import compact, retired_folders
+from docktide.jobs.upkeep import compact, reclaim, retired_folders
 from docktide.session import literal_rows
+from docktide.sources import lease
+from docktide.sources.files import Files
 from docktide.sources.store import PublishConflict, Store, save, update
 from tests.support import at, tuples
 
@@ -30,16 +36,37 @@ def test_changes_are_invisible_until_they_are_published(spark, output_dir):
     assert tuples(Store(spark, output_dir).read("numbers")) == [(5,)]
 
 
-def test_overlapping_jobs_on_different_tables_both_publish(spark, output_dir):
-    slow = Store(spark, output_dir)
-    slow.replace("marts", spark.range(1))
-    for number in (1, 2):
-        update(spark, output_dir, lambda store: store.append("numbers", spark.range(number, number + 1)))
-    slow.publish()
+def in_pairs(n_pairs, work):
+    """The results of two threads that start each round of ``work`` at the same instant."""
+    barrier = threading.Barrier(2, timeout=60)
+
+    def rounds(side):
+        return [(barrier.wait(), work(number, side))[1] for number in range(n_pairs)]
+
+    with ThreadPoolExecutor(2) as pool:
+        return list(zip(*pool.map(rounds, "ab")))
+
+
+def test_of_two_simultaneous_creators_of_a_file_exactly_one_wins(spark, output_dir):
+    files = Files(spark, output_dir)
+    outcomes = in_pairs(300, lambda number, side: files.create_text(f"{output_dir}/{number}", side))
+    stored = [files.read_text(f"{output_dir}/{number}") for number in range(300)]
+    assert outcomes == [(side == "a", side == "b") for side in stored]
+
+
+def test_simultaneous_writers_lose_nothing_that_they_acknowledged(spark, output_dir):
+    def write(number, side):
+        def change(store):
+            store.notes["updates"] = store.notes.get("updates", 0) + 1
+            if number % 20 == 0:
+                store.append("rows", literal_rows(spark, [(number, side)], "number int, side string"))
+
+        update(spark, output_dir, change)
+
+    in_pairs(200, write)
     store = Store(spark, output_dir)
-    assert store.tables == ["marts", "numbers"]
-    assert tuples(store.read("numbers")) == [(1,), (2,)]
-    assert tuples(store.read_appended("numbers", after_version=1)) == [(2,)]
+    assert store.notes["updates"] == store.version == 400
+    assert tuples(store.read("rows")) == [(number, side) for number in range(0, 200, 20) for side in "ab"]
 
 
 def test_of_two_overlapping_jobs_on_one_table_the_second_cannot_publish(spark, output_dir):
@@ -51,15 +78,26 @@ def test_of_two_overlapping_jobs_on_one_table_the_second_cannot_publish(spark, o
         second.publish()
 
 
-def test_an_overtaken_job_works_its_change_out_again(spark, output_dir):
-    overtakers = [spark.range(2)]
+def test_a_living_writer_keeps_its_turn_and_a_dead_one_loses_it(spark, output_dir, monkeypatch):
+    monkeypatch.setattr(lease, "LEASE_TIME", timedelta(seconds=2))
+    monkeypatch.setattr(lease, "PATIENCE", timedelta(seconds=3))
+    with lease.turn(Files(spark, output_dir), f"{output_dir}/_writer"), pytest.raises(lease.FolderBusy):
+        save(output_dir, "numbers", spark.range(1))
+
+    left_behind = Path(output_dir, "_writer", "0.lease")
+    left_behind.touch()
+    os.utime(left_behind, (0, time.time() - 1.5))
+    assert tuples(save(output_dir, "numbers", spark.range(1))) == [(0,)]
+
 
-    def add_missing(store):
-        store.append("numbers", store.missing("numbers", spark.range(3), ["id"]))
-        if overtakers:
-            save(output_dir, "numbers", overtakers.pop())
+def test_a_run_reclaims_only_what_it_wrote_itself(spark, output_dir):
+    def write(count):
+        return update(spark, output_dir, lambda store: store.replace("numbers", spark.range(count)))
 
-    assert tuples(update(spark, output_dir, add_missing).read("numbers")) == [(0,), (1,), (2,)]
+    earlier, *own = map(write, range(3))
+    reclaim(*own)
+    assert retired_folders(spark, output_dir, timedelta(0)) == earlier.own_writes
+    assert Store(spark, output_dir).read("numbers").count() == 2
 
 
 def test_an_upsert_rewrites_only_the_days_it_touches(spark, output_dir):

@@ -10,12 +10,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from docktide.jobs import loads, upkeep
-from docktide.operators.hourly import station_hour
 from docktide.plans.models import Models
 from docktide.sources.store import Store
-from docktide.streaming import facts, ingest, monitors
+from docktide.streaming import facts, ingest, monitors, runner
 from docktide.streaming.runner import Schedule
-from tests.support import add_file, assert_same_rows, at, reading, stated, station, tuples, write_tables
+from tests.support import add_file, assert_same_rows, at, file_traffic, reading, stated, station, tuples, write_tables
 
 FILE_BY_FILE = Schedule(files_per_batch=1)
 
@@ -87,7 +86,6 @@ def test_streams_follow_what_a_loader_publishes(spark, awkward_tables, data_dir,
         return [job(spark, data_dir, output_dir) for job in jobs]
 
     loads.raw_tables(spark, write_tables(data_dir, **awkward_tables), data_dir)
-    active_at_first = Models.at(spark, data_dir).active
     follow()
     # Late readings are added and the table is rewritten, which must not count anything twice.
     loads.status_append(spark, data_dir, data_dir)
@@ -95,7 +93,7 @@ def test_streams_follow_what_a_loader_publishes(spark, awkward_tables, data_dir,
     hours, freshness = follow()
 
     models = Models.at(spark, data_dir)
-    assert_same_rows(hours, station_hour(models.readings, active_at_first))
+    assert_same_rows(hours, models.hours)
     in_networks = models.raw_status.join(models.membership, "station_id").join(models.networks, "network_id")
     assert freshness.selectExpr("sum(n_readings)").first()[0] == in_networks.count()
 
@@ -114,15 +112,79 @@ def test_an_alert_is_raised_once_and_before_the_episode_ends(spark, data_dir, ou
         assert tuples(alerts) == [("A", at("08:00"), at("09:00"), "full", 6)]
 
 
-def test_an_open_episode_continues_and_a_reading_out_of_order_is_kept_aside(spark, data_dir, output_dir):
+def test_an_open_episode_continues_and_a_late_reading_counts(spark, data_dir, output_dir):
     write_tables(data_dir, raw_info=[station("A")], raw_status=[reading("A", "07:55", 4, 5), *empty_readings(0, 10)])
     columns = "episode_no", "end_ts", "n_readings"
     assert tuples(facts.stream_episodes(spark, data_dir, output_dir), *columns) == [(1, at("08:15"), 2)]
 
     add_file(data_dir, "raw_status", empty_readings(5, 20, 40))
     episodes = facts.stream_episodes(spark, data_dir, output_dir)
-    assert tuples(episodes, *columns) == [(1, at("08:25"), 3), (2, at("08:45"), 1)]
-    assert tuples(Store(spark, output_dir).read("late_episode_readings"), "snapshot_ts") == [(at("08:05"),)]
+    assert tuples(episodes, *columns) == [(1, at("08:25"), 4), (2, at("08:45"), 1)]
+
+
+def test_late_readings_raise_an_alert_and_withdraw_one(spark, data_dir, output_dir):
+    first = [reading("A", "07:55", 4, 5), *empty_readings(0, 15, 45, 60, 120, 135, 150, 165, 180)]
+    write_tables(data_dir, raw_info=[station("A")], raw_status=first)
+    assert tuples(facts.stream_stockout_alerts(spark, data_dir, output_dir), "alert_ts") == [(at("11:00"),)]
+    add_file(data_dir, "raw_status", [*empty_readings(30), reading("A", "10:20", 1, 8)])
+    alerts = facts.stream_stockout_alerts(spark, data_dir, output_dir)
+    assert tuples(alerts) == [("A", at("08:00"), at("09:00"), "empty", 5)]
+
+
+@pytest.mark.parametrize("job", [facts.stream_episodes, facts.stream_stockout_alerts], ids=lambda job: job.__name__)
+def test_readings_in_any_order_give_the_batch_result(spark, awkward_tables, data_dir, job):
+    rows = by_time(awkward_tables["raw_status"])
+    older, newer = rows[: len(rows) // 2], rows[len(rows) // 2 :]
+    write_tables(data_dir, **{**awkward_tables, "raw_status": older[::2] + newer[::2]})
+    for late in (newer[1::2], older[1::2]):
+        add_file(data_dir, "raw_status", late)
+    assert_same_rows(job(spark, data_dir, schedule=FILE_BY_FILE), stated(job.__name__, data_dir))
+
+
+@pytest.mark.parametrize("job", [facts.stream_station_hour, facts.stream_stockout_alerts], ids=lambda job: job.__name__)
+def test_a_restart_takes_in_the_past_of_stations_that_have_become_active(spark, data_dir, output_dir, job):
+    unknown = [{**row, "station_id": "B"} for row in [*empty_readings(0, 15, 30, 45, 60), reading("A", "12:00", 1, 1)]]
+    write_tables(data_dir, raw_info=[station("A")], raw_status=empty_readings(0, 15, 30, 45, 60) + unknown)
+    assert job(spark, data_dir, output_dir).isEmpty()
+    # One station gets its first bike, and later the other is named without any new reading.
+    for table, row in [("raw_status", reading("A", "14:00", 1, 8)), ("raw_info", station("B"))]:
+        add_file(data_dir, table, [row])
+        result = job(spark, data_dir, output_dir)
+        assert (row["station_id"],) in tuples(result, "station_id")
+        assert_same_rows(result, stated(job.__name__, data_dir))
+
+
+def test_the_written_freshness_ages_while_nothing_arrives(spark, data_dir, output_dir):
+    network = [{"station_id": "A", "network_id": 1}]
+    write_tables(data_dir, raw_status=empty_readings(0), networks=network, network_stations=network)
+    for now, status in {"11:00": "pass", "11:01": "warn", "20:01": "error"}.items():
+        monitors.stream_network_freshness(spark, data_dir, output_dir, as_of=at(now))
+        assert tuples(Store(spark, output_dir).read("network_freshness"), "status") == [(status,)]
+
+    before, watch = Store(spark, output_dir).version, Schedule(timedelta(seconds=2), timedelta(milliseconds=200))
+    monitors.stream_network_freshness(spark, data_dir, output_dir, watch, as_of=None)
+    assert Store(spark, output_dir).version >= before + 2
+
+
+def test_the_work_of_a_batch_stays_flat_over_fifty_batches(spark, data_dir, output_dir, monkeypatch):
+    ids = [str(number) for number in range(2_000)]
+    add_file(data_dir, "raw_info", map(station, ids))
+    for batch in range(50):
+        now = at("00:00") + timedelta(minutes=20 * batch)
+        add_file(data_dir, "raw_status", [reading(s, now, 1 + int(s) * batch % 17, 1 + int(s) % 13) for s in ids])
+
+    update, costs = runner.update, []
+
+    def measured(*arguments):
+        with file_traffic(spark) as traffic:
+            costs.append(traffic)
+            return update(*arguments)
+
+    monkeypatch.setattr(runner, "update", measured)
+    hours = facts.stream_station_hour(spark, data_dir, output_dir, FILE_BY_FILE)
+    assert hours.count() == 17 * len(ids)
+    for kind in ("read", "written"):
+        assert sum(cost[kind] for cost in costs[-6:]) < 1.2 * sum(cost[kind] for cost in costs[4:10])
 
 
 def test_a_timed_run_takes_files_that_arrive_while_it_runs(spark, data_dir, output_dir):
