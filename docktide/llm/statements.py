@@ -65,7 +65,9 @@ with recursive worded as (
 ), sizes as (
     select doc_id, count(shingle) as n from worded left join shingles using (doc_id) group by doc_id
 ), shared as (
-    select a.doc_id as one, b.doc_id as other, count(*) as n from shingles a join shingles b using (shingle) group by all
+    select a.doc_id as one, b.doc_id as other, count(*) as n
+    from shingles a join shingles b using (shingle)
+    group by all
 ), links as (
     select one, other from shared join sizes a on a.doc_id = one join sizes b on b.doc_id = other
     where 100 * shared.n >= 85 * (a.n + b.n - shared.n)

@@ -28,11 +28,13 @@ LAYOUTS = {
     f"{COMMENTS}</main><aside><p>{NOISE}</p></aside><footer>{NOISE}</footer>",
     "named divisions": f'<div class="cookieBanner">{NOISE}</div><div class="page has-sidebar"><h1>Title</h1>'
     f'<div class="post-body">{BODY}</div><div class="sidebar"><p>{NOISE}</p></div>{COMMENTS}</div>',
-    "nameless divisions": f"<div>{LINKS}</div><div><div><h1>Title</h1>{BODY}</div><div>{LINKS}</div></div><div>© Us</div>",
+    "nameless divisions": f"<div>{LINKS}</div><div><div><h1>Title</h1>{BODY}</div><div>{LINKS}</div></div>"
+    "<div>© Us</div>",
     "furniture within": f"<article><header><h1>Title</h1><p>By someone</p></header><p>{ONE}<button>Like</button></p>"
     f'<div class="ad">{NOISE}</div><p>{TWO}</p><div>{LINKS}</div><form><p>{NOISE}</p></form><p hidden>{NOISE}</p>'
     f'<p>{THREE}<span class="share">Share this</span></p><footer>Tags</footer></article>',
-    "sections": f"<article><h1>Title</h1><section><p>{ONE}</p><p>{TWO}</p></section><section>{THREE}</section></article>",
+    "sections": f"<article><h1>Title</h1><section><p>{ONE}</p><p>{TWO}</p></section>"
+    f"<section>{THREE}</section></article>",
     "split by an advert": f'<div><div class="a"><h2>Title</h2><p>{ONE}<p>{TWO}</div><div class="promo">{NOISE}</div>'
     f'<div class="b"><p>{THREE}</div></div>',
     "table": f"<table><tr><td>{LINKS}<td><b>Title</b><br><br>{ONE}<br>{TWO}<br>{THREE}<tr><td>© Us</table>",
@@ -49,7 +51,7 @@ def test_only_the_article_is_kept(layout):
 
 
 def test_references_white_space_and_inline_markup():
-    page = "<p> Fish &amp;\n\tch<b>ip</b>s &lt;p&gt; &#233;&#x1F600;&nbsp;&amp;lt; 1 < 2 <a href=x>here</a></p><p>Ok.</p>"
+    page = "<p> Fish &amp;\n\tch<b>ip</b>s &lt;p&gt; &#233;&#x1F600;&nbsp;&amp;lt; 1 < 2 <a href=x>here</a><p>Ok."
     assert main_text(page) == "Fish & chips <p> é😀 &lt; 1 < 2 here\nOk."
 
 

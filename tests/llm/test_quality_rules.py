@@ -15,7 +15,8 @@ from tests.support import assert_same_rows, tuples
 
 def test_measures_and_limits_worked_out_by_hand(spark):
     distinct = [f"w{n}" for n in range(60)]
-    texts = [None, "", "a b c\n \n \na b c\na b c \n#é😀 <|>", "x x x x", " ".join(distinct[:49]), " ".join(distinct[:50])]
+    texts = [None, "", "a b c\n \n \na b c\na b c \n#é😀 <|>", "x x x x"]
+    texts += [" ".join(distinct[:49]), " ".join(distinct[:50])]
     # Half of the words repeat, and then just over half.
     texts += [" ".join(distinct[:45] + distinct[:15]), " ".join(distinct[:44] + distinct[:15])]
     judged = judge_documents(frame(spark, enumerate(texts))).selectExpr("doc.doc_id", "*")
@@ -47,7 +48,8 @@ def test_a_bad_host_loses_its_good_documents_and_a_small_one_gets_the_benefit_of
     rng = random.Random(1)
     hosts = {f"fine{n}.example": (18, 2) for n in range(20)}
     hosts |= {"https://WWW.spam.example:80/a": (2, 20), "spam.example": (2, 16), "new.example": (1, 2), None: (1, 9)}
-    rows = [(None, text, "en", host) for host, (good, bad) in hosts.items() for text in [prose(rng, 60)] * good + [""] * bad]
+    texts = {host: [prose(rng, 60)] * good + [""] * bad for host, (good, bad) in hosts.items()}
+    rows = [(None, text, "en", host) for host, own in texts.items() for text in own]
     rows += [(1, " | ".join(words(rng, 60)), "en", "fine0.example"), (2, prose(rng, 100_000), None, "long.example")]
     docs = frame(spark, rows)
     kept = keep_quality_documents(docs)

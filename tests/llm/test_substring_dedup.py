@@ -60,8 +60,8 @@ def test_odd_rows_and_crowded_passages_match_brute_force(spark, length, crowd):
     passage, long = prose(rng, 30), prose(rng, 15_000)
     texts = [f"{prose(rng, rng.randrange(9))} {passage[rng.randrange(40) :]} {prose(rng, 4)}" for _ in range(150)]
     texts += ["".join(rng.choices("ab", [9, 1], k=300)) for _ in range(40)]
-    texts += [None, "", long, long[500:], "a" * 40_000, "a" * 70_000, "é" * 90, "😀" * 13, "😀" * 30, "\0" * 60, "\0" * 51]
-    texts += ["xyz" * 300, "zxy" * 200, passage[:70] * 9, passage[:70] * 5]
+    texts += [None, "", long, long[500:], "a" * 40_000, "a" * 70_000, "é" * 90, "😀" * 13, "😀" * 30]
+    texts += ["\0" * 60, "\0" * 51, "xyz" * 300, "zxy" * 200, passage[:70] * 9, passage[:70] * 5]
     rng.shuffle(texts)
     twice = prose(rng, 30)
     rows = [*enumerate(texts, -20), (None, passage), (-99, twice), (-99, twice), (-99, twice[9:]), (999, twice)]
