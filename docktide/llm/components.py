@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docktide.llm.joins import size_in_narrow_rows, sized_lookup
 from docktide.operators.skew import lookup_join
 from docktide.session import materialize
 
@@ -19,9 +20,9 @@ def component_labels(links: DataFrame) -> DataFrame:
     edges = materialize(ends.selectExpr("greatest(one, other) as high", "least(one, other) as low").distinct())
     while True:
         parents = materialize(edges.groupBy("high").agg(F.min("low").alias("parent")))
-        n_nodes = parents.count()
-        hooked = lookup_join(edges, parents, ["high"], "low", max_table_rows=n_nodes)
-        hooked = lookup_join(hooked, parents.toDF("low", "above"), ["low"], "high", "left", max_table_rows=n_nodes)
+        size = size_in_narrow_rows(parents)
+        hooked = lookup_join(edges, parents, ["high"], "low", max_table_rows=size)
+        hooked = lookup_join(hooked, parents.toDF("low", "above"), ["low"], "high", "left", max_table_rows=size)
         if hooked.filter("low != parent or above is not null").isEmpty():
             return edges.toDF("node", "component")
         moved = hooked.selectExpr("if(low = parent, high, parent) as one", "coalesce(above, low) as other")
@@ -31,5 +32,5 @@ def component_labels(links: DataFrame) -> DataFrame:
 
 def with_components(rows: DataFrame, labels: DataFrame, node: str, spread_by: str) -> DataFrame:
     """Add the ``component`` of each row's ``node``. A node without a label is its own component."""
-    labelled = lookup_join(rows, labels.withColumnRenamed("node", node), [node], spread_by, "left")
+    labelled = sized_lookup(rows, labels.withColumnRenamed("node", node), [node], spread_by, "left")
     return labelled.withColumn("component", F.coalesce("component", node))

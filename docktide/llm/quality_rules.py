@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docktide.llm.expressions import indexes, let
-from docktide.operators.skew import lookup_join
+from docktide.llm.joins import sized_lookup
 from docktide.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -66,7 +66,7 @@ def judge_documents(
     checked = materialize(measured.withColumns({"broken_rules": names, "base_failed": base_failed}))
 
     verdicts = host_verdicts(checked, rules.max_host_failure_rate).drop("n_docs", "n_failed")
-    judged = lookup_join(checked, verdicts, ["domain"], "doc", "left").fillna(False, "host_rejected")
+    judged = sized_lookup(checked, verdicts, ["domain"], "word_chars", "left").fillna(False, "host_rejected")
     return judged.withColumn("kept", (F.size("broken_rules") == 0) & ~F.col("host_rejected"))
 
 

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docktide.llm.components import component_labels, with_components
+from docktide.llm.joins import sized_lookup
 from docktide.llm.markup import attribute_values, tags_and_text
-from docktide.operators.skew import lookup_join
 from docktide.session import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -48,11 +48,11 @@ def judge_urls(
     ends = links.select(F.explode(F.array("url", "target")).alias("url")).distinct()
     ruled = with_rules(own.unionByName(ends, allowMissingColumns=True), rules)
     labels = component_labels(links.select(address_of(F.col("url")), address_of(F.col("target"))))
-    placed = materialize(with_components(ruled.withColumn("at", address_of(F.col("url"))), labels, "at", "page"))
+    placed = materialize(with_components(ruled.withColumn("at", address_of(F.col("url"))), labels, "at", "url"))
 
     # "allow" sorts before "block", so the least action is the one that takes precedence.
     decided = placed.filter("action is not null").groupBy("component").agg(F.min("action").alias("inherited"))
-    judged = lookup_join(placed.filter("is_page"), materialize(decided), ["component"], "page", "left")
+    judged = sized_lookup(placed.filter("is_page"), materialize(decided), ["component"], "url", "left")
     source = F.when(F.col("action").isNotNull(), "rule").when(F.col("inherited").isNotNull(), "alias")
     return judged.select(
         "page",
@@ -78,17 +78,16 @@ def with_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     rank = F.length(name).alias("length"), (F.col("action") == ALLOW).alias("allows"), F.length("suffix").alias("depth")
     entry = F.struct(*rank, name.alias("rule"), "prefix", "action")
     by_host = materialize(rules.groupBy("suffix").agg(F.collect_set(entry).alias("entries")))
-    n_rules, n_labels = rules.agg(F.count("*"), F.max(F.size(F.split("suffix", r"\.")))).first()
+    n_labels = by_host.agg(F.max(F.size(F.split("suffix", r"\.")))).first()[0]
 
     parsed = urls.withColumns({"host": _lower(_url_part(F.col("url"), 1)), "path": _url_part(F.col("url"), 2)})
     suffixes = F.array(*(F.substring_index("host", ".", -1 - skipped) for skipped in range(n_labels or 1)))
     hosts = parsed.select("host").distinct().withColumn("suffix", F.explode(F.array_distinct(suffixes)))
-    hosts = lookup_join(hosts, by_host, ["suffix"], "host", max_table_rows=n_rules)
+    hosts = sized_lookup(hosts, by_host, ["suffix"], "host", "inner")
     hosts = materialize(hosts.groupBy("host").agg(F.flatten(F.collect_list("entries")).alias("entries")))
-    n_entries = hosts.agg(F.sum(F.size("entries"))).first()[0] or 0
 
     best = F.array_max(F.filter("entries", lambda rule: F.col("path").startswith(rule["prefix"])))
-    matched = lookup_join(parsed, hosts, ["host"], "url", "left", max_table_rows=n_entries).withColumn("best", best)
+    matched = sized_lookup(parsed, hosts, ["host"], "url", "left").withColumn("best", best)
     return matched.select(*parsed.columns, "best.rule", "best.action")
 
 
