@@ -55,7 +55,11 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 # The share of a paragraph's points that its container and each further ancestor receive.
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
-CONTENT_BONUS = 25
+
+# A container that is marked as the article, or holds the title, has its points multiplied and then raised by these.
+CONTENT_FACTOR, CONTENT_BONUS = 1.5, 5
+
+# The share of the best container's points that the paragraphs directly within a sibling must reach.
 SIBLING_SHARE = 0.2
 MAX_LINK_DENSITY = 0.5
 
@@ -110,15 +114,12 @@ class _Element:
     chars: int = 0
     link_chars: int = 0
     points: float = 0.0
+    own_points: float = 0.0
 
     @property
     def link_density(self) -> float:
         return self.link_chars / max(self.chars, 1)
 
-    @property
-    def score(self) -> float:
-        return self.points * (1 - self.link_density)
-
 
 @dataclass(slots=True)
 class _Block:
@@ -237,15 +238,22 @@ def _pass_points_up(block: _Block) -> None:
         # Cells and list items are many and short, so they earn nothing for merely being there.
         points -= 1
     ancestor = block.owner.parent if block.owner.tag in PARAGRAPHS else block.owner
+    container_chars = ancestor.chars
     for share in ANCESTOR_SHARES:
         if ancestor:
             ancestor.points += share * points
+            # A mere wrapper owns its container's paragraphs. A thread of comments, each in its own box, owns none.
+            ancestor.own_points += points * (ancestor.chars == container_chars)
             ancestor = ancestor.parent
 
 
 def _best_container(elements: list[_Element]) -> _Element:
+    titled = {title.parent for title in elements if title.tag == "h1" and 0 < 2 * title.chars < title.parent.chars}
+
     def merit(element: _Element) -> float:
-        return (element.points + CONTENT_BONUS * element.content) * (1 - element.link_density)
+        is_favoured = element.content or element in titled
+        points = CONTENT_FACTOR * element.points + CONTENT_BONUS if is_favoured else element.points
+        return points * (1 - element.link_density)
 
     best = max((element for element in elements if element.points), key=merit)
     # A section stands for its article, and a list or quotation for the text around it.
@@ -267,6 +275,7 @@ def _with_siblings(best: _Element, elements: list[_Element]) -> set[_Element]:
         if sibling.tag in PARAGRAPHS or sibling.tag in PROSE_GROUPS:
             return best.tag not in ("article", "main")
         is_alike = (sibling.tag, sibling.names) == (best.tag, best.names) and (best.names or best.tag == "section")
-        return bool(is_alike) or (not is_marked and sibling.score >= SIBLING_SHARE * best.score)
+        prose = sibling.own_points * (1 - sibling.link_density)
+        return bool(is_alike) or (not is_marked and prose >= SIBLING_SHARE * best.points)
 
     return {best} | {element for element in elements[1:] if element.parent is best.parent and belongs(element)}

@@ -30,6 +30,9 @@ LAYOUTS = {
     f'<div class="post-body">{BODY}</div><div class="sidebar"><p>{NOISE}</p></div>{COMMENTS}</div>',
     "nameless divisions": f"<div>{LINKS}</div><div><div><h1>Title</h1>{BODY}</div><div>{LINKS}</div></div>"
     "<div>© Us</div>",
+    "nameless comments": f"<div><div><h1>Title</h1>{BODY}</div>"
+    f"<div>{f'<div><b>A reader</b><p>{NOISE}</p></div>' * 6}</div></div>",
+    "teasers": f"<div><h1>Title</h1>{BODY}</div><div>{'<article><h2>More</h2><p>Read on.</p></article>' * 4}</div>",
     "furniture within": f"<article><header><h1>Title</h1><p>By someone</p></header><p>{ONE}<button>Like</button></p>"
     f'<div class="ad">{NOISE}</div><p>{TWO}</p><div>{LINKS}</div><form><p>{NOISE}</p></form><p hidden>{NOISE}</p>'
     f'<p>{THREE}<span class="share">Share this</span></p><footer>Tags</footer></article>',
