@@ -73,7 +73,8 @@ def map_texts(
     def in_slices(batch: pa.Array) -> pa.Array:
         return pa.concat_arrays([kernel(part) for part in slices(batch, slice_bytes)])
 
-    return F.arrow_udf(in_slices, result_type)(utf8(texts))
+    # Unless it is marked so, the optimizer repeats the call inside every function that takes its result.
+    return F.arrow_udf(in_slices, result_type).asNondeterministic()(utf8(texts))
 
 
 def utf8(texts: Column) -> Column:
