@@ -2,15 +2,18 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from docktide.sources.files import Files
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -25,6 +28,9 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# While a chain of steps runs, the folders that ``materialize`` has written for it, oldest first.
+_chain_folders: ContextVar[list[str]] = ContextVar("chain_folders")
+
 
 def build_session(
     app_name: str = "docktide", master: str | None = None, conf: Mapping[str, str] | None = None
@@ -65,9 +71,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
     rows.write.parquet(folder)
+    _chain_folders.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def run_chain(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply each step to the written result of the one before it.
+
+    Once a result is written, whatever else the chain has put in the shared folder is deleted.
+    """
+    written = []
+    token = _chain_folders.set(written)
+    try:
+        for step in steps:
+            rows = materialize(step(rows))
+            while len(written) > 1:
+                Files(rows.sparkSession, written[0]).remove_own(written.pop(0))
+        return rows
+    finally:
+        _chain_folders.reset(token)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached while a job uses them several times."""

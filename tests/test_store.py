@@ -135,6 +135,19 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert session.shared_folder(spark).removeprefix("file:") in file
 
 
+def test_a_chain_keeps_only_its_input_and_its_last_result(spark):
+    files = []
+
+    def double(rows):
+        inner = session.materialize(rows.selectExpr("2 * id as id"))
+        files.extend([*rows.inputFiles(), *inner.inputFiles()])
+        return inner
+
+    result = session.run_chain(session.materialize(spark.range(1, 2, numPartitions=1)), [double, double])
+    assert tuples(result) == [(4,)]
+    assert [Files(spark, file).exists(file) for file in files] == [True, False, False, False]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
