@@ -9,6 +9,7 @@ from docktide.functions.clock import micros, slot_number, within
 from docktide.operators.episodes import estimated_end, operating_slices
 from docktide.operators.runs import Runs
 from docktide.operators.sequences import time_slices
+from docktide.operators.skew import salted_join
 from docktide.settings import MAX_GAP, POLL_INTERVAL
 
 # Why a station is down, in order of precedence, with the condition that it fails.
@@ -67,8 +68,7 @@ def frozen_counter_spells(readings: DataFrame, min_length: timedelta = timedelta
     )
     slots = F.sequence(slot_number("first_ts", min_length), slot_number("last_ts", min_length))
     return (
-        spells.withColumn("slot", F.explode(slots))
-        .join(sightings, ["station_id", "slot"])
+        salted_join(sightings, spells.withColumn("slot", F.explode(slots)), ["station_id", "slot"], "last_reported")
         .filter("first_read <= last_ts and last_read >= first_ts")
         .groupBy(*spells.columns)
         .agg(F.expr("count(distinct last_reported) as n_states"))

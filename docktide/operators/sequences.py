@@ -35,25 +35,35 @@ def _with_slice_facts(sliced: DataFrame, per_slice: DataFrame, key: str) -> Data
 
 def day_sizes(rows: DataFrame, key: str, time: str, *more: Column) -> DataFrame:
     """One row per key and UTC day, with what ``time_slices`` needs to know of it and any ``more`` aggregates."""
-    span = F.unix_micros(F.max(time)) - F.unix_micros(F.min(time)) + 1
+    at = F.unix_micros(time)
+    drawn = F.min_by(at, F.xxhash64(time)).alias("_pivot"), F.max_by(at, F.xxhash64(time)).alias("_other")
     days = rows.groupBy(key, floor_micros(time, DAY).alias("_day"))
-    return days.agg(F.count("*").alias("_rows"), span.alias("_span"), *more)
+    return days.agg(F.count("*").alias("_rows"), (F.max(at) - F.min(at) + 1).alias("_span"), *drawn, *more)
 
 
 def time_slices(rows: DataFrame, key: str, time: str, sizes: DataFrame | None = None) -> DataFrame:
     """Add ``slice``, a number that never decreases along ``time`` within a key.
 
-    A slice is one UTC day of a key. A dense day of n rows is cut into about sqrt(n) equal spans of time. These hold
-    about sqrt(n) rows each if the rows are spread evenly, and never more than ``MAX_SLICE_ROWS`` distinct times.
+    A slice is one UTC day of a key. A dense day of n rows is cut into about sqrt(n) equal spans. If two of its rows,
+    drawn by hash, fall within one such span, the day is taken for a burst and is cut around one of them instead, into
+    spans that widen with their distance. However rows bunch, no slice has over ``MAX_SLICE_ROWS`` distinct times.
     A caller that has the ``day_sizes`` already saves a scan by giving them as ``sizes``.
     """
     group = F.xxhash64(key, "_day")
     dated = rows.withColumns({"_at": F.unix_micros(time), "_day": floor_micros(time, DAY)}).withColumn("_group", group)
     sizes = (day_sizes(rows, key, time) if sizes is None else sizes).withColumn("_group", group)
-    width = f"least(ceil(_span / sqrt(_rows)), if(_rows > {MAX_SLICE_ROWS}, {MAX_SLICE_ROWS}, null))"
-    widths = heavy_groups(sizes, DENSE_DAY_ROWS).selectExpr("_group", f"{width} as _width")
-    return dated.join(F.broadcast(widths), "_group", "left").selectExpr(
-        *rows.columns, "coalesce(_at - (_at - _day) % _width, _day) as slice"
+    widest = f"if(_rows > {MAX_SLICE_ROWS}, {MAX_SLICE_ROWS}, null)"
+    dense = heavy_groups(sizes, DENSE_DAY_ROWS).selectExpr(
+        "_group",
+        f"least(ceil(_span / sqrt(_rows)), {widest}) as _width",
+        "if(abs(_pivot - _other) < _span / sqrt(_rows), _pivot, null) as _burst",
+        "int(log2(_rows) / 2) - 1 as _kept_bits",
+        f"int(log2({widest})) as _most_bits",
+    )
+    bits = "least(greatest(int(log2(abs(_at - _burst))) - _kept_bits, 0), _most_bits)"
+    in_burst = f"_burst + shiftleft(shiftright(_at - _burst, {bits}), {bits})"
+    return dated.join(F.broadcast(dense), "_group", "left").selectExpr(
+        *rows.columns, f"greatest(coalesce({in_burst}, _at - (_at - _day) % _width), _day) as slice"
     )
 
 

@@ -97,11 +97,14 @@ def test_a_dense_day_is_cut_into_about_its_square_root(spark):
     assert sizes.filter("key <> 'hub'").count() == 1000
 
 
-def test_a_burst_cannot_overfill_a_slice(spark, monkeypatch):
-    monkeypatch.setattr(sequences, "MAX_SLICE_ROWS", 500)
+@pytest.mark.parametrize(("limit", "largest"), [(1_000_000, 256), (500, 256), (100, 64)])
+def test_a_burst_is_cut_by_its_rows_and_cannot_overfill_a_slice(spark, monkeypatch, limit, largest):
+    monkeypatch.setattr(sequences, "MAX_SLICE_ROWS", limit)
     # One row at midnight, and all others a microsecond apart at noon.
     rows = spark.range(20_000).selectExpr("'hub' as key", "timestamp_micros(if(id = 0, 0, 43200000000 + id)) as time")
-    assert time_slices(rows, "key", "time").groupBy("slice").count().agg(F.max("count")).first()[0] == 500
+    in_order = [number for _, number in tuples(time_slices(rows, "key", "time"), "time", "slice")]
+    assert in_order == sorted(in_order)
+    assert max(Counter(in_order).values()) == largest
 
 
 def test_rows_of_a_single_instant_are_cut_along_their_ids(spark):
