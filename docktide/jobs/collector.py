@@ -114,16 +114,14 @@ def collect_span(
 
     Returns the number of readings that it added, and only once they are published. Runs may overlap.
     """
-    source, added = Store(spark, data_dir), []
+    source = Store(spark, data_dir)
 
     def load(store: Store) -> None:
-        before = store.version
         take_over(store, source, *RAW_KEYS)
         load_polls(store, *_documents_of_span(source, since, until))
-        added.append(store.read_appended("poll_log", before).agg(F.sum("rows_added")).first()[0] or 0)
 
-    update(spark, output_dir, load)
-    return sum(added)
+    store = update(spark, output_dir, load)
+    return store.read_appended("poll_log", store.version - 1).agg(F.sum("rows_added")).first()[0] or 0
 
 
 def overlapping_collectors(

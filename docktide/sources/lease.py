@@ -5,6 +5,7 @@ import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import timedelta
+from pathlib import PurePosixPath
 
 from docktide.sources.files import Files
 
@@ -49,5 +50,5 @@ def _try_to_take(files: Files, folder: str) -> str | None:
     leases = files.details(f"{folder}/*.lease")
     if any(time.time() - lease.modified_ms / 1000 < LEASE_TIME.total_seconds() for lease in leases):
         return None
-    path = f"{folder}/{len(leases)}.lease"
+    path = f"{folder}/{max((int(PurePosixPath(lease.path).stem) + 1 for lease in leases), default=0)}.lease"
     return path if files.create_text(path, "") else None

@@ -4,8 +4,7 @@ Readings may come in any order and however late, and a station that becomes acti
 every batch the tables are those that a full build over the readings so far would give.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -49,12 +48,7 @@ def stream_episodes(
     renumbers it. ``open_episodes`` holds the others.
     """
     tracker = _EpisodeTracker("episodes")
-
-    def step(store: Store, readings: DataFrame, scope: Scope) -> None:
-        with tracker.advance(store, readings, scope):
-            pass
-
-    return tracker.episodes(_run_on_readings("episodes", spark, data_dir, output_dir, schedule, step))
+    return tracker.episodes(_run_on_readings("episodes", spark, data_dir, output_dir, schedule, tracker.advance))
 
 
 def stream_stockout_alerts(
@@ -68,13 +62,12 @@ def stream_stockout_alerts(
 
     A late reading raises any alert that it makes due, and corrects or withdraws those that it proves wrong.
     """
-    tracker = _EpisodeTracker("alert_episodes")
 
-    def step(store: Store, readings: DataFrame, scope: Scope) -> None:
-        with tracker.advance(store, readings, scope) as progress:
-            overdue = live_runs.newly_overdue(progress.latest, progress.runs, patience)
-            progress.record(store, "stockout_alerts", live_runs.alerts(overdue, progress.readings, patience))
+    def raise_alerts(store: Store, progress: _Progress) -> None:
+        overdue = live_runs.newly_overdue(progress.latest, progress.runs, patience)
+        progress.record(store, "stockout_alerts", live_runs.alerts(overdue, progress.readings, patience))
 
+    step = _EpisodeTracker("alert_episodes", raise_alerts).advance
     return _run_on_readings("stockout_alerts", spark, data_dir, output_dir, schedule, step).read("stockout_alerts")
 
 
@@ -119,15 +112,15 @@ class _Progress:
 class _EpisodeTracker:
     """A stream's episodes. Readings in time order need only each station's latest run; late ones replay its past."""
 
-    def __init__(self, name: str):
+    def __init__(self, name: str, on_progress: Callable[[Store, _Progress], None] = lambda store, progress: None):
+        self._on_progress = on_progress
         self._closed, self._open = f"closed_{name}", f"open_{name}"
         self._latest, self._past = f"{name}_latest_runs", f"{name}_past"
 
     def episodes(self, store: Store) -> DataFrame:
         return store.read(self._closed).unionByName(store.read(self._open))
 
-    @contextmanager
-    def advance(self, store: Store, readings: DataFrame, scope: Scope) -> Iterator[_Progress]:
+    def advance(self, store: Store, readings: DataFrame, scope: Scope) -> None:
         has_earlier = store.has(self._latest)
         store.create(self._latest, live_runs.RUN_SCHEMA)
         latest, readings = store.read(self._latest), store.append(self._past, readings.select(*live_runs.READING_STATE))
@@ -143,7 +136,7 @@ class _EpisodeTracker:
             progress, newest = _Progress(latest, readings, runs, resume), runs.filter("next_at is null")
             progress.record(store, self._closed, live_runs.as_episodes(runs.filter("next_at is not null")))
             store.replace_all({self._open: live_runs.as_episodes(newest), self._latest: newest.select(*latest.columns)})
-            yield progress
+            self._on_progress(store, progress)
 
     def _resume_points(self, store: Store, readings: DataFrame, latest: DataFrame, scope: Scope) -> DataFrame | None:
         """Where to go back to for the stations that have late readings or have just become active, if there are any."""

@@ -37,14 +37,14 @@ def test_changes_are_invisible_until_they_are_published(spark, output_dir):
 
 
 def in_pairs(n_pairs, work):
-    """The results of two threads that start each round of ``work`` at the same instant."""
+    """The results of two threads that start each piece of ``work`` at the same instant."""
     barrier = threading.Barrier(2, timeout=60)
 
-    def rounds(side):
+    def in_step(side):
         return [(barrier.wait(), work(number, side))[1] for number in range(n_pairs)]
 
     with ThreadPoolExecutor(2) as pool:
-        return list(zip(*pool.map(rounds, "ab")))
+        return list(zip(*pool.map(in_step, "ab")))
 
 
 def test_of_two_simultaneous_creators_of_a_file_exactly_one_wins(spark, output_dir):
