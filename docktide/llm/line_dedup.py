@@ -6,6 +6,8 @@ they could fill a block, so a short stock phrase pairs nothing, yet no copy is m
 pair is aligned by patience diff on the hashes. Only the final cut touches the text again.
 """
 
+from collections.abc import Callable
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -97,7 +99,7 @@ def _overlapping_sections(sections: DataFrame, min_block_chars: int, rare_count:
     return copied.groupBy("section", "partner").agg(overlaps.alias("overlaps")).filter("overlaps").drop("overlaps")
 
 
-def _aligned_lines(min_block_chars: int):
+def _aligned_lines(min_block_chars: int) -> Callable[..., Column]:
     """A function of columns that gives the numbers of a section's lines in long enough blocks."""
 
     def align(earlier: pa.Array, later: pa.Array, widths: pa.Array, first_lines: pa.Array) -> pa.Array:
