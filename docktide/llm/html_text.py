@@ -46,7 +46,8 @@ FURNITURE_WORDS = ADVERT_WORDS | frozenset(
     newsletter subscribe signup login sharing social
     comment comments commentlist reply replies respond responses discussion disqus""".split()
 )
-CONTENT_WORDS = frozenset("article main content post entry story body text prose".split())
+ARTICLE_WORDS = frozenset("article post entry story".split())
+CONTENT_WORDS = ARTICLE_WORDS | frozenset("main content body text prose".split())
 
 # Class names that tell a state or a topic, such as "has-sidebar" or "tag-cookies", say nothing about the element.
 _STATE_NAME = re.compile(r"(?<!\S)(?:has|no|with|is|tag|category)[-_]\S*")
@@ -85,8 +86,12 @@ def main_text(html: str) -> str:
     """The article of one page."""
     elements, blocks = _parse(html)
     _spare_wrappers(elements, blocks)
+    parents = {element.parent for element in elements}
     for element in elements[1:]:
         element.furniture |= element.parent.furniture
+        # A division that holds only text serves as a paragraph.
+        if element.tag == "div" and element not in parents and element.parent.parent and not element.content:
+            element.tag = "p"
     blocks = [block for block in blocks if not block.owner.furniture and not block.owner.in_title_area]
     if not blocks:
         return ""
@@ -190,7 +195,7 @@ def _open(tag: str, parent: _Element, attributes: dict[str, str]) -> _Element:
     marks = words & FURNITURE_WORDS | {tag} & FURNITURE
     element = _Element(tag, parent, attributes.get("class", ""))
     element.content = not marks and (tag in ("article", "main") or bool(words & CONTENT_WORDS))
-    element.article = element if tag == "article" else parent.article
+    element.article = element if tag == "article" or (element.content and words & ARTICLE_WORDS) else parent.article
     # An article's own header holds its title, unlike the header of the page.
     is_title_area = marks == {"header"} and bool(parent.article or parent.content or words & CONTENT_WORDS - {"main"})
     element.in_title_area = is_title_area or (parent.in_title_area and tag not in HEADINGS)
@@ -243,7 +248,7 @@ def _pass_points_up(block: _Block) -> None:
         if ancestor:
             ancestor.points += share * points
             # A mere wrapper owns its container's paragraphs. A thread of comments, each in its own box, owns none.
-            ancestor.own_points += points * (ancestor.chars == container_chars)
+            ancestor.own_points += points * (ancestor.chars == container_chars and block.owner.tag not in HEADINGS)
             ancestor = ancestor.parent
 
 
@@ -266,6 +271,9 @@ def _best_container(elements: list[_Element]) -> _Element:
 def _with_siblings(best: _Element, elements: list[_Element]) -> set[_Element]:
     """The best container and the siblings that carry on its text. Beside a marked article, the bar is higher."""
     is_marked = any(element.content and element.chars == best.chars for element in elements)
+    # Within a box that adds no link to the best container's own, any paragraph is taken to be part of the text.
+    is_boxed = best.parent and best.parent.parent and best.parent.link_chars == best.link_chars
+    least_prose = 0 if is_boxed else SIBLING_SHARE * best.points
 
     def belongs(sibling: _Element) -> bool:
         if sibling.link_density > MAX_LINK_DENSITY:
@@ -276,6 +284,6 @@ def _with_siblings(best: _Element, elements: list[_Element]) -> set[_Element]:
             return best.tag not in ("article", "main")
         is_alike = (sibling.tag, sibling.names) == (best.tag, best.names) and (best.names or best.tag == "section")
         prose = sibling.own_points * (1 - sibling.link_density)
-        return bool(is_alike) or (not is_marked and prose >= SIBLING_SHARE * best.points)
+        return bool(is_alike) or (not is_marked and prose > least_prose)
 
     return {best} | {element for element in elements[1:] if element.parent is best.parent and belongs(element)}

@@ -32,6 +32,8 @@ LAYOUTS = {
     "<div>© Us</div>",
     "nameless comments": f"<div><div><h1>Title</h1>{BODY}</div>"
     f"<div>{f'<div><b>A reader</b><p>{NOISE}</p></div>' * 6}</div></div>",
+    "divisions as paragraphs": f'<div class="story"><div><div>Title</div><div>{ONE}</div><div>{TWO}</div></div>'
+    f"<div><div>{THREE}</div></div></div><div>{NOISE}</div>",
     "teasers": f"<div><h1>Title</h1>{BODY}</div><div>{'<article><h2>More</h2><p>Read on.</p></article>' * 4}</div>",
     "furniture within": f"<article><header><h1>Title</h1><p>By someone</p></header><p>{ONE}<button>Like</button></p>"
     f'<div class="ad">{NOISE}</div><p>{TWO}</p><div>{LINKS}</div><form><p>{NOISE}</p></form><p hidden>{NOISE}</p>'
