@@ -70,8 +70,11 @@ def map_texts(
 ) -> Column:
     """A column that ``kernel`` computes from slices of the texts' UTF-8 bytes. Other columns stay in the JVM."""
 
-    def in_slices(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(part) for part in slices(batch, slice_bytes)])
+    def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield from map(kernel, slices(batch, slice_bytes))
+        # The worker process outlives the task, and would otherwise sit on its buffers.
+        pa.default_memory_pool().release_unused()
 
     # Unless it is marked so, the optimizer repeats the call inside every function that takes its result.
     return F.arrow_udf(in_slices, result_type).asNondeterministic()(utf8(texts))

@@ -7,6 +7,7 @@ distinct pieces in a slice of text lie in one array and advance together.
 """
 
 import base64
+from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -15,7 +16,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docktide.llm.batches import flat_bytes, list_array, map_texts, offsets_of, ranges
@@ -24,7 +25,7 @@ from docktide.llm.batches import flat_bytes, list_array, map_texts, offsets_of,
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Larger slices repeat more of their pieces, and each distinct piece of a slice is merged once.
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 _DECODED_ROWS = 256
 
 # A tree node holds a rank above a position, so that the least node is the leftmost pair of the lowest rank.
@@ -54,8 +55,36 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     There are no special tokens. A null or empty text gives no ids, and bytes that are not UTF-8 read as U+FFFD. A
     column of that name is replaced; other columns, repeated rows and an empty table pass through.
     """
+    encode = _encoder(docs.sparkSession, vocabulary)
+    return docs.withColumn("token_ids", map_texts(encode, F.col("text"), "array<int>", _SLICE_BYTES))
+
+
+def decode_tokens(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add ``decoded``, the bytes that ``token_ids`` stand for, to every row.
+
+    No ids give no bytes. The result is null where the list is null or holds a null or unknown id. A column of that
+    name is replaced; other columns, repeated rows and an empty table pass through.
+    """
+    return rows.withColumn("decoded", F.arrow_udf(_decoder(rows.sparkSession, vocabulary), "binary")("token_ids"))
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``encode_texts`` and then ``decode_tokens``, with the same results but one Python process for each task."""
+    encode, decode = _encoder(docs.sparkSession, vocabulary), _decoder(docs.sparkSession, vocabulary)
+
+    def both(texts: pa.Array) -> pa.Array:
+        ids = encode(texts)
+        return pa.StructArray.from_arrays([ids, decode(ids)], ["ids", "bytes"])
+
+    coded = map_texts(both, F.col("text"), "struct<ids: array<int>, bytes: binary>", _SLICE_BYTES)
+    return docs.withColumn("token_ids", coded).withColumns(
+        {"token_ids": F.col("token_ids.ids"), "decoded": F.col("token_ids.bytes")}
+    )
+
+
+def _encoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
     pattern = regex.compile(vocabulary.pattern)
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary.tokens, *_merge_tables(vocabulary)))
+    shared = spark.sparkContext.broadcast((vocabulary.tokens, *_merge_tables(vocabulary)))
 
     def encode(texts: pa.Array) -> pa.Array:
         split = [pa.array(pattern.findall(text.decode(errors="replace")), pa.string()) for text in texts.to_pylist()]
@@ -63,16 +92,11 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         encoded = _PieceEncoder(*shared.value).encode(pieces.dictionary).take(pieces.indices)
         return list_array(encoded.values, encoded.offsets.to_numpy()[offsets_of([len(text) for text in split])])
 
-    return docs.withColumn("token_ids", map_texts(encode, F.col("text"), "array<int>", _SLICE_BYTES))
+    return encode
 
 
-def decode_tokens(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``decoded``, the bytes that ``token_ids`` stand for, to every row.
-
-    No ids give no bytes. The result is null where the list is null or holds a null or unknown id. A column of that
-    name is replaced; other columns, repeated rows and an empty table pass through.
-    """
-    shared = rows.sparkSession.sparkContext.broadcast(vocabulary.tokens)
+def _decoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
+    shared = spark.sparkContext.broadcast(vocabulary.tokens)
 
     def decode_rows(lists: pa.Array) -> pa.Array:
         ids = lists.flatten()
@@ -85,7 +109,7 @@ def decode_tokens(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         starts = range(0, len(lists), _DECODED_ROWS)
         return pa.concat_arrays([decode_rows(lists.slice(start, _DECODED_ROWS)) for start in starts])
 
-    return rows.withColumn("decoded", F.arrow_udf(decode, "binary")("token_ids"))
+    return decode
 
 
 def _merge_tables(vocabulary: Vocabulary) -> tuple[np.ndarray, pd.Index, np.ndarray]:
