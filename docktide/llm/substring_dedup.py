@@ -9,7 +9,7 @@ One suffix array cannot hold a corpus, so the text is dealt into shards in a way
    where it was first seen. The anchors along a copied passage have one home, so the passage travels in one piece.
 3. The pieces of a home meet in a shard, whose suffix array and common prefixes show the windows that are equal.
 4. A *crowded* anchor is spread over many shards. Each passes on only its earliest copy of each such window, and a
-   second round of suffix arrays, sharded by the window itself, compares those.
+   second set of suffix arrays, sharded by the window itself, compares those.
 
 Hashes only route the text. Every removal rests on a comparison of bytes.
 """
@@ -43,7 +43,7 @@ SHARDS_PER_BLOCK = 4
 # Anchors are computed for this many windows at a time, and no piece holds more.
 _CHUNK = 1 << 15
 
-# There is an anchor for every dozen bytes, so they travel in packed arrays: one row for each sender and receiver.
+# There is an anchor for every ten bytes, so they travel in packed arrays: one row for each sender and receiver.
 _SIGHTING = np.dtype([("key", "u4"), ("page", "u2"), ("weight", "u2"), ("in_several", "?")])
 _REPLY = np.dtype([("key", "u4"), ("home", "u4"), ("spread_bits", "u1")])
 _PARCELS = "receiver long, sender long, records binary"
@@ -111,7 +111,7 @@ class _Steps:
     @property
     def _gram(self) -> int:
         """The length of the hashed substrings: longer ones recur less by chance, shorter ones give fewer anchors."""
-        return math.ceil(0.6 * self.length)
+        return math.ceil(0.64 * self.length)
 
     def report_anchors(self, rows: pa.Table) -> pa.Table:
         block = _Block(rows)
@@ -170,12 +170,12 @@ class _Steps:
             return settled
         # A closing byte keeps runs of one byte from growing across pieces.
         data, offsets = flat_bytes(pc.binary_join_element_wise(pieces["body"].combine_chunks(), b"\xff", b""))
+        piece_at = np.repeat(np.arange(len(pieces), dtype=np.int32), np.diff(offsets))
+        starts_window = np.zeros(len(data), bool)
+        starts_window[ranges(offsets[:-1], np.diff(offsets) - self.length)] = True
         order = suffix_array(data, self.length)
+        order = order[starts_window[order]]
         window_no = np.cumsum(common_prefixes(data, order, self.length) < self.length)
-
-        piece_at = np.repeat(np.arange(len(pieces), dtype=np.int32), np.diff(offsets))
-        inside = order + self.length < offsets[1:][piece_at[order]]
-        order, window_no = order[inside], window_no[inside]
         ids, equal = pieces["doc_id"].to_numpy()[piece_at[order]], run_offsets(window_no)
         repeats = ids > np.repeat(reduce_segments(np.minimum, ids, equal), np.diff(equal))
 
@@ -201,8 +201,9 @@ class _Steps:
         runs = run_offsets(window_no[doubtful], piece_at[places], np.cumsum(places - np.roll(places, 1) > self.length))
         first, last = places[runs[:-1]], places[runs[1:] - 1]
         widths = np.full(len(first), self.length)
-        bodies = binary_array(data[ranges(first, widths)], offsets_of(widths))
-        windows = pieces_at(first, last - first + widths, _substring_hashes(data, self.length)[first], bodies)
+        bodies = data[ranges(first, widths)]
+        hashes = _substring_hashes(bodies, self.length, step=self.length)
+        windows = pieces_at(first, last - first + widths, hashes, binary_array(bodies, offsets_of(widths)))
         return pa.concat_tables([settled.cast(spans.schema), spans, windows])
 
     def _anchor_runs(self, block: _Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -245,13 +246,13 @@ def _piece_table(*columns: np.ndarray | pa.Array) -> pa.Table:
     return pa.table(list(columns), ["shard", "block", "start", "end", "doc_id", "crowded", "body"])
 
 
-def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """A hash of the ``length`` bytes at each position that has so many."""
+def _substring_hashes(data: np.ndarray, length: int, step: int = 1) -> np.ndarray:
+    """A hash of the ``length`` bytes at every ``step``-th position that has so many."""
     content, count = eight_bytes(data) & FIRST_BYTES[min(length, 8)], len(data) - length + 1
-    hashes = np.zeros(count, np.uint64)
+    hashes = np.zeros(len(range(0, count, step)), np.uint64)
     for skipped in [*range(0, length - 8, 8), max(length - 8, 0)]:
         hashes ^= hashes >> 32
-        hashes += content[skipped : skipped + count]
+        hashes += content[skipped : skipped + count : step]
         hashes *= GOLDEN
     return hashes
 
