@@ -92,11 +92,16 @@ class _Similarity:
         above, below = self.threshold.as_integer_ratio()
         return overlap.cast("long") * (above + below) >= summed_sizes.cast("long") * above
 
+    def sets_of(self, ids: DataFrame) -> DataFrame:
+        """The sets of some distinct ids. Picking them before a join keeps all other sets out of its shuffle."""
+        return lookup_join(self.sets, ids.toDF("doc_id"), ["doc_id"], "shingles")
+
     def confirmed(self, proposals: DataFrame) -> DataFrame:
         """The distinct pairs of ``doc_id`` and ``leader`` that are links."""
         pairs = materialize(proposals.select("doc_id", "leader").filter("doc_id != leader").distinct())
-        pairs = salted_join(pairs, self.sets, ["doc_id"], "leader")
-        pairs = salted_join(pairs, self.sets.toDF("leader", "others"), ["leader"], "doc_id")
+        own, others = (self.sets_of(pairs.select(end).distinct()) for end in pairs.columns)
+        pairs = salted_join(pairs, own, ["doc_id"], "leader")
+        pairs = salted_join(pairs, others.toDF("leader", "others"), ["leader"], "doc_id")
         overlap = F.size(F.array_intersect("shingles", "others"))
         return pairs.filter(self.reached(overlap, F.size("shingles") + F.size("others"))).select("doc_id", "leader")
 
@@ -161,8 +166,7 @@ def _rare_shingle_postings(doubtful: DataFrame, similarity: _Similarity) -> Data
 
     ``reach`` counts the set's shingles from that one on, rarest first, which is the most such a pair can share.
     """
-    sets = lookup_join(similarity.sets, doubtful, ["doc_id"], "shingles")
-    sets = sets.selectExpr("doc_id", "xxhash64(shingles) as version", "size(shingles) as size", "shingles")
+    sets = similarity.sets_of(doubtful).selectExpr("*", "xxhash64(shingles) as version", "size(shingles) as size")
     shingles = sets.select("doc_id", "version", "size", F.explode("shingles").alias("shingle"))
     shared = materialize(shingles.groupBy("shingle").count().filter("count > 1"))
     commonest_first = Window.partitionBy("doc_id", "version").orderBy(F.desc("count"), "shingle")
