@@ -12,6 +12,8 @@ TEST_SETTINGS = {
     "spark.driver.memory": "4g",
     "spark.sql.shuffle.partitions": "4",
     "spark.ui.showConsoleProgress": "false",
+    # Vectored reads bypass the byte counters on which ``file_traffic`` relies.
+    "spark.hadoop.parquet.hadoop.vectored.io.enabled": "false",
     # A zone 5 h 45 min from UTC exposes any result that depends on the session's clock.
     "spark.sql.session.timeZone": "Asia/Kathmandu",
 }
