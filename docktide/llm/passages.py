@@ -1,6 +1,6 @@
 """Texts as overlapping passages of hashed terms, and the TF-IDF weights of those terms over a whole corpus."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from docktide.llm.batches import offsets_of, ranges, slices
 from docktide.llm.hashing import folding_table, word_hashes
+from docktide.llm.vector_sums import sum_over_tasks
 
 # A passage is two neighbouring strips of words, so passages overlap by half.
 STRIP_WORDS = 16
@@ -25,8 +26,6 @@ _FOLDING = folding_table(bytes(byte for byte in range(128) if not chr(byte).isal
 _PUNCTUATION = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}]"
 _UNSPACED = r"[\x{3040}-\x{30FF}\x{4E00}-\x{9FFF}]"
 
-_SUMMED_AT_ONCE = 1 << 13
-
 
 def plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes and offsets of words without case or punctuation. Each Chinese or Japanese character is a word."""
@@ -98,31 +97,3 @@ def passage_frequencies(bodies: DataFrame) -> tuple[np.ndarray, int]:
 
     summed = sum_over_tasks(bodies, count, N_TERMS + 1)
     return summed[:N_TERMS], int(summed[N_TERMS])
-
-
-def sum_over_tasks(rows: DataFrame, partial: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int) -> np.ndarray:
-    """The sum of the vectors that ``partial`` computes from each task's rows.
-
-    Stretches of the vectors are shuffled and added on the executors, so only one copy is ever collected.
-    """
-
-    def as_batch(stretches: dict[int, np.ndarray]) -> pa.RecordBatch:
-        packed = pa.array([stretch.tobytes() for stretch in stretches.values()], pa.binary())
-        return pa.record_batch({"first": pa.array(list(stretches), pa.int64()), "stretch": packed})
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vector = partial(batches).astype(np.float64).ravel()
-        stretches = {first: vector[first : first + _SUMMED_AT_ONCE] for first in range(0, size, _SUMMED_AT_ONCE)}
-        yield as_batch({first: stretch for first, stretch in stretches.items() if stretch.any()})
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = {}
-        for batch in batches:
-            for first, stretch in zip(batch["first"].to_pylist(), batch["stretch"]):
-                sums[first] = sums.get(first, 0) + np.frombuffer(stretch.as_buffer())
-        yield as_batch(sums)
-
-    schema, total = "first long, stretch binary", np.zeros(size)
-    for first, stretch in rows.mapInArrow(cut, schema).repartition("first").mapInArrow(add, schema).collect():
-        total[first : first + _SUMMED_AT_ONCE] = np.frombuffer(stretch)
-    return total

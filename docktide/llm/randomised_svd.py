@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from docktide.llm.passages import sum_over_tasks
+from docktide.llm.vector_sums import sum_over_tasks
 
 OVERSAMPLING = 16
 _ROWS_AT_ONCE = 256
