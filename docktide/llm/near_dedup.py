@@ -10,17 +10,20 @@ No step forms all pairs of a bucket, and none caps a bucket:
    others are compared with a growing number of leaders until each group lies within one component or is used up.
 """
 
+import math
+from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docktide.llm.batches import list_array, map_texts, reduce_segments
 from docktide.llm.components import component_labels, with_components
 from docktide.llm.hashing import mix
 from docktide.llm.minmax_hashing import band_keys, bands_needed, shingle_sets
+from docktide.llm.vector_sums import sum_over_tasks
 from docktide.operators.skew import lookup_join, salted_join
 from docktide.session import materialize
 
@@ -28,6 +31,10 @@ from docktide.session import materialize
 FIRST_LEADERS = 4
 LEADER_GROWTH = 8
 
+# Shingles are counted in this many hashed counters. Any one order of shingles finds all links, so collisions can
+# only cost comparisons.
+SHINGLE_COUNTERS = 1 << 20
+
 
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, miss_probability: float = 1e-6
@@ -166,13 +173,26 @@ def _rare_shingle_postings(doubtful: DataFrame, similarity: _Similarity) -> Data
 
     ``reach`` counts the set's shingles from that one on, rarest first, which is the most such a pair can share.
     """
-    sets = similarity.sets_of(doubtful).selectExpr("*", "xxhash64(shingles) as version", "size(shingles) as size")
-    shingles = sets.select("doc_id", "version", "size", F.explode("shingles").alias("shingle"))
-    shared = materialize(shingles.groupBy("shingle").count().filter("count > 1"))
-    commonest_first = Window.partitionBy("doc_id", "version").orderBy(F.desc("count"), "shingle")
-    ranked = lookup_join(shingles, shared, ["shingle"], "doc_id")
-    ranked = ranked.select("shingle", "doc_id", "size", F.row_number().over(commonest_first).alias("reach"))
-    return materialize(ranked.filter(similarity.reached(F.col("reach"), F.col("size") + F.col("reach"))))
+    sets, threshold = similarity.sets_of(doubtful), similarity.threshold
+
+    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        counts = np.zeros(SHINGLE_COUNTERS)
+        for batch in batches:
+            np.add.at(counts, batch["shingles"].flatten().to_numpy() % SHINGLE_COUNTERS, 1.0)
+        return counts
+
+    frequencies = sets.sparkSession.sparkContext.broadcast(sum_over_tasks(sets, count, SHINGLE_COUNTERS))
+
+    def rarest(shingles: np.ndarray) -> np.ndarray:
+        order = np.argsort(frequencies.value[shingles % SHINGLE_COUNTERS], kind="stable")
+        return shingles[order[: len(shingles) - math.ceil(threshold * len(shingles)) + 1]]
+
+    def prefixes(lists: pa.Array) -> pa.Array:
+        return pa.array([rarest(shingles.values.to_numpy()) for shingles in lists], pa.list_(pa.int64()))
+
+    placed = F.posexplode(F.arrow_udf(prefixes, "array<long>")("shingles")).alias("place", "shingle")
+    postings = sets.select("doc_id", F.size("shingles").alias("size"), "shingles").select("doc_id", "size", placed)
+    return materialize(postings.selectExpr("shingle", "doc_id", "size", "size - place as reach"))
 
 
 def _open_groups(postings: DataFrame, labels: DataFrame, similarity: _Similarity, n_leaders: int) -> DataFrame:

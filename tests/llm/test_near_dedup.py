@@ -57,6 +57,7 @@ def test_components_of_a_shuffled_chain_and_a_hub(spark):
 
 def test_crowds_chains_and_odd_rows_match_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "FIRST_LEADERS", 2)
+    monkeypatch.setattr(near_dedup, "SHINGLE_COUNTERS", 1024)
     rng = random.Random(2)
     base, boilerplate, long, strip = prose(rng, 120), prose(rng, 100), prose(rng, 30_000), words(rng, 260)
     # Variants drawn from a few shared edits are linked sparsely, so a bucket's first member misses most links.
