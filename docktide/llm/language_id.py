@@ -69,12 +69,14 @@ class LanguageModel:
     trees: dict[str, ContextTree]
 
 
-def train_language_model(labelled: DataFrame, order: int = 4, bytes_per_language: int = 2_000_000) -> LanguageModel:
+def train_language_model(
+    labelled: DataFrame, order: int = 4, bytes_per_language: int = 2_000_000, bytes_in_all: int = 64_000_000
+) -> LanguageModel:
     """Learn from the columns ``text`` and ``lang``, and from nothing else.
 
-    Each language learns from distinct whole texts, drawn by their hash until ``bytes_per_language`` is reached.
-    That bounds the model, which goes to every executor. Rows with a null label or a null or empty text teach
-    nothing, and repeated rows count once. An empty table gives a model without languages.
+    Each language learns from distinct whole texts, drawn by their hash until ``bytes_per_language`` or its equal share
+    of ``bytes_in_all`` is reached. That bounds the model, which goes to every executor. Rows with a null label or a
+    null or empty text teach nothing, and repeated rows count once. An empty table gives a model without languages.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"The order must lie between 0 and {MAX_ORDER}.")
@@ -89,7 +91,8 @@ def train_language_model(labelled: DataFrame, order: int = 4, bytes_per_language
                         grams, counts = np.unique(grams, return_counts=True)
                         yield pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": grams, "n": counts})
 
-    partial = _training_texts(labelled, bytes_per_language).mapInArrow(count_grams, "lang string, gram long, n long")
+    training = _training_texts(labelled, bytes_per_language, bytes_in_all)
+    partial = training.mapInArrow(count_grams, "lang string, gram long, n long")
     counts = partial.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow().sort_by("gram")
     trees = {}
     for lang in sorted(counts["lang"].unique().to_pylist()):
@@ -131,12 +134,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def _training_texts(labelled: DataFrame, budget: int) -> DataFrame:
+def _training_texts(labelled: DataFrame, bytes_per_language: int, bytes_in_all: int) -> DataFrame:
     """A filter thins each language to about twice its budget, so the window that makes the cut stays small."""
     texts = labelled.select(F.col("lang").cast("string"), utf8(F.col("text")).alias("body"))
     texts = texts.filter("lang is not null and length(body) > 0").withColumn("draw", F.xxhash64("body") / 2.0**64 + 0.5)
-    bars = texts.groupBy("lang").agg((F.min("draw") + 2 * budget / F.sum(F.length("body"))).alias("bar"))
-    drawn = lookup_join(texts, materialize(bars), ["lang"], "draw").filter("draw <= bar").distinct()
+    totals = materialize(texts.groupBy("lang").agg(F.min("draw").alias("first"), F.sum(F.length("body")).alias("size")))
+    budget = min(bytes_per_language, bytes_in_all / max(totals.count(), 1))
+    is_drawn = F.col("draw") <= F.col("first") + 2 * budget / F.col("size")
+    drawn = lookup_join(texts, totals, ["lang"], "draw").filter(is_drawn).distinct()
     before = F.sum(F.length("body")).over(Window.partitionBy("lang").orderBy("draw", "body")) - F.length("body")
     return drawn.withColumn("before", before).filter(F.col("before") < budget).select("lang", "body")
 
