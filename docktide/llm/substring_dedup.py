@@ -46,10 +46,10 @@ _CHUNK = 1 << 15
 # There is an anchor for every ten bytes, so they travel in packed arrays: one row for each sender and receiver.
 _SIGHTING = np.dtype([("key", "u4"), ("page", "u2"), ("weight", "u2"), ("in_several", "?")])
 _REPLY = np.dtype([("key", "u4"), ("home", "u4"), ("spread_bits", "u1")])
-_PARCELS = "receiver long, sender long, records binary"
+_PARCELS = "receiver int, sender long, records binary"
 
 # A piece is a span of a block with its bytes. Once it is known to repeat, it travels on without them.
-_PIECES = "shard long, block long, start long, end long, doc_id long, crowded boolean, body binary"
+_PIECES = "shard int, block int, start long, end long, doc_id long, crowded boolean, body binary"
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
 
@@ -70,14 +70,16 @@ def remove_repeated_substrings(
     n_bytes = texts.agg(F.sum(F.length("body"))).first()[0] or 0
     n_blocks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(n_bytes / block_bytes))
     steps = _Steps(min_length, n_blocks, crowd)
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "body"), n_blocks)).repartition(n_blocks, "block")
+    numbered = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "body"), n_blocks).cast("int"))
+    # Dealing by number gives each task one block, where hashing the numbers would give some none and others many.
+    blocks = numbered.repartitionById(n_blocks, "block")
 
     def by_block() -> GroupedData:
         """All three uses read the same shuffle of the text."""
         return blocks.toDF(*blocks.columns).groupBy("block")
 
     def grouped(rows: DataFrame, key: str) -> GroupedData:
-        return rows.repartition(n_blocks, key).groupBy(key)
+        return rows.repartitionById(n_blocks, key).groupBy(key)
 
     sightings = by_block().applyInArrow(lambda block: steps.report_anchors(block), _PARCELS)
     replies = grouped(sightings, "receiver").applyInArrow(lambda parcels: steps.assign_homes(parcels), _PARCELS)
@@ -182,9 +184,9 @@ class _Steps:
         def pieces_at(positions: np.ndarray, lengths: np.ndarray, hashes: np.ndarray, bodies: pa.Array) -> pa.Table:
             source = pieces.select(["block", "start", "doc_id"]).take(piece_at[positions])
             starts = source["start"].to_numpy() + positions - offsets[piece_at[positions]]
-            shards = (mix(hashes) % (SHARDS_PER_BLOCK * self.n_blocks)).astype(np.int64)
-            crowded = np.zeros(len(starts), bool)
-            return _piece_table(shards, source["block"], starts, starts + lengths, source["doc_id"], crowded, bodies)
+            shards = mix(hashes) % (SHARDS_PER_BLOCK * self.n_blocks)
+            blocks, crowded = source["block"].to_numpy(), np.zeros(len(starts), bool)
+            return _piece_table(shards, blocks, starts, starts + lengths, source["doc_id"], crowded, bodies)
 
         repeated = np.sort(order[repeats])
         runs = run_offsets(repeated - np.arange(len(repeated)))
@@ -242,8 +244,9 @@ def _remove_spans(rows: pa.Table, spans: pa.Table) -> pa.Table:
     return pa.table(columns, ["doc_id", "n_bytes", "removed", "kept"])
 
 
-def _piece_table(*columns: np.ndarray | pa.Array) -> pa.Table:
-    return pa.table(list(columns), ["shard", "block", "start", "end", "doc_id", "crowded", "body"])
+def _piece_table(shards: np.ndarray, blocks: np.ndarray, *others: np.ndarray | pa.Array) -> pa.Table:
+    columns = [shards.astype(np.int32), blocks.astype(np.int32), *others]
+    return pa.table(columns, ["shard", "block", "start", "end", "doc_id", "crowded", "body"])
 
 
 def _substring_hashes(data: np.ndarray, length: int, step: int = 1) -> np.ndarray:
@@ -273,7 +276,8 @@ def _pack(records: np.ndarray, receivers: np.ndarray, sender: int) -> pa.Table:
     """One parcel for each run of receivers. Like bytes of its records lie together, which lets them compress."""
     runs, table = run_offsets(receivers), records.view(np.uint8).reshape(-1, records.itemsize)
     packed = pa.array([table[first:end].T.tobytes() for first, end in pairwise(runs)], pa.binary())
-    return pa.table({"receiver": receivers[runs[:-1]], "sender": np.full(len(packed), sender), "records": packed})
+    columns = [receivers[runs[:-1]].astype(np.int32), np.full(len(packed), sender), packed]
+    return pa.table(columns, ["receiver", "sender", "records"])
 
 
 def _unpack(parcels: pa.Table, record: np.dtype) -> tuple[np.ndarray, np.ndarray]:

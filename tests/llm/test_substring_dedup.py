@@ -81,4 +81,6 @@ def test_the_sample_matches_brute_force_and_its_text_is_shuffled_once(spark, sam
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for doc_id, size, spans, kept in brute_force(rows, 50)
     )
-    assert result._jdf.queryExecution().executedPlan().toString().count("ReusedExchange") == 2
+    final_plan = result._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert final_plan.count("ReusedExchange") == 2
+    assert "ENSURE_REQUIREMENTS" not in final_plan
