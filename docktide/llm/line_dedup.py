@@ -3,7 +3,8 @@
 Shared line hashes pair a document with the first holder of each line, so a line in a million documents makes a
 million pairs and not a million squared. One rare line is enough for a pair. Frequent lines make one only if together
 they could fill a block, so a short stock phrase pairs nothing, yet no copy is missed for being copied often. Each
-pair is aligned by patience diff on the hashes. Only the final cut touches the text again.
+pair is aligned by patience diff on the hashes, and what that leaves over is matched up too, so a block does not escape
+by being moved or repeated. Only the final cut touches the text again.
 """
 
 from collections.abc import Callable
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docktide.llm.expressions import indexes, let
-from docktide.llm.patience_diff import common_blocks
+from docktide.llm.patience_diff import copied_blocks
 from docktide.operators.skew import lookup_join, salted_join
 from docktide.session import materialize
 
@@ -29,8 +30,9 @@ def remove_aligned_blocks(
     """One row for each input row: the whole row as ``doc``, its remaining ``text``, and its ``removed_lines``.
 
     Lines end at ``\\n``, are numbered from zero, and are compared without the white space around them. A block is
-    deleted from the document with the larger ``doc_id`` if its lines hold ``min_block_chars`` characters. All pairs
-    are aligned on the input, and lines that repeat only within a document stay. A line is rare if it occurs at most
+    deleted from the document with the larger ``doc_id`` if its lines hold ``min_block_chars`` characters. A single
+    line of that length thus always goes if an earlier document holds it, wherever and however often. All pairs are
+    aligned on the input, and lines that repeat only within a document stay. A line is rare if it occurs at most
     ``rare_count`` times. A text of more than ``section_lines`` lines is aligned in overlapping sections, which
     bounds the cost of a pair.
 
@@ -106,7 +108,7 @@ def _aligned_lines(min_block_chars: int) -> Callable[..., Column]:
         found = []
         for pair in zip(earlier, later, widths, first_lines):
             theirs, ours, width, first_line = (value.as_py() for value in pair)
-            blocks = (range(start, start + length) for _, start, length in common_blocks(theirs, ours))
+            blocks = (range(start, start + length) for _, start, length in copied_blocks(theirs, ours))
             long = (block for block in blocks if sum(width[block.start : block.stop]) >= min_block_chars)
             found.append([first_line + line for block in long for line in block])
         return pa.array(found, pa.list_(pa.int32()))

@@ -28,6 +28,29 @@ def common_blocks(earlier: Sequence[Hashable], later: Sequence[Hashable]) -> lis
     return [(*run[0], len(run)) for run in runs]
 
 
+def copied_blocks(earlier: Sequence[Hashable], later: Sequence[Hashable]) -> list[tuple[int, int, int]]:
+    """The ``common_blocks``, followed by the blocks that one alignment cannot hold: moved and repeated ones.
+
+    Each shared item that is still unaligned is set against its first place in ``earlier`` and grown both ways, so
+    every item of ``later`` that ``earlier`` holds lies in a block. These further blocks may overlap others.
+    """
+    blocks = common_blocks(earlier, later)
+    aligned = {j for _, start, length in blocks for j in range(start, start + length)}
+    if len(aligned) == len(later):
+        return blocks
+    first_places = {earlier[i]: i for i in reversed(range(len(earlier)))}
+    end = 0
+    for j, item in enumerate(later):
+        if j >= end and j not in aligned and item in first_places:
+            start, end, shift = j, j + 1, first_places[item] - j
+            while min(start, start + shift) > 0 and earlier[start + shift - 1] == later[start - 1]:
+                start -= 1
+            while end < len(later) and end + shift < len(earlier) and earlier[end + shift] == later[end]:
+                end += 1
+            blocks.append((start + shift, start, end - start))
+    return blocks
+
+
 def _anchors(earlier: Sequence[Hashable], later: Sequence[Hashable]) -> list[tuple[int, int]]:
     """The longest chain of once-only items that both sides hold in the same order, by patience sorting."""
     in_earlier, in_later = Counter(earlier), Counter(later)

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from docktide.llm import queries
 from docktide.llm.line_dedup import drop_aligned_blocks, remove_aligned_blocks
-from docktide.llm.patience_diff import common_blocks
+from docktide.llm.patience_diff import common_blocks, copied_blocks
 from tests.llm.corpus import frame, prose, sample
 from tests.support import tuples
 
@@ -31,14 +31,30 @@ def test_blocks_are_equal_and_in_order(earlier, later):
     assert common_blocks(earlier, earlier) == ([(0, 0, len(earlier))] if earlier else [])
 
 
+def test_moved_and_repeated_blocks_follow_the_aligned_ones():
+    assert copied_blocks("abcde", "deabc") == [(0, 2, 3), (3, 0, 2)]
+    assert copied_blocks("1ab2", "3ab4ab5") == [(1, 1, 2), (1, 4, 2)]
+    assert copied_blocks("1ab2ab3", "4ab5") == [(1, 1, 2)]
+
+
+@settings(deadline=None)
+@given(st.text("abcdefgh", max_size=20), st.text("abcdefgh", max_size=20))
+def test_copied_blocks_cover_exactly_the_shared_items(earlier, later):
+    covered = set()
+    for i, j, length in copied_blocks(earlier, later):
+        assert earlier[i : i + length] == later[j : j + length]
+        covered.update(range(j, j + length))
+    assert covered == {j for j, item in enumerate(later) if item in earlier}
+
+
 def test_blocks_worked_out_by_hand(spark):
     rng = random.Random(0)
     a, b, c, d, e = (prose(rng, 12) for _ in range(5))
     cases = [
         (1, [a, "", "ok", b, c, "x" * 49, "-", "y" * 50], []),
         (2, ["new", f"  {a}\r", "", "ok", "end"], [1, 2, 3]),
-        # The moved line does not align, and a short line is no block on its own.
-        (3, [c, a, b], [1, 2]),
+        # A moved line goes too, but a short line is no block on its own.
+        (3, [c, a, b], [0, 1, 2]),
         (4, ["ok", d, d], []),
         (5, ["x" * 49, "+", "y" * 50], [2]),
         (6, [e], []),
@@ -46,6 +62,7 @@ def test_blocks_worked_out_by_hand(spark):
         (7, [e], [0]),
         (7, ["other", a], [1]),
         (8, [""], []),
+        (10, ["first", d, "second", a, "third", a, "last"], [1, 3, 5]),
         (None, [a], []),
     ]
     rows = [*((doc_id, "\n".join(lines)) for doc_id, lines, _ in cases), (9, None)]
@@ -73,13 +90,27 @@ def test_an_empty_table(spark):
     assert remove_aligned_blocks(frame(spark, [])).collect() == []
 
 
+def test_a_long_line_of_the_sample_stays_in_its_first_holder_only(spark, sample_dir):
+    def holders(texts):
+        found = defaultdict(set)
+        for doc_id, text in texts:
+            for line in (line.strip(" \t\r\v\f") for line in text.split("\n")):
+                if len(line) >= 50:
+                    found[line].add(doc_id)
+        return found
+
+    before = holders((doc["doc_id"], doc["text"]) for doc in sample(sample_dir))
+    after = holders(tuples(queries.deduplicated_lines(spark, sample_dir), "doc_id", "text"))
+    assert after == {line: {min(doc_ids)} for line, doc_ids in before.items()}
+
+
 def test_the_sample_matches_a_single_pass_in_id_order(spark, sample_dir):
     holders, expected = defaultdict(list), []
     for doc in sorted(sample(sample_dir), key=lambda doc: doc["doc_id"]):
         given = doc["text"].split("\n")
         lines, gone = tuple(line.strip(" \t\r\v\f") for line in given), set()
         for earlier in {holders[line][0] for line in lines if line and holders[line]}:
-            for _, start, length in common_blocks(earlier, lines):
+            for _, start, length in copied_blocks(earlier, lines):
                 if len("".join(lines[start : start + length])) >= 50:
                     gone.update(range(start, start + length))
         for line in lines:
