@@ -9,7 +9,13 @@ import pyarrow as pa
 import pytest
 
 from docktide.llm import queries
-from docktide.llm.decontamination import LeakSearch, drop_contaminated, find_leaks, weighted_common_subsequences
+from docktide.llm.decontamination import (
+    LeakSearch,
+    drop_contaminated,
+    find_leaks,
+    longest_common_runs,
+    weighted_common_subsequences,
+)
 from docktide.llm.randomised_svd import randomised_svd
 from tests.llm.corpus import frame, prose, reworded, sample
 from tests.support import tuples
@@ -48,6 +54,26 @@ def test_common_subsequences_match_the_recursive_definition():
     assert weighted_common_subsequences(patterns, weights, regions) == pytest.approx(expected)
 
 
+def test_common_runs_stop_at_a_difference_and_at_padding():
+    patterns = np.array([[1, 2, 3, 4], [1, 2, 3, 4], [1, 0, 0, 0], [1, 2, 3, 4]])
+    regions = np.array([[9, 1, 2, 3, 4], [1, 9, 2, 3, 9], [1, 0, 0, 0, 0], [5, 6, 7, 8, 9]])
+    assert longest_common_runs(patterns, regions).tolist() == [4, 2, 1, 0]
+
+
+def test_quotes_of_thirteen_words_from_anywhere_in_an_item_are_found(spark):
+    rng = random.Random(4)
+    items = [(n, prose(rng, rng.randint(15, 100))) for n in range(100)]
+    rows = []
+    for doc_id in range(400):
+        item_words = items[doc_id % 100][1].split()
+        first = rng.randint(0, len(item_words) - 13)
+        quote = " ".join(item_words[first : first + 13])
+        rows.append((doc_id, f"{prose(rng, rng.randrange(40))} {quote} {prose(rng, 30)}"))
+    found = leaks(spark, rows + [(doc_id, prose(rng, 200)) for doc_id in range(500, 600)], items)
+    assert all(doc_id < 400 and doc_id % 100 == item_id for doc_id, item_id in found)
+    assert len(found) >= 0.95 * len(rows)
+
+
 def test_copies_paraphrases_answers_and_odd_rows(spark):
     rng = random.Random(2)
     item, question, answer, long_item = prose(rng, 30), prose(rng, 24), prose(rng, 3), prose(rng, 400)
