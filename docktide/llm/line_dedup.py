@@ -1,19 +1,22 @@
 """Deletes from each document the blocks of lines that align with an earlier document.
 
-Shared line hashes pair a document with the first holder of each line, so a line in a million documents makes a
-million pairs and not a million squared. One rare line is enough for a pair. Frequent lines make one only if together
-they could fill a block, so a short stock phrase pairs nothing, yet no copy is missed for being copied often. Each
-pair is aligned by patience diff on the hashes, and what that leaves over is matched up too, so a block does not escape
-by being moved or repeated. Only the final cut touches the text again.
+The shortest runs of lines that fill a block are hashed, at most two for each line, and pair a document with the first
+holder of each. A run in a million documents thus makes a million pairs and not a million squared. Such runs cover every
+block that any earlier document holds, so no copy is missed for being copied often or for having lines that are older
+than itself. Each pair is aligned by patience diff on the line hashes, and what that leaves over is matched up too, so a
+block does not escape by being moved or repeated. Only the final cut touches the text again.
 """
 
 from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docktide.llm.batches import list_array, offsets_of
 from docktide.llm.expressions import indexes, let
+from docktide.llm.hashing import GOLDEN
 from docktide.llm.patience_diff import copied_blocks
 from docktide.operators.skew import lookup_join, salted_join
 from docktide.session import materialize
@@ -22,19 +25,17 @@ from docktide.session import materialize
 SEAM_LINES = 64
 
 _PADDING = " \t\r\v\f"
+_SECTIONS_AT_ONCE = 256
 
 
-def remove_aligned_blocks(
-    docs: DataFrame, min_block_chars: int = 50, rare_count: int = 100, section_lines: int = 2048
-) -> DataFrame:
+def remove_aligned_blocks(docs: DataFrame, min_block_chars: int = 50, section_lines: int = 2048) -> DataFrame:
     """One row for each input row: the whole row as ``doc``, its remaining ``text``, and its ``removed_lines``.
 
     Lines end at ``\\n``, are numbered from zero, and are compared without the white space around them. A block is
     deleted from the document with the larger ``doc_id`` if its lines hold ``min_block_chars`` characters. A single
     line of that length thus always goes if an earlier document holds it, wherever and however often. All pairs are
-    aligned on the input, and lines that repeat only within a document stay. A line is rare if it occurs at most
-    ``rare_count`` times. A text of more than ``section_lines`` lines is aligned in overlapping sections, which
-    bounds the cost of a pair.
+    aligned on the input, and lines that repeat only within a document stay. A text of more than ``section_lines``
+    lines is aligned in overlapping sections, which bounds the cost of a pair.
 
     A null text stays null and an empty one empty. Rows of one id, repeated rows among them, take nothing from each
     other. A row with a null id neither loses lines nor causes a loss. Other columns travel inside ``doc`` whatever
@@ -42,12 +43,14 @@ def remove_aligned_blocks(
     """
     rows = docs.select("doc_id", F.xxhash64("text").alias("version"), F.struct("*").alias("doc"))
     sections = materialize(_sections(rows.filter("doc_id is not null"), section_lines))
-    pairs = materialize(_overlapping_sections(sections, min_block_chars, rare_count))
+    pairs = materialize(_overlapping_sections(sections, min_block_chars))
 
     earlier = sections.select(F.col("section").alias("partner"), F.col("hashes").alias("earlier"))
     pairs = salted_join(pairs, earlier, ["partner"], "section").join(sections, "section")
     aligned = _aligned_lines(min_block_chars)("earlier", "hashes", "widths", "section.first_line")
-    doomed = pairs.select("section.doc_id", "section.version", F.explode(aligned).alias("line_no"))
+    # Where lines repeat, the alignment can take a shared run apart and set its lines against other places.
+    copied = F.array_union(aligned, "run_lines")
+    doomed = pairs.select("section.doc_id", "section.version", F.explode(copied).alias("line_no"))
     removals = doomed.groupBy("doc_id", "version").agg(F.sort_array(F.collect_set("line_no")).alias("removed"))
 
     text, removed = F.col("doc.text"), F.col("removed")
@@ -88,17 +91,49 @@ def _sections(rows: DataFrame, section_lines: int) -> DataFrame:
     return sections.select(F.struct("doc_id", "version", "first_line").alias("section"), "hashes", "widths").distinct()
 
 
-def _overlapping_sections(sections: DataFrame, min_block_chars: int, rare_count: int) -> DataFrame:
-    """Each ``section`` with every earlier ``partner`` that it should be aligned with."""
-    lines = sections.select("section", F.inline(F.arrays_zip("hashes", "widths"))).toDF("section", "hash", "width")
-    lines = lines.filter("width > 0")
-    holders = lines.groupBy("hash").agg(
-        F.min("section").alias("partner"), F.max("section.doc_id").alias("last_id"), F.count("*").alias("n")
-    )
+def _overlapping_sections(sections: DataFrame, min_block_chars: int) -> DataFrame:
+    """Each ``section`` with every earlier ``partner`` that first held some of its runs, and their ``run_lines``."""
+    runs = sections.select("section", F.inline(_hashed_runs(min_block_chars)("hashes", "widths")))
+    holders = runs.groupBy("hash").agg(F.min("section").alias("partner"), F.max("section.doc_id").alias("last_id"))
     shared = materialize(holders.filter("last_id > partner.doc_id").drop("last_id"))
-    copied = lookup_join(lines, shared, ["hash"], "section").filter("section.doc_id > partner.doc_id")
-    overlaps = (F.min("n") <= rare_count) | (F.sum("width") >= min_block_chars)
-    return copied.groupBy("section", "partner").agg(overlaps.alias("overlaps")).filter("overlaps").drop("overlaps")
+    copied = lookup_join(runs, shared, ["hash"], "section").filter("section.doc_id > partner.doc_id")
+    lines = F.expr("sequence(section.first_line + start, section.first_line + stop - 1)")
+    return copied.groupBy("section", "partner").agg(F.array_distinct(F.flatten(F.array_agg(lines))).alias("run_lines"))
+
+
+def _hashed_runs(min_block_chars: int) -> Callable[..., Column]:
+    """A function of columns that gives the ``_shortest_runs`` of a section."""
+
+    def in_slices(hashes: pa.Array, widths: pa.Array) -> pa.Array:
+        parts = (slice(first, first + _SECTIONS_AT_ONCE) for first in range(0, len(hashes) or 1, _SECTIONS_AT_ONCE))
+        return pa.concat_arrays([_shortest_runs(hashes[part], widths[part], min_block_chars) for part in parts])
+
+    return F.arrow_udf(in_slices, "array<struct<hash: long, start: int, stop: int>>").asNondeterministic()
+
+
+def _shortest_runs(hashes: pa.Array, widths: pa.Array, min_chars: int) -> pa.Array:
+    """For each section, the shortest runs of ``min_chars`` characters that start, or end, with each of its lines.
+
+    In a block of that length, every line lies in the run that starts the block or else ends a run inside the block.
+    """
+    counts = hashes.value_lengths().to_numpy()
+    offsets, before = offsets_of(counts), offsets_of(widths.flatten().to_numpy())
+    owner, line = np.repeat(np.arange(len(counts)), 2 * counts), np.arange(offsets[-1])
+    ahead = np.maximum(np.searchsorted(before, before[:-1] + min_chars), line + 1)
+    behind = np.minimum(np.searchsorted(before, before[1:] - min_chars, "right") - 1, line)
+    starts, stops = np.column_stack([line, behind]).ravel(), np.column_stack([ahead, line + 1]).ravel()
+    wanted = (starts >= offsets[owner]) & (stops <= offsets[owner + 1])
+    wanted[1::2] &= ahead[behind] != line + 1
+    owner, starts, stops = owner[wanted], starts[wanted], stops[wanted]
+
+    # A polynomial in the line hashes. The inverse powers make it independent of where the run starts.
+    bases = GOLDEN, pow(int(GOLDEN), -1, 1 << 64)
+    powers, inverses = (np.cumprod(np.full(len(line), base, np.uint64)) for base in bases)
+    sums = np.append(np.uint64(0), np.cumsum(hashes.flatten().to_numpy().view(np.uint64) * powers))
+    run_hashes = ((sums[stops] - sums[starts]) * inverses[starts]).view(np.int64)
+    bounds = ((bound - offsets[owner]).astype(np.int32) for bound in (starts, stops))
+    runs = pa.StructArray.from_arrays([run_hashes, *bounds], ["hash", "start", "stop"])
+    return list_array(runs, np.searchsorted(owner, np.arange(len(offsets))))
 
 
 def _aligned_lines(min_block_chars: int) -> Callable[..., Column]:

@@ -2,7 +2,9 @@
 
 import random
 from collections import defaultdict
+from itertools import combinations
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -86,6 +88,28 @@ def test_frequent_passages_and_very_long_copies_go(spark):
     assert tuples(kept, "doc_id", "text") == [rows[0], *list(enumerate(own))[1:], *others]
 
 
+def test_a_block_goes_whose_lines_first_stood_in_different_documents(spark):
+    first, second = "x" * 48, "y" * 20
+    rows = [(1, first), (2, second), (3, f"{first}\n{second}"), (4, f"own\n{first}\n{second}")]
+    found = remove_aligned_blocks(frame(spark, rows), min_block_chars=50).select("doc.doc_id", "text")
+    assert tuples(found) == [*rows[:3], (4, "own")]
+
+
+@pytest.mark.parametrize("least", [1, 20, 50])
+def test_crowded_texts_match_a_search_for_every_block_in_every_earlier_document(spark, least):
+    rng = random.Random(2)
+    pool = ["", "", *(letter * rng.randint(1, 30) for letter in "abcdefg")]
+    texts = [tuple(rng.choices(pool, k=300 if n % 100 == 50 else rng.randint(1, 14))) for n in range(200)]
+    held, expected = set(), {}
+    for doc_id, lines in enumerate(texts):
+        spans = [(i, j) for i, j in combinations(range(len(lines) + 1), 2) if len("".join(lines[i:j])) >= least]
+        expected[doc_id] = sorted({number for i, j in spans if lines[i:j] in held for number in range(i, j)})
+        held.update(lines[i:j] for i, j in spans)
+    docs = frame(spark, list(enumerate(map("\n".join, texts))))
+    found = remove_aligned_blocks(docs, least, section_lines=100).select("doc.doc_id", "removed_lines")
+    assert dict(found.collect()) == expected
+
+
 def test_an_empty_table(spark):
     assert remove_aligned_blocks(frame(spark, [])).collect() == []
 
@@ -109,7 +133,7 @@ def test_the_sample_matches_a_single_pass_in_id_order(spark, sample_dir):
     for doc in sorted(sample(sample_dir), key=lambda doc: doc["doc_id"]):
         given = doc["text"].split("\n")
         lines, gone = tuple(line.strip(" \t\r\v\f") for line in given), set()
-        for earlier in {holders[line][0] for line in lines if line and holders[line]}:
+        for earlier in {holder for line in lines if line for holder in holders[line]}:
             for _, start, length in copied_blocks(earlier, lines):
                 if len("".join(lines[start : start + length])) >= 50:
                     gone.update(range(start, start + length))
