@@ -28,14 +28,14 @@ _PADDING = " \t\r\v\f"
 _SECTIONS_AT_ONCE = 256
 
 
-def remove_aligned_blocks(docs: DataFrame, min_block_chars: int = 50, section_lines: int = 2048) -> DataFrame:
+def remove_aligned_blocks(docs: DataFrame, min_block_chars: int = 1, section_lines: int = 2048) -> DataFrame:
     """One row for each input row: the whole row as ``doc``, its remaining ``text``, and its ``removed_lines``.
 
     Lines end at ``\\n``, are numbered from zero, and are compared without the white space around them. A block is
-    deleted from the document with the larger ``doc_id`` if its lines hold ``min_block_chars`` characters. A single
-    line of that length thus always goes if an earlier document holds it, wherever and however often. All pairs are
-    aligned on the input, and lines that repeat only within a document stay. A text of more than ``section_lines``
-    lines is aligned in overlapping sections, which bounds the cost of a pair.
+    deleted from the document with the larger ``doc_id`` if its lines hold ``min_block_chars`` characters. By default
+    every line with text thus goes if an earlier document holds it, however short, wherever and however often. Blank
+    lines go only as part of a block. All pairs are aligned on the input, and lines that repeat only within a document
+    stay. A text of more than ``section_lines`` lines is aligned in overlapping sections, which bounds a pair's cost.
 
     A null text stays null and an empty one empty. Rows of one id, repeated rows among them, take nothing from each
     other. A row with a null id neither loses lines nor causes a loss. Other columns travel inside ``doc`` whatever
@@ -61,7 +61,7 @@ def remove_aligned_blocks(docs: DataFrame, min_block_chars: int = 50, section_li
     )
 
 
-def drop_aligned_blocks(docs: DataFrame, min_block_chars: int = 50) -> DataFrame:
+def drop_aligned_blocks(docs: DataFrame, min_block_chars: int = 1) -> DataFrame:
     """``docs`` after ``remove_aligned_blocks``, in the same columns, without the rows that it left blank."""
     trimmed = remove_aligned_blocks(docs, min_block_chars)
     left = trimmed.filter((F.size("removed_lines") == 0) | F.col("text").rlike(r"\S"))

@@ -55,10 +55,10 @@ def test_blocks_worked_out_by_hand(spark):
     cases = [
         (1, [a, "", "ok", b, c, "x" * 49, "-", "y" * 50], []),
         (2, ["new", f"  {a}\r", "", "ok", "end"], [1, 2, 3]),
-        # A moved line goes too, but a short line is no block on its own.
+        # A moved line goes too, and so does a short one.
         (3, [c, a, b], [0, 1, 2]),
-        (4, ["ok", d, d], []),
-        (5, ["x" * 49, "+", "y" * 50], [2]),
+        (4, ["ok", d, d], [0]),
+        (5, ["x" * 49, "+", "y" * 50], [0, 2]),
         (6, [e], []),
         (6, [e], []),
         (7, [e], [0]),
@@ -76,6 +76,18 @@ def test_blocks_worked_out_by_hand(spark):
     assert sorted(found, key=repr) == sorted([*expected, (9, None, [])], key=repr)
 
 
+def test_short_lines_go_whether_rare_or_frequent_unless_a_floor_is_asked_for(spark):
+    notices = ["Released under the MIT License.", "All rights reserved.", "Menu", "x" * 49, "y" * 50]
+    rows = [(0, "\n-\n".join(notices) + "\n-\n")]
+    rows += [(n, f"own {n}\n\n{line}") for n, line in enumerate([*notices, *["Menu"] * 150], 1)]
+    docs = frame(spark, rows)
+    # The blank line goes too once an earlier document has it in front of the same notice.
+    rest = [(n, f"own {n}\n" if n <= len(notices) else f"own {n}") for n, _ in rows[1:]]
+    assert tuples(drop_aligned_blocks(docs), "doc_id", "text") == [rows[0], *rest]
+    trimmed = remove_aligned_blocks(docs, min_block_chars=50).selectExpr("doc.doc_id", "explode(removed_lines)")
+    assert tuples(trimmed) == [(5, 2)]
+
+
 def test_frequent_passages_and_very_long_copies_go(spark):
     rng = random.Random(1)
     passage, long = ("\n".join(prose(rng, 4) for _ in range(n_lines)) for n_lines in (5, 9000))
@@ -114,12 +126,12 @@ def test_an_empty_table(spark):
     assert remove_aligned_blocks(frame(spark, [])).collect() == []
 
 
-def test_a_long_line_of_the_sample_stays_in_its_first_holder_only(spark, sample_dir):
+def test_each_line_of_the_sample_stays_in_its_first_holder_only(spark, sample_dir):
     def holders(texts):
         found = defaultdict(set)
         for doc_id, text in texts:
             for line in (line.strip(" \t\r\v\f") for line in text.split("\n")):
-                if len(line) >= 50:
+                if line:
                     found[line].add(doc_id)
         return found
 
@@ -135,7 +147,7 @@ def test_the_sample_matches_a_single_pass_in_id_order(spark, sample_dir):
         lines, gone = tuple(line.strip(" \t\r\v\f") for line in given), set()
         for earlier in {holder for line in lines if line for holder in holders[line]}:
             for _, start, length in copied_blocks(earlier, lines):
-                if len("".join(lines[start : start + length])) >= 50:
+                if any(lines[start : start + length]):
                     gone.update(range(start, start + length))
         for line in lines:
             holders[line].append(lines)
