@@ -98,6 +98,30 @@ def test_copies_paraphrases_answers_and_odd_rows(spark):
     assert leaks(spark, rows, [*items, (None, item)]) == [*expected, (None, 1), (None, 1)]
 
 
+@pytest.mark.parametrize("n_long_items", [0, 1])
+def test_short_items_are_matched_word_for_word(spark, caplog, n_long_items):
+    rng = random.Random(5)
+    question, long_answer = "Who founded the Zorvan guild?", prose(rng, 100)
+    items = [(1, question, "Mira Tolk"), (2, "Tea or milk?", "tea"), (3, "Name a Zorvan port")]
+    items += [(4, "Why?", long_answer), (5, "?!"), (None, question), *[(6, prose(rng, 20))] * n_long_items]
+    planted = [
+        (f"{prose(rng, 500)} {question.upper()} It was\nMira Tolk. {question}", [1]),
+        (f"Mira Tolk, of course. {question}", [1]),
+        (f"{question} {prose(rng, 200)} Mira Tolk", []),
+        ("Mira Tolk. Who founded the", []),
+        ("Zorvan guild? Mira Tolk", []),
+        ("Tea or milk?", []),
+        ("Tea or milk? Tea.", [2]),
+        ("Quiz\nName a Zorvan port.\nEnd", [3]),
+        ("They name a Zorvan port after each king.", []),
+        (f"Why? {long_answer}", [4]),
+        (None, []),
+    ]
+    expected = [(n, item_id) for n, (_, item_ids) in enumerate(planted) for item_id in item_ids]
+    assert leaks(spark, [(n, text) for n, (text, _) in enumerate(planted)], items) == expected
+    assert "for want of an id or of words: 2" in caplog.text
+
+
 def test_recall_against_checking_every_pair_with_more_items_than_dimensions(spark):
     rng = random.Random(3)
     items = [(n, prose(rng, rng.randint(12, 60))) for n in range(300)]
