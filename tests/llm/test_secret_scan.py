@@ -28,7 +28,7 @@ PLAIN_SHAPES = [
 
 def shaped_spans(text):
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in PLAIN_SHAPES
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -46,14 +46,19 @@ def test_spans_worked_out_by_hand(spark):
     texts = ["😀 PassWD = 'abcdef'", "token: token: abcdefg", f"secret={'a' * 24}"]
     texts += [f"AKIA{'A' * 15} {'a' * 23}", None, ""]
     assert scanned(spark, [*enumerate(texts), (None, "apikey:123456"), (None, "apikey:123456")]) == [
-        [("assign", 12, 18)],
+        [("assign", 2, 18)],
         [],
-        [("assign", 7, 31), ("hex", 7, 31)],
+        [("assign", 0, 31), ("hex", 7, 31)],
         *[[]] * 3,
-        *[[("assign", 7, 13)]] * 2,
+        *[[("assign", 0, 13)]] * 2,
     ]
 
 
+def test_an_assignment_spans_its_name_but_only_its_value_must_be_long(spark):
+    texts = ["password = abcde", 'my "token": "q8Zr2LxW0vTn5KbY7mHc"']
+    assert scanned(spark, enumerate(texts)) == [[], [("assign", 4, 33)]]
+
+
 def test_known_shapes_match_regular_expressions_in_odd_and_long_texts(spark):
     rng = random.Random(0)
     parts = ["token", "API_KEY", "ſecret", "=", ":", " ", '"', "é😀", "\n", "AKIA", "Q7" * 4, "ab12" * 3, "x.y", "\0"]
