@@ -115,6 +115,21 @@ def test_upkeep_leaves_only_merged_current_files(spark, awkward_dir, output_dir)
     assert upkeep.compact(spark, output_dir).own_writes == []
 
 
+def test_upkeep_deals_the_large_days_of_a_hub_over_even_files(spark, output_dir, monkeypatch):
+    monkeypatch.setattr(upkeep, "FILE_ROWS", 1_000)
+    time = "timestamp_seconds(id % 2 * 86400 + id) as snapshot_ts"
+    rows = spark.range(0, 6_000, numPartitions=8).selectExpr("'hub' as station_id", time)
+    store = Store(spark, output_dir)
+    store.append("raw_status", rows, rebalance=False)
+    store.publish()
+
+    merged = upkeep.compact(spark, output_dir).read("raw_status")
+    sizes = [row["count"] for row in merged.groupBy("_metadata.file_path").count().collect()]
+    assert len(sizes) == 6 and max(sizes) < 1_500
+    assert_same_rows(merged, rows)
+    assert upkeep.compact(spark, output_dir).own_writes == []
+
+
 def test_a_failed_poll_is_logged_and_loads_once_its_other_half_arrives(spark, data_dir, output_dir):
     add_file(data_dir, "status_docs", [document(n, {"station_id": "A", "numBikesAvailable": n}) for n in (1, 2)])
     add_file(data_dir, "info_docs", [document(1, {"station_id": "A", "name": "Old"})])
