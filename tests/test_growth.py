@@ -5,7 +5,7 @@ import re
 import pytest
 
 from docktide.operators import sequences
-from docktide.plans import analysis
+from docktide.plans import analysis, marts
 from docktide.sources.files import input_bytes
 from docktide.sources.store import Store
 from tests.support import assert_same_rows, stated
@@ -16,6 +16,7 @@ from tests.test_plans import plan_of
     "query",
     [
         analysis.gap_rule_sensitivity,
+        marts.episode_readings,
     ],
 )
 def test_the_tasks_that_sort_the_readings_follow_their_size(spark, awkward_dir, monkeypatch, query):
