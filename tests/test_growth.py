@@ -17,6 +17,7 @@ from tests.test_plans import plan_of
     [
         analysis.gap_rule_sensitivity,
         marts.episode_readings,
+        marts.episode_numbers,
     ],
 )
 def test_the_tasks_that_sort_the_readings_follow_their_size(spark, awkward_dir, monkeypatch, query):
