@@ -14,7 +14,7 @@ from docktide.functions.geo import grid_cell, nearest_cells
 from docktide.operators.episodes import operating_slices
 from docktide.operators.proximity import SITE, TO_SITE, as_targets, nearest_targets, positions
 from docktide.operators.sequences import look_around
-from docktide.operators.skew import lookup_join
+from docktide.operators.skew import lookup_join, probably_among
 from docktide.session import concurrently, materialize
 from docktide.settings import MAX_GAP, WALKING_DISTANCE_M
 
@@ -83,8 +83,11 @@ def _offers(questions: DataFrame, spans: DataFrame, radius_m: float) -> DataFram
     asked = lookup_join(cells, levels, ["cell"], "start_ts").distinct()
     asked = materialize(asked.selectExpr("*", "shiftright(unix_micros(start_ts), 3 * level) as bucket"))
     buckets = "explode(sequence(shiftright(first, 3 * level), shiftright(last, 3 * level))) as bucket"
+    keys, n_asked = ["cell", "level", "bucket"], asked.count()
+    # Nobody asks about most spans. They are left out before the join, which may have to shuffle the rest.
+    of_interest = probably_among(spans.selectExpr("*", buckets), asked, keys, n_asked)
     return (
-        lookup_join(spans.selectExpr("*", buckets), asked, ["cell", "level", "bucket"], "to_station_id")
+        lookup_join(of_interest, asked, keys, "to_station_id", max_table_rows=n_asked)
         .filter("unix_micros(start_ts) between first and last")
         .selectExpr(*_MOMENT, "to_station_id", *TO_SITE, "if(stockout_type = 'empty', bikes, docks) as available")
         .filter("available > 0")

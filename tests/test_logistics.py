@@ -7,7 +7,7 @@ from itertools import pairwise
 
 import pytest
 
-from docktide.operators import proximity, tours, transfers, zones
+from docktide.operators import proximity, relief, tours, transfers, zones
 from docktide.plans import logistics
 from docktide.session import materialize
 from tests.support import assert_same_rows, at, metres, reading, records, stated, station, tuples, write_tables
@@ -117,6 +117,23 @@ def test_relief_is_found_in_crowds_and_at_shared_positions(spark, data_dir, monk
     assert_same_rows(logistics.nearest_relief_station(spark, data_dir), stated("nearest_relief_station", data_dir))
 
 
+def test_readings_that_no_episode_asks_about_stay_out_of_the_join(spark, data_dir, monkeypatch):
+    join, joined = relief.lookup_join, []
+
+    def counting_join(rows, table, keys, *more, **options):
+        if "bucket" in keys:
+            joined.append(rows.count())
+        return join(rows, table, keys, *more, **options)
+
+    monkeypatch.setattr(relief, "lookup_join", counting_join)
+    readings = [reading("B", at("00:00") + timedelta(minutes=5 * n), 4, 5) for n in range(500)]
+    readings += [reading("A", "08:00", 0, 9), reading("A", "08:05", 3, 6)]
+    places = [station("A", lat=45.0, lon=7.0), station("B", lat=45.001, lon=7.0)]
+    write_tables(data_dir, raw_status=readings, raw_info=places)
+    assert tuples(logistics.nearest_relief_station(spark, data_dir), "relief_station_id", "available") == [("B", 4)]
+    assert 0 < sum(joined) < 25
+
+
 def two_crowds(size):
     rng = random.Random(7)
     spots = scatter(rng, size, 45, 7, 100) + scatter(rng, size, 45 + 300 / DEGREE_M, 7, 100)

@@ -124,3 +124,13 @@ def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, monkeypatch,
     rows = spark.range(3_000).selectExpr("id", "case when id % 3 = 0 then 0 when id % 7 > 0 then id % 20 end as key")
     table = spark.range(30).selectExpr("id % 15 as key", "id as payload")
     assert_same_rows(skew.lookup_join(rows, table, ["key"], "id", how), rows.join(table, "key", how))
+
+
+@pytest.mark.parametrize(("filter_rows", "most"), [(500_000, 3_000), (1, 40_000)])
+def test_a_key_filter_keeps_every_match_however_full_it_is(spark, monkeypatch, filter_rows, most):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", filter_rows)
+    rows = spark.range(40_000).selectExpr("id", "string(id % 7) as name")
+    wanted = rows.filter("id % 20 = 0").selectExpr("int(id) as id", "name")
+    kept = skew.probably_among(rows, wanted.union(wanted), ["id", "name"], 2_000)
+    assert_same_rows(kept.filter("id % 20 = 0"), rows.filter("id % 20 = 0"))
+    assert kept.count() <= most
