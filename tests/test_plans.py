@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from docktide.operators import episodes, sequences, skew, staging, stations
 from docktide.plans import analysis, ingestion, marts, monitoring, quality, reports
 from docktide.session import materialize
+from tests.support import at, reading, tuples, write_tables
 
 
 def plan_of(rows) -> str:
@@ -101,3 +102,25 @@ def test_a_flapping_hub_stays_spread_when_no_table_is_small(spark, monkeypatch,
     result = operator(hub, hub.select("station_id").distinct())
     per_task = [row["count"] for row in result.groupBy(F.spark_partition_id()).count().collect()]
     assert max(per_task) < 0.3 * sum(per_task)
+
+
+def test_a_delivery_too_large_to_broadcast_does_not_shuffle_the_history(spark, data_dir):
+    def rows_shuffled():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        tracker = spark.sparkContext.statusTracker()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("conflicts"))
+        stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+        return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+    stored = [reading(str(number), "08:00", 1, 2) for number in range(5_000)]
+    delivered = [reading("7", "08:00", 3, 0, row_id=1, received_at=at("09:00"))]
+    write_tables(data_dir, raw_status=stored, status_batch=delivered)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "conflicts")
+    try:
+        assert tuples(ingestion.delivery_conflicts(session, data_dir), "station_id", "kept_bikes") == [("7", 1)]
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < rows_shuffled() < 100
