@@ -20,6 +20,7 @@ from tests.test_plans import plan_of
         marts.episode_numbers,
         analysis.stockout_risk_by_fill,
         analysis.station_flows,
+        analysis.lost_rides,
     ],
 )
 def test_the_tasks_that_sort_the_readings_follow_their_size(spark, awkward_dir, monkeypatch, query):
