@@ -22,6 +22,7 @@ from tests.test_plans import plan_of
         analysis.station_flows,
         analysis.lost_rides,
         marts.episode_starts,
+        marts.reading_ends,
     ],
 )
 def test_the_tasks_that_sort_the_readings_follow_their_size(spark, awkward_dir, monkeypatch, query):
