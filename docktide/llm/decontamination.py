@@ -1,7 +1,7 @@
 """Finds benchmark items in training documents, also where they have been reworded, by latent semantic retrieval.
 
-Documents and items are cut into passages and weighted by TF-IDF over the whole corpus. A randomised SVD of item and
-corpus passages gives a space of few dimensions, in which every passage of the corpus is compared with every item
+Documents and items are cut into passages and weighted by TF-IDF over the whole corpus. A randomised SVD of all item
+and corpus passages gives a space of few dimensions, in which every passage of the corpus is compared with every item
 passage by cosine. The few close pairs are then checked on their words: by the longest common subsequence, each word
 counting by its IDF, by the longest run of words quoted unchanged, and by whether the item's answer stands nearby.
 Items too short for that are matched word for word.
@@ -46,7 +46,7 @@ QUOTE_WORDS = 13
 
 _SLICE_BYTES = 1 << 18
 _CHECKED_AT_ONCE = 4096
-_SVD_ROWS_PER_TASK = 5000
+_SVD_ROWS_PER_TASK = 1_000_000
 
 _LEAKS = "array<struct<item_id: long, overlap: double, cosine: double, first_word: long, has_answer: boolean>>"
 _LEAK_TYPE = pa.struct(
@@ -65,7 +65,6 @@ class LeakSearch:
         min_overlap: The share of an item passage's weight that, found in order, makes a leak.
         min_overlap_with_answer: The share that is enough if the answer stands nearby.
         min_item_words: Parts of shorter items would match by chance, so these are searched for word for word.
-        sample_passages: The most corpus passages that the space is fitted on. All passages are searched.
         block_bytes: The most benchmark text in one index. A larger benchmark takes one pass for each such block.
     """
 
@@ -74,7 +73,6 @@ class LeakSearch:
     min_overlap: float = 0.55
     min_overlap_with_answer: float = 0.35
     min_item_words: int = 6
-    sample_passages: int = 20_000
     block_bytes: int = 1 << 20
 
 
@@ -216,7 +214,7 @@ def _build_index(
     vocabulary = np.union1d(terms, [0])
     column_of = np.zeros(N_TERMS, np.int32)
     column_of[vocabulary] = np.arange(len(vocabulary))
-    rows = _training_rows(np.sort(terms), bodies, idf, column_of, n_passages, search.sample_passages)
+    rows = _training_rows(np.sort(terms), bodies, idf, column_of, n_passages)
     _, axes = randomised_svd(rows, len(vocabulary), search.rank)
 
     term_vectors = (axes * idf[vocabulary, None]).astype(np.float32)
@@ -245,30 +243,30 @@ def _item_passages(offsets: np.ndarray, n_parts: np.ndarray) -> tuple[np.ndarray
 
 
 def _training_rows(
-    item_terms: np.ndarray, bodies: DataFrame, idf: np.ndarray, column_of: np.ndarray, n_passages: int, n_sampled: int
+    item_terms: np.ndarray, bodies: DataFrame, idf: np.ndarray, column_of: np.ndarray, n_passages: int
 ) -> DataFrame:
-    """Unit TF-IDF rows of all item passages and of sampled corpus passages, which together weigh no more than they."""
-    n_sampled = min(n_sampled, n_passages)
-    corpus_weight = min(1.0, math.sqrt(len(item_terms) / max(n_sampled, 1)))
+    """Unit TF-IDF rows of all item passages and of all corpus passages, which together weigh no more than they."""
+    corpus_weight = min(1.0, math.sqrt(len(item_terms) / n_passages))
 
     def sparse_rows(sorted_terms: np.ndarray, weight: float) -> pa.RecordBatch:
         rows, terms, counts = term_counts(sorted_terms)
-        weights = weight * idf[terms] * counts / tfidf_norms(sorted_terms, idf)[rows]
-        known = column_of[terms] > 0
+        columns, weights = column_of[terms], idf[terms] * counts
+        scales = weight / np.sqrt(np.bincount(rows, np.square(weights), len(sorted_terms)))
+        known = np.flatnonzero(columns)
         offsets = np.searchsorted(rows[known], np.arange(len(sorted_terms) + 1))
-        arrays = list_array(column_of[terms[known]], offsets), list_array(weights[known].astype(np.float32), offsets)
-        return pa.record_batch(list(arrays), ["columns", "weights"])
+        arrays = columns[known], (weights[known] * scales[rows[known]]).astype(np.float32)
+        return pa.record_batch([list_array(array, offsets) for array in arrays], ["columns", "weights"])
 
     def corpus_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in slices(batch["body"]):
+            for texts in slices(batch["body"], _SLICE_BYTES):
                 yield sparse_rows(Passages.of(*plain_words(texts)).sorted_terms(), corpus_weight)
 
-    drawn = bodies.filter(F.xxhash64("body") / 2.0**64 + 0.5 <= n_sampled / n_passages).distinct()
-    sampled = drawn.mapInArrow(corpus_rows, "columns array<int>, weights array<float>")
-    sampled = sampled.orderBy(F.xxhash64("columns", "weights")).limit(n_sampled)
-    own = bodies.sparkSession.createDataFrame(pa.table(sparse_rows(item_terms, 1.0)))
-    return materialize(own.union(sampled).repartition(math.ceil((len(item_terms) + n_sampled) / _SVD_ROWS_PER_TASK)))
+    own = bodies.sparkSession.createDataFrame(pa.table(sparse_rows(item_terms, 1.0))).coalesce(1)
+    rows = materialize(own.union(bodies.mapInArrow(corpus_rows, "columns array<int>, weights array<float>")))
+    # Each task of a pass hands on a matrix as large as the basis, so small tasks are put together.
+    cores = bodies.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(cores * math.ceil(n_passages / (cores * _SVD_ROWS_PER_TASK)))
 
 
 def _search(docs: DataFrame, index: _Index, search: LeakSearch) -> Column:

@@ -10,10 +10,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from docktide.llm.batches import offsets_of
 from docktide.llm.vector_sums import sum_over_tasks
 
 OVERSAMPLING = 16
-_ROWS_AT_ONCE = 256
+_ROWS_AT_ONCE = 64
 
 
 def randomised_svd(rows: DataFrame, n_columns: int, rank: int, n_passes: int = 3) -> tuple[np.ndarray, np.ndarray]:
@@ -37,15 +38,25 @@ def _gram_product(rows: DataFrame, basis: np.ndarray) -> np.ndarray:
     def product(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         total = np.zeros(shared.value.shape)
         for batch in batches:
-            for first in range(0, len(batch), _ROWS_AT_ONCE):
-                some = batch.slice(first, _ROWS_AT_ONCE)
-                used, column = np.unique(some["columns"].flatten().to_numpy(), return_inverse=True)
-                row = np.repeat(np.arange(len(some)), some["columns"].value_lengths().to_numpy())
-                dense = np.zeros((len(some), len(used)), np.float32)
-                dense[row, column] = some["weights"].flatten().to_numpy()
-                total[used] += dense.T @ (dense @ shared.value[used])
+            _add_gram_product(total, batch, shared.value)
         return total
 
     summed = sum_over_tasks(rows, product, basis.size).reshape(basis.shape)
     shared.unpersist()
     return summed
+
+
+def _add_gram_product(total: np.ndarray, batch: pa.RecordBatch, basis: np.ndarray) -> None:
+    columns, weights = (batch[name].flatten().to_numpy() for name in ("columns", "weights"))
+    lengths = batch["columns"].value_lengths().to_numpy()
+    offsets, rows = offsets_of(lengths), np.repeat(np.arange(len(batch)) % _ROWS_AT_ONCE, lengths)
+    summed, place = np.zeros_like(basis), np.zeros(len(basis), np.intp)
+    for first in range(0, len(batch), _ROWS_AT_ONCE):
+        end = min(first + _ROWS_AT_ONCE, len(batch))
+        some = slice(offsets[first], offsets[end])
+        used = np.flatnonzero(np.bincount(columns[some]))
+        place[used] = np.arange(len(used))
+        dense = np.zeros((end - first, len(used)), np.float32)
+        dense[rows[some], place[columns[some]]] = weights[some]
+        summed[used] += dense.T @ (dense @ basis[used])
+    total += summed

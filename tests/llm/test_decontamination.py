@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from docktide.llm import queries
+from docktide.llm import decontamination, queries
 from docktide.llm.decontamination import (
     LeakSearch,
     drop_contaminated,
@@ -135,6 +135,20 @@ def test_recall_against_checking_every_pair_with_more_items_than_dimensions(spar
     assert len(found) >= 0.97 * len(exhaustive) >= 0.95 * len(paraphrases)
 
 
+def test_the_latent_space_is_fitted_on_every_passage(spark, monkeypatch):
+    fitted = []
+
+    def counting_svd(rows, *sizes):
+        fitted.append(rows.count())
+        return randomised_svd(rows, *sizes)
+
+    monkeypatch.setattr(decontamination, "randomised_svd", counting_svd)
+    item = prose(random.Random(6), 20)
+    rows = [(0, item), *((n, f"note number {n}") for n in range(1, 25_000))]
+    assert leaks(spark, rows, [(1, item)]) == [(0, 1)]
+    assert fitted == [len(rows) + 1]
+
+
 def test_empty_tables(spark):
     docs, benchmark = frame(spark, [(1, "some text"), (2, None)]), frame(spark, [(1, "a b c d e f g")], ITEMS)
     assert drop_contaminated(frame(spark, []), benchmark).collect() == []
