@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from docktide.llm import decontamination, queries
 from docktide.llm.decontamination import (
     LeakSearch,
@@ -135,20 +136,39 @@ def test_recall_against_checking_every_pair_with_more_items_than_dimensions(spar
     assert len(found) >= 0.97 * len(exhaustive) >= 0.95 * len(paraphrases)
 
 
-def test_the_latent_space_is_fitted_on_every_passage(spark, monkeypatch):
-    fitted = []
+@pytest.fixture
+def fitted(monkeypatch):
+    """The number of rows in each fit of a latent space."""
+    counts = []
 
     def counting_svd(rows, *sizes):
-        fitted.append(rows.count())
+        counts.append(rows.count())
         return randomised_svd(rows, *sizes)
 
     monkeypatch.setattr(decontamination, "randomised_svd", counting_svd)
+    return counts
+
+
+def one_passage_each(item):
+    return [(0, item), *((n, f"note number {n}") for n in range(1, 25_000))]
+
+
+def test_the_latent_space_is_fitted_on_every_passage(spark, fitted):
     item = prose(random.Random(6), 20)
-    rows = [(0, item), *((n, f"note number {n}") for n in range(1, 25_000))]
+    rows = one_passage_each(item)
     assert leaks(spark, rows, [(1, item)]) == [(0, 1)]
     assert fitted == [len(rows) + 1]
 
 
+def test_the_pipeline_fits_on_every_document_that_reaches_the_stage(spark, fitted, tmp_path):
+    item = prose(random.Random(7), 20)
+    rows = one_passage_each(item)
+    frame(spark, [(1, item)], ITEMS).write.parquet(str(tmp_path / "benchmark.parquet"))
+    kept = corpus_pipeline.decontaminate(spark, frame(spark, rows), str(tmp_path))
+    assert tuples(kept, "doc_id", "text") == rows[1:]
+    assert fitted == [len(rows) + 1]
+
+
 def test_empty_tables(spark):
     docs, benchmark = frame(spark, [(1, "some text"), (2, None)]), frame(spark, [(1, "a b c d e f g")], ITEMS)
     assert drop_contaminated(frame(spark, []), benchmark).collect() == []
