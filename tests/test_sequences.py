@@ -61,6 +61,15 @@ def test_runs_do_not_depend_on_the_cuts(sliced, histories, where):
     ]
 
 
+@pytest.mark.parametrize("states", ["state = 'b'", "state is null"])
+def test_rows_in_other_states_are_not_merged_and_the_runs_stay_the_same(spark, sliced, states):
+    finder = Runs(["key"], 10_000_000, {"value": "sum(value)"})
+    inner = finder.within_slices(sliced, states).filter("prev_at is not null and next_at is not null")
+    assert tuples(inner.selectExpr(states).distinct()) == [(True,)]
+    for among in (None, spark.range(3, 20).selectExpr("int(id) as key")):
+        assert_same_rows(finder.find(sliced, among=among, states=states), finder.find(sliced, states, among))
+
+
 def test_runs_can_be_kept_to_listed_keys(spark, sliced):
     finder, listed = Runs(["key"], 10_000_000), spark.range(0, 60, 5).selectExpr("int(id) as key")
     assert_same_rows(finder.find(sliced, among=listed), finder.find(sliced).filter("key % 5 = 0"))
