@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from docktide.operators import episodes, sequences, skew, staging, stations
 from docktide.plans import analysis, ingestion, marts, monitoring, quality, reports
 from docktide.session import materialize
+from docktide.sources.schemas import READING_KEY
+from docktide.sources.store import Store
 from tests.support import at, reading, tuples, write_tables
 
 
@@ -124,3 +126,23 @@ def test_a_delivery_too_large_to_broadcast_does_not_shuffle_the_history(spark, d
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert 0 < rows_shuffled() < 100
+
+
+def test_a_load_too_large_to_broadcast_finds_its_new_keys_without_shuffling_the_history(spark, data_dir, monkeypatch):
+    def rows_shuffled(step):
+        own = step.metrics().apply("shuffleRecordsWritten").value() if step.nodeName() == "Exchange" else 0
+        return own + sum(rows_shuffled(step.children().apply(n)) for n in range(step.children().size()))
+
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 50)
+    stored = [reading(str(number), "08:00", 1, 2) for number in range(20_000)]
+    delivered = [reading(str(number), "08:00", 3, 0) for number in range(19_950, 20_050)]
+    unkeyed = [reading(None, "08:00", 3, 0), reading("7", None, 3, 0)]
+    write_tables(data_dir, raw_status=stored + stored[-9:] + unkeyed, status_batch=2 * delivered + unkeyed)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    store = Store(session, data_dir)
+    new = store.missing("raw_status", store.read("status_batch"), READING_KEY)
+    expected = [*2 * list(range(20_000, 20_050)), None, 7]
+    assert sorted(str(row.station_id) for row in new.collect()) == sorted(map(str, expected))
+    assert 0 < rows_shuffled(new._jdf.queryExecution().executedPlan()) < 1_000
