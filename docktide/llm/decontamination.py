@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docktide.llm.batches import list_array, map_texts, ranges, slices, utf8
+from docktide.llm.batches import map_texts, ranges, slices, utf8
 from docktide.llm.hashing import mix
 from docktide.llm.passages import (
     N_TERMS,
@@ -32,7 +32,7 @@ from docktide.llm.passages import (
     terms_of,
     tfidf_norms,
 )
-from docktide.llm.randomised_svd import randomised_svd
+from docktide.llm.randomised_svd import packed_rows, randomised_svd
 from docktide.session import materialize
 
 # An item without an answer is read as a text to be completed: its closing words are the answer.
@@ -46,6 +46,7 @@ QUOTE_WORDS = 13
 
 _SLICE_BYTES = 1 << 18
 _CHECKED_AT_ONCE = 4096
+_EMBEDDED_AT_ONCE = 256
 _SVD_ROWS_PER_TASK = 1_000_000
 
 _LEAKS = "array<struct<item_id: long, overlap: double, cosine: double, first_word: long, has_answer: boolean>>"
@@ -247,6 +248,7 @@ def _training_rows(
 ) -> DataFrame:
     """Unit TF-IDF rows of all item passages and of all corpus passages, which together weigh no more than they."""
     corpus_weight = min(1.0, math.sqrt(len(item_terms) / n_passages))
+    n_columns = int(column_of.max()) + 1
 
     def sparse_rows(sorted_terms: np.ndarray, weight: float) -> pa.RecordBatch:
         rows, terms, counts = term_counts(sorted_terms)
@@ -254,8 +256,7 @@ def _training_rows(
         scales = weight / np.sqrt(np.bincount(rows, np.square(weights), len(sorted_terms)))
         known = np.flatnonzero(columns)
         offsets = np.searchsorted(rows[known], np.arange(len(sorted_terms) + 1))
-        arrays = columns[known], (weights[known] * scales[rows[known]]).astype(np.float32)
-        return pa.record_batch([list_array(array, offsets) for array in arrays], ["columns", "weights"])
+        return packed_rows(columns[known], weights[known] * scales[rows[known]], offsets, n_columns)
 
     def corpus_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -263,7 +264,7 @@ def _training_rows(
                 yield sparse_rows(Passages.of(*plain_words(texts)).sorted_terms(), corpus_weight)
 
     own = bodies.sparkSession.createDataFrame(pa.table(sparse_rows(item_terms, 1.0))).coalesce(1)
-    rows = materialize(own.union(bodies.mapInArrow(corpus_rows, "columns array<int>, weights array<float>")))
+    rows = materialize(own.union(bodies.mapInArrow(corpus_rows, "entries binary")))
     # Each task of a pass hands on a matrix as large as the basis, so small tasks are put together.
     cores = bodies.sparkSession.sparkContext.defaultParallelism
     return rows.coalesce(cores * math.ceil(n_passages / (cores * _SVD_ROWS_PER_TASK)))
@@ -303,11 +304,13 @@ def _candidates(passages: Passages, index: _Index) -> Iterator[tuple[np.ndarray,
         strip = passages.first_strip[first : first + _CHECKED_AT_ONCE]
         halves = _embed(passages.strips[strip[0] : strip[-1] + 2], index.column_of, index.term_vectors)
         vectors = (halves[:-1] + halves[1:])[strip - strip[0]] / norms[first : first + _CHECKED_AT_ONCE, None]
-        cosines = vectors @ index.directions.T
+        # No cosine exceeds the length of the passage's vector, but for rounding.
+        in_reach = np.flatnonzero(1.001 * np.sqrt(np.einsum("ij,ij->i", vectors, vectors)) >= index.least_cosines.min())
+        cosines = vectors.take(in_reach, axis=0) @ index.directions.T
         close = np.flatnonzero(cosines >= index.least_cosines)
         for some in np.split(close, range(_CHECKED_AT_ONCE, len(close), _CHECKED_AT_ONCE)):
             passage, target = np.divmod(some, len(index.directions))
-            yield first + passage, target, cosines[passage, target]
+            yield first + in_reach[passage], target, cosines[passage, target]
 
 
 def _compare(
@@ -316,10 +319,11 @@ def _compare(
     """Each candidate's overlap, and whether it is a leak even without the answer.
 
     Most candidates share too few words to be a leak in any order. They are not aligned, and their overlap is zero.
+    That is told from 16 bits of each word, by which a few more candidates are aligned and none is lost.
     """
-    by_place = np.ascontiguousarray(patterns.T)
+    by_place = np.ascontiguousarray(patterns.astype(np.uint16).T)
     held = np.zeros(by_place.shape, bool)
-    for word in np.ascontiguousarray(regions.T):
+    for word in np.ascontiguousarray(regions.astype(np.uint16).T):
         held |= by_place == word
     shared = shares * held.T
     heavy = shared.sum(axis=1).round(6) >= min(search.min_overlap, search.min_overlap_with_answer)
@@ -353,13 +357,19 @@ def longest_common_runs(patterns: np.ndarray, regions: np.ndarray) -> np.ndarray
 def _embed(terms: np.ndarray, column_of: np.ndarray, term_vectors: np.ndarray) -> np.ndarray:
     """The latent vector of each row of terms."""
     vectors = np.zeros((len(terms), term_vectors.shape[1]), np.float32)
-    for columns in column_of[terms].T:
-        vectors += term_vectors.take(columns, axis=0)
+    for first in range(0, len(terms), _EMBEDDED_AT_ONCE):
+        some = vectors[first : first + _EMBEDDED_AT_ONCE]
+        for columns in column_of[terms[first : first + _EMBEDDED_AT_ONCE]].T:
+            some += term_vectors.take(columns, axis=0)
     return vectors
 
 
 def _padded(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, width: int) -> np.ndarray:
     """One row for each range of words, filled up with zeros."""
-    rows = np.zeros(len(starts) * width, words.dtype)
-    rows[ranges(np.arange(len(starts)) * width, ends - starts)] = words[ranges(starts, ends - starts)]
-    return rows.reshape(-1, width)
+    if not len(starts):
+        return np.zeros((0, width), words.dtype)
+    spanned = np.pad(words[starts.min() : ends.max()], (0, width))
+    rows = np.lib.stride_tricks.sliding_window_view(spanned, width)[starts - starts.min()]
+    short = np.flatnonzero(ends - starts < width)
+    rows[short] *= np.arange(width) < (ends - starts)[short, None]
+    return rows

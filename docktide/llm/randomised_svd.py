@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from docktide.llm.batches import offsets_of
+from docktide.llm.batches import binary_array, flat_bytes, offsets_of
 from docktide.llm.vector_sums import sum_over_tasks
 
 OVERSAMPLING = 16
@@ -20,7 +20,8 @@ _ROWS_AT_ONCE = 64
 def randomised_svd(rows: DataFrame, n_columns: int, rank: int, n_passes: int = 3) -> tuple[np.ndarray, np.ndarray]:
     """Up to ``rank`` singular values in falling order, and their right singular vectors as columns.
 
-    Each row holds the arrays ``columns`` and ``weights``. Directions in which the matrix is zero are left out.
+    Each row holds the arrays ``columns`` and ``weights``, or both as the ``entries`` of ``packed_rows``.
+    Directions in which the matrix is zero are left out.
     """
     image = np.random.default_rng(0).standard_normal((n_columns, min(rank + OVERSAMPLING, n_columns)))
     for _ in range(n_passes):
@@ -31,6 +32,27 @@ def randomised_svd(rows: DataFrame, n_columns: int, rank: int, n_passes: int = 3
     return np.sqrt(squares[leading]), basis @ rotation[:, leading]
 
 
+def packed_rows(columns: np.ndarray, weights: np.ndarray, offsets: np.ndarray, n_columns: int) -> pa.RecordBatch:
+    """Each sparse row as one binary value, ``entries``. Spark copies that whole, but an array number by number."""
+    entries = np.empty(len(columns), _entry_type(n_columns))
+    entries["column"], entries["weight"] = columns, weights
+    return pa.record_batch({"entries": binary_array(entries.view(np.uint8), offsets * entries.itemsize)})
+
+
+def _entry_type(n_columns: int) -> np.dtype:
+    return np.dtype([("column", "<u2" if n_columns <= 1 << 16 else "<u4"), ("weight", "<f4")])
+
+
+def _unpacked(batch: pa.RecordBatch, n_columns: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The columns and the weights of all rows end to end, and the length of each row."""
+    if "entries" not in batch.column_names:
+        columns, weights = (batch[name].flatten().to_numpy() for name in ("columns", "weights"))
+        return columns, weights, batch["columns"].value_lengths().to_numpy()
+    data, offsets = flat_bytes(batch["entries"])
+    entries = data.view(_entry_type(n_columns))
+    return entries["column"].astype(np.intp), entries["weight"].copy(), np.diff(offsets) // entries.itemsize
+
+
 def _gram_product(rows: DataFrame, basis: np.ndarray) -> np.ndarray:
     """``A.T @ A @ basis``, taking a few rows at a time as a dense matrix over the columns that they use."""
     shared = rows.sparkSession.sparkContext.broadcast(basis.astype(np.float32))
@@ -47,16 +69,17 @@ def _gram_product(rows: DataFrame, basis: np.ndarray) -> np.ndarray:
 
 
 def _add_gram_product(total: np.ndarray, batch: pa.RecordBatch, basis: np.ndarray) -> None:
-    columns, weights = (batch[name].flatten().to_numpy() for name in ("columns", "weights"))
-    lengths = batch["columns"].value_lengths().to_numpy()
-    offsets, rows = offsets_of(lengths), np.repeat(np.arange(len(batch)) % _ROWS_AT_ONCE, lengths)
+    columns, weights, lengths = _unpacked(batch, len(basis))
+    lengths = lengths[lengths > 0]
+    offsets, rows = offsets_of(lengths), np.repeat(np.arange(len(lengths)) % _ROWS_AT_ONCE, lengths)
     summed, place = np.zeros_like(basis), np.zeros(len(basis), np.intp)
-    for first in range(0, len(batch), _ROWS_AT_ONCE):
-        end = min(first + _ROWS_AT_ONCE, len(batch))
-        some = slice(offsets[first], offsets[end])
-        used = np.flatnonzero(np.bincount(columns[some]))
-        place[used] = np.arange(len(used))
-        dense = np.zeros((end - first, len(used)), np.float32)
-        dense[rows[some], place[columns[some]]] = weights[some]
-        summed[used] += dense.T @ (dense @ basis[used])
+    for first in range(0, len(lengths), _ROWS_AT_ONCE):
+        some = slice(offsets[first], offsets[min(first + _ROWS_AT_ONCE, len(lengths))])
+        used = np.flatnonzero(np.bincount(columns[some]) > 0)
+        place[used] = np.arange(0, len(used) * _ROWS_AT_ONCE, _ROWS_AT_ONCE)
+        by_column = np.zeros((len(used), _ROWS_AT_ONCE), np.float32)
+        by_column.ravel()[place[columns[some]] + rows[some]] = weights[some]
+        product = by_column @ (by_column.T @ basis.take(used, axis=0))
+        product += summed.take(used, axis=0)
+        summed[used] = product
     total += summed

@@ -17,7 +17,7 @@ from docktide.llm.decontamination import (
     longest_common_runs,
     weighted_common_subsequences,
 )
-from docktide.llm.randomised_svd import randomised_svd
+from docktide.llm.randomised_svd import packed_rows, randomised_svd
 from tests.llm.corpus import frame, prose, reworded, sample
 from tests.support import tuples
 
@@ -40,6 +40,31 @@ def test_singular_values_and_vectors_match_numpy(spark):
     assert np.abs(exact.Vh[:5] @ vectors) == pytest.approx(np.eye(5), abs=0.01)
 
 
+@pytest.mark.parametrize("n_columns", [60, 1 << 16, 70_000])
+def test_packed_rows_keep_every_entry_however_wide_the_matrix(spark, n_columns):
+    rng = np.random.default_rng(8)
+    matrix = rng.normal(size=(300, 8)) * (rng.random((300, 8)) < 0.3)
+    rows, columns = np.nonzero(matrix)
+    packed = packed_rows(n_columns - 8 + columns, matrix[rows, columns], np.searchsorted(rows, range(301)), n_columns)
+    values, vectors = randomised_svd(spark.createDataFrame(pa.table(packed)), n_columns, 8)
+    exact = np.linalg.svd(matrix)
+    assert values == pytest.approx(exact.S, rel=1e-5)
+    assert np.abs(exact.Vh @ vectors[-8:]) == pytest.approx(np.eye(8), abs=1e-3)
+
+
+def test_passages_reach_the_fit_as_one_value_each(spark, monkeypatch):
+    types = []
+
+    def noting_svd(rows, *sizes):
+        types.extend(rows.dtypes)
+        return randomised_svd(rows, *sizes)
+
+    monkeypatch.setattr(decontamination, "randomised_svd", noting_svd)
+    item = prose(random.Random(9), 20)
+    assert leaks(spark, [(0, item), (1, "another note")], [(1, item)]) == [(0, 1)]
+    assert types == [("entries", "binary")]
+
+
 def test_common_subsequences_match_the_recursive_definition():
     rng = np.random.default_rng(1)
     patterns, weights, regions = rng.integers(5, size=(50, 8)), rng.random((50, 8)), rng.integers(5, size=(50, 12))
